@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimwright.claims.lines import CLAIM_FIELDS, is_held
+from claimwright.claims.lines import CLAIM_FIELDS, roll_up
 from claimwright.claims.vocabulary import GOLD_PROVENANCE
 from claimwright.functions.calendar import date_key, days_spanned, each_day, year_month
 from claimwright.functions.money import ratio, total
 from claimwright.operators.frames import named
+from claimwright.operators.groups import SizedGroups
 from claimwright.operators.ordering import top_rows
 
 LINE_AMOUNTS = ("line_submitted_charge_amount", "line_allowed_amount", "line_payment_amount")
@@ -18,36 +19,28 @@ FIRST_LINE_FIELDS = ("provider_key", "provider_id", "procedure_code", "diagnosis
 ALL = "ALL"
 
 
-def claim_totals(lines: DataFrame, *details: Column) -> DataFrame:
-    """One row per claim that isn't held, with its claim-level fields, line count and further aggregates.
+def claim_facts(lines: SizedGroups) -> DataFrame:
+    """Roll clean lines up to one row per claim that isn't held.
 
-    The payment and total charge repeat on every line and count once. Validation shares the roll-up's
+    The payment and total charge repeat on every line and count once; line amounts are summed. The
+    primary provider and codes are those of the lowest-numbered line. Validation shares the roll-up's
     aggregation, so lines are never joined back to their claim's verdict.
     """
-    claims = lines.groupBy("claim_key", "claim_type", "claim_id").agg(
-        *(F.max(field).alias(field) for field in CLAIM_FIELDS),
-        F.count("*").alias("line_count"),
-        *details,
-        is_held().alias("held"),
+    header = {field: F.max(field) for field in CLAIM_FIELDS}
+    variety = {"unique_provider_count": "provider_key", "unique_procedure_count": "procedure_code"}
+    details = {amount: F.sum(amount) for amount in LINE_AMOUNTS}
+    details |= {f"primary_{field}": F.min_by(field, "line_number") for field in FIRST_LINE_FIELDS}
+    derived = named(
+        claim_year=F.year("claim_from_date"),
+        claim_month=year_month("claim_from_date"),
+        service_days=days_spanned("claim_from_date", "claim_thru_date"),
+        date_key=date_key("claim_from_date"),
+        data_provenance=F.lit(GOLD_PROVENANCE),
     )
-    calendar = {
-        "claim_year": F.year("claim_from_date"),
-        "claim_month": year_month("claim_from_date"),
-        "service_days": days_spanned("claim_from_date", "claim_thru_date"),
-        "date_key": date_key("claim_from_date"),
-    }
-    return claims.where("not held").drop("held").withColumns(calendar)
-
-
-def claim_facts(lines: DataFrame) -> DataFrame:
-    """The claim fact: line amounts are summed; provider and codes are those of the lowest-numbered line."""
-    details = named(
-        unique_provider_count=F.countDistinct("provider_key"),
-        unique_procedure_count=F.countDistinct("procedure_code"),
-        **{amount: F.sum(amount) for amount in LINE_AMOUNTS},
-        **{f"primary_{field}": F.min_by(field, "line_number") for field in FIRST_LINE_FIELDS},
+    claims = roll_up(lines, header | details, variety, "claim_type", "claim_id").where("not held")
+    return claims.select(
+        "claim_key", "claim_type", "claim_id", *header, "line_count", *variety, *details, *derived
     )
-    return claim_totals(lines, *details).withColumn("data_provenance", F.lit(GOLD_PROVENANCE))
 
 
 def date_dimension(facts: DataFrame) -> DataFrame:

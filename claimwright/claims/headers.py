@@ -5,14 +5,17 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimwright.claims.cleaning import first_copies
 from claimwright.claims.gold import LINE_AMOUNTS
+from claimwright.claims.lines import claim_key
 from claimwright.claims.vocabulary import HEADER_PROVENANCE
 from claimwright.functions.calendar import days_spanned
 from claimwright.functions.money import total
 from claimwright.functions.parsing import coerce_money, parse_date
-from claimwright.functions.text import first_available
+from claimwright.functions.text import first_available, standardised
 from claimwright.operators.constraints import require_columns
 from claimwright.operators.frames import named, stack_labelled
+from claimwright.operators.groups import SizedGroups
 
 REQUIRED_COLUMNS = ("bene_id", "clm_id", "clm_from_dt", "clm_thru_dt")
 
@@ -31,8 +34,19 @@ CODE_SOURCES = {
 }
 
 
-def claim_headers(cleaned: Mapping[str, DataFrame], order: str) -> DataFrame:
-    """One row per claim type and id, from cleaned rows given by claim type.
+def rows_by_claim(datasets: Mapping[str, DataFrame]) -> SizedGroups:
+    """Cleaned rows given by claim type, gathered by claim."""
+    return _gather(datasets, F.col("clm_id"))
+
+
+def clean_by_claim(sources: Mapping[str, DataFrame], order: str) -> SizedGroups:
+    """Like ``rows_by_claim``, but from raw records, which are cleaned within the same shuffle."""
+    claims = _gather(sources, standardised("clm_id"))
+    return claims.transform(lambda records: first_copies(records, order, within=[claims.key, "claim_type"]))
+
+
+def claim_headers(cleaned: SizedGroups, order: str) -> DataFrame:
+    """One row per claim type and id.
 
     Member, claim amounts, provider and codes are each the first non-null value by the ``order`` column.
     Rows without an id form one claim per type, whose key is null.
@@ -41,31 +55,22 @@ def claim_headers(cleaned: Mapping[str, DataFrame], order: str) -> DataFrame:
     def first(field: str) -> Column:
         return F.min_by(field, F.when(F.isnotnull(field), F.col(order)))
 
-    lines = stack_labelled({kind: _fields(rows, kind, order) for kind, rows in cleaned.items()}, "claim_type")
-    typed = lines.withColumns({name: coerce_money(F.col(name)) for name in AMOUNT_SOURCES})
-    first_day, last_day = F.min(parse_date(F.col("clm_from_dt"))), F.max(parse_date(F.col("clm_thru_dt")))
-    return (
-        typed.withColumnRenamed("clm_id", "claim_id")
-        .groupBy("claim_type", "claim_id")
-        .agg(
-            *named(
-                claim_key=F.concat("claim_type", F.lit("-"), "claim_id"),
-                bene_id=first("bene_id"),
-                claim_from_date=first_day,
-                claim_thru_date=last_day,
-                service_days=days_spanned(first_day, last_day),
-                claim_payment_amount=first("claim_payment_amount"),
-                claim_total_charge_amount=first("claim_total_charge_amount"),
-                **{f"primary_{code}": first(code) for code in CODE_SOURCES},
-                line_count=F.count("*"),
-                unique_provider_count=F.countDistinct("provider_id"),
-                unique_procedure_count=F.countDistinct("procedure_code"),
-                **{amount: F.sum(amount) for amount in LINE_AMOUNTS},
-                claim_year=F.year(first_day),
-                data_provenance=F.lit(HEADER_PROVENANCE),
-            )
-        )
-    )
+    header = {
+        "claim_key": F.concat("claim_type", F.lit("-"), "claim_id"),
+        "bene_id": first("bene_id"),
+        "claim_from_date": F.min("_from_date"),
+        "claim_thru_date": F.max("_thru_date"),
+        "service_days": days_spanned(F.min("_from_date"), F.max("_thru_date")),
+        "claim_payment_amount": first("claim_payment_amount"),
+        "claim_total_charge_amount": first("claim_total_charge_amount"),
+        **{f"primary_{code}": first(code) for code in CODE_SOURCES},
+        "line_count": F.count("*"),
+    }
+    variety = {"unique_provider_count": "provider_id", "unique_procedure_count": "procedure_code"}
+    sums = {amount: F.sum(amount) for amount in LINE_AMOUNTS}
+    derived = named(claim_year=F.year("claim_from_date"), data_provenance=F.lit(HEADER_PROVENANCE))
+    claims = cleaned.transform(_with_fields).aggregate(header | sums, variety, "claim_type", "claim_id")
+    return claims.select("claim_type", "claim_id", *header, *variety, *sums, *derived)
 
 
 def header_audit(headers: DataFrame, cleaned: Mapping[str, DataFrame], checks: DataFrame) -> DataFrame:
@@ -90,8 +95,20 @@ def header_audit(headers: DataFrame, cleaned: Mapping[str, DataFrame], checks: D
     )
 
 
-def _fields(rows: DataFrame, claim_type: str, order: str) -> DataFrame:
-    require_columns(rows, REQUIRED_COLUMNS, f"The cleaned {claim_type.lower()} dataset")
+def _gather(datasets: Mapping[str, DataFrame], claim_id: Column) -> SizedGroups:
+    for claim_type, rows in datasets.items():
+        require_columns(rows, REQUIRED_COLUMNS, f"The {claim_type.lower()} dataset")
+    rows = stack_labelled(datasets, "claim_type").withColumn("_claim", claim_key(F.col("claim_type"), claim_id))
+    return SizedGroups.split(rows, "_claim").gathered()
+
+
+def _with_fields(rows: DataFrame) -> DataFrame:
     sources = AMOUNT_SOURCES | CODE_SOURCES
-    optional = (first_available(rows.columns, sources[name]).alias(name) for name in sources)
-    return rows.select(order, *REQUIRED_COLUMNS, *optional)
+    typed = {
+        "claim_id": F.col("clm_id"),
+        "_from_date": parse_date(F.col("clm_from_dt")),
+        "_thru_date": parse_date(F.col("clm_thru_dt")),
+        **{name: coerce_money(F.col(name)) for name in AMOUNT_SOURCES},
+    }
+    texts = {name: first_available(rows.columns, sources[name]) for name in sources}
+    return rows.withColumns(texts).withColumns(typed)

@@ -10,7 +10,7 @@ from claimwright.functions.calendar import days_spanned
 from claimwright.functions.money import total
 from claimwright.functions.text import normalized
 from claimwright.operators.components import component_roots
-from claimwright.operators.frames import named, where_computed
+from claimwright.operators.frames import named
 from claimwright.operators.joins import join_lookup
 from claimwright.operators.ordering import with_previous
 from claimwright.operators.quantiles import exact_quantile
@@ -77,7 +77,7 @@ def charge_benchmark(accepted: DataFrame) -> DataFrame:
     """Each provider's line charges beside the exact median charges for the same procedures."""
     charge, lines, median = F.col("charge"), F.col("lines"), F.col("median")
     priced = accepted.selectExpr("provider_key", "procedure_code", "line_submitted_charge_amount as charge")
-    priced = where_computed(priced, F.isnotnull("procedure_code") & (charge > 0))
+    priced = priced.where("procedure_code is not null and charge > 0")
     prices = materialize(priced.groupBy(*priced.columns).agg(F.count("*").alias("lines")), "prices")
 
     medians = exact_quantile(prices, ["procedure_code"], "charge", Decimal("0.5"), weight="lines")

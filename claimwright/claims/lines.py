@@ -6,8 +6,6 @@ other claims are *accepted*.
 """
 
 from collections.abc import Mapping
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +14,9 @@ from claimwright.claims.vocabulary import LINE_COLUMN, REQUIRED_COLUMNS, UNKNOWN
 from claimwright.errors import SourceError
 from claimwright.functions.parsing import parse_date, parse_int, parse_money
 from claimwright.functions.text import first_available, normalized, sql_name
-from claimwright.operators.constraints import repeated_keys, require_columns
-from claimwright.operators.frames import lower_case_columns, stack, where_computed
-from claimwright.operators.joins import join_lookup
+from claimwright.operators.constraints import require_columns
+from claimwright.operators.frames import lower_case_columns, stack_labelled, where_computed
+from claimwright.operators.groups import SizedGroups
 from claimwright.sources.tables import source_columns
 
 LINE_KEY = ["claim_key", "line_number"]
@@ -44,6 +42,7 @@ CLAIM_FIELDS = {
     "claim_payment_amount": "payments",
     "claim_total_charge_amount": "total_charges",
 }
+_DISTINCT_EVIDENCE = {"_line_numbers": "line_number"}
 
 
 def require_claim_columns(records: DataFrame, claim_type: str) -> None:
@@ -52,59 +51,79 @@ def require_claim_columns(records: DataFrame, claim_type: str) -> None:
     require_columns(records, [*REQUIRED_COLUMNS, LINE_COLUMN[claim_type]], f"The {claim_type.lower()} source")
 
 
-def normalize_records(raw: DataFrame) -> DataFrame:
-    """The source fields, trimmed and with null words turned into nulls."""
-    records = lower_case_columns(raw)
-    return records.select(*(normalized(name).alias(name) for name in source_columns(records)))
-
-
-def with_row_hash(records: DataFrame) -> DataFrame:
-    """Add the SHA-256 of all fields as one JSON object, its members upper-cased and sorted by name."""
-    names = sorted(records.columns, key=str.upper)
-    members = ", ".join(f"{sql_name(name)} as {sql_name(name.upper())}" for name in names)
-    document = F.to_json(F.expr(f"struct({members})"), {"ignoreNullFields": "false"})
-    return records.withColumn("row_hash", F.sha2(document, 256))
-
-
-def claim_key(claim_type: str, claim_id: Column | str) -> Column:
+def claim_key(claim_type: Column, claim_id: Column) -> Column:
     """Type and id of a claim. Lines without an id share the key that is their type alone."""
-    return F.concat_ws("-", F.lit(claim_type), claim_id)
+    return F.concat_ws("-", claim_type, claim_id)
 
 
-def clean_lines(sources: Mapping[str, DataFrame]) -> DataFrame:
-    """The clean lines, valid or not, of raw records given by claim type; ``type_lines`` has the columns.
-
-    Copies collapse before the shuffle, so a record that is repeated a billion times costs a row per task.
-    """
+def claim_records(sources: Mapping[str, DataFrame]) -> DataFrame:
+    """Raw records given by claim type, in one table with their ``claim_type`` and ``claim_key``."""
+    fields = {}
     for claim_type, raw in sources.items():
         require_claim_columns(raw, claim_type)
-    return type_lines({kind: with_row_hash(normalize_records(raw).distinct()) for kind, raw in sources.items()})
+        fields[claim_type] = lower_case_columns(raw.selectExpr(*map(sql_name, source_columns(raw))))
+    records = stack_labelled(fields, "claim_type")
+    return records.withColumn("claim_key", claim_key(F.col("claim_type"), normalized("clm_id")))
+
 
+def normalize_records(records: DataFrame) -> DataFrame:
+    """Trim the source fields of ``claim_records``, and turn null words into nulls."""
+    fields = (name for name in records.columns if name not in ("claim_type", "claim_key"))
+    return records.withColumns({name: normalized(name) for name in fields})
 
-def type_lines(sources: Mapping[str, DataFrame]) -> DataFrame:
-    """Add keys, typed dates and amounts, provider, codes and ``errors`` to normalised records.
+
+def type_lines(records: DataFrame) -> DataFrame:
+    """Add line number, typed dates and amounts, provider, codes and ``errors`` to normalised records.
 
     ``errors`` lists the broken row rules with commas, and is empty for a valid line.
     """
-    lines = stack(_with_common_fields(records, claim_type) for claim_type, records in sources.items())
-    amount_texts = [f"_{name}" for name in AMOUNT_SOURCES]
-    id_type = F.when(F.isnotnull("_facility"), "PRVDR_NUM").when(F.isnotnull("provider_id"), "NPI")
-    typed = lines.withColumns(
-        {
-            "line_number": parse_int(F.col("_line_number")),
-            "claim_from_date": parse_date(F.col("clm_from_dt")),
-            "claim_thru_date": parse_date(F.col("clm_thru_dt")),
-            **{name: parse_money(F.col(text)) for name, text in zip(AMOUNT_SOURCES, amount_texts)},
-            "provider_id_type": id_type.otherwise(UNKNOWN),
-        }
+    columns = records.columns
+    line_texts = (
+        F.when(F.col("claim_type") == kind, F.col(name)) for kind, name in LINE_COLUMN.items() if name in columns
+    )
+    texts = {f"_{name}": first_available(columns, sources) for name, sources in AMOUNT_SOURCES.items()}
+    texts["_line_number"] = F.coalesce(*line_texts)
+    provider_id = first_available(columns, FACILITY_SOURCES + NPI_SOURCES)
+    provider_id_type = (
+        F.when(first_available(columns, FACILITY_SOURCES).isNotNull(), "PRVDR_NUM")
+        .when(provider_id.isNotNull(), "NPI")
+        .otherwise(UNKNOWN)
     )
-    return typed.withColumns(
-        {
-            "provider_key": F.concat_ws(":", "provider_id_type", "provider_id"),
-            "negative_payment_flag": F.col("claim_payment_amount") < 0,
-            "errors": _errors(),
-        }
-    ).drop("_line_number", "_facility", *amount_texts)
+    typed = {
+        "claim_id": F.col("clm_id"),
+        "line_number": parse_int(F.col("_line_number")),
+        "claim_from_date": parse_date(F.col("clm_from_dt")),
+        "claim_thru_date": parse_date(F.col("clm_thru_dt")),
+        **{name: parse_money(F.col(f"_{name}")) for name in AMOUNT_SOURCES},
+        "provider_id": provider_id,
+        "provider_id_type": provider_id_type,
+        "provider_key": F.concat_ws(":", provider_id_type, provider_id),
+        "procedure_code": first_available(columns, PROCEDURE_SOURCES),
+        "diagnosis_code": first_available(columns, DIAGNOSIS_SOURCES),
+    }
+    findings = {"negative_payment_flag": F.col("claim_payment_amount") < 0, "errors": _errors()}
+    return records.withColumns(texts).withColumns(typed).withColumns(findings).drop(*texts)
+
+
+def clean_lines(records: DataFrame) -> DataFrame:
+    """The clean lines of ``claim_records``, valid or not. Copies collapse before they are shuffled."""
+    return type_lines(normalize_records(records).distinct())
+
+
+def lines_by_claim(sources: Mapping[str, DataFrame]) -> SizedGroups:
+    """The clean lines of raw records given by claim type, shuffled once for all that is done per claim."""
+    return SizedGroups.split(claim_records(sources), "claim_key").gathered().transform(clean_lines)
+
+
+def row_hash(sources: Mapping[str, DataFrame]) -> Column:
+    """SHA-256 of a normalised record's source fields as a JSON object, its members upper-cased and sorted."""
+
+    def document(claim_type: str) -> Column:
+        names = sorted(name.upper() for name in source_columns(sources[claim_type]))
+        members = F.expr(f"struct({', '.join(f'{sql_name(n.lower())} as {sql_name(n)}' for n in names)})")
+        return F.when(F.col("claim_type") == claim_type, F.to_json(members, {"ignoreNullFields": "false"}))
+
+    return F.sha2(F.coalesce(*map(document, sources)), 256)
 
 
 def is_invalid() -> Column:
@@ -116,56 +135,48 @@ def invalid_lines(lines: DataFrame) -> DataFrame:
     return where_computed(lines, is_invalid())
 
 
-def line_key_conflicts(lines: DataFrame) -> DataFrame:
+def line_key_conflicts(lines: SizedGroups) -> DataFrame:
     """The line numbers that a claim uses for more than one clean line."""
-    return repeated_keys(lines, [*LINE_KEY, "claim_type"]).withColumnRenamed("copies", "line_count")
+    keys = lines.aggregate({"line_count": F.count("*")}, {}, "line_number", "claim_type")
+    return keys.where("line_count > 1")
 
 
-def header_conflicts(lines: DataFrame) -> DataFrame:
-    """The claims whose lines disagree on a claim-level field, with the number of variants of each field.
+def header_conflicts(lines: SizedGroups) -> DataFrame:
+    """The claims whose lines disagree on a claim-level field, with the number of variants of each field."""
+    variants = lines.aggregate({}, {counter: field for field, counter in CLAIM_FIELDS.items()}, "claim_type")
+    return variants.where(F.greatest(*CLAIM_FIELDS.values()) > 1)
 
-    Lines are first reduced to their distinct headers, which is one row for nearly every claim.
-    """
-    headers = lines.select("claim_key", "claim_type", *CLAIM_FIELDS).distinct()
-    variants = (F.countDistinct(field).alias(counter) for field, counter in CLAIM_FIELDS.items())
-    claims = headers.groupBy("claim_key", "claim_type").agg(*variants)
-    return claims.where(F.greatest(*CLAIM_FIELDS.values()) > 1)
 
+def roll_up(lines: SizedGroups, figures: Mapping[str, Column], distinct: Mapping[str, str], *by: str) -> DataFrame:
+    """Aggregate per claim, adding its ``line_count`` and whether it is ``held``."""
+    claims = lines.aggregate({**figures, **_evidence()}, {**distinct, **_DISTINCT_EVIDENCE}, *by)
+    return _with_verdict(claims)
 
-def is_held() -> Column:
-    """Aggregate over a claim's clean lines: whether the claim is held."""
-    disagreements = (~F.min(field).eqNullSafe(F.max(field)) for field in CLAIM_FIELDS)
-    reuses_line_number = F.count("*") > F.countDistinct("line_number")
-    return reduce(or_, disagreements, F.bool_or(is_invalid()) | reuses_line_number)
 
-
-def held_claims(lines: DataFrame) -> DataFrame:
+def held_claims(lines: SizedGroups) -> DataFrame:
     """The ``claim_key`` of every held claim."""
-    return lines.groupBy("claim_key").agg(is_held().alias("held")).where("held").drop("held")
+    return roll_up(lines, {}, {}).where("held").select("claim_key")
 
 
-def accepted_lines(lines: DataFrame) -> DataFrame:
+def accepted_lines(lines: SizedGroups) -> DataFrame:
     """The clean lines of the claims that aren't held."""
-    # Unlike an anti join, an outer join is never moved below the de-duplication, which both sides share.
-    marked = join_lookup(lines, held_claims(lines).withColumn("_held", F.lit(True)), ["claim_key"], "left")
-    return marked.where(F.isnull("_held")).drop("_held")
+    verdicts = _with_verdict(lines.annotate(_evidence(), _DISTINCT_EVIDENCE))
+    return verdicts.where("not held").drop("held", "line_count")
 
 
-def _with_common_fields(records: DataFrame, claim_type: str) -> DataFrame:
-    columns = records.columns
-    return records.withColumns(
-        {
-            "claim_type": F.lit(claim_type),
-            "claim_id": F.col("clm_id"),
-            "claim_key": claim_key(claim_type, "clm_id"),
-            "provider_id": first_available(columns, FACILITY_SOURCES + NPI_SOURCES),
-            "procedure_code": first_available(columns, PROCEDURE_SOURCES),
-            "diagnosis_code": first_available(columns, DIAGNOSIS_SOURCES),
-            "_facility": first_available(columns, FACILITY_SOURCES),
-            "_line_number": F.col(LINE_COLUMN[claim_type]),
-            **{f"_{name}": first_available(columns, sources) for name, sources in AMOUNT_SOURCES.items()},
-        }
-    )
+def _evidence() -> dict[str, Column]:
+    return {
+        "line_count": F.count("*"),
+        "_invalid": F.max(is_invalid()),
+        **{f"_least_{field}": F.min(field) for field in CLAIM_FIELDS},
+        **{f"_greatest_{field}": F.max(field) for field in CLAIM_FIELDS},
+    }
+
+
+def _with_verdict(claims: DataFrame) -> DataFrame:
+    disagreements = (f"not _least_{field} <=> _greatest_{field}" for field in CLAIM_FIELDS)
+    held = F.expr(" or ".join(["_invalid", "line_count > _line_numbers", *disagreements]))
+    return claims.withColumn("held", held).drop(*(name for name in claims.columns if name.startswith("_")))
 
 
 def _errors() -> Column:

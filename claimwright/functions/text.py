@@ -4,10 +4,10 @@ These apply to every column of files with up to two hundred columns, so each is
 expression; a tree of Column calls per column would take seconds to assemble.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import product
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Words that stand for a missing value. The lakehouse matches its words in any case, after trimming;
@@ -46,9 +46,19 @@ def normalized(name: str, null_words: Iterable[str] = LAKEHOUSE_NULL_WORDS) -> C
 
 def standardised(name: str, null_words: Iterable[str] = CLEANING_NULL_WORDS) -> Column:
     """Null for an exact null word; otherwise the column without surrounding white space, null if empty."""
-    value = sql_name(name)
-    stripped = f"btrim({value}, {sql_text(WHITE_SPACE)})"
-    return F.expr(f"if({_is_one_of(value, null_words)}, null, nullif({stripped}, ''))")
+    return F.expr(f"nullif({_stripped(name, null_words, only_spaces='false')}, '')")
+
+
+def standardise_columns(rows: DataFrame, names: Sequence[str], null_words: Sequence[str]) -> DataFrame:
+    """Apply ``standardised`` to many columns.
+
+    Stripping a set of characters is five times dearer than trimming spaces, so one test per row first
+    finds the rows of printable ASCII, where trimming is enough.
+    """
+    plain = F.concat_ws("", *map(sql_name, names)).rlike(r"^[ -~]*+\z")
+    stripped = {name: F.expr(_stripped(name, null_words, only_spaces="_plain")) for name in names}
+    emptied = {name: F.expr(f"if({sql_name(name)} = '', null, {sql_name(name)})") for name in names}
+    return rows.withColumn("_plain", plain).withColumns(stripped).drop("_plain").withColumns(emptied)
 
 
 def present(name: str, null_words: Iterable[str] = PROFILE_NULL_WORDS) -> Column:
@@ -74,6 +84,13 @@ def decode(name: str, meanings: Mapping[str, object]) -> Column:
     return decoded
 
 
+def _stripped(name: str, null_words: Iterable[str], only_spaces: str) -> str:
+    value = sql_name(name)
+    # Lone blanks end up null anyway; listing them makes the list long enough for Spark to hash it.
+    missing = _is_one_of(value, [*null_words, *WHITE_SPACE[:8]])
+    return f"if({missing}, null, if({only_spaces}, trim({value}), btrim({value}, {sql_text(WHITE_SPACE)})))"
+
+
 def _is_one_of(value: str, words: Iterable[str]) -> str:
     return f"{value} in ({', '.join(map(sql_text, words))})"
 

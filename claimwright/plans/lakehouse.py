@@ -26,6 +26,7 @@ from claimwright.concurrency import for_each
 from claimwright.errors import QualityError, SchemaError, SourceError
 from claimwright.operators.changes import stage_snapshot
 from claimwright.operators.frames import fetch_totals, named, row_count, stack
+from claimwright.operators.groups import SizedGroups
 from claimwright.plans.outcome import Checked
 from claimwright.sources.files import Location
 from claimwright.sources.lease import writer_lease
@@ -37,7 +38,7 @@ log = logging.getLogger(__name__)
 GOLD_TABLES = ("dim_date", "dim_provider", "fact_claim", "monthly_claims", "provider_claims")
 
 _REJECTS = {
-    "invalid_rows": lambda stored: stored.where(lines.is_invalid()),
+    "invalid_rows": lambda stored: stored.rows.where(lines.is_invalid()),
     "conflicting_line_keys": lines.line_key_conflicts,
     "conflicting_claim_headers": lines.header_conflicts,
 }
@@ -180,11 +181,13 @@ def _take_in(lake: Draft, claim_type: str, snapshot: Snapshot) -> SourceAudit:
     that it needs, and nothing has to be copied when they pass.
     """
     bronze = ingest_bronze(lake, claim_type, snapshot)
-    cleaned = lines.clean_lines({claim_type: bronze}).withColumns(_lineage(snapshot))
-    silver = stage_snapshot(lake, silver_table(claim_type), cleaned)
+    claims = lines.lines_by_claim({claim_type: bronze})
+    traces = {"row_hash": lines.row_hash({claim_type: bronze}), **_lineage(snapshot)}
+    silver = stage_snapshot(lake, silver_table(claim_type), claims.rows.withColumns(traces))
+    staged_claims = claims.regroup(silver)
 
     def quarantine(kind: str) -> DataFrame:
-        return row_count(lake.write(quarantine_table(claim_type, kind), _REJECTS[kind](silver)))
+        return row_count(lake.write(quarantine_table(claim_type, kind), _REJECTS[kind](staged_claims)))
 
     line_counts = named(
         clean_lines=F.count("*"),
@@ -204,7 +207,7 @@ def _take_in(lake: Draft, claim_type: str, snapshot: Snapshot) -> SourceAudit:
 def _rebuild_gold(lake: Draft, quality: Mapping[str, Mapping]) -> dict[str, dict]:
     """Write the five Gold tables into the draft, and return the measures per claim type."""
     silver = read_silver(lake)
-    facts = lake.write(gold_table("fact_claim"), gold.claim_facts(silver))
+    facts = lake.write(gold_table("fact_claim"), gold.claim_facts(SizedGroups.split(silver, "claim_key")))
     summary = {row.claim_type: row.asDict() for row in gold.measures(facts, "claim_type").collect()}
     rolled_up = {kind: figures["claim_lines"] for kind, figures in summary.items()}
     validated = {kind: counts["clean_lines"] for kind, counts in quality.items()}

@@ -6,17 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimwright.claims import gold, lines, members
 from claimwright.claims.vocabulary import CLAIM_TYPES
+from claimwright.operators.groups import SizedGroups
 from claimwright.sources.scratch import scratch_folder
 from claimwright.sources.store import TableStore
 from claimwright.sources.tables import read_line_tables, read_table
 
 
-def clean_lines(spark: SparkSession, data_dir: str, claim_types: Sequence[str] = CLAIM_TYPES) -> DataFrame:
-    return lines.clean_lines(read_line_tables(spark, data_dir, claim_types))
+def claim_lines(spark: SparkSession, data_dir: str, claim_types: Sequence[str] = CLAIM_TYPES) -> SizedGroups:
+    return lines.lines_by_claim(read_line_tables(spark, data_dir, claim_types))
 
 
 def claim_facts(spark: SparkSession, data_dir: str, claim_types: Sequence[str] = CLAIM_TYPES) -> DataFrame:
-    return gold.claim_facts(clean_lines(spark, data_dir, claim_types))
+    return gold.claim_facts(claim_lines(spark, data_dir, claim_types))
 
 
 def member_history(spark: SparkSession, data_dir: str) -> DataFrame:

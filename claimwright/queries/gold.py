@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimwright.claims import gold, members, reconciliation
 from claimwright.claims.lines import accepted_lines
-from claimwright.queries.common import claim_facts, clean_lines, member_history, operations
+from claimwright.queries.common import claim_facts, claim_lines, member_history, operations
 from claimwright.sources.tables import RECORD_ID
 
 
@@ -20,7 +20,7 @@ def gold_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_dim_provider(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed provider identifiers on accepted lines."""
-    return gold.provider_dimension(accepted_lines(clean_lines(spark, data_dir)))
+    return gold.provider_dimension(accepted_lines(claim_lines(spark, data_dir)))
 
 
 def gold_monthly_claims(spark: SparkSession, data_dir: str) -> DataFrame:

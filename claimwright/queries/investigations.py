@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimwright.claims import investigations
 from claimwright.claims.lines import accepted_lines
-from claimwright.queries.common import claim_facts, clean_lines, operations
+from claimwright.queries.common import claim_facts, claim_lines, operations
 from claimwright.sources.tables import read_table
 
 
@@ -20,7 +20,7 @@ def inpatient_stays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def provider_charge_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's professional charges against the median charges for the same procedures."""
-    return investigations.charge_benchmark(accepted_lines(clean_lines(spark, data_dir, ["CARRIER"])))
+    return investigations.charge_benchmark(accepted_lines(claim_lines(spark, data_dir, ["CARRIER"])))
 
 
 def provider_affiliation_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,44 +6,46 @@ from claimwright.claims import lines
 from claimwright.claims.lines import AMOUNT_SOURCES, LINE_KEY
 from claimwright.operators.changes import diff_snapshots, merge_snapshot
 from claimwright.operators.frames import stack_labelled
-from claimwright.queries.common import clean_lines, scratch_store, stored
-from claimwright.sources.tables import read_table, source_columns
+from claimwright.queries.common import claim_lines, scratch_store, stored
+from claimwright.sources.tables import read_line_tables, read_table, source_columns
 
 
 def clean_claim_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed, de-duplicated lines of all three sources, valid or not."""
     dates = ["claim_from_date", "claim_thru_date"]
-    return clean_lines(spark, data_dir).select(
+    return _clean_lines(spark, data_dir).select(
         "claim_type", "claim_key", "bene_id", "line_number", *dates, *AMOUNT_SOURCES
     )
 
 
 def line_row_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean line's fingerprint, which changes with any source field but not with its padding."""
-    return clean_lines(spark, data_dir).select("claim_type", "row_hash", *LINE_KEY)
+    sources = read_line_tables(spark, data_dir)
+    clean = lines.clean_lines(lines.claim_records(sources))
+    return clean.select("claim_type", lines.row_hash(sources).alias("row_hash"), *LINE_KEY)
 
 
 def invalid_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that break a row rule, with every error code. They are stored per source with all fields."""
-    rejected = stored("invalid_rows", lines.invalid_lines(clean_lines(spark, data_dir)), ["claim_type"])
+    rejected = stored("invalid_rows", lines.invalid_lines(_clean_lines(spark, data_dir)), ["claim_type"])
     return rejected.select("claim_type", *LINE_KEY, "clm_from_dt", "clm_thru_dt", "clm_pmt_amt", "errors")
 
 
 def conflicting_line_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that were sent more than once with different content, stored per source."""
-    conflicts = lines.line_key_conflicts(clean_lines(spark, data_dir))
+    conflicts = lines.line_key_conflicts(claim_lines(spark, data_dir))
     return stored("conflicting_line_keys", conflicts, ["claim_type"])
 
 
 def conflicting_claim_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The claims whose lines disagree on member, dates, payment or charge, stored per source."""
-    conflicts = lines.header_conflicts(clean_lines(spark, data_dir))
+    conflicts = lines.header_conflicts(claim_lines(spark, data_dir))
     return stored("conflicting_claim_headers", conflicts, ["claim_type"])
 
 
 def silver_claim_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the claims that pass validation, with their typed provider, procedure and diagnosis."""
-    return lines.accepted_lines(clean_lines(spark, data_dir)).select(
+    return lines.accepted_lines(claim_lines(spark, data_dir)).select(
         *LINE_KEY,
         "claim_type",
         "claim_payment_amount",
@@ -76,5 +78,9 @@ def silver_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select("snapshot", *LINE_KEY, "claim_from_date", *amounts, "hcpcs_cd", "clm_adjust_rsn_cd")
 
 
+def _clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lines.clean_lines(lines.claim_records(read_line_tables(spark, data_dir)))
+
+
 def _accepted(outpatient: DataFrame) -> DataFrame:
-    return lines.accepted_lines(lines.clean_lines({"OUTPATIENT": outpatient}))
+    return lines.accepted_lines(lines.lines_by_claim({"OUTPATIENT": outpatient}))

@@ -4,15 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimwright.claims.cleaning import LINEAGE_COLUMNS, SOURCE_ROW, first_copies, with_lineage
-from claimwright.claims.headers import claim_headers
+from claimwright.claims.gold import claim_facts
+from claimwright.claims.headers import claim_headers, clean_by_claim
+from claimwright.claims.lines import lines_by_claim
 from claimwright.claims.members import enrolment_audit
 from claimwright.claims.reconciliation import reconcile_headers
 from claimwright.claims.vocabulary import snapshot_name
-from claimwright.concurrency import for_each
+from claimwright.concurrency import for_each, run_together
 from claimwright.operators.frames import stack
 from claimwright.operators.ordering import with_position
 from claimwright.plans import preparation
-from claimwright.queries.common import claim_facts, member_history, scratch_store, stored
+from claimwright.queries.common import member_history, scratch_store, stored
 from claimwright.sources.tables import RECORD_ID, read_line_tables
 
 
@@ -38,8 +40,9 @@ def beneficiary_year_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_data_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 25 graded checks of the cleaned claims and the member history."""
+    cleaned = {kind: first_copies(raw, RECORD_ID) for kind, raw in read_line_tables(spark, data_dir).items()}
     with scratch_store(spark).draft() as work:
-        checked = preparation.commit_validation(work, _cleaned(spark, data_dir), member_history(spark, data_dir))
+        checked = preparation.commit_validation(work, cleaned, member_history(spark, data_dir))
     return checked.results.select(
         "dataset_name", "check_name", "severity", "status", "failed_rows", "total_rows", "failure_percentage"
     )
@@ -47,16 +50,19 @@ def clean_data_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claim_header_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """One stored header per claim, from first values in file order and without quarantine."""
+    cleaned = clean_by_claim(read_line_tables(spark, data_dir), RECORD_ID)
     with scratch_store(spark).draft() as work:
-        headers = preparation.stage_headers(work, _cleaned(spark, data_dir), RECORD_ID)
+        headers = preparation.stage_headers(work, cleaned, RECORD_ID)
         work.commit()
     return headers.drop("claim_year", "data_provenance")
 
 
 def header_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lakehouse's claim fact against the preparation chain's headers, key by key."""
-    return reconcile_headers(claim_facts(spark, data_dir), claim_headers(_cleaned(spark, data_dir), RECORD_ID))
-
-
-def _cleaned(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {kind: first_copies(raw, RECORD_ID) for kind, raw in read_line_tables(spark, data_dir).items()}
+    sources = read_line_tables(spark, data_dir)
+    facts, headers = run_together(
+        spark,
+        lambda: claim_facts(lines_by_claim(sources)),
+        lambda: claim_headers(clean_by_claim(sources, RECORD_ID), RECORD_ID),
+    )
+    return reconcile_headers(facts, headers)

@@ -19,8 +19,11 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording a Python call site per expression triples the time to build a wide plan.
+    # Recording a call site per expression triples the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.dataFrameQueryContext.enabled": "false",
+    # A job runs the same stages for every source, and far more than the default hundred in all.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

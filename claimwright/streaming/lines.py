@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from claimwright.claims import gold, lines
+from claimwright.claims import lines
 from claimwright.concurrency import run_together
-from claimwright.functions.money import total
-from claimwright.operators.frames import named, stack
+from claimwright.functions.calendar import year_month
+from claimwright.functions.money import MONEY_TOTAL
+from claimwright.operators.frames import named
+from claimwright.operators.groups import SizedGroups
 from claimwright.sources.store import Draft
-from claimwright.streaming.sink import CATCH_UP, adjust_totals, landed, maintain_store
+from claimwright.streaming.sink import CATCH_UP, SIGN, adjust_totals, before_and_after, landed, maintain_store
 
 VALID_LINES = "valid_lines"
 INVALID_LINES = "invalid_lines"
@@ -19,7 +21,7 @@ ERROR_COUNTS = "error_counts"
 SEEN_LINES = "seen_lines"
 MONTHLY_CLAIMS = "monthly_claims"
 
-_CLAIM_STATE = ["claim_key", "claim_type", "claim_id", "line_number", *lines.CLAIM_FIELDS, "errors"]
+_CLAIM_STATE = ["claim_key", "line_number", *lines.CLAIM_FIELDS, "errors"]
 
 
 def clean_line_stream(streams: Mapping[str, DataFrame]) -> DataFrame:
@@ -27,10 +29,9 @@ def clean_line_stream(streams: Mapping[str, DataFrame]) -> DataFrame:
 
     No repeat is too late, so there is no watermark. Spark's state keeps a hash per line, not its fields.
     """
-    for claim_type, raw in streams.items():
-        lines.require_claim_columns(raw, claim_type)
-    hashed = {kind: lines.with_row_hash(lines.normalize_records(raw)) for kind, raw in streams.items()}
-    return lines.type_lines(hashed).dropDuplicates(["claim_type", "row_hash"])
+    records = lines.normalize_records(lines.claim_records(streams))
+    hashed = records.withColumn("row_hash", lines.row_hash(streams))
+    return lines.type_lines(hashed.dropDuplicates(["claim_type", "row_hash"]))
 
 
 def quarantine_lines(
@@ -62,22 +63,15 @@ def track_monthly_claims(
     """
 
     def update(store: Draft, batch: DataFrame) -> None:
-        seen = store.read(SEEN_LINES) if SEEN_LINES in store.tables else None
-        arrived = store.append(SEEN_LINES, batch)
-        if seen is None:
-            adjust_totals(store, MONTHLY_CLAIMS, ["claim_month"], _by_month(arrived))
-            return
-        earlier = seen.join(arrived.select("claim_key").distinct(), "claim_key", "left_semi")
-        now, before = _by_month(stack([earlier, arrived])), _by_month(earlier)
-        adjust_totals(store, MONTHLY_CLAIMS, ["claim_month"], now, before)
+        touched = SizedGroups.split(before_and_after(store, SEEN_LINES, batch, "claim_key"), "claim_key")
+        header = {"day": F.max("claim_from_date"), "payment": F.max("claim_payment_amount")}
+        claims, sign = lines.roll_up(touched, header, {}, SIGN).where("not held"), F.col(SIGN)
+        changes = named(
+            claim_month=year_month("day"),
+            claim_count=sign.cast("long"),
+            line_count=sign * F.col("line_count"),
+            claim_payment_amount=(sign * F.col("payment")).cast(MONEY_TOTAL),
+        )
+        adjust_totals(store, MONTHLY_CLAIMS, ["claim_month"], claims.select(*changes))
 
     return maintain_store(clean_line_stream(streams).select(*_CLAIM_STATE), store_dir, update, trigger)
-
-
-def _by_month(claim_lines: DataFrame) -> DataFrame:
-    figures = named(
-        claim_count=F.count("*"),
-        line_count=F.sum("line_count"),
-        claim_payment_amount=total("claim_payment_amount"),
-    )
-    return gold.claim_totals(claim_lines).groupBy("claim_month").agg(*figures)

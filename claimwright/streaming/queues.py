@@ -8,11 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from claimwright.claims.book import REVISION_ORDER, unrevised
 from claimwright.claims.vocabulary import UNKNOWN
-from claimwright.functions.money import total_or_zero
-from claimwright.operators.frames import named, stack
+from claimwright.functions.money import MONEY_TOTAL
+from claimwright.operators.frames import named
 from claimwright.operators.ordering import latest_rows
 from claimwright.sources.store import Draft, TableStore
-from claimwright.streaming.sink import CATCH_UP, adjust_totals, maintain_store
+from claimwright.streaming.sink import CATCH_UP, SIGN, adjust_totals, before_and_after, maintain_store
 
 CLAIM_VERSIONS = "claim_versions"
 BOARD = "queue_board"
@@ -21,16 +21,6 @@ _CELL = ["queue_name", "claim_status"]
 _TRACKED = ["claim_key", *REVISION_ORDER, *_CELL, "fraud_alert_flag", "billed_amount"]
 
 
-def queue_board(claims: DataFrame) -> DataFrame:
-    """Claims, fraud alerts and billed amount by queue and status."""
-    figures = named(
-        claims=F.count("*"),
-        fraud_alerts=F.count_if("fraud_alert_flag"),
-        billed_amount=total_or_zero("billed_amount"),
-    )
-    return claims.fillna(UNKNOWN, _CELL).groupBy(*_CELL).agg(*figures)
-
-
 def track_queues(
     opening_book: DataFrame, revisions: DataFrame, store_dir: str, trigger: Mapping[str, object] = CATCH_UP
 ) -> StreamingQuery:
@@ -42,17 +32,23 @@ def track_queues(
     with TableStore(opening_book.sparkSession, store_dir).draft() as store:
         if BOARD not in store.tables:
             versions = store.write(CLAIM_VERSIONS, unrevised(opening_book).select(*_TRACKED))
-            store.write(BOARD, queue_board(versions))
+            _post(store, versions.withColumn(SIGN, F.lit(1)))
             store.commit()
     keyed = revisions.where("claim_key is not null").select(*_TRACKED)
     return maintain_store(keyed, store_dir, _move_claims, trigger)
 
 
 def _move_claims(store: Draft, batch: DataFrame) -> None:
-    def board_of(versions: DataFrame) -> DataFrame:
-        return queue_board(latest_rows(versions, ["claim_key"], REVISION_ORDER))
+    versions = before_and_after(store, CLAIM_VERSIONS, batch, "claim_key")
+    _post(store, latest_rows(versions, ["claim_key", SIGN], REVISION_ORDER))
 
-    logged = store.read(CLAIM_VERSIONS)
-    arrived = store.append(CLAIM_VERSIONS, batch)
-    earlier = logged.join(arrived.select("claim_key").distinct(), "claim_key", "left_semi")
-    adjust_totals(store, BOARD, _CELL, board_of(stack([earlier, arrived])), board_of(earlier))
+
+def _post(store: Draft, claims: DataFrame) -> None:
+    """Put the claims with a positive sign on the board, and take those with a negative one off."""
+    sign = F.col(SIGN).cast("long")
+    changes = named(
+        claims=sign,
+        fraud_alerts=F.when(F.col("fraud_alert_flag"), sign).otherwise(0),
+        billed_amount=(F.col(SIGN) * F.zeroifnull("billed_amount")).cast(MONEY_TOTAL),
+    )
+    adjust_totals(store, BOARD, _CELL, claims.fillna(UNKNOWN, _CELL).select(*_CELL, *changes))

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimwright.operators.frames import stack
+from claimwright.operators.joins import join_lookup
 from claimwright.sources.scratch import temporary_folder
 from claimwright.sources.store import Draft, TableStore
 
 # Work off what has arrived, then stop. Pass {"processingTime": "1 minute"} to keep running.
 CATCH_UP = {"availableNow": True}
+SIGN = "sign"
 
 
 def maintain_store(
@@ -50,18 +52,25 @@ def landed(draft: Draft, batch: DataFrame) -> Iterator[DataFrame]:
         yield draft.spark.read.schema(batch.schema).parquet(folder)
 
 
-def adjust_totals(
-    draft: Draft, name: str, keys: Sequence[str], added: DataFrame, withdrawn: DataFrame | None = None
-) -> None:
-    """Add some sums to a stored table of totals and take others out.
+def before_and_after(draft: Draft, log: str, batch: DataFrame, key: str) -> DataFrame:
+    """Append a batch to a log table, and return the logged rows of just the keys that it touches.
+
+    The rows with ``sign`` -1 are those keys' rows before the batch, and those with +1 their rows now.
+    """
+    logged = draft.read(log) if log in draft.tables else None
+    arrived = draft.append(log, batch).withColumn(SIGN, F.lit(1))
+    if logged is None:
+        return arrived
+    earlier = join_lookup(logged, arrived.select(key).distinct(), [key], "left_semi")
+    return stack([arrived, earlier.withColumn(SIGN, F.explode(F.lit([-1, 1])))])
+
+
+def adjust_totals(draft: Draft, name: str, keys: Sequence[str], changes: DataFrame) -> None:
+    """Add signed changes to a stored table of totals.
 
     The first column after the keys is the count; rows where it falls to zero are dropped.
     """
-    measures = [field for field in added.schema if field.name not in keys]
-    changes = [added]
-    if withdrawn is not None:
-        changes.append(withdrawn.withColumns({field.name: -F.col(field.name) for field in measures}))
-    if name in draft.tables:
-        changes.append(draft.read(name))
+    measures = [field for field in changes.schema if field.name not in keys]
+    entries = stack([changes, draft.read(name)]) if name in draft.tables else changes
     sums = (F.sum(field.name).cast(field.dataType).alias(field.name) for field in measures)
-    draft.write(name, stack(changes).groupBy(*keys).agg(*sums).where(F.col(measures[0].name) != 0))
+    draft.write(name, entries.groupBy(*keys).agg(*sums).where(F.col(measures[0].name) != 0))
