@@ -4,14 +4,12 @@ Each step adds columns to the one before. Nothing is random, so a rerun gives th
 skips the steps whose columns a caller doesn't select.
 """
 
-from collections.abc import Mapping
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimwright.claims.vocabulary import (
-    APPROVED_STATUSES,
     OPEN_STATUSES,
     OPERATIONS_COLUMNS,
     OPERATIONS_PROVENANCE,
@@ -20,14 +18,13 @@ from claimwright.claims.vocabulary import (
 )
 from claimwright.functions.money import to_cents
 from claimwright.functions.text import decode
-from claimwright.operators.joins import join_lookup
 from claimwright.operators.quantiles import exact_quantile
 from claimwright.sources.scratch import materialize
 
 # The charge assumed for a claim without any usable amount, and the days allowed for a decision.
 DEFAULT_CHARGES = {"CARRIER": 300, "OUTPATIENT": 2000, "INPATIENT": 18000}
 OTHER_CHARGE = 1000
-SLA_DAYS = {"CARRIER": 7, "OUTPATIENT": 10, "INPATIENT": 15}
+SLA_DAYS = {"CARRIER": 7, "INPATIENT": 15}
 OTHER_SLA_DAYS = 10
 
 MINIMUM_BILL = 1
@@ -37,30 +34,49 @@ PREAUTH_APPROVED_BELOW = Decimal("0.86")
 PREAUTH_MISSING_BELOW = Decimal("0.94")
 ANALYSIS_LAG_DAYS = 45
 
+_IS_OPEN = "payment_status = 'NOT_READY'"
+_IS_PAID = "payment_status = 'PAID'"
+
+# Each amount follows from those above it. A claim that is refused only for want of authorisation was
+# still for an eligible service; the adjustment then takes all that is left.
+_WATERFALL = {
+    "eligible_amount": "if(denial_reason != 'PREAUTH_DENIED', 0, billed_amount * eligibility_ratio)",
+    "non_payable_amount": "greatest(billed_amount - eligible_amount, 0)",
+    "deductible_amount": "eligible_amount * deductible_rate",
+    "after_deductible": "eligible_amount - deductible_amount",
+    "copay_amount": "greatest(after_deductible, 0) * copay_rate",
+    "to_settle": f"if({_IS_OPEN}, 0, greatest(after_deductible - copay_amount, 0))",
+    "adjustment_amount": "to_settle * if(denial_reason is null, adjustment_ratio, 1)",
+    "approved_amount": "greatest(to_settle - adjustment_amount, 0)",
+    "paid_amount": f"approved_amount * if({_IS_PAID}, least(settlement_ratio, 1), 0)",
+}
 
-def with_billed_amount(intake: DataFrame) -> DataFrame:
-    """Add the best available billed amount, and flag the costliest three percent of each claim type."""
 
-    def positive(amount: str) -> Column:
-        return F.when(F.col(amount) > 0, F.col(amount))
+def waiting_claims(headers: DataFrame, findings: DataFrame) -> DataFrame:
+    """The intake: each claim header on which the examiners have reported, with their findings."""
+    reported = [name for name in findings.columns if name not in headers.columns]
+    return headers.join(findings.select("claim_key", *reported), "claim_key")
 
-    amount = F.coalesce(
-        positive("claim_total_charge_amount"),
-        positive("line_submitted_charge_amount"),
-        positive("claim_payment_amount") * F.col("payment_markup"),
-        decode("claim_type", DEFAULT_CHARGES) * F.col("default_factor"),
-        F.lit(OTHER_CHARGE),
+
+def with_billed_amount(intake: DataFrame) -> DataFrame:
+    """Add the best available billed amount, and flag the costliest three percent of each claim type."""
+    charges = ("claim_total_charge_amount", "line_submitted_charge_amount")
+    charge = F.coalesce(*(F.expr(f"if({name} > 0, {name}, null)") for name in charges))
+    payment = F.col("claim_payment_amount")
+    estimate = F.when(payment > 0, payment * F.col("payment_markup")).otherwise(
+        decode("claim_type", DEFAULT_CHARGES) * F.col("default_factor")
     )
-    billed = intake.withColumn("billed_amount", to_cents(F.greatest(amount, F.lit(MINIMUM_BILL))))
+    amount = F.coalesce(charge, to_cents(estimate), F.lit(OTHER_CHARGE))
+    billed = intake.withColumn("billed_amount", F.greatest(amount, F.lit(MINIMUM_BILL)))
     thresholds = exact_quantile(billed, ["claim_type"], "billed_amount", HIGH_COST_QUANTILE).select(
         "claim_type", F.col("quantile").cast("decimal(20,4)").alias("high_cost_threshold")
     )
-    compared = join_lookup(billed, materialize(thresholds, "high-cost-thresholds"), ["claim_type"], "left")
+    compared = billed.join(materialize(thresholds, "high-cost-thresholds"), "claim_type", "left")
     return compared.withColumn("high_cost_flag", F.col("billed_amount") >= F.col("high_cost_threshold"))
 
 
 def with_decision(billed: DataFrame) -> DataFrame:
-    """Add pre-authorisation status, denial reason, fraud alert and claim status."""
+    """Add pre-authorisation status, denial reason, fraud alert, claim status and payment status."""
     score, preauth = F.col("preauth_score"), F.col("preauth_status")
     preauth_status = (
         F.when(~F.col("preauth_required_flag"), "NOT_REQUIRED")
@@ -84,73 +100,45 @@ def with_decision(billed: DataFrame) -> DataFrame:
         .when(F.col("partial_flag"), "PARTIALLY_APPROVED")
         .otherwise("APPROVED")
     )
+    payment_status = (
+        F.when(F.col("claim_status").isin(OPEN_STATUSES), "NOT_READY")
+        .when(F.col("claim_status") == "REJECTED", "NOT_PAYABLE")
+        .when(F.col("payment_released_flag"), "PAID")
+        .otherwise("PAYMENT_PENDING")
+    )
     return (
         billed.withColumns({"preauth_status": preauth_status, "fraud_alert_flag": fraud_alert})
         .withColumn("denial_reason", denial_reason)
         .withColumn("claim_status", status)
+        .withColumn("payment_status", payment_status)
     )
 
 
 def with_payment_waterfall(decided: DataFrame, plans: DataFrame) -> DataFrame:
     """Take each claim from billed to paid, in whole cents at every step. An unlisted plan shares no cost."""
-
-    def less(amount: str, *deductions: str) -> Column:
-        return F.expr(f"greatest({' - '.join([amount, *deductions])}, 0)")
-
-    def times(amount: Column, factor: str) -> Column:
-        return to_cents(amount) * F.col(factor)
-
-    status = F.col("claim_status")
-    is_open, is_rejected = status.isin(OPEN_STATUSES), status == "REJECTED"
-    # A claim that is refused only for want of authorisation was still for an eligible service.
-    uncovered = F.col("denial_reason") != "PREAUTH_DENIED"
-    remainder, approved = F.col("_remainder"), F.col("approved_amount")
-    settled = F.least(times(approved, "settlement_ratio"), approved)
-    steps = {
-        "eligible_amount": F.when(uncovered, 0).otherwise(times(F.col("billed_amount"), "eligibility_ratio")),
-        "non_payable_amount": less("billed_amount", "eligible_amount"),
-        "deductible_amount": times(F.col("eligible_amount"), "deductible_rate"),
-        "copay_amount": times(less("eligible_amount", "deductible_amount"), "copay_rate"),
-        "_remainder": less("eligible_amount", "deductible_amount", "copay_amount"),
-        "adjustment_amount": (
-            F.when(is_rejected, remainder).when(is_open, 0).otherwise(times(remainder, "adjustment_ratio"))
-        ),
-        "approved_amount": F.when(is_open, 0).otherwise(less("_remainder", "adjustment_amount")),
-        "paid_amount": F.when(_is_paid(), settled).otherwise(0),
-    }
-    payment_status = (
-        F.when(is_open, "NOT_READY")
-        .when(is_rejected, "NOT_PAYABLE")
-        .when(_is_paid(), "PAID")
-        .otherwise("PAYMENT_PENDING")
-    )
-
     rates = ["deductible_rate", "copay_rate"]
     claims = decided.join(plans.select("plan_id", *rates), "plan_id", "left").fillna(0, rates)
-    for name, amount in steps.items():
-        claims = claims.withColumn(name, to_cents(amount))
-    return claims.withColumn("payment_status", payment_status).drop("_remainder")
+    for name, formula in _WATERFALL.items():
+        claims = claims.withColumn(name, to_cents(F.expr(formula)))
+    return claims.drop("after_deductible", "to_settle")
 
 
 def with_workflow_dates(decided: DataFrame) -> DataFrame:
     """Date submission, decision and payment. An open claim's turnaround runs to the analysis date."""
-    is_decided = ~F.col("claim_status").isin(OPEN_STATUSES)
     submission = F.date_add(F.coalesce("claim_thru_date", "claim_from_date"), "submission_delay_days")
-    decision = F.when(is_decided, F.date_add(submission, "decision_delay_days"))
-    dated = decided.withColumns(
-        {
-            "submission_date": submission,
-            "decision_date": decision,
-            "payment_date": F.when(_is_paid(), F.date_add(decision, "payment_delay_days")),
-            "analysis_date": decided.agg(F.date_add(F.max(submission), ANALYSIS_LAG_DAYS)).scalar(),
-            "sla_target_days": decode("claim_type", SLA_DAYS).otherwise(OTHER_SLA_DAYS),
-        }
-    )
+    submitted = {
+        "submission_date": submission,
+        "analysis_date": decided.agg(F.date_add(F.max(submission), ANALYSIS_LAG_DAYS)).scalar(),
+        "sla_target_days": decode("claim_type", SLA_DAYS).otherwise(OTHER_SLA_DAYS),
+    }
+    decision = F.when(~F.expr(_IS_OPEN), F.date_add("submission_date", "decision_delay_days"))
     closed = F.greatest(F.coalesce("decision_date", "analysis_date"), "submission_date")
-    turnaround = F.datediff(closed, "submission_date")
-    return dated.withColumns(
-        {"turnaround_days": turnaround, "sla_breach_flag": turnaround > F.col("sla_target_days")}
-    )
+    settled = {
+        "payment_date": F.when(F.expr(_IS_PAID), F.date_add("decision_date", "payment_delay_days")),
+        "turnaround_days": F.datediff(closed, "submission_date"),
+    }
+    dated = decided.withColumns(submitted).withColumn("decision_date", decision).withColumns(settled)
+    return dated.withColumn("sla_breach_flag", F.col("turnaround_days") > F.col("sla_target_days"))
 
 
 def with_review_routing(decided: DataFrame) -> DataFrame:
@@ -191,7 +179,3 @@ def adjudicate(intake: DataFrame, plans: DataFrame) -> DataFrame:
         "data_provenance": F.lit(OPERATIONS_PROVENANCE),
     }
     return worked.withColumns(identity).select(*OPERATIONS_COLUMNS)
-
-
-def _is_paid() -> Column:
-    return F.col("claim_status").isin(APPROVED_STATUSES) & F.col("payment_released_flag")

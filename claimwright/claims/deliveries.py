@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from claimwright.claims.vocabulary import CLAIM_TYPES, LINE_COLUMN, REQUIRED_COLUMNS, snapshot_name
 from claimwright.functions.delimited import COLUMN_NAME, split_fields, split_lines
-from claimwright.functions.text import WHITE_SPACE, decode
+from claimwright.functions.text import decode, strip
 from claimwright.operators.frames import named, stack, where_computed
 from claimwright.operators.joins import join_lookup
 from claimwright.operators.ordering import with_position, with_previous
@@ -33,7 +33,7 @@ _LINE_COLUMN_OF_FILE = {name: LINE_COLUMN[kind].upper() for name, kind in _TYPE_
 def inspect_files(files: DataFrame) -> DataFrame:
     """Split each file into ``header`` names and ``body`` lines, count them, and give it a ``verdict``."""
     header, body, lines = F.col("header"), F.col("body"), F.col("_lines")
-    names = F.transform(split_fields(F.get(lines, 0)), lambda name: F.upper(F.btrim(name, F.lit(WHITE_SPACE))))
+    names = F.transform(split_fields(F.get(lines, 0)), lambda name: F.upper(strip(name)))
     split = files.withColumn("_lines", split_lines(F.col("content"))).withColumns(
         {
             "claim_type": decode("file_name", _TYPE_OF_FILE),

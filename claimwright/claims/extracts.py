@@ -2,13 +2,12 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimwright.claims.backlog import age_bucket, age_days, is_open
-from claimwright.claims.vocabulary import FINAL_STATUSES, OPEN_STATUSES, OPERATIONS_COLUMNS
+from claimwright.claims.vocabulary import FINAL_STATUSES, OPERATIONS_COLUMNS
 from claimwright.functions.calendar import year_month
-from claimwright.operators.frames import small_table
 from claimwright.operators.sampling import stratified_sample
 
 STRATA = ["claim_type", "claim_status"]
@@ -54,13 +53,3 @@ def extract_sample(records: DataFrame, size: int | None = None, seed: int = SAMP
     if size is None:
         size = min(MAX_SAMPLE_ROWS, math.ceil(records.count() / SAMPLE_ONE_IN))
     return stratified_sample(records, STRATA, "claim_key", size, seed)
-
-
-def status_lookup(spark: SparkSession) -> DataFrame:
-    """The statuses as the extract groups and orders them, which is not how the warehouse does."""
-    rows = [
-        (status, "OPEN" if status in OPEN_STATUSES else "FINAL", order, status in OPEN_STATUSES)
-        for order, status in enumerate(FINAL_STATUSES + OPEN_STATUSES, 1)
-    ]
-    schema = "claim_status string, status_group string, status_sort_order int, is_open boolean"
-    return small_table(spark, rows, schema)

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimwright.claims.cleaning import first_copies
+from claimwright.claims.cleaning import first_copies, standardise_records
 from claimwright.claims.gold import LINE_AMOUNTS
 from claimwright.claims.lines import claim_key
 from claimwright.claims.vocabulary import HEADER_PROVENANCE
@@ -36,13 +36,15 @@ CODE_SOURCES = {
 
 def rows_by_claim(datasets: Mapping[str, DataFrame]) -> SizedGroups:
     """Cleaned rows given by claim type, gathered by claim."""
-    return _gather(datasets, F.col("clm_id"))
+    return _gather(datasets, "clm_id")
 
 
 def clean_by_claim(sources: Mapping[str, DataFrame], order: str) -> SizedGroups:
     """Like ``rows_by_claim``, but from raw records, which are cleaned within the same shuffle."""
-    claims = _gather(sources, standardised("clm_id"))
-    return claims.transform(lambda records: first_copies(records, order, within=[claims.key, "claim_type"]))
+    # An id of its own lets the claims be measured without reading the other columns.
+    keyed = {kind: raw.withColumn("_id", standardised("clm_id")) for kind, raw in sources.items()}
+    claims = _gather({kind: standardise_records(raw, keep=[order]) for kind, raw in keyed.items()}, "_id")
+    return claims.transform(lambda records: first_copies(records, order, within=[claims.key]))
 
 
 def claim_headers(cleaned: SizedGroups, order: str) -> DataFrame:
@@ -95,11 +97,11 @@ def header_audit(headers: DataFrame, cleaned: Mapping[str, DataFrame], checks: D
     )
 
 
-def _gather(datasets: Mapping[str, DataFrame], claim_id: Column) -> SizedGroups:
+def _gather(datasets: Mapping[str, DataFrame], claim_id: str) -> SizedGroups:
     for claim_type, rows in datasets.items():
         require_columns(rows, REQUIRED_COLUMNS, f"The {claim_type.lower()} dataset")
-    rows = stack_labelled(datasets, "claim_type").withColumn("_claim", claim_key(F.col("claim_type"), claim_id))
-    return SizedGroups.split(rows, "_claim").gathered()
+    key = claim_key(F.col("claim_type"), F.col(claim_id))
+    return SizedGroups.split(stack_labelled(datasets, "claim_type").withColumn("_claim", key), "_claim").gathered()
 
 
 def _with_fields(rows: DataFrame) -> DataFrame:

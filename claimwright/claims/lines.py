@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from claimwright.claims.vocabulary import LINE_COLUMN, REQUIRED_COLUMNS, UNKNOWN
 from claimwright.errors import SourceError
 from claimwright.functions.parsing import parse_date, parse_int, parse_money
-from claimwright.functions.text import first_available, normalized, sql_name
+from claimwright.functions.text import first_available, normalized, sql_name, sql_text
 from claimwright.operators.constraints import require_columns
 from claimwright.operators.frames import lower_case_columns, stack_labelled, where_computed
 from claimwright.operators.groups import SizedGroups
@@ -42,6 +42,12 @@ CLAIM_FIELDS = {
     "claim_payment_amount": "payments",
     "claim_total_charge_amount": "total_charges",
 }
+
+_DERIVED_COLUMNS = (
+    "claim_type", "claim_key", "claim_id", "line_number", "claim_from_date", "claim_thru_date",
+    *AMOUNT_SOURCES, "provider_id", "provider_id_type", "provider_key", "procedure_code", "diagnosis_code",
+    "negative_payment_flag", "errors", "row_hash", "line_count", "held",
+)
 _DISTINCT_EVIDENCE = {"_line_numbers": "line_number"}
 
 
@@ -58,11 +64,9 @@ def claim_key(claim_type: Column, claim_id: Column) -> Column:
 
 def claim_records(sources: Mapping[str, DataFrame]) -> DataFrame:
     """Raw records given by claim type, in one table with their ``claim_type`` and ``claim_key``."""
-    fields = {}
     for claim_type, raw in sources.items():
         require_claim_columns(raw, claim_type)
-        fields[claim_type] = lower_case_columns(raw.selectExpr(*map(sql_name, source_columns(raw))))
-    records = stack_labelled(fields, "claim_type")
+    records = stack_labelled({kind: _source_fields(raw) for kind, raw in sources.items()}, "claim_type")
     return records.withColumn("claim_key", claim_key(F.col("claim_type"), normalized("clm_id")))
 
 
@@ -119,8 +123,9 @@ def row_hash(sources: Mapping[str, DataFrame]) -> Column:
     """SHA-256 of a normalised record's source fields as a JSON object, its members upper-cased and sorted."""
 
     def document(claim_type: str) -> Column:
-        names = sorted(name.upper() for name in source_columns(sources[claim_type]))
-        members = F.expr(f"struct({', '.join(f'{sql_name(n.lower())} as {sql_name(n)}' for n in names)})")
+        raw = sources[claim_type]
+        names = sorted(zip(map(str.upper, source_columns(raw)), _source_fields(raw).columns))
+        members = F.expr(f"named_struct({', '.join(f'{sql_text(k)}, {sql_name(v)}' for k, v in names)})")
         return F.when(F.col("claim_type") == claim_type, F.to_json(members, {"ignoreNullFields": "false"}))
 
     return F.sha2(F.coalesce(*map(document, sources)), 256)
@@ -164,6 +169,10 @@ def accepted_lines(lines: SizedGroups) -> DataFrame:
     return verdicts.where("not held").drop("held", "line_count")
 
 
+def _source_fields(raw: DataFrame) -> DataFrame:
+    return lower_case_columns(raw.selectExpr(*map(sql_name, source_columns(raw))), _DERIVED_COLUMNS)
+
+
 def _evidence() -> dict[str, Column]:
     return {
         "line_count": F.count("*"),

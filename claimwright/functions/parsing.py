@@ -13,8 +13,10 @@ _NAMED_MONTH_DATE = r"^\d\d-[A-Za-z]{3}-(?!0000)\d{4}\z"
 _ISO_DATE = r"^(?!0000)\d{4}-\d\d-\d\d\z"
 _WHOLE_NUMBER = r"^[+-]?\d+\z"
 _EXACT_AMOUNT = r"^[+-]?\d+(?:\.\d\d?)?\z"
-_NUMERAL = r"^[+-]?(?:\d++\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\z"
-_NEGLIGIBLE_NUMERAL = r"^[+-]?[0.]+[eE]|[eE]-0*[1-9]\d{4}"
+_MANTISSA = r"(?:\d++\.?\d*+|\.\d++)"
+_NUMERAL = rf"^[+-]?{_MANTISSA}(?:[eE][+-]?\d+)?\z"
+_CASTABLE_NUMERAL = rf"^[+-]?{_MANTISSA}(?:[eE][+-]?0*\d{{1,4}})?\z"
+_NEGLIGIBLE_NUMERAL = rf"^[+-]?(?=[0.]+[eE]|.*[eE]-0*[1-9]\d{{4}}){_MANTISSA}[eE][+-]?\d+\z"
 _BELOW_ZERO = r"^-[0.]*[1-9]"
 
 
@@ -36,9 +38,9 @@ def parse_money(text: Column) -> Column:
 
 def coerce_money(text: Column) -> Column:
     """Any ASCII decimal numeral, such as ``-.5`` or ``1e3``, to the nearest cent."""
-    # An extreme exponent on a value worth no cent would make the cast overflow or run for minutes.
-    tamed = F.when(text.rlike(_NEGLIGIBLE_NUMERAL), "0").otherwise(text)
-    return F.when(text.rlike(_NUMERAL), tamed.try_cast(MONEY))
+    # The cast overflows or runs for minutes on extreme exponents, also where the value is worth no cent.
+    converted = F.when(text.rlike(_CASTABLE_NUMERAL), text.try_cast(MONEY))
+    return F.coalesce(converted, F.when(text.rlike(_NEGLIGIBLE_NUMERAL), 0))
 
 
 def is_negative_numeral(text: Column) -> Column:

@@ -44,21 +44,31 @@ def normalized(name: str, null_words: Iterable[str] = LAKEHOUSE_NULL_WORDS) -> C
     return F.expr(f"if({_is_one_of(trimmed, spellings)}, null, {trimmed})")
 
 
-def standardised(name: str, null_words: Iterable[str] = CLEANING_NULL_WORDS) -> Column:
+def strip(text: Column) -> Column:
+    """The text without surrounding Unicode white space."""
+    return F.btrim(text, F.lit(WHITE_SPACE))
+
+
+def standardised(name: str, null_words: Sequence[str] = CLEANING_NULL_WORDS) -> Column:
     """Null for an exact null word; otherwise the column without surrounding white space, null if empty."""
-    return F.expr(f"nullif({_stripped(name, null_words, only_spaces='false')}, '')")
+    return F.nullif(strip(present(name, null_words)), F.lit(""))
 
 
 def standardise_columns(rows: DataFrame, names: Sequence[str], null_words: Sequence[str]) -> DataFrame:
     """Apply ``standardised`` to many columns.
 
-    Stripping a set of characters is five times dearer than trimming spaces, so one test per row first
-    finds the rows of printable ASCII, where trimming is enough.
+    Stripping a set of characters is slow, so one test per row first lets by the rows without white space.
     """
-    plain = F.concat_ws("", *map(sql_name, names)).rlike(r"^[ -~]*+\z")
-    stripped = {name: F.expr(_stripped(name, null_words, only_spaces="_plain")) for name in names}
-    emptied = {name: F.expr(f"if({sql_name(name)} = '', null, {sql_name(name)})") for name in names}
-    return rows.withColumn("_plain", plain).withColumns(stripped).drop("_plain").withColumns(emptied)
+    values = list(map(sql_name, names))
+    tidy = F.concat_ws("", *values).rlike(r"^[!-~]*+\z")
+    stripped = F.when(~tidy, F.transform(F.array(*values), lambda text: F.nullif(strip(text), F.lit(""))))
+    # Lone blanks end up null anyway; listing them makes the list long enough for Spark to hash it.
+    missing = [*null_words, *WHITE_SPACE[:8]]
+    standard = {
+        name: F.expr(f"if({_is_one_of(value, missing)}, null, if(_stripped is null, {value}, _stripped[{at}]))")
+        for at, (name, value) in enumerate(zip(names, values))
+    }
+    return rows.withColumn("_stripped", stripped).withColumns(standard).drop("_stripped")
 
 
 def present(name: str, null_words: Iterable[str] = PROFILE_NULL_WORDS) -> Column:
@@ -84,13 +94,6 @@ def decode(name: str, meanings: Mapping[str, object]) -> Column:
     return decoded
 
 
-def _stripped(name: str, null_words: Iterable[str], only_spaces: str) -> str:
-    value = sql_name(name)
-    # Lone blanks end up null anyway; listing them makes the list long enough for Spark to hash it.
-    missing = _is_one_of(value, [*null_words, *WHITE_SPACE[:8]])
-    return f"if({missing}, null, if({only_spaces}, trim({value}), btrim({value}, {sql_text(WHITE_SPACE)})))"
-
-
 def _is_one_of(value: str, words: Iterable[str]) -> str:
     return f"{value} in ({', '.join(map(sql_text, words))})"
 

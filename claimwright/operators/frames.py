@@ -1,6 +1,6 @@
 """Small helpers for putting DataFrames together."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -25,8 +25,9 @@ def named(**columns: Column) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
-def lower_case_columns(rows: DataFrame) -> DataFrame:
-    names = [name.lower() for name in rows.columns]
+def lower_case_columns(rows: DataFrame, reserved: Collection[str] = ()) -> DataFrame:
+    """Lower-case all names. One that is ``reserved`` for a derived column becomes ``original_…``."""
+    names = [f"original_{name}" if name in reserved else name for name in map(str.lower, rows.columns)]
     return rows if names == rows.columns else rows.toDF(*names)
 
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimwright.claims.extracts import STRATA, extract_sample, status_lookup, with_reporting_fields
+from claimwright.claims.extracts import STRATA, extract_sample, with_reporting_fields
+from claimwright.claims.lookups import status_lookup
 from claimwright.claims.vocabulary import OPERATIONS_COLUMNS
 from claimwright.concurrency import for_each
 from claimwright.operators.constraints import require_columns, require_unique
@@ -13,6 +14,7 @@ from claimwright.sources.outputs import write_csv
 
 FULL = "claim_operations_full"
 SAMPLE = "claim_operations_sample"
+AUDIT = "export_audit"
 
 
 def export_extracts(
@@ -37,7 +39,7 @@ def export_extracts(
     sizes = {name: _audit(written[name]) for name in (FULL, SAMPLE)}
     audits = {
         "sample_distribution": lambda: distribution_audit(written[FULL], written[SAMPLE], STRATA),
-        "export_audit": lambda: stack_labelled(sizes, "export_name"),
+        AUDIT: lambda: stack_labelled(sizes, "export_name"),
     }
     return written | for_each(spark, audits, lambda name: write_csv(audits[name](), f"{output_dir}/{name}"))
 

@@ -169,14 +169,18 @@ class Warehouse:
         checks = star.validate_star(_staging(stored), stored.read(FACT), _dimensions(stored))
         return Checked.evaluate("Star validation", checks)
 
+    def claims(self, *dimensions: str) -> DataFrame:
+        """The current fact with the attributes of just these dimensions, for a report of one's own."""
+        stored = self.store.release()
+        return star.described(stored.read(FACT), _dimensions(stored, dimensions))
+
     def view(self, name: str) -> DataFrame:
         """One of ``VIEWS`` over the current star. It joins only the dimensions that it shows."""
-        stored = self.store.release()
-        fact = stored.read(FACT)
         if name == "claim_overview":
-            return star.claim_overview(fact, _dimensions(stored))
+            stored = self.store.release()
+            return star.claim_overview(stored.read(FACT), _dimensions(stored))
         report, needed = _REPORT_VIEWS[name]
-        return report(star.described(fact, _dimensions(stored, needed)))
+        return report(self.claims(*needed))
 
     def register_views(self, prefix: str = "vw_") -> None:
         """Make the views available to ``spark.sql`` in this session."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimwright.claims.cleaning import LINEAGE_COLUMNS, SOURCE_ROW, first_copies, with_lineage
+from claimwright.claims.cleaning import LINEAGE_COLUMNS, SOURCE_ROW, clean_records, with_lineage
 from claimwright.claims.gold import claim_facts
 from claimwright.claims.headers import claim_headers, clean_by_claim
 from claimwright.claims.lines import lines_by_claim
@@ -26,7 +26,7 @@ def cleaned_rows_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
         raw = tables[claim_type]
         positions = with_position(raw.select(RECORD_ID), [], [RECORD_ID], "position")
         below_header = positions.select(RECORD_ID, (F.col("position") + 1).alias(SOURCE_ROW))
-        kept = first_copies(raw, RECORD_ID).join(below_header, RECORD_ID)
+        kept = clean_records(raw, RECORD_ID).join(below_header, RECORD_ID)
         return with_lineage(kept, claim_type.lower(), snapshot_name(claim_type), SOURCE_ROW)
 
     rows = stack(for_each(spark, tables, traced).values())
@@ -40,7 +40,7 @@ def beneficiary_year_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_data_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 25 graded checks of the cleaned claims and the member history."""
-    cleaned = {kind: first_copies(raw, RECORD_ID) for kind, raw in read_line_tables(spark, data_dir).items()}
+    cleaned = {kind: clean_records(raw, RECORD_ID) for kind, raw in read_line_tables(spark, data_dir).items()}
     with scratch_store(spark).draft() as work:
         checked = preparation.commit_validation(work, cleaned, member_history(spark, data_dir))
     return checked.results.select(

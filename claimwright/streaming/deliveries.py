@@ -51,7 +51,8 @@ def _replace_snapshots(store: Draft, accepted: DataFrame, buckets: int) -> None:
     newer = current.join(known, "file_id", "left_anti")
     touched = {row[0] for row in newer.select(bucket).distinct().collect()}
 
-    lines = parse_lines(accepted.join(newer, "file_id", "left_semi"), [*SERIES, "file_id", "claim_type"])
+    winners = accepted.join(newer, "file_id", "left_semi").dropDuplicates(["file_id"])
+    lines = parse_lines(winners, [*SERIES, "file_id", "claim_type"])
     if CURRENT_LINES in store.tables:
         lines = stack([lines, store.read(CURRENT_LINES, touched).join(newer, SERIES, "left_anti")])
     store.replace_parts(CURRENT_LINES, lines, bucket, touched)
