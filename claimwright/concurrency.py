@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -12,10 +13,11 @@ MAX_JOBS_IN_FLIGHT = 8
 def for_each[K, V](spark: SparkSession, items: Iterable[K], action: Callable[[K], V]) -> dict[K, V]:
     """Run ``action`` for all items at once, so one job's last tasks don't leave the cluster idle.
 
-    The jobs inherit the caller's job group and pool. All of them end before a failure is raised.
+    The jobs inherit the caller's job group, pool and scratch scope. All end before a failure is raised.
     """
+    inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor(MAX_JOBS_IN_FLIGHT) as pool:
-        started = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
+        started = {item: pool.submit(copy_context().run, inheriting(action), item) for item in items}
     return {item: job.result() for item, job in started.items()}
 
 

@@ -84,7 +84,7 @@ class Scorecard:
         rows = [(factor, *entry) for factor, entries in self.points.items() for entry in entries.items()]
         table = small_table(store.spark, rows, "factor string, bin string, points double")
         with store.draft() as draft:
-            draft.write(_POINTS, table.coalesce(1))
+            draft.write(_POINTS, table.hint("rebalance"))
             draft.write(_BILLED_EDGES, self.billed_edges)
             draft.commit(base_rate=self.base_rate, intercept=self.intercept)
 

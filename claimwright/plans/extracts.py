@@ -1,5 +1,7 @@
 """Writing the business extract as CSV folders."""
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from claimwright.operators.constraints import require_columns, require_unique
 from claimwright.operators.frames import named, stack_labelled
 from claimwright.operators.sampling import distribution_audit
 from claimwright.sources.outputs import write_csv
+from claimwright.sources.scratch import scratch_scope
 
 FULL = "claim_operations_full"
 SAMPLE = "claim_operations_sample"
@@ -28,20 +31,24 @@ def export_extracts(
     require_columns(records, OPERATIONS_COLUMNS, "The operations table")
     require_unique(records, ["claim_key"], "The operations table")
 
-    tables = {
-        FULL: lambda: with_reporting_fields(records),
-        SAMPLE: lambda: with_reporting_fields(extract_sample(records, sample_size)),
-        "plan_lookup": lambda: plans,
-        "denial_reason_lookup": lambda: reasons,
-        "claim_status_lookup": lambda: status_lookup(spark),
-    }
-    written = for_each(spark, tables, lambda name: write_csv(tables[name](), f"{output_dir}/{name}"))
-    sizes = {name: _audit(written[name]) for name in (FULL, SAMPLE)}
+    def write_all(tables: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+        with scratch_scope(spark):
+            return for_each(spark, tables, lambda name: write_csv(tables[name](), f"{output_dir}/{name}"))
+
+    written = write_all(
+        {
+            FULL: lambda: with_reporting_fields(records),
+            SAMPLE: lambda: with_reporting_fields(extract_sample(records, sample_size)),
+            "plan_lookup": lambda: plans,
+            "denial_reason_lookup": lambda: reasons,
+            "claim_status_lookup": lambda: status_lookup(spark),
+        }
+    )
     audits = {
-        "sample_distribution": lambda: distribution_audit(written[FULL], written[SAMPLE], STRATA),
-        AUDIT: lambda: stack_labelled(sizes, "export_name"),
+        "sample_distribution": lambda: distribution_audit(records, written[SAMPLE], STRATA),
+        AUDIT: lambda: stack_labelled({name: _audit(written[name]) for name in (FULL, SAMPLE)}, "export_name"),
     }
-    return written | for_each(spark, audits, lambda name: write_csv(audits[name](), f"{output_dir}/{name}"))
+    return written | write_all(audits)
 
 
 def _audit(extract: DataFrame) -> DataFrame:

@@ -30,6 +30,7 @@ from claimwright.operators.groups import SizedGroups
 from claimwright.plans.outcome import Checked
 from claimwright.sources.files import Location
 from claimwright.sources.lease import writer_lease
+from claimwright.sources.scratch import scratch_scope
 from claimwright.sources.snapshots import Snapshot, explaining_bad_rows, open_snapshot, read_snapshot
 from claimwright.sources.store import Draft, Release, TableStore
 
@@ -94,7 +95,7 @@ def load_lakehouse(spark: SparkSession, raw_dir: str, lake_dir: str, force: bool
     if Location(spark, lake_dir).contains(Location(spark, raw_dir)):
         raise SourceError(f"The lake {lake_dir} must not contain the raw folder {raw_dir}")
 
-    with writer_lease(spark, lake_dir), TableStore(spark, lake_dir).draft() as lake:
+    with writer_lease(spark, lake_dir), scratch_scope(spark), TableStore(spark, lake_dir).draft() as lake:
         recovering = lake.state.get("incomplete", False)
         fingerprints = {} if force or recovering else dict(lake.state.get("fingerprints", {}))
         lake.commit(incomplete=True)

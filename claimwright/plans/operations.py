@@ -6,6 +6,7 @@ from claimwright.claims.adjudication import adjudicate
 from claimwright.claims.book import apply_revisions, audit_operations, unrevised, unsound_revisions
 from claimwright.concurrency import run_together
 from claimwright.operators.constraints import require_unique
+from claimwright.sources.scratch import scratch_scope
 from claimwright.sources.store import TableStore
 
 BOOK = "claim_operations"
@@ -15,9 +16,10 @@ REVISION_QUARANTINE = "quarantine/revisions"
 
 def run_adjudication(intake: DataFrame, plans: DataFrame, book_dir: str) -> DataFrame:
     """Adjudicate all waiting claims, replace the stored book and its audit, and return the book."""
+    spark = intake.sparkSession
     require_unique(intake, ["claim_key"], "The claim intake")
     require_unique(plans, ["plan_id"], "The list of benefit plans")
-    with TableStore(intake.sparkSession, book_dir).draft() as store:
+    with scratch_scope(spark), TableStore(spark, book_dir).draft() as store:
         book = store.write(BOOK, adjudicate(intake, plans))
         store.write(BOOK_AUDIT, audit_operations(book))
         store.commit()
@@ -30,7 +32,7 @@ def revise_book(revisions: DataFrame, book_dir: str, opening_book: DataFrame | N
     ``opening_book`` is the starting point for a store that has no book yet.
     """
     spark = revisions.sparkSession
-    with TableStore(spark, book_dir).draft() as store:
+    with scratch_scope(spark), TableStore(spark, book_dir).draft() as store:
         book = opening_book if opening_book is not None and BOOK not in store.tables else store.read(BOOK)
         if "revision_id" not in book.columns:
             book = unrevised(book)

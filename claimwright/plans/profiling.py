@@ -9,6 +9,7 @@ from claimwright.claims.profiles import cleaning_catalogue, column_profile, data
 from claimwright.concurrency import for_each
 from claimwright.functions.money import ratio
 from claimwright.operators.frames import named
+from claimwright.sources.scratch import scratch_scope
 from claimwright.sources.snapshots import ROW_NUMBER, open_snapshot, read_numbered
 from claimwright.sources.store import TableStore
 
@@ -41,8 +42,8 @@ def profile_sources(spark: SparkSession, files: Mapping[str, str], work_dir: str
     def read(dataset: str) -> DataFrame:
         return read_numbered(spark, {dataset: open_snapshot(spark, files[dataset])})
 
-    sources = for_each(spark, files, read)
-    with TableStore(spark, work_dir).draft() as work:
+    with scratch_scope(spark), TableStore(spark, work_dir).draft() as work:
+        sources = for_each(spark, files, read)
         datasets = work.write(DATASET_PROFILE, dataset_profile(sources))
         work.write(COLUMN_PROFILE, column_profile(sources, ROW_NUMBER))
         work.commit()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimwright.claims.cleaning import LINEAGE_COLUMNS, SOURCE_ROW, clean_records, with_lineage
+from claimwright.claims.cleaning import LINEAGE_COLUMNS, clean_records, with_lineage
 from claimwright.claims.gold import claim_facts
 from claimwright.claims.headers import claim_headers, clean_by_claim
 from claimwright.claims.lines import lines_by_claim
@@ -15,6 +15,7 @@ from claimwright.operators.frames import stack
 from claimwright.operators.ordering import with_position
 from claimwright.plans import preparation
 from claimwright.queries.common import member_history, scratch_store, stored
+from claimwright.sources.snapshots import ROW_NUMBER
 from claimwright.sources.tables import RECORD_ID, read_line_tables
 
 
@@ -25,9 +26,9 @@ def cleaned_rows_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     def traced(claim_type: str) -> DataFrame:
         raw = tables[claim_type]
         positions = with_position(raw.select(RECORD_ID), [], [RECORD_ID], "position")
-        below_header = positions.select(RECORD_ID, (F.col("position") + 1).alias(SOURCE_ROW))
+        below_header = positions.select(RECORD_ID, (F.col("position") + 1).alias(ROW_NUMBER))
         kept = clean_records(raw, RECORD_ID).join(below_header, RECORD_ID)
-        return with_lineage(kept, claim_type.lower(), snapshot_name(claim_type), SOURCE_ROW)
+        return with_lineage(kept, claim_type.lower(), snapshot_name(claim_type), ROW_NUMBER)
 
     rows = stack(for_each(spark, tables, traced).values())
     return rows.select(*LINEAGE_COLUMNS, "bene_id", "clm_id", "clm_pmt_amt", "hcpcs_cd", "prncpal_dgns_cd")

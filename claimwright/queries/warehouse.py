@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from claimwright.claims.book import apply_revisions, unrevised
 from claimwright.claims.star import ALL_DIMENSIONS, DATE_DIMENSION, DIMENSIONS, RECONCILED_AMOUNTS, list_members
 from claimwright.claims.vocabulary import OPERATIONS_DATES
+from claimwright.errors import QualityError
 from claimwright.functions.money import total, total_or_zero
 from claimwright.operators.frames import named, stack, stack_labelled
 from claimwright.plans.warehouse import FACT, STAGING, Warehouse
@@ -19,7 +20,9 @@ def warehouse_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, source = _new_warehouse(spark), operations(spark, data_dir)
     runs = {}
     for run in (1, 2):
-        warehouse.refresh(source)
+        offered = warehouse.refresh(source).staging
+        if not offered.passed:
+            raise QualityError(f"Staging turned the operations table down: {offered.source}")
         runs[run] = _table_sizes(warehouse.store.release())
     warehouse.register_views()
     before = F.lag("row_count", default=0).over(Window.partitionBy("table_name").orderBy("run_no"))

@@ -24,6 +24,10 @@ class Location:
     def name(self) -> str:
         return self._path.getName()
 
+    @property
+    def parent(self) -> "Location":
+        return Location(self._spark, self._system.makeQualified(self._path).getParent().toString())
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -59,6 +63,12 @@ class Location:
             pending.remove()
         return created
 
+    def move_to(self, target: "Location") -> None:
+        """Rename to a path that must be free."""
+        self._system.mkdirs(target._path.getParent())
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise OSError(f"Could not move {self} to {target}")
+
     def remove(self) -> None:
         """Remove a file or folder that the caller has made under a fresh random name."""
         self._system.delete(self._path, True)

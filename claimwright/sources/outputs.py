@@ -1,5 +1,8 @@
 """Plain Parquet and CSV folders for tools that don't read table stores."""
 
+from datetime import UTC, datetime
+from uuid import uuid4
+
 from pyspark.sql import DataFrame
 
 from claimwright.errors import SourceError
@@ -14,15 +17,29 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-_WRITER_FILES = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary")
+SUPERSEDED = "_superseded"
+
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 
 
 def replace_output(rows: DataFrame, path: str, file_format: str, **options: object) -> None:
-    """Write ``rows`` in place of an earlier output. A folder that holds anything else is left alone."""
-    for name in Location(rows.sparkSession, path).children():
-        if not name.startswith(_WRITER_FILES):
-            raise SourceError(f"{path} is not an earlier export; it holds {name}")
-    rows.write.format(file_format).options(**options).mode("overwrite").save(path)
+    """Write ``rows`` as the folder ``path``, which must be new or hold an earlier output.
+
+    The new folder takes its place only once it is complete. The earlier one is kept in ``_superseded``
+    beside it, for as long as the storage's retention rules allow.
+    """
+    target = Location(rows.sparkSession, path)
+    if target.exists() and not (target / "_SUCCESS").exists():
+        raise SourceError(f"{path} exists and is not an earlier output")
+    edition = f"{target.name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex}"
+    pending = target.parent / f"_pending-{edition}"
+    try:
+        rows.write.format(file_format).options(**_MARK_SUCCESS, **options).save(str(pending))
+        if target.exists():
+            target.move_to(target.parent / SUPERSEDED / edition)
+        pending.move_to(target)
+    finally:
+        pending.remove()
 
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:

@@ -4,6 +4,7 @@ import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,39 +14,44 @@ from claimwright.sources.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new, empty folder that every executor can reach. It goes when the application ends."""
+    """A new folder that every executor can reach. It goes with the enclosing scope, or with the application."""
     folder = _unused_location(spark, label)
-    folder.make_temporary_folder()
+    if _scope.get() is None:
+        folder.make_temporary_folder()
     return str(folder)
 
 
 @contextmanager
-def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
-    """An unused path in the shared folder for the length of the block, for jobs that run indefinitely."""
-    folder = _unused_location(spark, label)
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch folders made within the block as soon as it ends."""
+    folder = _unused_location(spark, "job")
+    token = _scope.set(str(folder))
     try:
-        yield str(folder)
+        yield
     finally:
+        _scope.reset(token)
         folder.remove()
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Write ``rows`` to a scratch table and read it back.
+def materialize(rows: DataFrame, label: str, reader: SparkSession | None = None) -> DataFrame:
+    """Write ``rows`` to a scratch table and read it back, by default in their own session.
 
-    That cuts the lineage, lets each later reader take only its columns, and gives the planner a
-    measured size: the table is broadcast in a join if it is under the session's threshold, and
-    shuffled if it is not.
+    That cuts the lineage, lets each later step take only its columns, and gives the planner a measured
+    size: the table is broadcast in a join if it is under the session's threshold, and shuffled if not.
     """
-    spark = rows.sparkSession
+    spark = reader or rows.sparkSession
     path = f"{scratch_folder(spark, label)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 def _unused_location(spark: SparkSession, label: str) -> Location:
-    return Location(spark, f"{_shared_folder(spark).rstrip('/')}/claimwright-{label}-{uuid4().hex}")
+    parent = _scope.get() or _shared_folder(spark).rstrip("/")
+    return Location(spark, f"{parent}/claimwright-{label}-{uuid4().hex}")
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -83,12 +83,18 @@ class Draft(Release):
         return self.read(name)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows with the table's columns, and return just those as stored."""
-        if len(self._parts(name)) >= MAX_APPENDED_PARTS:
-            self.write(name, self.read(name))
-        folder = self._save(name, rows)
-        self._set(name, rows.schema, {**self._parts(name), folder: folder})
-        return self.read(name, [folder])
+        """Add rows with the table's columns, and return just those as stored.
+
+        Every ``MAX_APPENDED_PARTS`` appends are merged into one folder, so no row is rewritten twice.
+        """
+        parts = self._parts(name)
+        appended = [part for part in parts if part.startswith("appended")]
+        if len(appended) >= MAX_APPENDED_PARTS:
+            merged = self._save(name, self.read(name, appended))
+            parts = {part: parts[part] for part in parts if part not in appended} | {merged: merged}
+        part = f"appended-{uuid4().hex}"
+        self._set(name, rows.schema, parts | {part: self._save(name, rows)})
+        return self.read(name, [part])
 
     def replace_parts(self, name: str, rows: DataFrame, part_of: Column, parts: Collection[str]) -> None:
         """Replace only the named parts by ``rows``, each of which ``part_of`` assigns to one of them."""

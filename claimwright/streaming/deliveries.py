@@ -9,11 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from claimwright.claims.deliveries import SERIES, SERIES_ORDER, inspect_files, parse_lines
 from claimwright.concurrency import run_together
 from claimwright.operators.frames import stack
+from claimwright.operators.joins import join_lookup
 from claimwright.operators.ordering import latest_rows
+from claimwright.sources.scratch import materialize
+from claimwright.sources.snapshots import FIRST_DATA_ROW
 from claimwright.sources.store import Draft
-from claimwright.streaming.sink import CATCH_UP, landed, maintain_store
+from claimwright.streaming.sink import CATCH_UP, maintain_store
 
-CURRENT_FILES = "current_files"
 CURRENT_LINES = "current_lines"
 REFUSED_FILES = "refused_files"
 
@@ -31,28 +33,29 @@ def track_snapshots(
     """
 
     def update(store: Draft, batch: DataFrame) -> None:
-        with landed(store, inspect_files(batch)) as arrived:
-            refused = arrived.where("verdict != 'OK'").select(*SERIES, *SERIES_ORDER, "verdict")
-            count = store.state.setdefault("buckets", buckets)
-            run_together(
-                store.spark,
-                lambda: store.append(REFUSED_FILES, refused),
-                lambda: _replace_snapshots(store, arrived.where("verdict = 'OK'"), count),
-            )
+        arrived = materialize(inspect_files(batch), "batch", store.spark)
+        refused = arrived.where("verdict != 'OK'").select(*SERIES, *SERIES_ORDER, "verdict")
+        count = store.state.setdefault("buckets", buckets)
+        run_together(
+            store.spark,
+            lambda: store.append(REFUSED_FILES, refused),
+            lambda: _replace_snapshots(store, arrived.where("verdict = 'OK'"), count),
+        )
 
     return maintain_store(files, store_dir, update, trigger)
 
 
 def _replace_snapshots(store: Draft, accepted: DataFrame, buckets: int) -> None:
+    file_columns = [*SERIES, *SERIES_ORDER, "claim_type"]
     bucket = F.pmod(F.xxhash64(*SERIES), F.lit(buckets)).cast("string")
-    stamps = accepted.select(*SERIES, *SERIES_ORDER)
-    known = store.read(CURRENT_FILES) if CURRENT_FILES in store.tables else stamps.limit(0)
-    current = store.write(CURRENT_FILES, latest_rows(stack([known, stamps]), SERIES, SERIES_ORDER))
-    newer = current.join(known, "file_id", "left_anti")
-    touched = {row[0] for row in newer.select(bucket).distinct().collect()}
-
-    winners = accepted.join(newer, "file_id", "left_semi").dropDuplicates(["file_id"])
-    lines = parse_lines(winners, [*SERIES, "file_id", "claim_type"])
-    if CURRENT_LINES in store.tables:
-        lines = stack([lines, store.read(CURRENT_LINES, touched).join(newer, SERIES, "left_anti")])
+    touched = {row[0] for row in accepted.select(bucket).distinct().collect()}
+    latest = latest_rows(accepted, SERIES, SERIES_ORDER)
+    if CURRENT_LINES not in store.tables:
+        store.replace_parts(CURRENT_LINES, parse_lines(latest, file_columns), bucket, touched)
+        return
+
+    stored, stamp = store.read(CURRENT_LINES, touched), F.struct(*SERIES_ORDER)
+    stored_files = stored.where(F.col("source_row_number") == FIRST_DATA_ROW).select(*SERIES, stamp.alias("stored_stamp"))
+    newer = latest.join(stored_files, SERIES, "left").where(F.isnull("stored_stamp") | (stamp > F.col("stored_stamp")))
+    lines = stack([parse_lines(newer, file_columns), join_lookup(stored, newer.select(*SERIES), SERIES, "anti")])
     store.replace_parts(CURRENT_LINES, lines, bucket, touched)

@@ -1,7 +1,6 @@
 """Applying each micro-batch to a table store exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from claimwright.operators.frames import stack
 from claimwright.operators.joins import join_lookup
-from claimwright.sources.scratch import temporary_folder
+from claimwright.sources.scratch import scratch_scope
 from claimwright.sources.store import Draft, TableStore
 
 # Work off what has arrived, then stop. Pass {"processingTime": "1 minute"} to keep running.
@@ -32,7 +31,7 @@ def maintain_store(
     store = TableStore(stream.sparkSession, store_dir)
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        with store.draft() as draft:
+        with store.draft() as draft, scratch_scope(store.spark):
             if batch_id > draft.state.get("last_batch", -1):
                 update(draft, batch)
                 draft.commit(last_batch=batch_id)
@@ -44,14 +43,6 @@ def maintain_store(
     return writer.trigger(**trigger).start()
 
 
-@contextmanager
-def landed(draft: Draft, batch: DataFrame) -> Iterator[DataFrame]:
-    """The batch as a scratch table for the length of the block, so it is computed once for all readers."""
-    with temporary_folder(draft.spark, "batch") as folder:
-        batch.write.parquet(folder)
-        yield draft.spark.read.schema(batch.schema).parquet(folder)
-
-
 def before_and_after(draft: Draft, log: str, batch: DataFrame, key: str) -> DataFrame:
     """Append a batch to a log table, and return the logged rows of just the keys that it touches.
 

@@ -1,5 +1,6 @@
 """Builders for test rows, and comparisons of results. All members, claims and providers are made up."""
 
+import re
 from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
@@ -28,18 +29,27 @@ def values(frame, *columns) -> list:
     return [row[0] if len(columns) == 1 else tuple(row) for row in rows]
 
 
-def run_sql(data_dir, statement: str):
+def sql_result(data_dir, statement: str):
     database = duckdb.connect()
     for table in Path(data_dir).glob("*.parquet"):
         database.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
-    result = database.sql(statement)
+    return database.sql(statement)
+
+
+def run_sql(data_dir, statement: str) -> tuple[list[str], list[tuple]]:
+    result = sql_result(data_dir, statement)
     return result.columns, result.fetchall()
 
 
 def assert_matches_sql(frame, data_dir, statement: str) -> None:
-    columns, expected = run_sql(data_dir, statement)
-    assert frame.columns == columns
-    actual, expected = bag(frame.collect()), bag(expected)
+    """The same columns, types (but for decimal precision) and rows."""
+
+    def kind(name) -> str:
+        return re.sub(r"\(\d+,|eger| with time zone", "", str(name).lower()).replace("varchar", "string")
+
+    result = sql_result(data_dir, statement)
+    assert [(name, kind(dtype)) for name, dtype in frame.dtypes] == list(zip(result.columns, map(kind, result.types)))
+    actual, expected = bag(frame.collect()), bag(result.fetchall())
     assert (list(actual - expected)[:3], list(expected - actual)[:3]) == ([], [])
 
 

@@ -8,13 +8,15 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from claimwright.concurrency import run_together
 from claimwright.errors import ClaimwrightError, ConcurrentWriteError, QualityError, SchemaError, SourceError
 from claimwright.operators.changes import merge_snapshot
 from claimwright.operators.frames import small_table
 from claimwright.sources import store as store_module
+from claimwright.sources.files import Location
 from claimwright.sources.lease import writer_lease
-from claimwright.sources.outputs import replace_output
-from claimwright.sources.scratch import CHECKPOINT_SETTING, scratch_folder
+from claimwright.sources.outputs import SUPERSEDED, replace_output
+from claimwright.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, scratch_scope
 from claimwright.sources.store import TableStore
 from tests.support import values, write_text
 
@@ -120,14 +122,30 @@ def test_a_cluster_must_name_a_shared_folder():
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "test")
 
 
-def test_an_output_replaces_only_an_earlier_output(spark, tmp_path):
+def test_a_scope_frees_its_scratch_tables_also_those_of_side_jobs(spark):
+    lasting = materialize(spark.range(3), "lasting")
+    with scratch_scope(spark):
+        (passing,) = run_together(spark, lambda: materialize(spark.range(3), "passing").inputFiles()[0])
+        assert Location(spark, passing).exists()
+    assert not Location(spark, passing).exists() and lasting.count() == 3
+
+
+def test_an_output_takes_the_place_of_the_earlier_one_only_when_complete(spark, tmp_path):
     path = str(tmp_path / "out")
     replace_output(spark.range(5), path, "parquet")
     replace_output(spark.range(2), path, "parquet")
+    with pytest.raises(Exception, match="lost"):
+        replace_output(spark.range(9).select(F.raise_error("lost").cast("int")), path, "parquet")
+
     assert spark.read.parquet(path).count() == 2
+    assert sorted(entry.name for entry in tmp_path.iterdir()) == [SUPERSEDED, "out"]
+    (earlier,) = (tmp_path / SUPERSEDED).iterdir()
+    assert spark.read.parquet(str(earlier)).count() == 5
+
 
+def test_an_output_never_replaces_other_files(spark, tmp_path):
     notes = write_text(tmp_path / "out/notes.txt", "keep me")
-    for target in (path, notes):
-        with pytest.raises(SourceError, match="notes.txt"):
+    for target in (str(tmp_path / "out"), notes):
+        with pytest.raises(SourceError, match="not an earlier output"):
             replace_output(spark.range(1), target, "parquet")
     assert Path(notes).exists()
