@@ -9,10 +9,11 @@ from claimwright.claims.vocabulary import (
     OPERATIONS_COLUMNS,
     OPTIONAL_OPERATIONS_COLUMNS,
 )
+from claimwright.functions.money import total
 from claimwright.operators import constraints
 from claimwright.operators.constraints import breaks_any, pass_or_fail
 from claimwright.operators.frames import named, stack
-from claimwright.operators.ordering import latest_rows
+from claimwright.operators.ordering import latest_rows, with_previous
 from claimwright.sources.scratch import materialize
 
 FALLING_AMOUNTS = ("billed_amount", "eligible_amount", "approved_amount", "paid_amount")
@@ -105,6 +106,30 @@ def apply_revisions(book: DataFrame, revisions: DataFrame) -> DataFrame:
     return stack([book.join(winners, "claim_key", "left_anti"), winners])
 
 
+def status_transitions(records: DataFrame, revisions: DataFrame) -> DataFrame:
+    """How often a sound revision took a claim from one status to another, and what that did to the money.
+
+    A claim's first version is its record in the book; for a new claim the status before is null.
+    """
+    tracked = ["claim_status", "approved_amount", "paid_amount"]
+    version = ["claim_key", *REVISION_ORDER, *tracked]
+    sound = materialize(revisions.where(~breaks_any(RECORD_RULES)).select(*version).distinct(), "versions")
+    opening = unrevised(records).select(*version).join(sound.select("claim_key").distinct(), "claim_key", "left_semi")
+    steps = with_previous(stack([opening, sound]), ["claim_key"], REVISION_ORDER, tracked)
+    return (
+        steps.where("revision_id is not null")
+        .groupBy(*named(from_status=F.col("previous.claim_status"), to_status=F.col("claim_status")))
+        .agg(
+            *named(
+                revisions=F.count("*"),
+                claims=F.countDistinct("claim_key"),
+                approved_change=total(F.col("approved_amount") - F.zeroifnull("previous.approved_amount")),
+                paid_change=total(F.col("paid_amount") - F.zeroifnull("previous.paid_amount")),
+            )
+        )
+    )
+
+
 def _metrics(rows: DataFrame, **metrics: tuple[Column, Column]) -> DataFrame:
     """Evaluate each metric's value and pass condition in one aggregate, as one row per metric."""
     results = (

@@ -163,6 +163,26 @@ def held_claims(lines: SizedGroups) -> DataFrame:
     return roll_up(lines, {}, {}).where("held").select("claim_key")
 
 
+def hold_reasons(lines: SizedGroups) -> DataFrame:
+    """Every held claim with what its sender must correct, and the highest payment that its lines name."""
+    figures = {
+        "invalid_lines": F.count_if(is_invalid()),
+        "numbered_lines": F.count("line_number"),
+        "conflicting_fields": F.concat_ws(",", *(F.when(F.min(name) != F.max(name), name) for name in CLAIM_FIELDS)),
+        "payment_at_stake": F.max("claim_payment_amount"),
+    }
+    claims = roll_up(lines, figures, {"line_numbers": "line_number"}, "claim_type").where("held")
+    return claims.selectExpr(
+        "claim_key",
+        "claim_type",
+        "line_count",
+        "invalid_lines",
+        "numbered_lines - line_numbers as resent_lines",
+        "nullif(conflicting_fields, '') as conflicting_fields",
+        "payment_at_stake",
+    )
+
+
 def accepted_lines(lines: SizedGroups) -> DataFrame:
     """The clean lines of the claims that aren't held."""
     verdicts = _with_verdict(lines.annotate(_evidence(), _DISTINCT_EVIDENCE))

@@ -20,7 +20,7 @@ from claimwright.claims.vocabulary import (
 )
 from claimwright.functions.calendar import date_key, month_name, year_month
 from claimwright.functions.text import decode
-from claimwright.operators.constraints import breaks_any, pass_or_fail
+from claimwright.operators.constraints import breaks_any, key_violations, pass_or_fail
 from claimwright.operators.frames import named, stack
 from claimwright.operators.keys import with_surrogate_key
 
@@ -33,6 +33,7 @@ class Dimension(NamedTuple):
     key: str
 
 
+FACT = "fact_claim"
 DATE_DIMENSION = "dim_date"
 POLICY_DIMENSION = "dim_policy"
 POLICY_PARENTS = ("dim_plan", "dim_beneficiary")
@@ -185,6 +186,19 @@ def validate_star(staging: DataFrame, fact: DataFrame, dimensions: Mapping[str,
     return results.select("check_name", "violations", "fact_rows", pass_or_fail(holds).alias("status"))
 
 
+def check_keys(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """Every unique and foreign key that a database would enforce on the star, with its violating rows."""
+    unique = [(FACT, "claim_fact_key"), (FACT, "claim_key")]
+    unique += [(DATE_DIMENSION, "date_key"), (DATE_DIMENSION, "full_date")]
+    foreign = {(FACT, f"{day}_key"): (DATE_DIMENSION, "date_key") for day in OPERATIONS_DATES}
+    for name, (_, natural_key, key) in DIMENSIONS.items():
+        unique += [(name, key), (name, natural_key)]
+        foreign[FACT, key] = (name, key)
+        if name in POLICY_PARENTS:
+            foreign[POLICY_DIMENSION, key] = (name, key)
+    return key_violations({FACT: fact, **dimensions}, unique, foreign)
+
+
 def _absent_days(records: DataFrame, stored: DataFrame | None) -> DataFrame:
     day = F.col("full_date")
     days = records.select(F.explode(F.array(*OPERATIONS_DATES)).alias("full_date")).dropna().distinct()

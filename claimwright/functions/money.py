@@ -27,8 +27,8 @@ def total_or_zero(amount: Column | str) -> Column:
 def ratio(numerator: Column, denominator: Column, precision: int = 18, scale: int = 2) -> Column:
     """The quotient to ``scale`` places (at most 4), halves away from zero; null if the divisor is zero.
 
-    Decimal division already rounds, and rounding that result again can be off by one in the last
-    place. Taking off the remainder first leaves a division that is exact at one extra place.
+    A decimal quotient is already rounded, and rounding it again can be off by one in the last place.
+    Taking off the remainder first leaves a division that is exact at one extra place.
     """
     dividend, divisor = numerator.cast("decimal(32,4)"), denominator.cast("decimal(28,2)")
     remainder = F.try_mod(dividend, divisor * F.lit(Decimal(1).scaleb(-scale - 1)))

@@ -70,7 +70,8 @@ def _timeline(monthly: DataFrame, months: int) -> DataFrame:
 def _with_trend(timeline: DataFrame) -> DataFrame:
     of_type = Window.partitionBy("claim_type")
     claims, paid = (F.when(F.col("month") < 0, F.col(name).cast("double")) for name in ("claims", "paid"))
-    line = F.regr_intercept(claims, "month").over(of_type) + F.regr_slope(claims, "month").over(of_type) * F.col("month")
+    level, slope = (fit(claims, "month").over(of_type) for fit in (F.regr_intercept, F.regr_slope))
+    line = level + slope * F.col("month")
     # Less than a year of history can't tell growth from season.
     trend = F.when(F.count(claims).over(of_type) >= 12, line).otherwise(F.avg(claims).over(of_type))
     return timeline.withColumns(

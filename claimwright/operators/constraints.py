@@ -1,6 +1,6 @@
 """The constraints of a relational table (not null, length, check, unique, foreign key) as queries."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 from claimwright.errors import QualityError, SchemaError
 from claimwright.operators.frames import named, stack
 
+type TableColumn = tuple[str, str]
+
 
 class Rule(NamedTuple):
     """A row constraint on one column. ``broken`` is a SQL condition; a null result breaks nothing."""
@@ -73,6 +75,43 @@ def linked_rows(rows: DataFrame, foreign_key: str, parent: DataFrame, key: str)
     return counts.where("members = 1").agg(F.zeroifnull(F.sum("uses")).alias("rows"))
 
 
+def key_violations(
+    tables: Mapping[str, DataFrame], unique: Sequence[TableColumn], foreign: Mapping[TableColumn, TableColumn]
+) -> DataFrame:
+    """Check many single-column keys in one shuffle: one row per constraint with its violating rows.
+
+    A ``unique`` column may hold no null and no value twice. Each ``foreign`` column is mapped to one of
+    those, and may hold only its values and null.
+    """
+    slots = {column: slot for slot, column in enumerate([*unique, *foreign])}
+
+    def cells(table: str) -> DataFrame:
+        """Each key cell under its own column's number, and that of the unique column that it belongs to."""
+        entries = (
+            f"struct({slot} as slot, {slots[foreign.get(column, column)]} as domain, string({column[1]}) as value)"
+            for column, slot in slots.items()
+            if column[0] == table
+        )
+        return tables[table].selectExpr(f"inline(array({', '.join(entries)}))")
+
+    def verdict(column: TableColumn) -> Column:
+        rule = "FOREIGN_KEY" if column in foreign else "UNIQUE"
+        broken = "members = 0 and value is not null" if column in foreign else "members > 1 or value is null"
+        violations = F.expr(f"zeroifnull(sum(rows_{slots[column]}) filter (where {broken}))")
+        table, name = map(F.lit, column)
+        return F.struct(*named(table_name=table, column_name=name, rule=F.lit(rule), violations=violations))
+
+    counters = (F.expr(f"count_if(slot = {slot}) as rows_{slot}") for slot in slots.values())
+    return (
+        stack(map(cells, tables))
+        .groupBy("domain", "value")
+        .agg(F.expr("count_if(slot = domain) as members"), *counters)
+        .agg(F.array(*map(verdict, slots)).alias("verdicts"))
+        .select(F.inline("verdicts"))
+        .withColumn("status", pass_or_fail(F.col("violations") == 0))
+    )
+
+
 def pass_or_fail(holds: Column) -> Column:
     return F.when(holds, "PASS").otherwise("FAIL")
 

@@ -15,7 +15,7 @@ from claimwright.sources.scratch import materialize
 # A group below this size sorts in milliseconds, whatever its share of the table.
 MIN_HOT_ROWS = 10_000
 
-_BUCKETS_PER_TASK = 16
+_BUCKETS = 1024
 _GROUP, _SLICE, _CARRIED = "_group", "_slice", "_carried"
 
 
@@ -58,11 +58,15 @@ def with_previous(
 
 
 def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether one group may exceed a task's fair share. Reads only the keys and shuffles only counters."""
+    """Whether one group may exceed a task's fair share of the rows.
+
+    Such a group lifts its hash bucket that far above the average one, so each task reads only the keys
+    and passes on a fixed number of counters.
+    """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = rows.groupBy(F.pmod(F.xxhash64(*keys), F.lit(tasks * _BUCKETS_PER_TASK))).count()
-    largest, total = buckets.agg(F.max("count"), F.sum("count")).first()
-    return largest is not None and largest > max(MIN_HOT_ROWS, total / tasks)
+    buckets = rows.groupBy(F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS))).count()
+    largest, total = buckets.agg(F.max("count"), F.sum("count")).fillna(0).first()
+    return largest - total / _BUCKETS > max(MIN_HOT_ROWS, total / tasks)
 
 
 def _slice(

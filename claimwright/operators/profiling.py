@@ -1,13 +1,13 @@
 """Profiles of whole tables: repeated rows, missing values, distinct values and examples."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimwright.functions.money import share_of_rows
 from claimwright.functions.text import sql_name, sql_text
-from claimwright.operators.frames import named, small_table, stack_labelled
+from claimwright.operators.frames import named, small_table, stack
 from claimwright.sources.scratch import materialize
 
 EXAMPLES_PER_COLUMN = 3
@@ -15,8 +15,6 @@ EXAMPLES_PER_COLUMN = 3
 # An HLL sketch with 2^15 registers has a standard error of 0.6% and counts small sets exactly.
 _SKETCH_BITS = 15
 
-_COLUMN = ["dataset_name", "column_name"]
-
 
 def profile_rows(rows: DataFrame) -> DataFrame:
     """One row with the table's size, its width and the number of rows that repeat another."""
@@ -35,50 +33,54 @@ def profile_columns(tables: Mapping[str, DataFrame], order: str | None = None) -
     or else the smallest as text. Cells are counted per distinct value before the shuffle, so no column
     ends up in a single task and each table is read once.
     """
-    fields = {name: [field for field in rows.schema if field.name != order] for name, rows in tables.items()}
-    cells = stack_labelled(
-        {name: _cells(rows, [field.name for field in fields[name]], order) for name, rows in tables.items()},
-        "dataset_name",
+    fields = [(name, field) for name, rows in tables.items() for field in rows.schema if field.name != order]
+    cells = stack(
+        _cells(rows, {slot: field.name for slot, (table, field) in enumerate(fields) if table == name}, order)
+        for name, rows in tables.items()
     )
-    values = cells.groupBy(*_COLUMN, "value").agg(*named(cells=F.count("*"), first_seen=F.min("seen")))
+    values = cells.groupBy("slot", "value").agg(*named(cells=F.count("*"), first_seen=F.min("seen")))
     values = materialize(values, "column-values")
 
-    counts = values.groupBy(*_COLUMN).agg(
+    counts = values.groupBy("slot").agg(
         *named(
             row_count=F.sum("cells"),
             null_count=F.sum(F.when(F.isnull("value"), F.col("cells"))),
             unique_count=F.count("value"),
         )
     )
-    place = F.row_number().over(Window.partitionBy(*_COLUMN).orderBy("first_seen", "value"))
+    # With the limit on the row number, each task passes on only its own first few values per column.
+    place = F.row_number().over(Window.partitionBy("slot").orderBy("first_seen", "value"))
     examples = (
         values.where("value is not null")
         .withColumn("place", place)
         .where(F.col("place") <= EXAMPLES_PER_COLUMN)
-        .groupBy(*_COLUMN)
+        .groupBy("slot")
         .agg(F.sort_array(F.collect_list(F.struct("place", "value")))["value"].alias("examples"))
     )
     catalogue = small_table(
         cells.sparkSession,
-        [(name, field.name, field.dataType.simpleString()) for name in tables for field in fields[name]],
-        "dataset_name string, column_name string, data_type string",
+        [(slot, name, field.name, field.dataType.simpleString()) for slot, (name, field) in enumerate(fields)],
+        "slot int, dataset_name string, column_name string, data_type string",
     )
-    profile = catalogue.join(counts, _COLUMN, "left").join(examples, _COLUMN, "left").fillna(0)
+    profile = catalogue.join(counts, "slot", "left").join(examples, "slot", "left").drop("slot").fillna(0)
     return profile.withColumn("examples", F.coalesce("examples", F.array()))
 
 
 def estimate_cardinality(rows: DataFrame) -> DataFrame:
     """Per column, the exact ``present_count`` and a ``distinct_estimate``. Only sketches are shuffled."""
+    names = {sql_name(name): sql_text(name) for name in rows.columns}
+    # The sketch takes a number much faster than a text, and hashing makes it take any type.
+    hashed = rows.selectExpr(*(f"if({name} is null, null, xxhash64({name})) as {name}" for name in names))
     sketches = (
-        f"struct({sql_text(name)} as column_name, count({sql_name(name)}) as present_count, "
-        f"hll_sketch_estimate(hll_sketch_agg(string({sql_name(name)}), {_SKETCH_BITS})) as estimate)"
-        for name in rows.columns
+        f"struct({label} as column_name, count({name}) as present_count, "
+        f"least(count({name}), hll_sketch_estimate(hll_sketch_agg({name}, {_SKETCH_BITS}))) as distinct_estimate)"
+        for name, label in names.items()
     )
-    estimates = rows.agg(F.expr(f"array({', '.join(sketches)})").alias("columns")).select(F.inline("columns"))
-    return estimates.selectExpr("column_name", "present_count", "least(estimate, present_count) as distinct_estimate")
+    return hashed.agg(F.expr(f"array({', '.join(sketches)})").alias("columns")).select(F.inline("columns"))
 
 
-def _cells(rows: DataFrame, columns: Sequence[str], order: str | None) -> DataFrame:
-    names = [sql_name(name) for name in columns]
-    as_text = rows.selectExpr(f"{sql_name(order) if order else 0} as _seen", *(f"string({n}) as {n}" for n in names))
-    return as_text.unpivot("_seen", names, "column_name", "value").withColumnRenamed("_seen", "seen")
+def _cells(rows: DataFrame, columns: Mapping[int, str], order: str | None) -> DataFrame:
+    """One row per cell, as text, under its column's number. The numbers must be consecutive."""
+    texts = ", ".join(f"string({sql_name(name)})" for name in columns.values())
+    cells = rows.selectExpr(f"{sql_name(order) if order else 0} as seen", f"posexplode(array({texts})) as (at, value)")
+    return cells.withColumn("slot", F.col("at") + min(columns))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from claimwright.claims import reports, star
 from claimwright.claims.book import COMPLETENESS_RULES
-from claimwright.claims.star import ALL_DIMENSIONS, DATE_DIMENSION, POLICY_DIMENSION, RECONCILED_AMOUNTS
+from claimwright.claims.star import ALL_DIMENSIONS, DATE_DIMENSION, FACT, POLICY_DIMENSION, RECONCILED_AMOUNTS
 from claimwright.claims.vocabulary import OPERATIONS_DDL
 from claimwright.concurrency import for_each
 from claimwright.errors import QualityError
@@ -25,7 +25,6 @@ from claimwright.sources.lease import writer_lease
 from claimwright.sources.store import Release, TableStore
 
 STAGING = "staging"
-FACT = "fact_claim"
 
 _REPORT_VIEWS = {
     "monthly_claims": (reports.monthly_trend, (DATE_DIMENSION, "dim_claim_status")),
@@ -169,6 +168,11 @@ class Warehouse:
         checks = star.validate_star(_staging(stored), stored.read(FACT), _dimensions(stored))
         return Checked.evaluate("Star validation", checks)
 
+    def check_keys(self) -> Checked:
+        """Check all unique and foreign keys of the stored star, which Parquet does not enforce."""
+        stored = self.store.release()
+        return Checked.evaluate("The star's keys", star.check_keys(stored.read(FACT), _dimensions(stored)))
+
     def claims(self, *dimensions: str) -> DataFrame:
         """The current fact with the attributes of just these dimensions, for a report of one's own."""
         stored = self.store.release()

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimwright.claims import book, extracts
 from claimwright.operators.frames import stack_labelled
 from claimwright.operators.sampling import distribution_audit
-from claimwright.plans.extracts import FULL, export_extracts
+from claimwright.plans.extracts import AUDIT, FULL, export_extracts
 from claimwright.plans.operations import revise_book
 from claimwright.queries.common import operations, revisions
 from claimwright.sources.scratch import scratch_folder
@@ -33,11 +33,19 @@ def operations_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def claim_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The moves between statuses that sound revisions made, with their effect on approved and paid amounts."""
+    return book.status_transitions(operations(spark, data_dir), revisions(spark, data_dir))
+
+
 def reporting_extract_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all CSV extracts, and read each claim's ten reporting fields back from the full one."""
-    plans, reasons = (read_table(spark, data_dir, name) for name in ("benefit_plans", "denial_reasons"))
-    written = export_extracts(operations(spark, data_dir), plans, reasons, scratch_folder(spark, "extracts"))
-    return written[FULL].select("claim_key", *extracts.reporting_fields())
+    return _written_extracts(spark, data_dir)[FULL].select("claim_key", *extracts.reporting_fields())
+
+
+def extract_export_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, columns and repeated keys of the full and the sample extract, counted in the written files."""
+    return _written_extracts(spark, data_dir)[AUDIT]
 
 
 def stratified_extract_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,3 +58,8 @@ def sample_distribution_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stratum's rows and share in the book, beside those in the extract's sample."""
     records = operations(spark, data_dir)
     return distribution_audit(records, extracts.extract_sample(records), extracts.STRATA)
+
+
+def _written_extracts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    plans, reasons = (read_table(spark, data_dir, name) for name in ("benefit_plans", "denial_reasons"))
+    return export_extracts(operations(spark, data_dir), plans, reasons, scratch_folder(spark, "extracts"))

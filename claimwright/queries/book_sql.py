@@ -54,6 +54,26 @@ SELECT claim_key, action, revision_id, plan_id, claim_status, decision_date, bil
     paid_amount
 FROM revised"""
 
+CLAIM_STATUS_TRANSITIONS = f"""
+WITH {REVISED_BOOK},
+    versions AS (
+        FROM claim_operations
+        UNION ALL BY NAME SELECT DISTINCT * FROM operations_revisions ANTI JOIN violations USING (revision_id)),
+    steps AS (
+        SELECT claim_key, revision_id, lag(claim_status) OVER life AS from_status, claim_status AS to_status,
+            approved_amount - lag(approved_amount, 1, 0) OVER life AS approved,
+            paid_amount - lag(paid_amount, 1, 0) OVER life AS paid
+        FROM versions WINDOW life AS (PARTITION BY claim_key ORDER BY revised_at NULLS FIRST, revision_id))
+SELECT from_status, to_status, count(*) AS revisions, count(DISTINCT claim_key) AS claims,
+    sum(approved) AS approved_change, sum(paid) AS paid_change
+FROM steps WHERE revision_id IS NOT NULL GROUP BY ALL"""
+
+EXTRACT_EXPORT_AUDIT = """
+SELECT unnest(['claim_operations_full', 'claim_operations_sample']) AS export_name,
+    unnest([count(*), least(50000, (count(*) + 9) // 10)]) AS row_count, 54 AS column_count,
+    count(*) - count(DISTINCT claim_key) AS duplicate_claim_keys
+FROM claim_operations"""
+
 REPORTING_EXTRACT_EXPORT = f"""
 WITH {AGED}
 SELECT claim_key, year(submission_date)::INT AS claim_year, strftime(submission_date, '%Y-%m') AS claim_month,

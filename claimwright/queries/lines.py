@@ -43,6 +43,11 @@ def conflicting_claim_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored("conflicting_claim_headers", conflicts, ["claim_type"])
 
 
+def held_claim_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The correction list for senders: each held claim, why it is held, and the payment that waits on it."""
+    return lines.hold_reasons(claim_lines(spark, data_dir))
+
+
 def silver_claim_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the claims that pass validation, with their typed provider, procedure and diagnosis."""
     return lines.accepted_lines(claim_lines(spark, data_dir)).select(

@@ -29,6 +29,17 @@ CONFLICTING_LINE_KEYS = f"WITH {LAKEHOUSE} FROM key_conflicts"
 
 CONFLICTING_CLAIM_HEADERS = f"WITH {LAKEHOUSE} FROM header_conflicts"
 
+HELD_CLAIM_REASONS = f"""
+WITH {LAKEHOUSE}
+SELECT claim_key, claim_type, count(*) AS line_count, count(*) FILTER (errors != '') AS invalid_lines,
+    count(line_number) - count(DISTINCT line_number) AS resent_lines,
+    nullif(concat_ws(',', if(bene_ids > 1, 'bene_id', NULL), if(from_dates > 1, 'claim_from_date', NULL),
+        if(thru_dates > 1, 'claim_thru_date', NULL), if(payments > 1, 'claim_payment_amount', NULL),
+        if(total_charges > 1, 'claim_total_charge_amount', NULL)), '') AS conflicting_fields,
+    max(claim_payment_amount) AS payment_at_stake
+FROM lines JOIN held USING (claim_key, claim_type) LEFT JOIN header_conflicts USING (claim_key, claim_type)
+GROUP BY ALL"""
+
 SILVER_CLAIM_LINES = f"""
 WITH {LAKEHOUSE}
 SELECT claim_key, line_number, claim_type, claim_payment_amount, provider_id, provider_id_type, provider_key,

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimwright.claims.book import apply_revisions, unrevised
-from claimwright.claims.star import ALL_DIMENSIONS, DATE_DIMENSION, DIMENSIONS, RECONCILED_AMOUNTS, list_members
+from claimwright.claims.star import ALL_DIMENSIONS, DATE_DIMENSION, DIMENSIONS, FACT, RECONCILED_AMOUNTS, list_members
 from claimwright.claims.vocabulary import OPERATIONS_DATES
 from claimwright.errors import QualityError
 from claimwright.functions.money import total, total_or_zero
 from claimwright.operators.frames import named, stack, stack_labelled
-from claimwright.plans.warehouse import FACT, STAGING, Warehouse
+from claimwright.plans.warehouse import STAGING, Warehouse
 from claimwright.queries.common import operations, revisions
 from claimwright.sources.scratch import scratch_folder
 from claimwright.sources.store import Release
@@ -90,6 +90,11 @@ def star_schema_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_labelled({state: checked.results for state, checked in states.items()}, "state")
 
 
+def star_key_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sixteen unique keys and fourteen foreign keys of the stored star, each with its violating rows."""
+    return _load_star(_new_warehouse(spark), operations(spark, data_dir)).check_keys().results
+
+
 def _new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_folder(spark, "warehouse"))
 

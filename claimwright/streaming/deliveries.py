@@ -28,7 +28,7 @@ def track_snapshots(
     """Keep in ``current_lines`` the lines of each series' latest acceptable file, and log ``refused_files``.
 
     The lines are stored in ``buckets`` parts by series, and a batch rewrites only the parts in which a
-    series got a newer file. Choose many more buckets than a batch has senders; a store keeps the number
+    series got a new file. Choose many more buckets than a batch has senders; a store keeps the number
     that it started with.
     """
 
@@ -55,7 +55,8 @@ def _replace_snapshots(store: Draft, accepted: DataFrame, buckets: int) -> None:
         return
 
     stored, stamp = store.read(CURRENT_LINES, touched), F.struct(*SERIES_ORDER)
-    stored_files = stored.where(F.col("source_row_number") == FIRST_DATA_ROW).select(*SERIES, stamp.alias("stored_stamp"))
-    newer = latest.join(stored_files, SERIES, "left").where(F.isnull("stored_stamp") | (stamp > F.col("stored_stamp")))
+    first_lines = stored.where(F.col("source_row_number") == FIRST_DATA_ROW)
+    compared = latest.join(first_lines.select(*SERIES, stamp.alias("stored_stamp")), SERIES, "left")
+    newer = compared.where(F.isnull("stored_stamp") | (stamp > F.col("stored_stamp")))
     lines = stack([parse_lines(newer, file_columns), join_lookup(stored, newer.select(*SERIES), SERIES, "anti")])
     store.replace_parts(CURRENT_LINES, lines, bucket, touched)

@@ -177,6 +177,7 @@ def _waiting_claim(chance: Random, number: int) -> dict:
     unlikely = ["waiting_period_flag", "duplicate_indicator", "hold_flag"]
     even = ["preauth_required_flag", "preauth_chased_flag", "partial_flag"]
     factors = "payment_markup default_factor eligibility_ratio adjustment_ratio settlement_ratio leakage_factor"
+    delays = ["submission_delay_days", "decision_delay_days", "payment_delay_days"]
     amounts = ["claim_payment_amount", "claim_total_charge_amount", "line_submitted_charge_amount"]
     return {
         "claim_key": f"{claim_type}-{number}",
@@ -193,7 +194,7 @@ def _waiting_claim(chance: Random, number: int) -> dict:
         **{name: chance.random() < 0.07 for name in unlikely},
         **{name: chance.random() < 0.5 for name in even},
         **{name: Decimal(chance.choice(["0", "0.0005", "0.5", "0.875", "1.25", "-0.5"])) for name in factors.split()},
-        **{f"{step}_delay_days": chance.choice([-3, 0, 7, 8, 10, 15, 400]) for step in ("submission", "decision", "payment")},
+        **{name: chance.choice([-3, 0, 7, 8, 10, 15, 400]) for name in delays},
     }
 
 

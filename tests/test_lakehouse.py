@@ -159,7 +159,11 @@ def test_reconciliation_names_what_is_wrong(spark, site):
         ("provider_claims", lambda rows: rows.where("false"), "provider_claims is empty"),
         ("provider_claims", lambda rows: rows.union(rows), "provider_claims has repeated keys"),
         ("dim_date", lambda rows: rows.where("calendar_month = 3"), "a fact's date_key is not in dim_date"),
-        ("fact_claim", lambda rows: rows.withColumn("line_count", F.lit(0)), "fact_claim has rows that break its constraints"),
+        (
+            "fact_claim",
+            lambda rows: rows.withColumn("line_count", F.lit(0)),
+            "fact_claim has rows that break its constraints",
+        ),
     ],
 )
 def test_a_torn_export_is_not_served(spark, site, table, tear, problem):

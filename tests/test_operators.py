@@ -26,10 +26,8 @@ from tests.support import bag, values
 def skewed(spark):
     """600 rows with a unique ``id``, half of them under one ``key`` and some under a null one."""
     chance = Random(2)
-    rows = [
-        (chance.choice(["hot", "hot", "hot", None, str(chance.randrange(40)), "warm"]), number, chance.randrange(9) or None)
-        for number in chance.sample(range(10_000), 600)
-    ]
+    keys = ["hot"] * 120 + [None] * 40 + ["warm"] * 40 + list(map(str, range(40)))
+    rows = [(chance.choice(keys), number, chance.randrange(9) or None) for number in chance.sample(range(10_000), 600)]
     return small_table(spark, rows, "key string, id bigint, value int")
 
 
@@ -175,7 +173,8 @@ def test_cardinality_estimates_are_close_and_exact_for_constant_columns(spark):
 
 def test_snapshot_diff_treats_an_added_column_as_null_before(spark):
     old = small_table(spark, [(1, "a"), (2, "b"), (3, None), (4, "d")], "id int, x string")
-    new = small_table(spark, [(2, None, "y"), (3, None, None), (4, "d", "y"), (5, "e", None)], "id int, x string, w string")
+    rows = [(2, None, "y"), (3, None, None), (4, "d", "y"), (5, "e", None)]
+    new = small_table(spark, rows, "id int, x string, w string")
     assert values(diff_snapshots(old, new, ["id"], ["x", "w"]), "id", "change", "changed_columns") == [
         (1, "DELETE", None), (2, "UPDATE", "w,x"), (3, "UNCHANGED", None), (4, "UPDATE", "w"), (5, "INSERT", None),
     ]
@@ -191,7 +190,8 @@ def test_a_null_breaks_only_the_not_null_rule(spark):
 def test_key_constraints(spark):
     child = small_table(spark, [(1,), (1,), (2,), (3,), (None,)], "parent_id int")
     parent = small_table(spark, [(1,), (2,), (2,), (None,)], "id int")
-    totals = fetch_totals({"linked": constraints.linked_rows(child, "parent_id", parent, "id"), "all": row_count(child)})
+    linked = constraints.linked_rows(child, "parent_id", parent, "id")
+    totals = fetch_totals({"linked": linked, "all": row_count(child)})
     assert (totals["linked"].rows, totals["all"].rows) == (2, 5)
     with pytest.raises(QualityError, match="repeated keys"):
         constraints.require_unique(parent, ["id"], "The parent")

@@ -91,5 +91,6 @@ def test_rows_are_numbered_across_splits_and_part_files(spark, tmp_path, set_con
         write_text(tmp_path / "long.csv" / name, "ROW", *map(str, numbers))
     write_text(tmp_path / "short.csv", "OTHER|ROW", "x|2", "y|3")
     opened = {name: open_snapshot(spark, str(tmp_path / name)) for name in ("long.csv", "short.csv")}
-    expected = [("long.csv", row, str(row)) for row in range(2, 1500)] + [("short.csv", row, str(row)) for row in (2, 3)]
+    expected = [("long.csv", row, str(row)) for row in range(2, 1500)]
+    expected += [("short.csv", row, str(row)) for row in (2, 3)]
     assert values(read_numbered(spark, opened), SOURCE_FILE, ROW_NUMBER, "ROW") == expected

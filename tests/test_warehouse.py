@@ -4,11 +4,13 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from claimwright.claims import reports
-from claimwright.claims.star import DIMENSIONS
+from claimwright.claims.star import DIMENSIONS, FACT
 from claimwright.errors import QualityError, SchemaError
-from claimwright.plans.warehouse import FACT, Warehouse
+from claimwright.plans.warehouse import Warehouse
+from claimwright.queries.warehouse import star_key_constraints
 from tests.support import bag, operation, operations_table, values
 
 CLAIMS = (
@@ -95,3 +97,24 @@ def test_an_empty_star_fails_only_its_row_count(warehouse):
     warehouse.load_dimensions()
     warehouse.load_fact()
     assert [row.check_name for row in warehouse.validate().failures] == ["ROW_COUNT"]
+
+
+def test_a_loaded_star_keeps_all_its_keys(spark, awkward_dir):
+    assert values(star_key_constraints(spark, awkward_dir), "violations", "status") == [(0, "PASS")] * 30
+
+
+def test_broken_keys_are_counted_by_row(spark, warehouse):
+    store = warehouse.store
+    warehouse.refresh(operations_table(spark, *CLAIMS))
+    store.write("dim_provider", store.read("dim_provider").withColumn("provider_id", F.lit("same")))
+    store.write("dim_plan", store.read("dim_plan").withColumn("plan_key", F.lit(None).cast("long")))
+    store.write(FACT, store.read(FACT).withColumn("decision_date_key", F.col("decision_date_key") + 1))
+    assert bag(row[:4] for row in warehouse.check_keys().failures) == bag(
+        [
+            ("dim_provider", "provider_id", "UNIQUE", 2),
+            ("dim_plan", "plan_key", "UNIQUE", 1),
+            ("dim_policy", "plan_key", "FOREIGN_KEY", 2),
+            (FACT, "plan_key", "FOREIGN_KEY", 3),
+            (FACT, "decision_date_key", "FOREIGN_KEY", 2),
+        ]
+    )
