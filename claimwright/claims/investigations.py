@@ -108,7 +108,7 @@ def affiliation_groups(records: DataFrame) -> DataFrame:
     ids = records.select(*named(node=normalized("org_npi_num"), physician=normalized("prf_physn_npi")))
     affiliations = materialize(ids.where("node is not null").distinct(), "affiliations")
     anchors = affiliations.dropna().groupBy("physician").agg(F.min("node").alias("anchor"))
-    anchored = join_lookup(affiliations, anchors, ["physician"], "left")
+    anchored = join_lookup(affiliations, anchors, ["physician"])
 
     # Counting each physician at their anchor counts them once in their group.
     own = anchored.groupBy("node").agg(F.count_if(F.col("node") == F.col("anchor")).alias("physicians"))

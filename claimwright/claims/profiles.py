@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimwright.functions.money import share_of_rows
-from claimwright.functions.text import present
+from claimwright.functions.text import PROFILE_NULL_WORDS, present
 from claimwright.operators.frames import lower_case_columns, named, stack_labelled
 from claimwright.operators.profiling import estimate_cardinality, profile_columns, profile_rows
 from claimwright.sources.tables import source_columns
@@ -50,8 +50,8 @@ def dataset_profile(sources: Mapping[str, DataFrame]) -> DataFrame:
 
 def column_profile(sources: Mapping[str, DataFrame], order: str) -> DataFrame:
     """Per raw column: missing and distinct values, and the first three values by the ``order`` column."""
-    values = {name: _present_values(records, order) for name, records in sources.items()}
-    return profile_columns(values, order).select(
+    fields = {name: lower_case_columns(raw.select(order, *source_columns(raw))) for name, raw in sources.items()}
+    return profile_columns(fields, order, PROFILE_NULL_WORDS).select(
         "dataset_name",
         "column_name",
         "row_count",
@@ -115,6 +115,6 @@ def cleaning_catalogue(profile: DataFrame) -> DataFrame:
     )
 
 
-def _present_values(raw: DataFrame, *kept: str) -> DataFrame:
+def _present_values(raw: DataFrame) -> DataFrame:
     records = lower_case_columns(raw)
-    return records.select(*kept, *(present(name).alias(name) for name in source_columns(records)))
+    return records.select(*(present(name).alias(name) for name in source_columns(records)))

@@ -131,8 +131,9 @@ def refresh(spark: SparkSession, args: Namespace) -> object:
 
 @job("warehouse_dir", view={"choices": VIEWS, "default": "monthly_claims"})
 def report(spark: SparkSession, args: Namespace) -> object:
-    """Show one of the warehouse's views."""
-    return Warehouse(spark, args.warehouse_dir).view(args.view)
+    """Show the start of one of the warehouse's views, in the order of its first column."""
+    view = Warehouse(spark, args.warehouse_dir).view(args.view)
+    return view.orderBy(view.columns[0])
 
 
 @job("warehouse_dir", start={"type": date.fromisoformat}, end={"type": date.fromisoformat}, type={}, status={})

@@ -23,7 +23,7 @@ def component_roots(pairs: DataFrame, one: str, other: str) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link's low end down to that node's own smallest neighbour."""
-    moved = join_lookup(links, _smallest_neighbours(links).withColumnRenamed("high", "low"), ["low"], "left")
+    moved = join_lookup(links, _smallest_neighbours(links).withColumnRenamed("high", "low"), ["low"])
     return moved.select("high", F.coalesce("smallest", "low").alias("low")).distinct()
 
 

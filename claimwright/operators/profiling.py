@@ -1,12 +1,12 @@
 """Profiles of whole tables: repeated rows, missing values, distinct values and examples."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimwright.functions.money import share_of_rows
-from claimwright.functions.text import sql_name, sql_text
+from claimwright.functions.text import present, sql_name, sql_text
 from claimwright.operators.frames import named, small_table, stack
 from claimwright.sources.scratch import materialize
 
@@ -26,19 +26,22 @@ def profile_rows(rows: DataFrame) -> DataFrame:
     return counts.withColumn("duplicate_percentage", share_of_rows(F.col("duplicate_rows"), F.col("total_rows")))
 
 
-def profile_columns(tables: Mapping[str, DataFrame], order: str | None = None) -> DataFrame:
+def profile_columns(
+    tables: Mapping[str, DataFrame], order: str | None = None, null_words: Sequence[str] = ()
+) -> DataFrame:
     """Exact counts of rows, nulls and distinct values per table and column, with an array of ``examples``.
 
     The examples are the values that appear first by the ``order`` column, which is not itself profiled,
-    or else the smallest as text. Cells are counted per distinct value before the shuffle, so no column
-    ends up in a single task and each table is read once.
+    or else the smallest as text. ``null_words`` count as null. Cells are counted per distinct value before
+    the shuffle, so no column ends up in a single task and each table is read once.
     """
     fields = [(name, field) for name, rows in tables.items() for field in rows.schema if field.name != order]
     cells = stack(
         _cells(rows, {slot: field.name for slot, (table, field) in enumerate(fields) if table == name}, order)
         for name, rows in tables.items()
     )
-    values = cells.groupBy("slot", "value").agg(*named(cells=F.count("*"), first_seen=F.min("seen")))
+    value = present("value", null_words).alias("value") if null_words else "value"
+    values = cells.groupBy("slot", value).agg(*named(cells=F.count("*"), first_seen=F.min("seen")))
     values = materialize(values, "column-values")
 
     counts = values.groupBy("slot").agg(

@@ -46,7 +46,7 @@ def exact_quantile(
     wanted = located.where("below <= ceil(position) and below + size > floor(position)").drop("size")
 
     first_rank = F.col("below") + F.sum(size).over(Window.partitionBy(*keys, "band").orderBy(amount)) - size
-    ranked = join_lookup(amounts, wanted, [*keys, "band"]).withColumn("first_rank", first_rank)
+    ranked = join_lookup(amounts, wanted, [*keys, "band"], "inner").withColumn("first_rank", first_rank)
     lower = F.max(F.when(F.col("first_rank") <= F.floor(position), value))
     upper = F.max(F.when(F.col("first_rank") <= F.ceil(position), value))
     quantile = lower + (upper - lower) * (position % 1)

@@ -32,7 +32,7 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], key: str, size: in
         .select(*strata, "_range", (F.col("_quota") - earlier).alias("_places"))
         .where("_places > 0")
     )
-    contenders = join_lookup(ticketed, materialize(winning_ranges, "winning-ranges"), [*strata, "_range"])
+    contenders = join_lookup(ticketed, materialize(winning_ranges, "winning-ranges"), [*strata, "_range"], "inner")
     place = F.row_number().over(Window.partitionBy(*strata, "_range").orderBy("_ticket", key))
     return contenders.withColumn("_place", place).where("_place <= _places").select(*rows.columns)
 

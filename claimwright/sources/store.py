@@ -19,6 +19,8 @@ from claimwright.sources.files import Location
 
 MAX_APPENDED_PARTS = 256
 
+_PART = "store_part"
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -83,24 +85,17 @@ class Draft(Release):
         return self.read(name)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows with the table's columns, and return just those as stored.
+        """Add rows with the table's columns, and return just those as stored."""
+        return self._extend(name, rows.schema, self._save(name, rows))
 
-        Every ``MAX_APPENDED_PARTS`` appends are merged into one folder, so no row is rewritten twice.
-        """
-        parts = self._parts(name)
-        appended = [part for part in parts if part.startswith("appended")]
-        if len(appended) >= MAX_APPENDED_PARTS:
-            merged = self._save(name, self.read(name, appended))
-            parts = {part: parts[part] for part in parts if part not in appended} | {merged: merged}
-        part = f"appended-{uuid4().hex}"
-        self._set(name, rows.schema, parts | {part: self._save(name, rows)})
-        return self.read(name, [part])
+    def append_routed(self, rows: DataFrame, table_of: Column, names: Sequence[str]) -> list[DataFrame]:
+        """In a single write, append each row to the one of these tables that ``table_of`` names."""
+        folders = self._save_split("+".join(names), rows.withColumn(_PART, table_of), names)
+        return [self._extend(name, rows.schema, folders.get(name)) for name in names]
 
     def replace_parts(self, name: str, rows: DataFrame, part_of: Column, parts: Collection[str]) -> None:
         """Replace only the named parts by ``rows``, each of which ``part_of`` assigns to one of them."""
-        folder = self._save(name, rows.withColumn("part", part_of).hint("rebalance", "part"), ["part"])
-        children = Location(self.spark, f"{self.store.root}/{folder}").children()
-        written = {part: f"{folder}/part={part}" for part in parts if f"part={part}" in children}
+        written = self._save_split(name, rows.withColumn(_PART, part_of).hint("rebalance", _PART), parts)
         untouched = {part: path for part, path in self._parts(name).items() if part not in parts}
         self._set(name, rows.schema, untouched | written)
 
@@ -131,6 +126,23 @@ class Draft(Release):
         rows.write.parquet(f"{self.store.root}/{folder}", partitionBy=list(partition_by))
         return folder
 
+    def _save_split(self, name: str, rows: DataFrame, parts: Collection[str]) -> dict[str, str]:
+        """Write one folder per part, and return those of the parts that have rows."""
+        folder = self._save(name, rows, [_PART])
+        children = Location(self.spark, f"{self.store.root}/{folder}").children()
+        return {part: f"{folder}/{_PART}={part}" for part in parts if f"{_PART}={part}" in children}
+
+    def _extend(self, name: str, schema: StructType, folder: str | None) -> DataFrame:
+        """Add a folder. Every ``MAX_APPENDED_PARTS`` of them are merged into one, which then stays as it is."""
+        parts = self._parts(name)
+        appended = [part for part in parts if part.startswith("appended")]
+        if len(appended) >= MAX_APPENDED_PARTS:
+            merged = self._save(name, self.read(name, appended))
+            parts = {part: parts[part] for part in parts if part not in appended} | {merged: merged}
+        added = {f"appended-{uuid4().hex}": folder} if folder else {}
+        self._set(name, schema, parts | added)
+        return self.read(name, added)
+
     def _parts(self, name: str) -> dict[str, str]:
         return self.tables[name].parts if name in self.tables else {}
 

@@ -7,12 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimwright.claims import lines
-from claimwright.concurrency import run_together
 from claimwright.functions.calendar import year_month
 from claimwright.functions.money import MONEY_TOTAL
-from claimwright.operators.frames import named
+from claimwright.operators.frames import named, stack
 from claimwright.operators.groups import SizedGroups
-from claimwright.sources.scratch import materialize
 from claimwright.sources.store import Draft
 from claimwright.streaming.sink import CATCH_UP, SIGN, adjust_totals, before_and_after, maintain_store
 
@@ -41,15 +39,11 @@ def quarantine_lines(
     """Append each clean line to ``valid_lines`` or ``invalid_lines``, and keep ``error_counts`` current."""
 
     def update(store: Draft, batch: DataFrame) -> None:
-        arrived = materialize(batch, "batch", store.spark)
+        destination = F.when(lines.is_invalid(), INVALID_LINES).otherwise(VALID_LINES)
+        arrived = stack(store.append_routed(batch, destination, [VALID_LINES, INVALID_LINES]))
         codes = F.split(F.when(lines.is_invalid(), F.col("errors")).otherwise("valid"), ",")
         counts = arrived.select("claim_type", *named(error_code=F.explode(codes), line_count=F.expr("1L")))
-        run_together(
-            store.spark,
-            lambda: store.append(VALID_LINES, arrived.where(~lines.is_invalid()).drop("errors")),
-            lambda: store.append(INVALID_LINES, arrived.where(lines.is_invalid())),
-            lambda: adjust_totals(store, ERROR_COUNTS, ["claim_type", "error_code"], counts),
-        )
+        adjust_totals(store, ERROR_COUNTS, ["claim_type", "error_code"], counts)
 
     return maintain_store(clean_line_stream(streams), store_dir, update, trigger)
 

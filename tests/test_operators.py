@@ -85,7 +85,7 @@ def test_surrogate_keys_are_unique_above_the_floor_and_repeatable(spark):
     assert keyed.exceptAll(with_surrogate_key(members.repartition(3), "id", "key", above=1000)).isEmpty()
 
 
-@pytest.mark.parametrize("fraction", map(Decimal, ["0", "0.5", "0.97", "1"]))
+@pytest.mark.parametrize("fraction", [Decimal(0), Decimal("0.5"), Decimal("0.97"), Decimal(1)])
 def test_exact_quantile_interpolates_between_bands(spark, fraction):
     chance = Random(3)
     amounts = {
