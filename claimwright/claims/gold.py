@@ -10,7 +10,7 @@ from claimwright.claims.vocabulary import GOLD_PROVENANCE
 from claimwright.functions.calendar import date_key, days_spanned, each_day, year_month
 from claimwright.functions.money import ratio, total
 from claimwright.operators.frames import named
-from claimwright.operators.groups import SizedGroups
+from claimwright.operators.groups import DistinctCount, SizedGroups
 from claimwright.operators.ordering import top_rows
 
 LINE_AMOUNTS = ("line_submitted_charge_amount", "line_allowed_amount", "line_payment_amount")
@@ -27,9 +27,12 @@ def claim_facts(lines: SizedGroups) -> DataFrame:
     aggregation, so lines are never joined back to their claim's verdict.
     """
     header = {field: F.max(field) for field in CLAIM_FIELDS}
-    variety = {"unique_provider_count": "provider_key", "unique_procedure_count": "procedure_code"}
-    details = {amount: F.sum(amount) for amount in LINE_AMOUNTS}
-    details |= {f"primary_{field}": F.min_by(field, "line_number") for field in FIRST_LINE_FIELDS}
+    details = {
+        "unique_provider_count": DistinctCount("provider_key"),
+        "unique_procedure_count": DistinctCount("procedure_code"),
+        **{amount: F.sum(amount) for amount in LINE_AMOUNTS},
+        **{f"primary_{field}": F.min_by(field, "line_number") for field in FIRST_LINE_FIELDS},
+    }
     derived = named(
         claim_year=F.year("claim_from_date"),
         claim_month=year_month("claim_from_date"),
@@ -37,10 +40,8 @@ def claim_facts(lines: SizedGroups) -> DataFrame:
         date_key=date_key("claim_from_date"),
         data_provenance=F.lit(GOLD_PROVENANCE),
     )
-    claims = roll_up(lines, header | details, variety, "claim_type", "claim_id").where("not held")
-    return claims.select(
-        "claim_key", "claim_type", "claim_id", *header, "line_count", *variety, *details, *derived
-    )
+    claims = roll_up(lines, "claim_type", "claim_id", **header, **details).where("not held")
+    return claims.select("claim_key", "claim_type", "claim_id", *header, "line_count", *details, *derived)
 
 
 def date_dimension(facts: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from claimwright.functions.parsing import coerce_money, parse_date
 from claimwright.functions.text import first_available, standardised
 from claimwright.operators.constraints import require_columns
 from claimwright.operators.frames import named, stack_labelled
-from claimwright.operators.groups import SizedGroups
+from claimwright.operators.groups import DistinctCount, SizedGroups
 
 REQUIRED_COLUMNS = ("bene_id", "clm_id", "clm_from_dt", "clm_thru_dt")
 
@@ -57,22 +57,26 @@ def claim_headers(cleaned: SizedGroups, order: str) -> DataFrame:
     def first(field: str) -> Column:
         return F.min_by(field, F.when(F.isnotnull(field), F.col(order)))
 
-    header = {
-        "claim_key": F.concat("claim_type", F.lit("-"), "claim_id"),
-        "bene_id": first("bene_id"),
-        "claim_from_date": F.min("_from_date"),
-        "claim_thru_date": F.max("_thru_date"),
-        "service_days": days_spanned(F.min("_from_date"), F.max("_thru_date")),
-        "claim_payment_amount": first("claim_payment_amount"),
-        "claim_total_charge_amount": first("claim_total_charge_amount"),
+    first_day, last_day = F.min("_from_date"), F.max("_thru_date")
+    claims = cleaned.transform(_with_fields).aggregate(
+        "claim_type",
+        "claim_id",
+        claim_key=F.concat("claim_type", F.lit("-"), "claim_id"),
+        bene_id=first("bene_id"),
+        claim_from_date=first_day,
+        claim_thru_date=last_day,
+        service_days=days_spanned(first_day, last_day),
+        claim_payment_amount=first("claim_payment_amount"),
+        claim_total_charge_amount=first("claim_total_charge_amount"),
         **{f"primary_{code}": first(code) for code in CODE_SOURCES},
-        "line_count": F.count("*"),
-    }
-    variety = {"unique_provider_count": "provider_id", "unique_procedure_count": "procedure_code"}
-    sums = {amount: F.sum(amount) for amount in LINE_AMOUNTS}
-    derived = named(claim_year=F.year("claim_from_date"), data_provenance=F.lit(HEADER_PROVENANCE))
-    claims = cleaned.transform(_with_fields).aggregate(header | sums, variety, "claim_type", "claim_id")
-    return claims.select("claim_type", "claim_id", *header, *variety, *sums, *derived)
+        line_count=F.count("*"),
+        unique_provider_count=DistinctCount("provider_id"),
+        unique_procedure_count=DistinctCount("procedure_code"),
+        **{amount: F.sum(amount) for amount in LINE_AMOUNTS},
+        claim_year=F.year(first_day),
+        data_provenance=F.lit(HEADER_PROVENANCE),
+    )
+    return claims.drop(cleaned.key)
 
 
 def header_audit(headers: DataFrame, cleaned: Mapping[str, DataFrame], checks: DataFrame) -> DataFrame:

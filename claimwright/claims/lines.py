@@ -5,7 +5,8 @@ invalid, two of them share a line number, or they disagree on a claim-level fiel
 other claims are *accepted*.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from claimwright.functions.parsing import parse_date, parse_int, parse_money
 from claimwright.functions.text import first_available, normalized, sql_name, sql_text
 from claimwright.operators.constraints import require_columns
 from claimwright.operators.frames import lower_case_columns, stack_labelled, where_computed
-from claimwright.operators.groups import SizedGroups
+from claimwright.operators.groups import DistinctCount, Figure, SizedGroups
 from claimwright.sources.tables import source_columns
 
 LINE_KEY = ["claim_key", "line_number"]
@@ -48,7 +49,6 @@ _DERIVED_COLUMNS = (
     *AMOUNT_SOURCES, "provider_id", "provider_id_type", "provider_key", "procedure_code", "diagnosis_code",
     "negative_payment_flag", "errors", "row_hash", "line_count", "held",
 )
-_DISTINCT_EVIDENCE = {"_line_numbers": "line_number"}
 
 
 def require_claim_columns(records: DataFrame, claim_type: str) -> None:
@@ -142,37 +142,38 @@ def invalid_lines(lines: DataFrame) -> DataFrame:
 
 def line_key_conflicts(lines: SizedGroups) -> DataFrame:
     """The line numbers that a claim uses for more than one clean line."""
-    keys = lines.aggregate({"line_count": F.count("*")}, {}, "line_number", "claim_type")
-    return keys.where("line_count > 1")
+    return lines.aggregate("line_number", "claim_type", line_count=F.count("*")).where("line_count > 1")
 
 
 def header_conflicts(lines: SizedGroups) -> DataFrame:
     """The claims whose lines disagree on a claim-level field, with the number of variants of each field."""
-    variants = lines.aggregate({}, {counter: field for field, counter in CLAIM_FIELDS.items()}, "claim_type")
-    return variants.where(F.greatest(*CLAIM_FIELDS.values()) > 1)
+    variants = {counter: DistinctCount(field) for field, counter in CLAIM_FIELDS.items()}
+    return lines.aggregate("claim_type", **variants).where(F.greatest(*variants) > 1)
 
 
-def roll_up(lines: SizedGroups, figures: Mapping[str, Column], distinct: Mapping[str, str], *by: str) -> DataFrame:
+def roll_up(lines: SizedGroups, *by: str, **figures: Figure) -> DataFrame:
     """Aggregate per claim, adding its ``line_count`` and whether it is ``held``."""
-    claims = lines.aggregate({**figures, **_evidence()}, {**distinct, **_DISTINCT_EVIDENCE}, *by)
-    return _with_verdict(claims)
+    return _with_verdict(partial(lines.aggregate, *by, **figures))
 
 
 def held_claims(lines: SizedGroups) -> DataFrame:
     """The ``claim_key`` of every held claim."""
-    return roll_up(lines, {}, {}).where("held").select("claim_key")
+    return roll_up(lines).where("held").select("claim_key")
 
 
 def hold_reasons(lines: SizedGroups) -> DataFrame:
     """Every held claim with what its sender must correct, and the highest payment that its lines name."""
-    figures = {
-        "invalid_lines": F.count_if(is_invalid()),
-        "numbered_lines": F.count("line_number"),
-        "conflicting_fields": F.concat_ws(",", *(F.when(F.min(name) != F.max(name), name) for name in CLAIM_FIELDS)),
-        "payment_at_stake": F.max("claim_payment_amount"),
-    }
-    claims = roll_up(lines, figures, {"line_numbers": "line_number"}, "claim_type").where("held")
-    return claims.selectExpr(
+    disputed = (F.when(F.min(field) != F.max(field), field) for field in CLAIM_FIELDS)
+    claims = roll_up(
+        lines,
+        "claim_type",
+        invalid_lines=F.count_if(is_invalid()),
+        numbered_lines=F.count("line_number"),
+        line_numbers=DistinctCount("line_number"),
+        conflicting_fields=F.concat_ws(",", *disputed),
+        payment_at_stake=F.max("claim_payment_amount"),
+    )
+    return claims.where("held").selectExpr(
         "claim_key",
         "claim_type",
         "line_count",
@@ -185,27 +186,25 @@ def hold_reasons(lines: SizedGroups) -> DataFrame:
 
 def accepted_lines(lines: SizedGroups) -> DataFrame:
     """The clean lines of the claims that aren't held."""
-    verdicts = _with_verdict(lines.annotate(_evidence(), _DISTINCT_EVIDENCE))
-    return verdicts.where("not held").drop("held", "line_count")
+    return _with_verdict(lines.annotate).where("not held").drop("held", "line_count")
 
 
 def _source_fields(raw: DataFrame) -> DataFrame:
     return lower_case_columns(raw.selectExpr(*map(sql_name, source_columns(raw))), _DERIVED_COLUMNS)
 
 
-def _evidence() -> dict[str, Column]:
-    return {
-        "line_count": F.count("*"),
-        "_invalid": F.max(is_invalid()),
-        **{f"_least_{field}": F.min(field) for field in CLAIM_FIELDS},
-        **{f"_greatest_{field}": F.max(field) for field in CLAIM_FIELDS},
-    }
-
+def _with_verdict(per_claim: Callable[..., DataFrame]) -> DataFrame:
+    """Let ``per_claim`` compute the evidence, and turn that into ``line_count`` and ``held``.
 
-def _with_verdict(claims: DataFrame) -> DataFrame:
-    disagreements = (f"not _least_{field} <=> _greatest_{field}" for field in CLAIM_FIELDS)
-    held = F.expr(" or ".join(["_invalid", "line_count > _line_numbers", *disagreements]))
-    return claims.withColumn("held", held).drop(*(name for name in claims.columns if name.startswith("_")))
+    A field has two values exactly if its least and greatest differ, which is cheaper than counting them.
+    """
+    evidence = {"_invalid": F.max(is_invalid()), "_line_numbers": DistinctCount("line_number")}
+    reasons = ["_invalid", "line_count > _line_numbers"]
+    for field in CLAIM_FIELDS:
+        evidence |= {f"_least_{field}": F.min(field), f"_greatest_{field}": F.max(field)}
+        reasons.append(f"_least_{field} is distinct from _greatest_{field}")
+    claims = per_claim(line_count=F.count("*"), **evidence)
+    return claims.withColumn("held", F.expr(" or ".join(reasons))).drop(*evidence)
 
 
 def _errors() -> Column:

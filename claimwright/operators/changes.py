@@ -62,7 +62,7 @@ def stage_snapshot(draft: Draft, name: str, snapshot: DataFrame) -> DataFrame:
     Updating every matched row, inserting the new ones and deleting the absent ones leaves exactly the
     snapshot. So the merge needs no join and never reads the stored rows.
     """
-    if name in draft.tables:
+    if draft.has(name):
         check_evolution(draft.schema(name), snapshot.schema)
     return draft.write(name, snapshot)
 

@@ -1,19 +1,30 @@
 """Working on groups in a single shuffle, while the rare oversized group stays spread over the cluster."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from claimwright.operators.frames import named, stack
+from claimwright.operators.frames import stack
 from claimwright.operators.joins import join_lookup
 from claimwright.sources.scratch import materialize
 
 MAX_ORDINARY_ROWS = 10_000
 
 
+@dataclass(frozen=True)
+class DistinctCount:
+    """The number of a column's distinct non-null values, to be counted in the way that suits each group."""
+
+    column: str
+
+
+type Figure = Column | DistinctCount
+type Step = Callable[[DataFrame], DataFrame]
+
+
 @dataclass(frozen=True)
 class SizedGroups:
     """Rows parted by the size of their group.
@@ -51,35 +62,40 @@ class SizedGroups:
         """Bring each ordinary group into one partition, for several steps to share the shuffle."""
         return replace(self, ordinary=self.ordinary.repartition(self.key))
 
-    def transform(self, step: Callable[[DataFrame], DataFrame]) -> Self:
+    def transform(self, step: Step) -> Self:
         """Apply a step that never combines rows of different groups."""
         return self._each(step, step)
 
-    def aggregate(self, figures: Mapping[str, Column], distinct: Mapping[str, str], *by: str) -> DataFrame:
-        """One row per group and further ``by`` columns, with aggregates and named counts of distinct values."""
-
-        def using(count_distinct: Callable[[str], Column]) -> Callable[[DataFrame], DataFrame]:
-            counts = {name: count_distinct(column) for name, column in distinct.items()}
-            return lambda rows: rows.groupBy(self.key, *by).agg(*named(**figures, **counts))
-
-        return self._each(using(lambda name: _size(F.collect_set(name))), using(F.countDistinct)).rows
-
-    def annotate(self, figures: Mapping[str, Column], distinct: Mapping[str, str]) -> DataFrame:
-        """Every row, with the aggregates and distinct counts of its group."""
-        group = Window.partitionBy(self.key)
-        windowed = {name: figure.over(group) for name, figure in figures.items()}
-        windowed |= {name: _size(F.collect_set(column).over(group)) for name, column in distinct.items()}
-
-        def joined(rows: DataFrame) -> DataFrame:
-            counts = {name: F.countDistinct(column) for name, column in distinct.items()}
-            return join_lookup(rows, rows.groupBy(self.key).agg(*named(**figures, **counts)), [self.key])
-
-        return self._each(lambda rows: rows.withColumns(windowed), joined).rows
-
-    def _each(self, ordinary: Callable, oversized: Callable) -> Self:
+    def aggregate(self, *by: str, **figures: Figure) -> DataFrame:
+        """One row per group and further ``by`` columns, with the named aggregates."""
+        return self._each(
+            lambda rows: rows.groupBy(self.key, *by).agg(*_whole(figures)),
+            lambda rows: rows.groupBy(self.key, *by).agg(*_partial(figures)),
+        ).rows
+
+    def annotate(self, **figures: Figure) -> DataFrame:
+        """Every row, with the named aggregates of its group."""
+        return self._each(
+            lambda rows: rows.select("*", *_whole(figures, Window.partitionBy(self.key))),
+            lambda rows: join_lookup(rows, rows.groupBy(self.key).agg(*_partial(figures)), [self.key]),
+        ).rows
+
+    def _each(self, ordinary: Step, oversized: Step) -> Self:
         rest = None if self.oversized is None else oversized(self.oversized)
         return replace(self, ordinary=ordinary(self.ordinary), oversized=rest)
 
 
-def _size(values: Column) -> Column:
-    return F.size(values).cast("long")
+def _whole(figures: Mapping[str, Figure], window: WindowSpec | None = None) -> Iterator[Column]:
+    """The figures for groups of bounded size, whose distinct values can simply be collected."""
+    for name, figure in figures.items():
+        collects = isinstance(figure, DistinctCount)
+        value = F.collect_set(figure.column) if collects else figure
+        if window is not None:
+            value = value.over(window)
+        yield (F.size(value).cast("long") if collects else value).alias(name)
+
+
+def _partial(figures: Mapping[str, Figure]) -> Iterator[Column]:
+    """The figures for groups of any size, whose distinct values are spread over tasks by value."""
+    for name, figure in figures.items():
+        yield (F.countDistinct(figure.column) if isinstance(figure, DistinctCount) else figure).alias(name)

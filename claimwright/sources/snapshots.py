@@ -14,7 +14,7 @@ from datetime import UTC, datetime
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -38,12 +38,13 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_SPANNING = {"multiLine": True, "unescapedQuoteHandling": "RAISE_ERROR"}
 _QUOTED_TEXT = r'"(?:[^"]++|"")*+'
 _WHOLE_FIELD = rf'(?:{_QUOTED_TEXT}"|(?!"))[^|]*+\|'
 _ENDS_INSIDE_QUOTES = rf"^(?:{_WHOLE_FIELD})*+{_QUOTED_TEXT}\z"
 _MISSHAPEN = "_misshapen_record"
 _TOO_MANY_FIELDS = "A row has more fields than the header"
-_READ_FAILURES = re.compile(rf"MALFORMED_RECORD_IN_PARSING|CSV header|{_TOO_MANY_FIELDS}")
+_READ_FAILURES = re.compile(rf"MALFORMED_RECORD_IN_PARSING|CSV header|Unescaped quote|{_TOO_MANY_FIELDS}")
 
 
 @dataclass(frozen=True)
@@ -83,8 +84,7 @@ def open_snapshot(spark: SparkSession, path: str) -> Snapshot:
         F.count_if(line.contains('"') & line.rlike(_ENDS_INSIDE_QUOTES)),
     ).first()
     if open_quotes:
-        records = _scan(spark, path, header, multiLine=True)
-        digest = records.select(F.to_json(F.struct("*")).alias("value")).agg(*_digest(line)).first()
+        digest = _digest_spanning_records(lines, path, header)
     repeated_headers = header_lines - len(lines.inputFiles())
     fingerprint = hashlib.sha256(repr((header, *digest, repeated_headers)).encode()).hexdigest()
     return Snapshot(path, location.name, header, fingerprint, open_quotes > 0, datetime.now(UTC))
@@ -96,7 +96,7 @@ def read_snapshot(spark: SparkSession, snapshot: Snapshot, pad_short_rows: bool
     A row with too many fields fails the job that reads it, and so does one with too few unless
     ``pad_short_rows`` is set. Files are split between tasks, except where a record spans lines.
     """
-    options = {"multiLine": snapshot.records_span_lines, "enforceSchema": False}
+    options = {"enforceSchema": False, **(_SPANNING if snapshot.records_span_lines else {})}
     if pad_short_rows:
         names = (*snapshot.header, _MISSHAPEN)
         records = _scan(spark, snapshot.path, names, columnNameOfCorruptRecord=_MISSHAPEN, **options)
@@ -161,6 +161,15 @@ def _scan(spark: SparkSession, path: str, names: tuple[str, ...], **options: obj
     return spark.read.schema(schema).options(**DIALECT, **options).csv(path)
 
 
+def _digest_spanning_records(lines: DataFrame, path: str, header: tuple[str, ...]) -> Row:
+    """Digest the parsed records, once it is clear that no stray quote swallows the rest of a file."""
+    if lines.agg(F.sum(F.regexp_count("value", F.lit('"')))).first()[0] % 2:
+        raise SourceError(f"{path} has a quoted field that is never closed")
+    records = _scan(lines.sparkSession, path, header, **_SPANNING).select(F.to_json(F.struct("*")).alias("value"))
+    with explaining_bad_rows(path):
+        return records.agg(*_digest(F.col("value"))).first()
+
+
 def _digest(record: Column) -> list[Column]:
     """Aggregates: the number of non-null records and the sums of two independent hashes of them."""
     hashes = (F.when(record.isNotNull(), F.xxhash64(F.lit(seed), record)) for seed in (1, 2))

@@ -60,7 +60,7 @@ def track_monthly_claims(
     def update(store: Draft, batch: DataFrame) -> None:
         touched = SizedGroups.split(before_and_after(store, SEEN_LINES, batch, "claim_key"), "claim_key")
         header = {"day": F.max("claim_from_date"), "payment": F.max("claim_payment_amount")}
-        claims, sign = lines.roll_up(touched, header, {}, SIGN).where("not held"), F.col(SIGN)
+        claims, sign = lines.roll_up(touched, SIGN, **header).where("not held"), F.col(SIGN)
         changes = named(
             claim_month=year_month("day"),
             claim_count=sign.cast("long"),

@@ -14,7 +14,7 @@ from claimwright.operators import constraints, ordering
 from claimwright.operators.changes import diff_snapshots
 from claimwright.operators.components import component_roots
 from claimwright.operators.frames import fetch_totals, row_count, small_table
-from claimwright.operators.groups import SizedGroups
+from claimwright.operators.groups import DistinctCount, SizedGroups
 from claimwright.operators.keys import with_surrogate_key
 from claimwright.operators.profiling import estimate_cardinality, profile_columns, profile_rows
 from claimwright.operators.quantiles import exact_quantile, sketched_percentiles
@@ -73,9 +73,9 @@ def test_sized_groups_aggregate_and_annotate_alike_on_both_paths(skewed, either_
     sized = SizedGroups.split(skewed, "key").gathered()
     assert (sized.oversized is not None) == either_path
     truth = {g[0].key: (len(g), len({row.value for row in g} - {None})) for g in groups_of(skewed)}
-    wanted = {"rows": F.count("*")}, {"variants": "value"}
-    assert bag(sized.aggregate(*wanted).collect()) == bag((key, *figures) for key, figures in truth.items())
-    assert bag(sized.annotate(*wanted).collect()) == bag((*row, *truth[row.key]) for row in skewed.collect())
+    wanted = {"rows": F.count("*"), "variants": DistinctCount("value")}
+    assert bag(sized.aggregate(**wanted).collect()) == bag((key, *figures) for key, figures in truth.items())
+    assert bag(sized.annotate(**wanted).collect()) == bag((*row, *truth[row.key]) for row in skewed.collect())
 
 
 def test_surrogate_keys_are_unique_above_the_floor_and_repeatable(spark):

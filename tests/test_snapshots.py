@@ -53,6 +53,12 @@ def test_misshapen_rows_abort_the_read(spark, tmp_path, row, pad_short_rows):
         read(spark, write_text(tmp_path / "a.csv", "A|B", "1|2", row), pad_short_rows=pad_short_rows)
 
 
+@pytest.mark.parametrize("later_row", ["2|plain", '2|a 5" cut'])
+def test_a_stray_opening_quote_cannot_swallow_later_rows(spark, tmp_path, later_row):
+    with pytest.raises(SourceError):
+        read(spark, write_text(tmp_path / "a.csv", "A|B", '1|"never closed', later_row, "3|last"))
+
+
 def test_short_rows_can_be_padded(spark, tmp_path):
     path = write_text(tmp_path / "a.csv", "A|B", '"x|y|z"', "1|2")
     assert bag(read(spark, path, pad_short_rows=True)) == bag([("x|y|z", None), ("1", "2")])
