@@ -9,15 +9,20 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimwright.claims import lookups, reports
+from claimwright.claims import gold, lookups, reports
 from claimwright.claims.adjudication import waiting_claims
+from claimwright.claims.vocabulary import CLAIM_TYPES
 from claimwright.errors import ClaimwrightError
 from claimwright.plans import extracts, lakehouse, operations, preparation, profiling, serving
 from claimwright.plans.outcome import Checked
-from claimwright.plans.warehouse import VIEWS, Warehouse
+from claimwright.plans.warehouse import REPORTS, Warehouse
 from claimwright.session import build_session
 from claimwright.sources.store import TableStore
-from claimwright.sources.tables import read_parquet
+from claimwright.sources.tables import line_table, read_parquet, read_table, stream_parquet
+from claimwright.streaming.deliveries import track_snapshots
+from claimwright.streaming.lines import quarantine_lines, track_monthly_claims
+from claimwright.streaming.queues import track_queues
+from claimwright.streaming.sink import CATCH_UP
 
 log = logging.getLogger(__name__)
 
@@ -62,6 +67,19 @@ def publish(spark: SparkSession, args: Namespace) -> object:
     return serving.publish_gold(spark, args.export_dir, args.serving_dir)
 
 
+@job("lake_dir", by={"nargs": "*", "default": ["claim_month", "claim_type"], "help": "columns of the claim fact"})
+def measures(spark: SparkSession, args: Namespace) -> object:
+    """Show Gold's claims, lines, payment and average payment."""
+    facts = TableStore(spark, args.lake_dir).read(lakehouse.gold_table("fact_claim"))
+    return gold.measures(facts, *args.by).orderBy(*args.by, "claim_count")
+
+
+@job("lake_dir", top={"type": int, "default": 20})
+def providers(spark: SparkSession, args: Namespace) -> object:
+    """Show the providers with the highest payment in Gold."""
+    return gold.top_providers(TableStore(spark, args.lake_dir).read(lakehouse.gold_table("provider_claims")), args.top)
+
+
 @job("raw_dir")
 def inventory(spark: SparkSession, args: Namespace) -> object:
     """List the raw files with their sizes."""
@@ -129,11 +147,18 @@ def refresh(spark: SparkSession, args: Namespace) -> object:
     return warehouse.check_staging(records) if args.validate_only else warehouse.refresh(records)
 
 
-@job("warehouse_dir", view={"choices": VIEWS, "default": "monthly_claims"})
+@job("warehouse_dir", keys=_SWITCH)
+def check(spark: SparkSession, args: Namespace) -> object:
+    """Validate the stored star against staging, or check all its unique and foreign keys."""
+    warehouse = Warehouse(spark, args.warehouse_dir)
+    return warehouse.check_keys() if args.keys else warehouse.validate()
+
+
+@job("warehouse_dir", name={"choices": REPORTS, "default": "executive_kpis"})
 def report(spark: SparkSession, args: Namespace) -> object:
-    """Show the start of one of the warehouse's views, in the order of its first column."""
-    view = Warehouse(spark, args.warehouse_dir).view(args.view)
-    return view.orderBy(view.columns[0])
+    """Show the start of a warehouse report, by position or else by its first column."""
+    rows = Warehouse(spark, args.warehouse_dir).report(args.name)
+    return rows.orderBy("position" if "position" in rows.columns else rows.columns[0])
 
 
 @job("warehouse_dir", start={"type": date.fromisoformat}, end={"type": date.fromisoformat}, type={}, status={})
@@ -150,10 +175,35 @@ def summary(spark: SparkSession, args: Namespace) -> object:
 )
 def risky(spark: SparkSession, args: Namespace) -> object:
     """Show the most urgent review claims of risky providers."""
-    queue = Warehouse(spark, args.warehouse_dir).view("review_queue")
+    queue = Warehouse(spark, args.warehouse_dir).report("review_queue")
     return reports.high_risk_claims(queue, args.top, args.minimum_risk)
 
 
+@job(
+    "tables_dir",
+    "store_dir",
+    keep={"choices": ["quarantine", "monthly", "queues", "snapshots"], "required": True},
+    every={"help": 'interval such as "1 minute"; without it the job stops once it has caught up'},
+    files_per_batch={"type": int, "default": 1000},
+)
+def watch(spark: SparkSession, args: Namespace) -> object:
+    """Keep tables current while Parquet files land in the folders of a line, revision or delivery table."""
+
+    def stream(table: str) -> DataFrame:
+        return stream_parquet(spark, f"{args.tables_dir}/{table}.parquet", args.files_per_batch)
+
+    trigger = {"processingTime": args.every} if args.every else CATCH_UP
+    if args.keep == "snapshots":
+        query = track_snapshots(stream("delivered_files"), args.store_dir, trigger=trigger)
+    elif args.keep == "queues":
+        book = read_table(spark, args.tables_dir, "claim_operations")
+        query = track_queues(book, stream("operations_revisions"), args.store_dir, trigger)
+    else:
+        start = quarantine_lines if args.keep == "quarantine" else track_monthly_claims
+        query = start({kind: stream(line_table(kind)) for kind in CLAIM_TYPES}, args.store_dir, trigger)
+    return query.awaitTermination()
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

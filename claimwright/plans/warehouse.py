@@ -26,13 +26,19 @@ from claimwright.sources.store import Release, TableStore
 
 STAGING = "staging"
 
-_REPORT_VIEWS = {
-    "monthly_claims": (reports.monthly_trend, (DATE_DIMENSION, "dim_claim_status")),
+_STATUS, _PROVIDER = "dim_claim_status", "dim_provider"
+
+# Each report with the dimensions that it needs.
+REPORTS = {
+    "monthly_claims": (reports.monthly_trend, (DATE_DIMENSION, _STATUS)),
     "sla_performance": (reports.sla_performance, ()),
-    "provider_performance": (reports.provider_performance, ("dim_claim_status", "dim_provider")),
-    "review_queue": (reports.review_queue, (DATE_DIMENSION, "dim_claim_status", "dim_provider")),
+    "provider_performance": (reports.provider_performance, (_STATUS, _PROVIDER)),
+    "review_queue": (reports.review_queue, (DATE_DIMENSION, _STATUS, _PROVIDER)),
+    "executive_kpis": (reports.executive_kpis, (_STATUS,)),
+    "status_performance": (reports.status_performance, (_STATUS,)),
+    "riskiest_providers": (reports.riskiest_providers, (_STATUS, _PROVIDER)),
 }
-VIEWS = ("claim_overview", *_REPORT_VIEWS)
+_VIEWS = ("monthly_claims", "sla_performance", "provider_performance", "review_queue")
 
 
 class ControlTotals(NamedTuple):
@@ -178,18 +184,21 @@ class Warehouse:
         stored = self.store.release()
         return star.described(stored.read(FACT), _dimensions(stored, dimensions))
 
-    def view(self, name: str) -> DataFrame:
-        """One of ``VIEWS`` over the current star. It joins only the dimensions that it shows."""
-        if name == "claim_overview":
-            stored = self.store.release()
-            return star.claim_overview(stored.read(FACT), _dimensions(stored))
-        report, needed = _REPORT_VIEWS[name]
-        return report(self.claims(*needed))
+    def overview(self) -> DataFrame:
+        """The current star, flattened into one row per claim."""
+        stored = self.store.release()
+        return star.claim_overview(stored.read(FACT), _dimensions(stored))
+
+    def report(self, name: str) -> DataFrame:
+        """One of ``REPORTS`` over the current star. It joins only the dimensions that it shows."""
+        summarise, needed = REPORTS[name]
+        return summarise(self.claims(*needed))
 
     def register_views(self, prefix: str = "vw_") -> None:
-        """Make the views available to ``spark.sql`` in this session."""
-        for name in VIEWS:
-            self.view(name).createOrReplaceTempView(prefix + name)
+        """Offer the overview and the monthly, service-level, provider and queue reports to ``spark.sql``."""
+        self.overview().createOrReplaceTempView(f"{prefix}claim_overview")
+        for name in _VIEWS:
+            self.report(name).createOrReplaceTempView(prefix + name)
 
 
 def _staging(stored: Release) -> DataFrame:

@@ -75,7 +75,7 @@ def star_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claim_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored star, flattened back into one row per claim."""
-    return _load_star(_new_warehouse(spark), operations(spark, data_dir)).view("claim_overview")
+    return _load_star(_new_warehouse(spark), operations(spark, data_dir)).overview()
 
 
 def star_schema_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,10 @@ RECORD_ID = "record_id"
 RAW_TABLES = ("carrier_lines", "inpatient_lines", "outpatient_lines", "beneficiary_years")
 
 
+def line_table(claim_type: str) -> str:
+    return f"{claim_type.lower()}_lines"
+
+
 def source_columns(records: DataFrame) -> list[str]:
     """The columns that the sender wrote: all but ``record_id`` and lineage columns, which start with ``_``."""
     return [name for name in records.columns if name != RECORD_ID and not name.startswith("_")]
@@ -26,6 +30,12 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def stream_parquet(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """The files that are in a folder, and those that land there later, as a stream with their present schema."""
+    schema = read_parquet(spark, folder).schema
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, f"{data_dir}/{name}.parquet")
 
@@ -39,4 +49,4 @@ def read_line_tables(
     spark: SparkSession, data_dir: str, claim_types: Sequence[str] = CLAIM_TYPES
 ) -> dict[str, DataFrame]:
     """The claim-line tables by claim type."""
-    return for_each(spark, claim_types, lambda kind: read_table(spark, data_dir, f"{kind.lower()}_lines"))
+    return for_each(spark, claim_types, lambda kind: read_table(spark, data_dir, line_table(kind)))

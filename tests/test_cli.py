@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from claimwright.cli import main
 from claimwright.plans.operations import BOOK
 from claimwright.sources.store import TableStore
-from tests.support import values, write_raw_files
+from claimwright.streaming.queues import BOARD
+from tests.support import operation, operations_table, revisions_table, values, write_raw_files
 
 
 def run(*arguments) -> int:
@@ -18,6 +19,9 @@ def test_from_raw_files_to_served_gold(spark, tmp_path, capsys):
     assert run("load", raw, lake) == run("reconcile", lake) == run("export", lake, export) == 0
     assert run("publish", export, tmp_path / "serving") == 0
     assert "PAYMENT_MONTHLY" in capsys.readouterr().out
+    assert run("measures", lake, "--by") == run("providers", lake, "--top", 1) == 0
+    shown = capsys.readouterr().out
+    assert "1067.50" in shown and "PRVDR_NUM" in shown and "NPI" not in shown
 
 
 def test_from_raw_files_and_findings_to_reports(spark, data_root, tmp_path, capsys):
@@ -37,9 +41,17 @@ def test_from_raw_files_and_findings_to_reports(spark, data_root, tmp_path, caps
 
     assert run("refresh", book, warehouse, "--validate-only") == 1
     assert run("refresh", book, warehouse) == run("refresh", book, warehouse, "--validate-only") == 0
-    assert run("report", warehouse, "--view", "sla_performance") == run("risky", warehouse, "--top", 3) == 0
+    assert run("report", warehouse, "--name", "sla_performance") == run("risky", warehouse, "--top", 3) == 0
+    assert run("check", warehouse) == run("check", warehouse, "--keys") == 0
     assert run("summary", warehouse, "--start", "2021-01-01", "--type", "CARRIER") == 0
     assert "approval_rate" in capsys.readouterr().out
 
     assert run("revise", tables / "operations_revisions.parquet", book) == 0
     assert run("extract", book, tmp_path / "extracts", "--sample-size", 5) == 0
+
+
+def test_watching_a_landing_folder_until_caught_up(spark, tmp_path):
+    operations_table(spark, operation("a")).write.parquet(str(tmp_path / "claim_operations.parquet"))
+    revisions_table(spark, (1, 1, operation("b"))).write.parquet(str(tmp_path / "operations_revisions.parquet"))
+    assert run("watch", tmp_path, tmp_path / "board", "--keep", "queues") == 0
+    assert values(TableStore(spark, tmp_path / "board").read(BOARD), "claims") == [2]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from claimwright.claims import reports
 from claimwright.claims.star import DIMENSIONS, FACT
 from claimwright.errors import QualityError, SchemaError
-from claimwright.plans.warehouse import Warehouse
+from claimwright.plans.warehouse import REPORTS, Warehouse
 from claimwright.queries.warehouse import star_key_constraints
 from tests.support import bag, operation, operations_table, values
 
@@ -43,18 +43,13 @@ def test_a_second_refresh_adds_members_above_the_old_ones_and_changes_no_key(spa
         assert values(warehouse.store.read(FACT), "claim_key", key) == expected
 
 
-def test_views_over_the_star_equal_the_reports_over_its_source(spark, warehouse):
+def test_reports_over_the_star_equal_those_over_its_source(spark, warehouse):
     source = operations_table(spark, *CLAIMS)
     warehouse.refresh(source)
     warehouse.register_views()
-    direct = {
-        "monthly_claims": reports.monthly_trend,
-        "sla_performance": reports.sla_performance,
-        "provider_performance": reports.provider_performance,
-        "review_queue": reports.review_queue,
-    }
-    for name, report in direct.items():
-        assert bag(spark.table(f"vw_{name}").collect()) == bag(report(reports.reportable(source)).collect())
+    for name, (report, _) in REPORTS.items():
+        assert bag(warehouse.report(name).collect()) == bag(report(reports.reportable(source)).collect())
+    assert values(spark.table("vw_review_queue"), "claim_key") == ["b"]
     assert values(spark.sql("SELECT * FROM vw_claim_overview WHERE is_open"), "claim_key") == ["b"]
 
 
