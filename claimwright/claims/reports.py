@@ -115,6 +115,7 @@ def status_performance(claims: DataFrame) -> DataFrame:
     statuses = claims.groupBy("claim_status").agg(
         F.count("*").alias("total_claims"), *(total(amount).alias(amount) for amount in _AMOUNTS)
     )
+    # The window sees one row per status.
     position = F.row_number().over(Window.orderBy(F.desc("total_claims"), "claim_status"))
     return statuses.select("claim_status", position.alias("position"), "total_claims", *_AMOUNTS)
 

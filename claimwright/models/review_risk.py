@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimwright.functions.text import decode
-from claimwright.operators.frames import named, small_table
+from claimwright.operators.frames import compacted, named, small_table
 from claimwright.sources.scratch import materialize
 from claimwright.sources.store import TableStore
 
@@ -84,7 +84,7 @@ class Scorecard:
         rows = [(factor, *entry) for factor, entries in self.points.items() for entry in entries.items()]
         table = small_table(store.spark, rows, "factor string, bin string, points double")
         with store.draft() as draft:
-            draft.write(_POINTS, table.hint("rebalance"))
+            draft.write(_POINTS, compacted(table))
             draft.write(_BILLED_EDGES, self.billed_edges)
             draft.commit(base_rate=self.base_rate, intercept=self.intercept)
 

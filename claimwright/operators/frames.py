@@ -40,6 +40,11 @@ def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
     return rows.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_kept")
 
 
+def compacted(rows: DataFrame) -> DataFrame:
+    """Regroup what is left of a large table after a strict filter, so it isn't written as a file per task."""
+    return rows.hint("rebalance")
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A handful of rows, such as a job's counters, as a table that needs no Python worker to read."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -25,7 +25,7 @@ from claimwright.claims.vocabulary import CLAIM_TYPES, snapshot_name
 from claimwright.concurrency import for_each
 from claimwright.errors import QualityError, SchemaError, SourceError
 from claimwright.operators.changes import stage_snapshot
-from claimwright.operators.frames import fetch_totals, named, row_count, stack
+from claimwright.operators.frames import compacted, fetch_totals, named, row_count, stack
 from claimwright.operators.groups import SizedGroups
 from claimwright.plans.outcome import Checked
 from claimwright.sources.files import Location
@@ -188,7 +188,8 @@ def _take_in(lake: Draft, claim_type: str, snapshot: Snapshot) -> SourceAudit:
     staged_claims = claims.regroup(silver)
 
     def quarantine(kind: str) -> DataFrame:
-        return row_count(lake.write(quarantine_table(claim_type, kind), _REJECTS[kind](staged_claims)))
+        rejected = compacted(_REJECTS[kind](staged_claims))
+        return row_count(lake.write(quarantine_table(claim_type, kind), rejected))
 
     line_counts = named(
         clean_lines=F.count("*"),

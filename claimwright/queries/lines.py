@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimwright.claims import lines
 from claimwright.claims.lines import AMOUNT_SOURCES, LINE_KEY
 from claimwright.operators.changes import diff_snapshots, merge_snapshot
-from claimwright.operators.frames import stack_labelled
+from claimwright.operators.frames import compacted, stack_labelled
 from claimwright.queries.common import claim_lines, scratch_store, stored
 from claimwright.sources.tables import read_line_tables, read_table, source_columns
 
@@ -27,20 +27,18 @@ def line_row_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invalid_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that break a row rule, with every error code. They are stored per source with all fields."""
-    rejected = stored("invalid_rows", lines.invalid_lines(_clean_lines(spark, data_dir)), ["claim_type"])
+    rejected = _quarantined("invalid_rows", lines.invalid_lines(_clean_lines(spark, data_dir)))
     return rejected.select("claim_type", *LINE_KEY, "clm_from_dt", "clm_thru_dt", "clm_pmt_amt", "errors")
 
 
 def conflicting_line_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that were sent more than once with different content, stored per source."""
-    conflicts = lines.line_key_conflicts(claim_lines(spark, data_dir))
-    return stored("conflicting_line_keys", conflicts, ["claim_type"])
+    return _quarantined("conflicting_line_keys", lines.line_key_conflicts(claim_lines(spark, data_dir)))
 
 
 def conflicting_claim_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The claims whose lines disagree on member, dates, payment or charge, stored per source."""
-    conflicts = lines.header_conflicts(claim_lines(spark, data_dir))
-    return stored("conflicting_claim_headers", conflicts, ["claim_type"])
+    return _quarantined("conflicting_claim_headers", lines.header_conflicts(claim_lines(spark, data_dir)))
 
 
 def held_claim_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,5 +85,9 @@ def _clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.clean_lines(lines.claim_records(read_line_tables(spark, data_dir)))
 
 
+def _quarantined(name: str, rejects: DataFrame) -> DataFrame:
+    return stored(name, compacted(rejects), partition_by=["claim_type"])
+
+
 def _accepted(outpatient: DataFrame) -> DataFrame:
     return lines.accepted_lines(lines.lines_by_claim({"OUTPATIENT": outpatient}))

@@ -22,6 +22,8 @@ SETTINGS = {
     # Recording a call site per expression triples the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.dataFrameQueryContext.enabled": "false",
+    # Every adaptive re-plan is rendered for the listeners, and the default format is slow on wide plans.
+    "spark.sql.ui.explainMode": "simple",
     # A job runs the same stages for every source, and far more than the default hundred in all. Compiled
     # stages are cached per class loader, so they are only reused if a stream's session shares it.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -45,4 +45,6 @@ def replace_output(rows: DataFrame, path: str, file_format: str, **options: obje
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
     """Write a CSV extract with upper-case column names, and return it as a reader would find it."""
     replace_output(rows.toDF(*(name.upper() for name in rows.columns)), path, "csv", **CSV_OPTIONS)
-    return rows.sparkSession.read.schema(rows.schema).options(**CSV_OPTIONS, multiLine=True).csv(path)
+    # With any other null text than the empty one, a bare empty field is null and a quoted one is "".
+    reader = rows.sparkSession.read.schema(rows.schema).options(**CSV_OPTIONS, multiLine=True, nullValue="\0")
+    return reader.csv(path)

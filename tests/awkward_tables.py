@@ -35,6 +35,7 @@ _ARROW_TYPES = {
     "decimal(8,4)": pa.decimal128(8, 4),
 }
 _MEMBERS = ["01", "001", "1", "b", "B", "é", "再", "🩺", "ｚ"]
+_KEY_PREFIXES = ["CARRIER", "INPATIENT", "ｚ", "🩺", ' a,"\n']
 _CODES = ["10", "010", "11", "x", "X", "a:b", "🩺", "ｚ"]
 
 
@@ -216,7 +217,7 @@ def _operation(chance: Random, number: int) -> dict:
     member = "01" if number % 3 == 0 else chance.choice(_MEMBERS)
     claim_type = "CARRIER" if number % 3 == 0 else chance.choice(["CARRIER", "INPATIENT", "carrier"])
     return record | {
-        "claim_key": f"{['CARRIER', 'INPATIENT', 'ｚ', '🩺', ' a,\"\n'][number % 5]}-{number}",
+        "claim_key": f"{_KEY_PREFIXES[number % len(_KEY_PREFIXES)]}-{number}" if number else "",
         "claim_type": claim_type,
         "bene_id": member,
         "policy_id": f"POL-{member}",

@@ -1,11 +1,12 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from claimwright.operators import groups, ordering
 from claimwright.session import build_session
 from tests.awkward_tables import write_awkward_tables
+from tests.support import session_settings, treating_small_groups_as_hot
 
 
 @pytest.fixture(scope="session")
@@ -36,21 +37,11 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def set_conf(spark):
     """Change session settings for one test."""
-    original = {}
-
-    def change(settings: dict[str, str]) -> None:
-        for name, value in settings.items():
-            original.setdefault(name, spark.conf.get(name))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in original.items():
-        spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(session_settings(spark, settings))
 
 
 @pytest.fixture
-def small_groups_are_hot(monkeypatch, set_conf):
-    """Send even test-sized groups down the paths for hot groups, and keep their slices apart."""
-    monkeypatch.setattr(groups, "MAX_ORDINARY_ROWS", 5)
-    monkeypatch.setattr(ordering, "MIN_HOT_ROWS", 0)
-    set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+def small_groups_are_hot(spark):
+    with treating_small_groups_as_hot(spark):
+        yield

@@ -2,16 +2,42 @@
 
 import re
 from collections import Counter
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 
 from claimwright.claims.vocabulary import OPERATIONS_COLUMNS, OPERATIONS_DDL
+from claimwright.operators import groups, ordering
 from claimwright.operators.frames import small_table
 
 
+@contextmanager
+def session_settings(spark, settings: dict[str, str]):
+    original = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in original.items():
+            spark.conf.set(name, value)
+
+
+@contextmanager
+def treating_small_groups_as_hot(spark):
+    """Send even test-sized groups down the paths for hot groups, and keep their slices apart."""
+    with (
+        patch.object(groups, "MAX_ORDINARY_ROWS", 5),
+        patch.object(ordering, "MIN_HOT_ROWS", 0),
+        session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}),
+    ):
+        yield
+
+
 def bag(rows) -> Counter:
     """Rows in no order, with times as instants and floats to nine places."""
 

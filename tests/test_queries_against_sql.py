@@ -1,47 +1,56 @@
-"""Every query that SQL can state, on the shared tables and on a set of awkward ones."""
+"""Every query that SQL can state: on the shared tables, and on awkward ones with all groups treated as hot."""
 
 import inspect
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from importlib import import_module
 
 import pytest
 
 from claimwright import queries
 from claimwright.queries import warehouse, warehouse_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, treating_small_groups_as_hot
 
 SURROGATE_KEYS = (
     "surrogate_key", "claim_fact_key", "beneficiary_key", "policy_key", "plan_key", "provider_key",
     "claim_status_key", "denial_reason_key",
 )
+WITHOUT_KEYS = {
+    warehouse.star_dimensions_load: warehouse_sql.DIMENSION_MEMBERS_WITHOUT_KEYS,
+    warehouse.star_fact_load: warehouse_sql.CLAIM_FACT_WITHOUT_KEYS,
+    warehouse.claim_overview: warehouse_sql.CLAIM_OVERVIEW_WITHOUT_KEYS,
+}
 
 
 def restated_queries():
-    """Each statement in a ``*_sql`` module, with the query of the same name beside it."""
+    """Each query with the statement of the same name in the ``*_sql`` module beside it."""
     for module in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
         if module.name.endswith("_sql"):
             code, statements = import_module(module.name.removesuffix("_sql")), import_module(module.name)
             for name, query in inspect.getmembers(code, inspect.isfunction):
                 if query.__module__ == code.__name__ and hasattr(statements, name.upper()):
-                    yield pytest.param(query, getattr(statements, name.upper()), (), id=name)
-    for query, statement in {
-        warehouse.star_dimensions_load: warehouse_sql.DIMENSION_MEMBERS_WITHOUT_KEYS,
-        warehouse.star_fact_load: warehouse_sql.CLAIM_FACT_WITHOUT_KEYS,
-        warehouse.claim_overview: warehouse_sql.CLAIM_OVERVIEW_WITHOUT_KEYS,
-    }.items():
-        yield pytest.param(query, statement, SURROGATE_KEYS, id=query.__name__)
+                    yield query, getattr(statements, name.upper())
 
 
-every_query = pytest.mark.parametrize(("query", "statement", "arbitrary"), list(restated_queries()))
+STATEMENTS = {query: sql for query, sql in restated_queries() if query.__name__[0] != "_"} | WITHOUT_KEYS
 
 
-@every_query
-def test_on_shared_tables(spark, data_root, query, statement, arbitrary):
-    data_dir = str(data_root / "sf0.001")
-    assert_matches_sql(query(spark, data_dir).drop(*arbitrary), data_dir, statement)
+@pytest.fixture(scope="module", params=["shared", "awkward"])
+def comparisons(request, spark, data_root, awkward_dir):
+    """The finished comparison of each selected query. They run side by side, as each mostly waits on tiny jobs."""
+    is_awkward = request.param == "awkward"
+    data_dir = awkward_dir if is_awkward else str(data_root / "sf0.001")
+    selected = {test.callspec.params["query"] for test in request.session.items if "comparisons" in test.fixturenames}
 
+    def compare(query) -> None:
+        arbitrary = SURROGATE_KEYS if query in WITHOUT_KEYS else ()
+        assert_matches_sql(query(spark, data_dir).drop(*arbitrary), data_dir, STATEMENTS[query])
 
-@every_query
-@pytest.mark.usefixtures("small_groups_are_hot")
-def test_on_awkward_tables_with_hot_groups(spark, awkward_dir, query, statement, arbitrary):
-    assert_matches_sql(query(spark, awkward_dir).drop(*arbitrary), awkward_dir, statement)
+    with treating_small_groups_as_hot(spark) if is_awkward else nullcontext(), ThreadPoolExecutor(4) as pool:
+        return {query: pool.submit(compare, query) for query in selected}
+
+
+@pytest.mark.parametrize("query", list(STATEMENTS))
+def test_query_matches_its_sql(comparisons, query):
+    comparisons[query].result()
