@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimwright.claims.vocabulary import CLAIM_TYPES, LINE_COLUMN, REQUIRED_COLUMNS, snapshot_name
-from claimwright.functions.delimited import COLUMN_NAME, split_fields, split_lines
+from claimwright.functions.delimited import COLUMN_NAME, count_fields, split_fields, split_lines
 from claimwright.functions.text import decode, strip
 from claimwright.operators.frames import named, stack, where_computed
 from claimwright.operators.joins import join_lookup
@@ -42,7 +42,7 @@ def inspect_files(files: DataFrame) -> DataFrame:
             "body": F.slice(lines, 2, F.size(lines)),
         }
     )
-    misshapen = F.filter(body, lambda line: F.size(split_fields(line)) != F.size(header))
+    misshapen = F.filter(body, lambda line: count_fields(line) != F.size(header))
     counted = split.withColumns(
         {
             "column_count": F.size(header),

@@ -21,5 +21,14 @@ def split_lines(content: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """The fields of a line. One wholly in double quotes, with none inside, loses them and may hold pipes."""
-    quote_aware = F.regexp_extract_all(F.concat(line, F.lit("|")), F.lit(_FIELD))
-    return F.when(line.contains('"'), quote_aware).otherwise(F.split(line, r"\|"))
+    return F.when(line.contains('"'), _split_quoted(line)).otherwise(F.split(line, r"\|"))
+
+
+def count_fields(line: Column) -> Column:
+    """The size of ``split_fields``. Without quotes, counting the pipes is enough."""
+    pipes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit("|")))
+    return F.when(line.contains('"'), F.size(_split_quoted(line))).otherwise(pipes + 1)
+
+
+def _split_quoted(line: Column) -> Column:
+    return F.regexp_extract_all(F.concat(line, F.lit("|")), F.lit(_FIELD))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from claimwright.functions import parsing, text
 from claimwright.functions.calendar import date_key, each_day
-from claimwright.functions.delimited import split_fields, split_lines
+from claimwright.functions.delimited import count_fields, split_fields, split_lines
 from claimwright.functions.money import ratio
 from claimwright.operators.frames import small_table
 
@@ -106,4 +106,6 @@ def test_field_splitting_agrees_with_a_scanner_on_every_short_line(spark):
         return [field, *scan(rest[1:])] if rest else [field]
 
     lines = ("".join(letters) for length in range(1, 9) for letters in product('a|"', repeat=length))
-    assert_reads(spark, split_fields(F.col("value")), {line: scan(line) for line in lines})
+    expected = {line: scan(line) for line in lines}
+    assert_reads(spark, split_fields(F.col("value")), expected)
+    assert_reads(spark, count_fields(F.col("value")), {line: len(fields) for line, fields in expected.items()})
