@@ -16,8 +16,8 @@ from claimwright.claims.vocabulary import (
     UNKNOWN,
     UNKNOWN_PROVIDER,
 )
+from claimwright.functions.expressions import decode
 from claimwright.functions.money import to_cents
-from claimwright.functions.text import decode
 from claimwright.operators.quantiles import exact_quantile
 from claimwright.sources.scratch import materialize
 

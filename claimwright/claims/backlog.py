@@ -14,6 +14,7 @@ OLDEST_BUCKET = "61+ Days"
 
 
 def is_open() -> Column:
+    """Whether the claim still waits for a decision."""
     return F.col("claim_status").isin(OPEN_STATUSES)
 
 
@@ -23,6 +24,7 @@ def age_days() -> Column:
 
 
 def age_bucket(age: Column) -> Column:
+    """The label of the bucket that takes an age in days."""
     fitting = (F.when(age <= limit, label) for label, limit in AGE_BUCKETS.items())
     return F.coalesce(*fitting, F.lit(OLDEST_BUCKET))
 

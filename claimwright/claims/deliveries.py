@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from claimwright.claims.vocabulary import CLAIM_TYPES, LINE_COLUMN, REQUIRED_COLUMNS, snapshot_name
 from claimwright.functions.delimited import COLUMN_NAME, count_fields, split_fields, split_lines
-from claimwright.functions.text import decode, strip
+from claimwright.functions.expressions import decode
+from claimwright.functions.text import strip
 from claimwright.operators.frames import named, stack, where_computed
 from claimwright.operators.joins import join_lookup
 from claimwright.operators.ordering import with_position, with_previous

@@ -10,9 +10,10 @@ from claimwright.claims.gold import LINE_AMOUNTS
 from claimwright.claims.lines import claim_key
 from claimwright.claims.vocabulary import HEADER_PROVENANCE
 from claimwright.functions.calendar import days_spanned
+from claimwright.functions.expressions import first_available
 from claimwright.functions.money import total
 from claimwright.functions.parsing import coerce_money, parse_date
-from claimwright.functions.text import first_available, standardised
+from claimwright.functions.text import standardised
 from claimwright.operators.constraints import require_columns
 from claimwright.operators.frames import named, stack_labelled
 from claimwright.operators.groups import DistinctCount, SizedGroups

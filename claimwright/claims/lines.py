@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from claimwright.claims.vocabulary import LINE_COLUMN, REQUIRED_COLUMNS, UNKNOWN
 from claimwright.errors import SourceError
+from claimwright.functions.expressions import first_available, sql_name, sql_text
 from claimwright.functions.parsing import parse_date, parse_int, parse_money
-from claimwright.functions.text import first_available, normalized, sql_name, sql_text
+from claimwright.functions.text import normalized
 from claimwright.operators.constraints import require_columns
 from claimwright.operators.frames import lower_case_columns, stack_labelled, where_computed
 from claimwright.operators.groups import DistinctCount, Figure, SizedGroups
@@ -52,6 +53,7 @@ _DERIVED_COLUMNS = (
 
 
 def require_claim_columns(records: DataFrame, claim_type: str) -> None:
+    """Raise unless the claim type is known and the records have the columns that it needs."""
     if claim_type not in LINE_COLUMN:
         raise SourceError(f"Unknown claim type {claim_type!r}; expected one of {', '.join(LINE_COLUMN)}")
     require_columns(records, [*REQUIRED_COLUMNS, LINE_COLUMN[claim_type]], f"The {claim_type.lower()} source")
@@ -132,6 +134,7 @@ def row_hash(sources: Mapping[str, DataFrame]) -> Column:
 
 
 def is_invalid() -> Column:
+    """Whether a typed line breaks a row rule."""
     return F.col("errors") != ""
 
 

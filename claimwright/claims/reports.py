@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from claimwright.claims.vocabulary import APPROVED_STATUSES
 from claimwright.functions.calendar import month_name, year_month
+from claimwright.functions.expressions import decode
 from claimwright.functions.money import percentage, ratio, total
-from claimwright.functions.text import decode
 from claimwright.operators.frames import named
 from claimwright.operators.ordering import top_rows
 

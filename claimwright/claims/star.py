@@ -19,7 +19,7 @@ from claimwright.claims.vocabulary import (
     OPTIONAL_OPERATIONS_COLUMNS,
 )
 from claimwright.functions.calendar import date_key, month_name, year_month
-from claimwright.functions.text import decode
+from claimwright.functions.expressions import decode
 from claimwright.operators.constraints import breaks_any, key_violations, pass_or_fail
 from claimwright.operators.frames import named, stack
 from claimwright.operators.keys import with_surrogate_key

@@ -19,7 +19,7 @@ from claimwright.plans.warehouse import REPORTS, Warehouse
 from claimwright.session import build_session
 from claimwright.sources.store import TableStore
 from claimwright.sources.tables import line_table, read_parquet, read_table, stream_parquet
-from claimwright.streaming.deliveries import track_snapshots
+from claimwright.streaming.deliveries import DEFAULT_BUCKETS, track_snapshots
 from claimwright.streaming.lines import quarantine_lines, track_monthly_claims
 from claimwright.streaming.queues import track_queues
 from claimwright.streaming.sink import CATCH_UP
@@ -185,6 +185,7 @@ def risky(spark: SparkSession, args: Namespace) -> object:
     keep={"choices": ["quarantine", "monthly", "queues", "snapshots"], "required": True},
     every={"help": 'interval such as "1 minute"; without it the job stops once it has caught up'},
     files_per_batch={"type": int, "default": 1000},
+    buckets={"type": int, "default": DEFAULT_BUCKETS, "help": "parts of a new table of snapshots"},
 )
 def watch(spark: SparkSession, args: Namespace) -> object:
     """Keep tables current while Parquet files land in the folders of a line, revision or delivery table."""
@@ -194,7 +195,7 @@ def watch(spark: SparkSession, args: Namespace) -> object:
 
     trigger = {"processingTime": args.every} if args.every else CATCH_UP
     if args.keep == "snapshots":
-        query = track_snapshots(stream("delivered_files"), args.store_dir, trigger=trigger)
+        query = track_snapshots(stream("delivered_files"), args.store_dir, args.buckets, trigger)
     elif args.keep == "queues":
         book = read_table(spark, args.tables_dir, "claim_operations")
         query = track_queues(book, stream("operations_revisions"), args.store_dir, trigger)
@@ -205,6 +206,7 @@ def watch(spark: SparkSession, args: Namespace) -> object:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run the job that the arguments name, show its outcome, and return the exit status."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("claimwright").setLevel(logging.INFO)

@@ -10,6 +10,8 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimwright.functions.expressions import sql_name, sql_text
+
 # Words that stand for a missing value. The lakehouse matches its words in any case, after trimming;
 # the other readings match theirs exactly, before trimming.
 LAKEHOUSE_NULL_WORDS = ("", "NULL", "NA", "N/A", "NONE")
@@ -24,16 +26,6 @@ WHITE_SPACE = (
 )
 
 
-def sql_name(name: str) -> str:
-    """Quote a column name for use in SQL text."""
-    return "`" + name.replace("`", "``") + "`"
-
-
-def sql_text(text: str) -> str:
-    """Quote a string literal for use in SQL text."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def normalized(name: str, null_words: Iterable[str] = LAKEHOUSE_NULL_WORDS) -> Column:
     """The column without surrounding spaces; null if what remains is a null word in any case.
 
@@ -77,23 +69,6 @@ def present(name: str, null_words: Iterable[str] = PROFILE_NULL_WORDS) -> Column
     return F.expr(f"if({_is_one_of(value, null_words)}, null, {value})")
 
 
-def first_available(columns: Iterable[str], candidates: Iterable[str]) -> Column:
-    """The first non-null among those ``candidates`` that are in ``columns``; null text if none is."""
-    known = set(columns)
-    names = [name for name in candidates if name in known]
-    return F.coalesce(*names) if names else F.lit(None).cast("string")
-
-
-def decode(name: str, meanings: Mapping[str, object]) -> Column:
-    """What the column's code stands for. Other codes give null, unless ``otherwise`` is added."""
-    code = F.col(name)
-    (first, meaning), *others = meanings.items()
-    decoded = F.when(code == first, meaning)
-    for other, meaning in others:
-        decoded = decoded.when(code == other, meaning)
-    return decoded
-
-
 def _is_one_of(value: str, words: Iterable[str]) -> str:
     return f"{value} in ({', '.join(map(sql_text, words))})"
 

@@ -15,7 +15,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimwright.functions.text import decode
+from claimwright.functions.expressions import decode
 from claimwright.operators.frames import compacted, named, small_table
 from claimwright.sources.scratch import materialize
 from claimwright.sources.store import TableStore
@@ -81,6 +81,7 @@ class Scorecard:
         return cls(billed_edges, base_rate, fit.intercept, points)
 
     def save(self, store: TableStore) -> None:
+        """Commit the model as two readable tables: its points and its bin edges."""
         rows = [(factor, *entry) for factor, entries in self.points.items() for entry in entries.items()]
         table = small_table(store.spark, rows, "factor string, bin string, points double")
         with store.draft() as draft:
@@ -90,6 +91,7 @@ class Scorecard:
 
     @classmethod
     def load(cls, store: TableStore) -> Self:
+        """The model that was last saved to the store."""
         stored = store.release()
         points: dict[str, dict[str, float]] = {}
         for row in stored.read(_POINTS).collect():

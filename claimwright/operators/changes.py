@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimwright.errors import SchemaError
-from claimwright.functions.text import sql_name, sql_text
+from claimwright.functions.expressions import sql_name, sql_text
 from claimwright.operators.constraints import require_unique
 from claimwright.sources.store import Draft, TableStore
 

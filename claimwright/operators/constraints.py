@@ -117,6 +117,7 @@ def pass_or_fail(holds: Column) -> Column:
 
 
 def require_columns(rows: DataFrame, columns: Iterable[str], what: str) -> None:
+    """Raise if any of the columns is missing, whatever the case of its name."""
     known = {name.lower() for name in rows.columns}
     missing = [name for name in columns if name.lower() not in known]
     if missing:
@@ -132,6 +133,7 @@ def conform(rows: DataFrame, ddl: str, what: str) -> DataFrame:
 
 
 def require_unique(rows: DataFrame, keys: Sequence[str], what: str) -> None:
+    """Raise, naming an example, if any key occurs twice."""
     example = repeated_keys(rows, keys).first()
     if example:
         raise QualityError(f"{what} has repeated keys, such as {example.asDict()}")

@@ -52,6 +52,7 @@ class SizedGroups:
 
     @property
     def rows(self) -> DataFrame:
+        """Both parts as one table."""
         return self.ordinary if self.oversized is None else stack([self.ordinary, self.oversized])
 
     def regroup(self, rows: DataFrame) -> Self:

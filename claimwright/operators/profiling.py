@@ -5,8 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimwright.functions.expressions import sql_name, sql_text
 from claimwright.functions.money import share_of_rows
-from claimwright.functions.text import present, sql_name, sql_text
+from claimwright.functions.text import present
 from claimwright.operators.frames import named, small_table, stack
 from claimwright.sources.scratch import materialize
 

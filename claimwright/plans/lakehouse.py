@@ -144,10 +144,12 @@ def reconcile_lake(spark: SparkSession, lake_dir: str) -> Checked:
 
 
 def read_silver(lake: Release) -> DataFrame:
+    """The Silver lines of all claim types."""
     return stack(lake.read(silver_table(claim_type)) for claim_type in CLAIM_TYPES)
 
 
 def read_gold(lake: Release) -> dict[str, DataFrame]:
+    """The five Gold tables by name."""
     return {name: lake.read(gold_table(name)) for name in GOLD_TABLES}
 
 

@@ -134,6 +134,7 @@ class Warehouse:
         return StagingReport(expected, expected.loadable and control_totals(self.staging()) == expected)
 
     def staging(self) -> DataFrame:
+        """The current staging table; empty before the first load."""
         return _staging(self.store.release())
 
     def load_dimensions(

@@ -13,14 +13,17 @@ from claimwright.sources.tables import read_line_tables, read_table
 
 
 def claim_lines(spark: SparkSession, data_dir: str, claim_types: Sequence[str] = CLAIM_TYPES) -> SizedGroups:
+    """The clean lines of the line tables, grouped by claim."""
     return lines.lines_by_claim(read_line_tables(spark, data_dir, claim_types))
 
 
 def claim_facts(spark: SparkSession, data_dir: str, claim_types: Sequence[str] = CLAIM_TYPES) -> DataFrame:
+    """One row per claim that isn't held."""
     return gold.claim_facts(claim_lines(spark, data_dir, claim_types))
 
 
 def member_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standardised enrolment records with their year."""
     return members.member_history(read_table(spark, data_dir, "beneficiary_years"))
 
 
@@ -33,6 +36,7 @@ def revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scratch_store(spark: SparkSession) -> TableStore:
+    """An empty table store in a new scratch folder."""
     return TableStore(spark, scratch_folder(spark, "store"))
 
 

@@ -23,12 +23,14 @@ def union(selects) -> str:
 
 
 def day(text: str) -> str:
+    """A date as the lakehouse reads it."""
     return rf"""CASE WHEN regexp_matches({text}, '^0000|0000$') THEN NULL
         WHEN regexp_full_match({text}, '\d\d-[A-Za-z]{{3}}-\d{{4}}') THEN try_strptime({text}, '%d-%b-%Y')
         WHEN regexp_full_match({text}, '\d{{4}}-\d\d-\d\d') THEN try_strptime({text}, '%Y-%m-%d') END::DATE"""
 
 
 def amount(text: str) -> str:
+    """An amount as the lakehouse reads it."""
     readable = rf"regexp_full_match({text}, '[+-]?\d+(\.\d\d?)?')"
     return f"CASE WHEN {readable} THEN try_cast({text} AS DECIMAL(18, 2)) END"
 

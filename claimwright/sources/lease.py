@@ -1,5 +1,6 @@
 """One writer at a time, without a lock that a crash could leave behind for good."""
 
+import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 from threading import Event, Thread
@@ -10,33 +11,42 @@ from pyspark.sql import SparkSession
 from claimwright.errors import ConcurrentWriteError
 from claimwright.sources.files import Location
 
-LEASE_SECONDS = 120
+LEASE_SECONDS = 60
+_RENEWALS_PER_LEASE = 20
 
 
 @contextmanager
 def writer_lease(spark: SparkSession, folder: str, seconds: float = LEASE_SECONDS) -> Iterator[None]:
-    """Be the only writer of ``folder``, or raise at once if another is alive.
+    """Be the only writer of ``folder``, or raise if another is alive.
 
-    A writer announces itself with a file of its own and keeps renewing it. The file of a writer that
-    was killed stops counting after ``seconds``, so the next run needs no manual repair.
+    A writer announces itself with a file of its own and keeps renewing it. A newcomer that finds such a
+    file watches it: a renewal shows that its owner is at work, and ``seconds`` without one that it was
+    killed. So a run that follows a crash waits a moment, and needs no manual repair.
     """
     writers = Location(spark, folder) / "_writers"
     own = writers / uuid4().hex
-    application = spark.sparkContext.applicationId
+    application, interval = spark.sparkContext.applicationId, seconds / _RENEWALS_PER_LEASE
     finished = Event()
 
     def renew() -> None:
-        while not finished.wait(seconds / 4):
+        while not finished.wait(interval):
             own.write_text(application)
 
+    def unexpired_others() -> set[tuple[str, float]]:
+        renewed_at = writers.children()
+        now = renewed_at.pop(own.name)
+        return {(name, moment) for name, moment in renewed_at.items() if now - moment < seconds}
+
     renewal = Thread(target=renew, daemon=True)
     own.write_text(application)
     renewal.start()
     try:
-        renewed_at = writers.children()
-        now = renewed_at.pop(own.name)
-        if any(now - other < seconds for other in renewed_at.values()):
-            raise ConcurrentWriteError(f"Another job is writing to {folder}")
+        others = at_first = unexpired_others()
+        while others:
+            time.sleep(interval)
+            others = unexpired_others()
+            if others - at_first:
+                raise ConcurrentWriteError(f"Another job is writing to {folder}")
         yield
     finally:
         finished.set()

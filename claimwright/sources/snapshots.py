@@ -20,7 +20,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from claimwright.errors import SourceError
 from claimwright.functions.delimited import COLUMN_NAME
-from claimwright.functions.text import sql_name
+from claimwright.functions.expressions import sql_name
 from claimwright.operators.frames import stack
 from claimwright.sources.files import Location
 from claimwright.sources.outputs import replace_output

@@ -54,6 +54,7 @@ class Release:
         return StructType.fromJson(json.loads(self._table(name).schema))
 
     def read(self, name: str, parts: Collection[str] | None = None) -> DataFrame:
+        """The rows of a table, or of some of its parts."""
         return self.spark.read.schema(self.schema(name)).parquet(*self.paths(name, parts))
 
     def _table(self, name: str) -> StoredTable:
@@ -167,6 +168,7 @@ class TableStore:
         return Release(self, version, tables, record["state"])
 
     def draft(self) -> Draft:
+        """Start the next release from the current one."""
         return Draft(self.release())
 
     def read(self, name: str, version: int | None = None) -> DataFrame:

@@ -25,6 +25,7 @@ def source_columns(records: DataFrame) -> list[str]:
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet file or folder that must exist."""
     if not Location(spark, path).exists():
         raise SourceError(f"Missing source table {path}")
     return spark.read.parquet(path)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from claimwright.errors import SourceError
 from claimwright.operators.frames import stack
 from claimwright.operators.joins import join_lookup
 from claimwright.sources.scratch import scratch_scope
@@ -32,12 +33,15 @@ def maintain_store(
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         with store.draft() as draft, scratch_scope(store.spark):
-            if batch_id > draft.state.get("last_batch", -1):
+            last_applied = draft.state.get("last_batch", -1)
+            if batch_id > last_applied:
                 update(draft, batch)
                 draft.commit(last_batch=batch_id)
-            else:
+            elif batch_id == last_applied:
                 # Stateful operators upstream save their state only when the batch is read.
                 batch.write.format("noop").mode("append").save()
+            else:
+                raise SourceError(f"The checkpoint in {store.root} is older than its tables")
 
     writer = stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", f"{store.root}/_stream")
     return writer.trigger(**trigger).start()

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from claimwright.functions import parsing, text
 from claimwright.functions.calendar import date_key, each_day
 from claimwright.functions.delimited import count_fields, split_fields, split_lines
+from claimwright.functions.expressions import first_available
 from claimwright.functions.money import ratio
 from claimwright.operators.frames import small_table
 
@@ -38,7 +39,7 @@ def test_preparation_reading_matches_null_words_before_stripping(spark):
 def test_fallback_takes_the_first_filled_column_that_exists(spark):
     rows = small_table(spark, [(None, "b"), ("a", "b"), (None, None)], "one string, two string")
     picked = rows.select(
-        text.first_available(rows.columns, ["absent", "one", "two"]), text.first_available(rows.columns, ["absent"])
+        first_available(rows.columns, ["absent", "one", "two"]), first_available(rows.columns, ["absent"])
     )
     assert list(map(tuple, picked.collect())) == [("b", None), ("a", None), (None, None)]
 

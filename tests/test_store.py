@@ -1,6 +1,5 @@
 """Table stores, snapshot merges, the writer lease, scratch folders and plain outputs."""
 
-import os
 import time
 from pathlib import Path
 from types import SimpleNamespace
@@ -104,11 +103,10 @@ def test_a_live_writer_keeps_others_out_beyond_the_lease_time(spark, tmp_path):
         pass
 
 
-def test_a_dead_writer_stops_counting(spark, tmp_path):
-    abandoned = write_text(tmp_path / "_writers/dead", "an application")
-    os.utime(abandoned, (0, time.time() - 3600))
-    with writer_lease(spark, str(tmp_path)):
-        assert Path(abandoned).exists()
+def test_a_writer_that_has_just_died_is_waited_out(spark, tmp_path):
+    abandoned = Path(write_text(tmp_path / "_writers/dead", "an application"))
+    with writer_lease(spark, str(tmp_path), seconds=1):
+        assert time.time() - abandoned.stat().st_mtime > 0.9
 
 
 def test_scratch_folders_lie_in_the_checkpoint_folder(spark):

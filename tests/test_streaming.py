@@ -1,5 +1,6 @@
 """The streaming jobs, stopped and restarted between batches. All records and files are made up."""
 
+import shutil
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -10,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from claimwright.operators.frames import small_table
 from claimwright.sources.store import Draft, TableStore
 from claimwright.streaming import deliveries, lines, queues
+from claimwright.streaming.sink import maintain_store
 from tests.support import carrier_record, operation, operations_table, revisions_table, text_table, values
 
 
@@ -77,6 +79,18 @@ def test_claims_move_across_the_board_and_late_revisions_do_not(spark, tmp_path)
     ]
 
 
+def test_a_lost_checkpoint_stops_the_job_instead_of_skipping_batches(spark, tmp_path):
+    def start(stream, folder):
+        return maintain_store(stream, folder, lambda draft, batch: draft.append("log", batch))
+
+    feed = Feed(spark, tmp_path, start)
+    feed.deliver(spark.range(1))
+    feed.deliver(spark.range(1))
+    shutil.rmtree(f"{feed.store.root}/_stream")
+    with pytest.raises(StreamingQueryException, match="older than its tables"):
+        feed.run()
+
+
 def test_only_a_newer_acceptable_file_replaces_a_senders_snapshot(spark, tmp_path):
     feed = Feed(spark, tmp_path, deliveries.track_snapshots)
 
