@@ -50,6 +50,7 @@ def standardise_columns(rows: DataFrame, names: Sequence[str], null_words: Seque
     """Apply ``standardised`` to many columns.
 
     Stripping a set of characters is slow, so one test per row first lets by the rows without white space.
+    That test reads all the columns, so leave out those that aren't needed beforehand.
     """
     values = list(map(sql_name, names))
     tidy = F.concat_ws("", *values).rlike(r"^[!-~]*+\z")

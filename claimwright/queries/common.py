@@ -22,9 +22,10 @@ def claim_facts(spark: SparkSession, data_dir: str, claim_types: Sequence[str] =
     return gold.claim_facts(claim_lines(spark, data_dir, claim_types))
 
 
-def member_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The standardised enrolment records with their year."""
-    return members.member_history(read_table(spark, data_dir, "beneficiary_years"))
+def member_history(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
+    """The member and year of each enrolment record, with these further fields."""
+    records = read_table(spark, data_dir, "beneficiary_years")
+    return members.member_history(records.select("source_file", "bene_id", *fields))
 
 
 def operations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,5 +56,5 @@ def unmatched_member_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def member_year_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Use and payment per covered member month, by enrolment year and state."""
-    history = member_history(spark, data_dir)
+    history = member_history(spark, data_dir, RECORD_ID, "state_code", "bene_hi_cvrage_tot_mons")
     return members.spend_per_member_month(claim_facts(spark, data_dir), history, RECORD_ID)

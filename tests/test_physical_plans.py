@@ -45,6 +45,10 @@ def test_optional_filters_and_columns_reach_the_scan(spark, data_dir, set_conf):
     assert "claim_key" not in scan
 
 
+def test_matching_members_reads_no_other_enrolment_field(spark, data_dir):
+    assert "bene_birth_dt" not in final_plan(gold.unmatched_member_years(spark, data_dir))
+
+
 def test_delivered_text_is_split_once(spark, data_dir):
     assert final_plan(deliveries.delivery_parse(spark, data_dir)).count("array_remove(split(") == 1
 
