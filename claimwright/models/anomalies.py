@@ -19,15 +19,14 @@ MIN_SPREAD = 0.1
 def anomaly_scores(facts: DataFrame) -> DataFrame:
     """Every claim with its ``anomaly_rank``, 1 being the strangest, its score and the ``main_reason``.
 
-    Charge, payment, line count and procedure count are compared with the peers' on a log scale, in
-    standard deviations. The rarity of the procedure is compared with that of the type's other claims.
-    The score is the length of these five deviations taken as a vector.
+    The total charge, the line count and the lines per distinct procedure are compared with the peers' on a
+    log scale, in standard deviations. The rarity of the procedure is compared with that of the type's other
+    claims. The score is the length of these four deviations taken as a vector.
     """
     traits = {
-        "charge": _magnitude("claim_total_charge_amount"),
-        "payment": _magnitude("claim_payment_amount"),
-        "lines": _magnitude("line_count"),
-        "procedures": _magnitude("unique_procedure_count"),
+        "charge": _magnitude(F.col("claim_total_charge_amount")),
+        "lines": _magnitude(F.col("line_count")),
+        "repetition": _magnitude(F.try_divide("line_count", "unique_procedure_count")),
     }
     shown = ["claim_key", *PEER_GROUP, "primary_provider_key", "claim_total_charge_amount", "line_count"]
     claims = materialize(facts.select(*shown, *named(**traits)), "claim-traits")
@@ -47,7 +46,11 @@ def anomaly_scores(facts: DataFrame) -> DataFrame:
 
 
 def _peer_norms(claims: DataFrame, traits: list[str]) -> DataFrame:
-    """Per peer group: its size, its ``rarity`` in standard deviations, and each trait's mean and spread."""
+    """Per peer group: its size, its ``rarity`` in standard deviations, and each trait's mean and spread.
+
+    A trait's count, sum and sum of squares are named after it with their power: 0, 1 and 2. They add up
+    from peer groups to claim types, so the claims are read only once.
+    """
     moments = {f"{name}_{power}": F.col(name) ** power for name in traits for power in (0, 1, 2)}
     peers = claims.groupBy(*PEER_GROUP).agg(
         F.count("*").alias("peer_claims"), *(F.zeroifnull(F.sum(term)).alias(name) for name, term in moments.items())
@@ -76,8 +79,8 @@ def _peer_norms(claims: DataFrame, traits: list[str]) -> DataFrame:
     )
 
 
-def _magnitude(name: str) -> Column:
-    return F.log1p(F.abs(F.col(name).cast("double")))
+def _magnitude(value: Column) -> Column:
+    return F.log1p(F.abs(value.cast("double")))
 
 
 def _spread(mean: Column, mean_square: Column) -> Column:

@@ -122,16 +122,21 @@ def test_forecasts_ignore_the_future_and_are_never_negative(spark):
 def test_planted_anomalies_rank_first_with_their_reason(spark):
     chance = Random(6)
 
-    def claim(key, procedure, charge, lines=2):
-        return key, "CARRIER", procedure, "NPI:1", charge and charge * chance.uniform(0.9, 1.1), 50.0, lines, 1
+    def claim(key, procedure, charge, lines=4, procedures=4):
+        return key, "CARRIER", procedure, "NPI:1", charge and charge * chance.uniform(0.9, 1.1), lines, procedures
 
     usual = [claim(f"{code}{n}", code, charge) for code, charge in (("cheap", 100), ("dear", 900)) for n in range(200)]
-    odd = [claim("overcharged", "cheap", 900), claim("padded", "dear", 900, lines=60), claim("rare", None, None)]
+    odd = [
+        claim("overcharged", "cheap", 900),
+        claim("padded", "dear", 900, lines=60, procedures=60),
+        claim("rare", None, None, procedures=0),
+        claim("repeated", "dear", 900, procedures=1),
+    ]
     schema = """claim_key string, claim_type string, primary_procedure_code string, primary_provider_key string,
-        claim_total_charge_amount double, claim_payment_amount double, line_count int, unique_procedure_count int"""
+        claim_total_charge_amount double, line_count int, unique_procedure_count int"""
     scores = anomaly_scores(small_table(spark, usual + odd, schema))
-    assert values(scores.where(F.col("anomaly_rank") <= 3), "claim_key", "main_reason") == [
-        ("overcharged", "charge"), ("padded", "lines"), ("rare", "rarity"),
+    assert values(scores.where(F.col("anomaly_rank") <= 4), "claim_key", "main_reason") == [
+        ("overcharged", "charge"), ("padded", "lines"), ("rare", "rarity"), ("repeated", "repetition"),
     ]
 
 
