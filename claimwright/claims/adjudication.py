@@ -46,9 +46,9 @@ _WATERFALL = {
     "after_deductible": "eligible_amount - deductible_amount",
     "copay_amount": "greatest(after_deductible, 0) * copay_rate",
     "to_settle": f"if({_IS_OPEN}, 0, greatest(after_deductible - copay_amount, 0))",
-    "adjustment_amount": "to_settle * if(denial_reason is null, adjustment_ratio, 1)",
+    "adjustment_amount": "to_settle * if(denial_reason is null, adjustment_ratio, 1.0)",
     "approved_amount": "greatest(to_settle - adjustment_amount, 0)",
-    "paid_amount": f"approved_amount * if({_IS_PAID}, least(settlement_ratio, 1), 0)",
+    "paid_amount": f"approved_amount * if({_IS_PAID}, least(settlement_ratio, 1.0), 0.0)",
 }
 
 
@@ -60,13 +60,16 @@ def waiting_claims(headers: DataFrame, findings: DataFrame) -> DataFrame:
 
 def with_billed_amount(intake: DataFrame) -> DataFrame:
     """Add the best available billed amount, and flag the costliest three percent of each claim type."""
-    charges = ("claim_total_charge_amount", "line_submitted_charge_amount")
-    charge = F.coalesce(*(F.expr(f"if({name} > 0, {name}, null)") for name in charges))
+    claim_charge, line_charge = F.col("claim_total_charge_amount"), F.col("line_submitted_charge_amount")
     payment = F.col("claim_payment_amount")
     estimate = F.when(payment > 0, payment * F.col("payment_markup")).otherwise(
         decode("claim_type", DEFAULT_CHARGES) * F.col("default_factor")
     )
-    amount = F.coalesce(charge, to_cents(estimate), F.lit(OTHER_CHARGE))
+    amount = (
+        F.when(claim_charge > 0, claim_charge)
+        .when(line_charge > 0, line_charge)
+        .otherwise(F.coalesce(to_cents(estimate), F.lit(OTHER_CHARGE)))
+    )
     billed = intake.withColumn("billed_amount", F.greatest(amount, F.lit(MINIMUM_BILL)))
     thresholds = exact_quantile(billed, ["claim_type"], "billed_amount", HIGH_COST_QUANTILE).select(
         "claim_type", F.col("quantile").cast("decimal(20,4)").alias("high_cost_threshold")
