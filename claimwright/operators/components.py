@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 
 from claimwright.operators.frames import named
 from claimwright.operators.joins import join_lookup
-from claimwright.sources.scratch import materialize
+from claimwright.sources.scratch import LoopTable
 
 
 def component_roots(pairs: DataFrame, one: str, other: str) -> DataFrame:
     """For each linked ``node`` but the smallest of its component, that smallest node as ``root``."""
     directed = pairs.select(*named(high=F.greatest(one, other), low=F.least(one, other)))
-    links = materialize(directed.where("high != low").distinct(), "links")
+    table = LoopTable(pairs.sparkSession, "links")
+    links = table.replace(directed.where("high != low").distinct())
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)), "links")
+        links = table.replace(_small_star(_large_star(links)))
     return links.toDF("node", "root")
 
 

@@ -40,20 +40,26 @@ class Location:
         entries = self._system.listStatus(self._path) if self.exists() else []
         return {entry.getPath().getName(): entry.getModificationTime() / 1000 for entry in entries}
 
-    def read_text(self) -> str:
+    def read_bytes(self) -> bytes:
         stream = self._system.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def write_text(self, text: str) -> None:
+    def write_bytes(self, content: bytes) -> None:
         stream = self._system.create(self._path, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        return self.read_bytes().decode()
+
+    def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
     def publish_text(self, text: str) -> bool:
         """Make the file appear whole, unless it exists already. Returns whether it was created."""
         pending = Location(self._spark, f"{self._text}.{uuid4().hex}.pending")

@@ -19,16 +19,22 @@ _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder that every executor can reach. It goes with the enclosing scope, or with the application."""
-    folder = _unused_location(spark, label)
     if _scope.get() is None:
-        folder.make_temporary_folder()
-    return str(folder)
+        return str(application_folder(spark, label))
+    return str(_unused_location(spark, _scope.get(), label))
+
+
+def application_folder(spark: SparkSession, label: str) -> Location:
+    """A new folder that every executor can reach until the application ends."""
+    folder = _unused_location(spark, _shared_folder(spark), label)
+    folder.make_temporary_folder()
+    return folder
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the scratch folders made within the block as soon as it ends."""
-    folder = _unused_location(spark, "job")
+    folder = _unused_location(spark, _scope.get() or _shared_folder(spark), "job")
     token = _scope.set(str(folder))
     try:
         yield
@@ -44,22 +50,39 @@ def materialize(rows: DataFrame, label: str, reader: SparkSession | None = None)
     size: the table is broadcast in a join if it is under the session's threshold, and shuffled if not.
     """
     spark = reader or rows.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, scratch_folder(spark, label), spark)
+
+
+class LoopTable:
+    """The scratch table of a loop whose every pass reads only what the pass before it stored."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._folder = Location(spark, scratch_folder(spark, label))
+        self._passes = 0
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Materialize ``rows``, then free the table that the previous call wrote."""
+        stored = _write_and_read(rows, f"{self._folder}/{self._passes + 1}", rows.sparkSession)
+        (self._folder / str(self._passes)).remove()
+        self._passes += 1
+        return stored
+
+
+def _write_and_read(rows: DataFrame, folder: str, reader: SparkSession) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return reader.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
-def _unused_location(spark: SparkSession, label: str) -> Location:
-    parent = _scope.get() or _shared_folder(spark).rstrip("/")
-    return Location(spark, f"{parent}/claimwright-{label}-{uuid4().hex}")
+def _unused_location(spark: SparkSession, parent: str, label: str) -> Location:
+    return Location(spark, f"{parent.rstrip('/')}/claimwright-{label}-{uuid4().hex}")
 
 
 def _shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a session on a single machine may do without one."""
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise ClaimwrightError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="claimwright-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
