@@ -39,7 +39,7 @@ _KEY_PREFIXES = ["CARRIER", "INPATIENT", "ｚ", "🩺", ' a,"\n']
 _CODES = ["10", "010", "11", "x", "X", "a:b", "🩺", "ｚ"]
 
 
-def write_awkward_tables(folder: Path, seed: int = 5) -> None:
+def write_awkward_tables(folder: Path, seed: int = 5, sound_amounts: bool = False) -> None:
     chance = Random(seed)
 
     def write(name: str, types: dict[str, str], rows: list[dict]) -> None:
@@ -63,7 +63,8 @@ def write_awkward_tables(folder: Path, seed: int = 5) -> None:
 
     intake = [_waiting_claim(chance, number) for number in range(300)]
     write("claim_intake", {name: _intake_type(name) for name in intake[0]}, intake)
-    write("claim_operations", OPERATIONS_COLUMNS, [_operation(chance, number) for number in range(240)])
+    book = [_operation(chance, number) for number in range(240)]
+    write("claim_operations", OPERATIONS_COLUMNS, list(map(_with_falling_amounts, book)) if sound_amounts else book)
     revisions = [_revision(chance, number) for number in range(160)]
     stamp = {"revision_id": "bigint", "revised_at": "timestamp"}
     write("operations_revisions", stamp | OPERATIONS_COLUMNS, revisions + chance.sample(revisions, 30))
@@ -75,6 +76,9 @@ def write_awkward_tables(folder: Path, seed: int = 5) -> None:
     reason = {"denial_reason": "OTHER", "denial_description": 'said "no"', "business_owner": "Desk"}
     write("denial_reasons", dict.fromkeys(reason, "string"), [reason])
 
+    findings, stamp = [_finding(chance, n) for n in range(700)], {"finding_id": "bigint", "examined_at": "timestamp"}
+    write("examiner_findings", {name: _intake_type(name) for name in findings[0]} | stamp, findings)
+
 
 def _claim_lines(chance: Random, columns: list[str], claims: range) -> list[dict]:
     records = []
@@ -209,9 +213,8 @@ def _operation(chance: Random, number: int) -> dict:
         "decimal(8,4)": lambda: Decimal(chance.choice(["0.0001", "0.4", "0.6999", "0.7", "0.97"])),
     }
     record = {name: makers[kind]() for name, kind in OPERATIONS_COLUMNS.items()}
-    falling = ["billed_amount", "eligible_amount", "approved_amount", "paid_amount"]
     if chance.random() < 0.9:
-        record |= zip(falling, sorted((record[name] for name in falling), reverse=True))
+        record = _with_falling_amounts(record)
     if number % 3 == 0:
         record |= {"billed_amount": Decimal(5000), "claim_from_date": date(2022, 12, 1 + number % 28)}
     member = "01" if number % 3 == 0 else chance.choice(_MEMBERS)
@@ -232,6 +235,19 @@ def _operation(chance: Random, number: int) -> dict:
     }
 
 
+def _with_falling_amounts(record: dict) -> dict:
+    falling = ["billed_amount", "eligible_amount", "approved_amount", "paid_amount"]
+    return record | dict(zip(falling, sorted((record[name] for name in falling), reverse=True)))
+
+
+def _finding(chance: Random, number: int) -> dict:
+    of_header = ("claim_", "bene_", "primary_", "line_")
+    noted = {name: value for name, value in _waiting_claim(chance, number).items() if not name.startswith(of_header)}
+    claim_type = chance.choice(["CARRIER", "INPATIENT", "OUTPATIENT"] * 6 + ["carrier", " CARRIER"])
+    stamp = {"finding_id": number, "examined_at": datetime(2024, 3, chance.randint(1, 2), tzinfo=UTC)}
+    return stamp | {"claim_key": f"{claim_type}-{chance.randrange(135)}"} | noted
+
+
 def _revision(chance: Random, number: int) -> dict:
     record = _operation(chance, chance.choice([7, 7, chance.randrange(300), chance.randrange(200, 300)]))
     flaws = [

@@ -10,8 +10,9 @@ from tests.support import session_settings, treating_small_groups_as_hot
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.buffer.pageSize": "2m",
@@ -24,6 +25,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=4)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -34,6 +37,13 @@ def awkward_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def awkward_dir_with_sound_amounts(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("sound")
+    write_awkward_tables(folder, sound_amounts=True)
+    return str(folder)
+
+
 @pytest.fixture
 def set_conf(spark):
     """Change session settings for one test."""

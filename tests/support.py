@@ -2,9 +2,10 @@
 
 import re
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
+from io import StringIO
 from pathlib import Path
 from unittest.mock import patch
 
@@ -55,6 +56,11 @@ def values(frame, *columns) -> list:
     return [row[0] if len(columns) == 1 else tuple(row) for row in rows]
 
 
+def texts(frame, *columns) -> list[str]:
+    """Each row, or some of its columns, as one line of text."""
+    return [" ".join(map(str, row)) for row in frame.select(*columns or ["*"]).collect()]
+
+
 def sql_result(data_dir, statement: str):
     database = duckdb.connect()
     for table in Path(data_dir).glob("*.parquet"):
@@ -85,6 +91,14 @@ def final_plan(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_columns(frame) -> list[set[str]]:
+    """The columns that go through each shuffle of the planned query."""
+    with redirect_stdout(StringIO()) as plan:
+        frame.explain("formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan.getvalue())
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
 def carrier_record(**changes) -> dict:
     record = {
         "bene_id": "0007",
