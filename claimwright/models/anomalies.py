@@ -24,9 +24,9 @@ def anomaly_scores(facts: DataFrame) -> DataFrame:
     claims. The score is the length of these four deviations taken as a vector.
     """
     traits = {
-        "charge": _magnitude(F.col("claim_total_charge_amount")),
-        "lines": _magnitude(F.col("line_count")),
-        "repetition": _magnitude(F.try_divide("line_count", "unique_procedure_count")),
+        "charge": _signed_log(F.col("claim_total_charge_amount")),
+        "lines": _signed_log(F.col("line_count")),
+        "repetition": _signed_log(F.try_divide("line_count", "unique_procedure_count")),
     }
     shown = ["claim_key", *PEER_GROUP, "primary_provider_key", "claim_total_charge_amount", "line_count"]
     claims = materialize(facts.select(*shown, *named(**traits)), "claim-traits")
@@ -79,8 +79,8 @@ def _peer_norms(claims: DataFrame, traits: list[str]) -> DataFrame:
     )
 
 
-def _magnitude(value: Column) -> Column:
-    return F.log1p(F.abs(value.cast("double")))
+def _signed_log(value: Column) -> Column:
+    return F.signum(value) * F.log1p(F.abs(value.cast("double")))
 
 
 def _spread(mean: Column, mean_square: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimwright.functions.calendar import year_month
@@ -10,8 +10,9 @@ from claimwright.functions.money import total
 from claimwright.operators.frames import named
 from claimwright.sources.scratch import materialize
 
-# A type's history begins once this share of its claims is in, so a few misdated ones don't stretch it.
-LEAD_IN_SHARE = 0.002
+# In the trend, each year counts this much of the year after it. The empty years that follow a misdated
+# claim then hardly matter, and no season counts more than another.
+YEARLY_DISCOUNT = 0.5
 # A calendar month needs about this many claims before its own seasonal index counts for half: pooled
 # over all types against no season, and for one type against the pooled index.
 POOLED_SEASON_PRIOR = 50
@@ -33,7 +34,7 @@ def forecast_volume(records: DataFrame, start: date, months: int = 12) -> DataFr
     series = materialize(_with_trend(_timeline(monthly, months)), "volume-trend")
 
     is_past = F.col("month") < 0
-    seen, expected = F.when(is_past, F.col("claims")).otherwise(0), F.when(is_past, F.col("trend")).otherwise(0)
+    seen, expected = F.when(is_past, F.col("claims")).otherwise(0), F.when(is_past, F.col("usual")).otherwise(0)
     pooled_index = (F.sum(seen) + POOLED_SEASON_PRIOR) / (F.sum(expected) + POOLED_SEASON_PRIOR)
     pooled = series.groupBy("season").agg(pooled_index.alias("pooled_index"))
     own = Window.partitionBy("claim_type", "season")
@@ -58,26 +59,33 @@ def forecast_volume(records: DataFrame, start: date, months: int = 12) -> DataFr
 
 
 def _timeline(monthly: DataFrame, months: int) -> DataFrame:
-    """Every month from the start of each type's history to the end of the forecast, empty ones as zero."""
-    of_type = Window.partitionBy("claim_type")
-    share_so_far = F.sum("claims").over(of_type.orderBy("month")) / F.sum("claims").over(of_type)
-    history = monthly.where("month < 0").withColumn("share", share_so_far).where(F.col("share") > LEAD_IN_SHARE)
+    """Every month from each type's first claim to the end of the forecast, empty ones as zero."""
+    history = monthly.where("month < 0")
     spans = history.groupBy("claim_type").agg(F.sequence(F.min("month"), F.lit(months - 1)).alias("months"))
     calendar = spans.select("claim_type", F.explode("months").alias("month"))
     return calendar.join(monthly, ["claim_type", "month"], "left").fillna(0)
 
 
 def _with_trend(timeline: DataFrame) -> DataFrame:
-    of_type = Window.partitionBy("claim_type")
-    claims, paid = (F.when(F.col("month") < 0, F.col(name).cast("double")) for name in ("claims", "paid"))
-    level, slope = (fit(claims, "month").over(of_type) for fit in (F.regr_intercept, F.regr_slope))
-    line = level + slope * F.col("month")
-    # Less than a year of history can't tell growth from season.
-    trend = F.when(F.count(claims).over(of_type) >= 12, line).otherwise(F.avg(claims).over(of_type))
-    return timeline.withColumns(
+    """Add the ``trend``, and what is ``usual`` for a past month in its own year, the season aside."""
+    month, year = F.col("month"), F.floor(F.col("month") / 12)
+    of_type, of_year = Window.partitionBy("claim_type"), Window.partitionBy("claim_type", year)
+    claims, paid = (F.when(month < 0, F.col(name).cast("double")) for name in ("claims", "paid"))
+
+    def discounted_mean(value: Column) -> Column:
+        weight = F.when(value.isNotNull(), F.pow(F.lit(YEARLY_DISCOUNT), -year))
+        return F.try_divide(F.sum(weight * value).over(of_type), F.sum(weight).over(of_type))
+
+    # Growth is measured between like months, so there is none in less than a year of history.
+    growth = (claims - F.lag(claims, 12).over(of_type.orderBy(month))) / 12
+    sloped = timeline.withColumn("growth", growth).withColumn("slope", F.zeroifnull(discounted_mean(F.col("growth"))))
+    slope, yearly_mean = F.col("slope"), F.avg(claims).over(of_year)
+    drift = slope * (month - F.avg(month).over(of_year))
+    return sloped.withColumns(
         {
-            "season": F.pmod("month", F.lit(12)),
-            "trend": F.greatest(trend, F.lit(0.0)),
+            "season": F.pmod(month, F.lit(12)),
+            "trend": F.greatest(discounted_mean(claims - slope * month) + slope * month, F.lit(0.0)),
+            "usual": yearly_mean + F.greatest(F.least(drift, yearly_mean), -yearly_mean),
             "paid_per_claim": F.greatest(F.sum(paid).over(of_type) / F.sum(claims).over(of_type), F.lit(0.0)),
         }
     )

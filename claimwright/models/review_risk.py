@@ -5,8 +5,7 @@ review lie from those of all claims, and a logistic regression weighs the column
 A claim's score is the sum of its bins' points, so it can be explained point by point.
 """
 
-import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import Self
 
@@ -30,21 +29,20 @@ SUBMISSION_LAG_EDGES = [7, 30, 90]
 
 # Each bin is treated as if it also held this many average claims, so that small bins say little.
 PRIOR_CLAIMS = 20
-# Rarer bins get no points, which bounds the scorecard at 2,000 bins per column.
-MIN_BIN_SHARE = 0.0005
-RIDGE_PENALTY = 0.001
+# The penalty on the weights is set against all claims together, so more claims never silence a rare bin.
+RIDGE_PENALTY = 0.3
 
 _POINTS, _BILLED_EDGES = "scorecard", "billed_edges"
 
 
 @dataclass(frozen=True)
 class Scorecard:
-    """Points per column and bin on top of the ``intercept``; or no points and one ``base_rate`` for all."""
+    """A table of ``points`` by factor and bin on top of the ``intercept``. A ``base_rate`` of 0 or 1 holds for all."""
 
     billed_edges: DataFrame
     base_rate: float
     intercept: float
-    points: Mapping[str, Mapping[str, float]]
+    points: DataFrame
 
     @classmethod
     def train(cls, claims: DataFrame) -> Self:
@@ -59,33 +57,28 @@ class Scorecard:
         everything, reviewed = patterns.agg(*counts).fillna(0).first()
         base_rate = reviewed / max(everything, 1)
         if base_rate in (0, 1):
-            return cls(billed_edges, base_rate, 0.0, {})
+            no_points = small_table(claims.sparkSession, [], "factor string, bin string, points double")
+            return cls(billed_edges, base_rate, 0.0, no_points)
 
         per_bin = patterns.unpivot([LABEL, "count"], list(bins), "factor", "bin").groupBy("factor", "bin")
-        evidence: dict[str, dict[str, float]] = {}
-        for row in per_bin.agg(*counts).where(F.col("claims") >= MIN_BIN_SHARE * everything).collect():
-            rate = (row.reviewed + PRIOR_CLAIMS * base_rate) / (row.claims + PRIOR_CLAIMS)
-            evidence.setdefault(row.factor, {})[row.bin] = _log_odds(rate) - _log_odds(base_rate)
-
-        features = _look_up(evidence)
-        examples = patterns.select(
-            *named(features=array_to_vector(F.array(*features.values())), label=F.col(LABEL).cast("double")),
-            "count",
+        rate = (F.col("reviewed") + PRIOR_CLAIMS * base_rate) / (F.col("claims") + PRIOR_CLAIMS)
+        lift = (_log_odds(rate) - _log_odds(F.lit(base_rate))).alias("points")
+        evidence = materialize(per_bin.agg(*counts).select("factor", "bin", lift), "risk-evidence")
+
+        examples = _with_points(patterns, evidence).select(
+            *named(features=array_to_vector(F.array(*bins)), label=F.col(LABEL).cast("double")), "count"
+        )
+        regression = LogisticRegression(
+            weightCol="count", regParam=RIDGE_PENALTY / everything, tol=1e-3 / everything, standardization=False
         )
-        fit = LogisticRegression(weightCol="count", regParam=RIDGE_PENALTY, standardization=False).fit(examples)
-        weights = dict(zip(features, fit.coefficients.toArray().tolist()))
-        points = {
-            factor: {name: value * weights[factor] for name, value in values.items()}
-            for factor, values in evidence.items()
-        }
-        return cls(billed_edges, base_rate, fit.intercept, points)
+        fit = regression.fit(materialize(examples, "risk-examples"))
+        weight = decode("factor", dict(zip(bins, fit.coefficients.toArray().tolist())))
+        return cls(billed_edges, base_rate, fit.intercept, evidence.withColumn("points", F.col("points") * weight))
 
     def save(self, store: TableStore) -> None:
         """Commit the model as two readable tables: its points and its bin edges."""
-        rows = [(factor, *entry) for factor, entries in self.points.items() for entry in entries.items()]
-        table = small_table(store.spark, rows, "factor string, bin string, points double")
         with store.draft() as draft:
-            draft.write(_POINTS, compacted(table))
+            draft.write(_POINTS, compacted(self.points))
             draft.write(_BILLED_EDGES, self.billed_edges)
             draft.commit(base_rate=self.base_rate, intercept=self.intercept)
 
@@ -93,22 +86,20 @@ class Scorecard:
     def load(cls, store: TableStore) -> Self:
         """The model that was last saved to the store."""
         stored = store.release()
-        points: dict[str, dict[str, float]] = {}
-        for row in stored.read(_POINTS).collect():
-            points.setdefault(row.factor, {})[row.bin] = row.points
-        return cls(stored.read(_BILLED_EDGES), stored.state["base_rate"], stored.state["intercept"], points)
+        figures = stored.state["base_rate"], stored.state["intercept"]
+        return cls(stored.read(_BILLED_EDGES), *figures, stored.read(_POINTS))
 
     def score(self, claims: DataFrame) -> DataFrame:
         """Add ``risk_score``, a probability, and ``main_factor``, the column whose points move it most."""
+        bins = _bins()
         binned = claims.join(self.billed_edges, "claim_type", "left")
-        binned = binned.select(F.struct(*claims.columns).alias("_claim"), *named(**_bins()))
-        points = _look_up(self.points)
-        log_odds = sum(map(F.col, points), F.lit(self.intercept))
-        influences = (F.struct(*named(size=F.abs(factor), factor=F.lit(factor))) for factor in points)
-        return binned.withColumns(points).select(
+        binned = binned.select(F.struct(*claims.columns).alias("_claim"), *named(**bins))
+        log_odds = sum(map(F.col, bins), F.lit(self.intercept))
+        influences = (F.struct(*named(size=F.abs(factor), factor=F.lit(factor))) for factor in bins)
+        return _with_points(binned, self.points).select(
             "_claim.*",
             *named(
-                risk_score=1 / (1 + F.exp(-log_odds)) if self.points else F.lit(self.base_rate),
+                risk_score=F.lit(self.base_rate) if self.base_rate in (0, 1) else 1 / (1 + F.exp(-log_odds)),
                 main_factor=F.greatest(*influences)["factor"],
             ),
         )
@@ -135,9 +126,13 @@ def _bins() -> dict[str, Column]:
     return {name: value.cast("string") for name, value in bins.items()}
 
 
-def _look_up(values: Mapping[str, Mapping[str, float]]) -> dict[str, Column]:
-    return {name: decode(name, values[name]).otherwise(0.0) if name in values else F.lit(0.0) for name in _bins()}
+def _with_points(binned: DataFrame, points: DataFrame) -> DataFrame:
+    """Replace each factor's bin by its points. A bin that was never seen has none."""
+    for factor in _bins():
+        own = points.where(F.col("factor") == factor).selectExpr(f"bin as {factor}", "points")
+        binned = binned.join(own, factor, "left").withColumn(factor, F.zeroifnull("points")).drop("points")
+    return binned
 
 
-def _log_odds(rate: float) -> float:
-    return math.log(rate / (1 - rate))
+def _log_odds(rate: Column) -> Column:
+    return F.ln(rate / (1 - rate))

@@ -85,6 +85,16 @@ def test_the_scorecard_finds_a_planted_cause_and_survives_storage(spark, tmp_pat
     assert low.main_factor == high.main_factor == "plan_id"
 
 
+def test_a_rare_plan_that_is_always_reviewed_scores_high(spark):
+    one_claim, number = operations_table(spark, operation("a")), F.col("number")
+    claims = one_claim.withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(1_000_000)))).withColumns(
+        {"plan_id": F.when(number <= 400, "RARE").otherwise("X"), "manual_review_flag": (number <= 400) | (number % 14 == 0)}
+    )
+    scored = Scorecard.train(claims).score(operations_table(spark, operation("a", plan_id="RARE"), operation("b")))
+    rare, usual = scored.orderBy("claim_key").collect()
+    assert (rare.risk_score > 0.9, rare.main_factor, usual.risk_score) == (True, "plan_id", pytest.approx(1 / 14, abs=0.002))
+
+
 @pytest.mark.parametrize(("labels", "score"), [([], 0), ([False], 0), ([True, True], 1)])
 def test_a_scorecard_without_both_labels_gives_the_base_rate(spark, labels, score):
     claims = operations_table(spark, *(operation("a", manual_review_flag=label) for label in labels))
@@ -119,6 +129,24 @@ def test_forecasts_ignore_the_future_and_are_never_negative(spark):
     assert all(0 <= figure < 10 for row in blind for figure in row)
 
 
+def test_the_forecast_learns_from_every_month_and_shrugs_off_a_misdated_claim(spark):
+    def forecast(*monthly):
+        history = small_table(spark, monthly, "submission_date date, claims int, paid_amount int")
+        claims = history.withColumns({"claim_type": F.lit("A"), "nth": F.explode(F.sequence(F.lit(1), "claims"))})
+        return forecast_volume(claims, date(2023, 1, 1)).orderBy("year_month").collect()
+
+    growing = [(date(2018 + month // 12, month % 12 + 1, 1), 100 + 2 * month, 10) for month in range(60)]
+    expected = [100 + 2 * month for month in range(60, 72)]
+    assert [row.forecast_claims for row in forecast(*growing)] == pytest.approx(expected)
+    # 9,540 claims pay 10 each, so this one lifts their mean to 11.
+    with_stray = forecast((date(1970, 1, 1), 1, 9551), *growing)
+    assert [row.forecast_claims for row in with_stray] == pytest.approx(expected, rel=0.03)
+    assert [row.forecast_paid / row.forecast_claims for row in with_stray] == pytest.approx([11] * 12)
+    # A slow start is history too: three thin months and a full one average out.
+    slow_start = [(date(2022, 9, 1), 1, 10), (date(2022, 12, 1), 3999, 10)]
+    assert forecast(*slow_start)[0].forecast_claims == pytest.approx(1000)
+
+
 def test_planted_anomalies_rank_first_with_their_reason(spark):
     chance = Random(6)
 
@@ -128,6 +156,7 @@ def test_planted_anomalies_rank_first_with_their_reason(spark):
     usual = [claim(f"{code}{n}", code, charge) for code, charge in (("cheap", 100), ("dear", 900)) for n in range(200)]
     odd = [
         claim("overcharged", "cheap", 900),
+        claim("negative", "dear", -900),
         claim("padded", "dear", 900, lines=60, procedures=60),
         claim("rare", None, None, procedures=0),
         claim("repeated", "dear", 900, procedures=1),
@@ -135,7 +164,8 @@ def test_planted_anomalies_rank_first_with_their_reason(spark):
     schema = """claim_key string, claim_type string, primary_procedure_code string, primary_provider_key string,
         claim_total_charge_amount double, line_count int, unique_procedure_count int"""
     scores = anomaly_scores(small_table(spark, usual + odd, schema))
-    assert values(scores.where(F.col("anomaly_rank") <= 4), "claim_key", "main_reason") == [
+    assert values(scores.where(F.col("anomaly_rank") <= 5), "claim_key", "main_reason") == [
+        ("negative", "charge"),
         ("overcharged", "charge"), ("padded", "lines"), ("rare", "rarity"), ("repeated", "repetition"),
     ]
 
