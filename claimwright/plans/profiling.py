@@ -36,11 +36,13 @@ def file_inventory(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def profile_sources(spark: SparkSession, files: Mapping[str, str], work_dir: str) -> DataFrame:
+def profile_sources(
+    spark: SparkSession, files: Mapping[str, str], work_dir: str, multi_line: bool = False
+) -> DataFrame:
     """Store the dataset and column profiles of snapshot files, given by dataset name. Returns the former."""
 
     def read(dataset: str) -> DataFrame:
-        return read_numbered(spark, {dataset: open_snapshot(spark, files[dataset])})
+        return read_numbered(spark, {dataset: open_snapshot(spark, files[dataset], multi_line)})
 
     with scratch_scope(spark), TableStore(spark, work_dir).draft() as work:
         sources = for_each(spark, files, read)

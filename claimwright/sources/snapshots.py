@@ -1,7 +1,10 @@
 """Pipe-delimited UTF-8 snapshots with a header, read as untouched text.
 
-A snapshot is one file, or a folder of part files that all start with the same header. Fields may be
-enclosed in double quotes; a quote inside such a field is doubled.
+A snapshot is one file, or a folder of part files that all start with the same header. A field that is wholly
+enclosed in double quotes, with every quote inside it doubled, may hold pipes. Any other quote is text.
+
+Each line is one record, so a file of any size is split between tasks. Only a snapshot that the caller
+declares ``multi_line`` may have line breaks inside quoted fields; each of its files is then one task's work.
 """
 
 import csv
@@ -14,7 +17,7 @@ from datetime import UTC, datetime
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -40,11 +43,13 @@ DIALECT = {
 }
 _SPANNING = {"multiLine": True, "unescapedQuoteHandling": "RAISE_ERROR"}
 _QUOTED_TEXT = r'"(?:[^"]++|"")*+'
-_WHOLE_FIELD = rf'(?:{_QUOTED_TEXT}"|(?!"))[^|]*+\|'
+_WHOLE_FIELD = rf'(?:{_QUOTED_TEXT}"|(?!")[^|]*+)\|'
+_WHOLE_FIELDS = rf"^(?:{_WHOLE_FIELD})*+\z"
 _ENDS_INSIDE_QUOTES = rf"^(?:{_WHOLE_FIELD})*+{_QUOTED_TEXT}\z"
+_QUOTED_OR_PLAIN_FIELD = r'(?:"((?:[^"]++|"")*+)"|([^|]*+))\|'
 _MISSHAPEN = "_misshapen_record"
-_TOO_MANY_FIELDS = "A row has more fields than the header"
-_READ_FAILURES = re.compile(rf"MALFORMED_RECORD_IN_PARSING|CSV header|Unescaped quote|{_TOO_MANY_FIELDS}")
+_WRONG_FIELD_COUNT = "A row does not have the header's number of fields"
+_READ_FAILURES = re.compile(rf"MALFORMED_RECORD_IN_PARSING|CSV header|Unescaped quote|{_WRONG_FIELD_COUNT}")
 
 
 @dataclass(frozen=True)
@@ -53,9 +58,11 @@ class Snapshot:
 
     path: str
     name: str
+    header_line: str
     header: tuple[str, ...]
     fingerprint: str
     records_span_lines: bool
+    has_stray_quotes: bool
     opened_at: datetime
 
     @property
@@ -64,7 +71,7 @@ class Snapshot:
         return [name.strip().upper() for name in self.header]
 
 
-def open_snapshot(spark: SparkSession, path: str) -> Snapshot:
+def open_snapshot(spark: SparkSession, path: str, multi_line: bool = False) -> Snapshot:
     """Check the header and fingerprint the content, on the executors.
 
     The fingerprint adds up hashes of the records. It changes with any record and with the number of
@@ -78,30 +85,33 @@ def open_snapshot(spark: SparkSession, path: str) -> Snapshot:
     header = _parse_header(first.value if first else "", path)
 
     line = F.col("value")
-    *digest, header_lines, open_quotes = lines.agg(
+    *digest, header_lines, irregular_lines = lines.agg(
         *_digest(F.nullif(line, F.lit(first.value))),
         F.count_if(line == first.value),
-        F.count_if(line.contains('"') & line.rlike(_ENDS_INSIDE_QUOTES)),
+        F.count_if(line.contains('"') & ~F.concat(line, F.lit("|")).rlike(_WHOLE_FIELDS)),
     ).first()
-    if open_quotes:
-        digest = _digest_spanning_records(lines, path, header)
+    spanning, stray = irregular_lines > 0 and multi_line, irregular_lines > 0 and not multi_line
+    if spanning:
+        digest = _digest_spanning_records(spark, path, header)
     repeated_headers = header_lines - len(lines.inputFiles())
     fingerprint = hashlib.sha256(repr((header, *digest, repeated_headers)).encode()).hexdigest()
-    return Snapshot(path, location.name, header, fingerprint, open_quotes > 0, datetime.now(UTC))
+    return Snapshot(path, location.name, first.value, header, fingerprint, spanning, stray, datetime.now(UTC))
 
 
 def read_snapshot(spark: SparkSession, snapshot: Snapshot, pad_short_rows: bool = False) -> DataFrame:
     """The records as text, with empty fields as null.
 
     A row with too many fields fails the job that reads it, and so does one with too few unless
-    ``pad_short_rows`` is set. Files are split between tasks, except where a record spans lines.
+    ``pad_short_rows`` is set.
     """
-    options = {"enforceSchema": False, **(_SPANNING if snapshot.records_span_lines else {})}
+    if snapshot.has_stray_quotes:
+        return _read_despite_stray_quotes(spark, snapshot, pad_short_rows)
+    options = _SPANNING if snapshot.records_span_lines else {}
     if pad_short_rows:
         names = (*snapshot.header, _MISSHAPEN)
         records = _scan(spark, snapshot.path, names, columnNameOfCorruptRecord=_MISSHAPEN, **options)
         too_long = F.col(_MISSHAPEN).rlike(f"^(?:{_WHOLE_FIELD}){{{len(snapshot.header)}}}+")
-        records = records.where(F.when(too_long, F.raise_error(_TOO_MANY_FIELDS)).otherwise(True))
+        records = records.where(F.when(too_long, F.raise_error(_WRONG_FIELD_COUNT)).otherwise(True))
     else:
         records = _scan(spark, snapshot.path, snapshot.header, mode="FAILFAST", **options)
     renamed = (f"{sql_name(raw)} as {name}" for raw, name in zip(snapshot.header, map(sql_name, snapshot.columns)))
@@ -132,9 +142,20 @@ def read_numbered(spark: SparkSession, snapshots: Mapping[str, Snapshot]) -> Dat
     return numbered.withColumn(ROW_NUMBER, row_number).drop("_split", "_serial", "_shift")
 
 
-def write_snapshot(records: DataFrame, path: str) -> None:
-    """Write text records as a snapshot folder, from which every non-empty value is read back unchanged."""
-    replace_output(records, path, "csv", **DIALECT)
+def write_snapshot(records: DataFrame, path: str) -> bool:
+    """Write text records as a snapshot folder, from which every non-empty value is read back unchanged.
+
+    Returns whether a value holds a line break, so that readers have to declare the snapshot ``multi_line``.
+    """
+    written = Observation()
+    watched = records.observe(written, F.bool_or(holds_line_break(records)).alias("multi_line"))
+    replace_output(watched, path, "csv", **DIALECT)
+    return bool(written.get.get("multi_line"))
+
+
+def holds_line_break(records: DataFrame) -> Column:
+    text = F.concat_ws("", *map(sql_name, records.columns))
+    return text.contains("\n") | text.contains("\r")
 
 
 @contextmanager
@@ -158,18 +179,52 @@ def _parse_header(line: str, path: str) -> tuple[str, ...]:
 
 def _scan(spark: SparkSession, path: str, names: tuple[str, ...], **options: object) -> DataFrame:
     schema = StructType([StructField(name, StringType()) for name in names])
-    return spark.read.schema(schema).options(**DIALECT, **options).csv(path)
+    return spark.read.schema(schema).options(**DIALECT, **options, enforceSchema=False).csv(path)
+
+
+def _read_despite_stray_quotes(spark: SparkSession, snapshot: Snapshot, pad_short_rows: bool) -> DataFrame:
+    """Split the lines by pattern, as Spark's parser lets a stray opening quote swallow the fields after it."""
+    cells = snapshot.header_line.split("|")
+    scanned = _scan(spark, snapshot.path, (*cells, _MISSHAPEN), quote="", columnNameOfCorruptRecord=_MISSHAPEN)
+    line = F.concat(F.coalesce(_MISSHAPEN, F.array_join(F.array(*map(sql_name, cells)), "|", "")), F.lit("|"))
+    fields = F.zip_with(
+        *(F.regexp_extract_all(line, F.lit(_QUOTED_OR_PLAIN_FIELD), group) for group in (1, 2)),
+        lambda quoted, plain: F.nullif(F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), plain), F.lit("")),
+    )
+    fitting = F.size("_fields").between(1 if pad_short_rows else len(cells), len(cells))
+    checked = F.when(fitting, F.col("_fields")).otherwise(F.raise_error(_WRONG_FIELD_COUNT))
+    split = scanned.select(fields.alias("_fields")).select(checked.alias("_fields"))
+    return split.selectExpr(*(f"get(_fields, {at}) as {sql_name(name)}" for at, name in enumerate(snapshot.columns)))
 
 
-def _digest_spanning_records(lines: DataFrame, path: str, header: tuple[str, ...]) -> Row:
+def _digest_spanning_records(spark: SparkSession, path: str, header: tuple[str, ...]) -> Row:
     """Digest the parsed records, once it is clear that no stray quote swallows the rest of a file."""
-    if lines.agg(F.sum(F.regexp_count("value", F.lit('"')))).first()[0] % 2:
+    if _ends_inside_quotes(spark, path):
         raise SourceError(f"{path} has a quoted field that is never closed")
-    records = _scan(lines.sparkSession, path, header, **_SPANNING).select(F.to_json(F.struct("*")).alias("value"))
+    records = _scan(spark, path, header, **_SPANNING).select(F.to_json(F.struct("*")).alias("value"))
     with explaining_bad_rows(path):
         return records.agg(*_digest(F.col("value"))).first()
 
 
+def _ends_inside_quotes(spark: SparkSession, path: str) -> bool:
+    """Whether a file ends within a quoted field.
+
+    A line that matters either ends the same way however it began, or turns inside into outside and back.
+    So the last line of the first kind and the turns after it decide.
+    """
+    line = F.col("value")
+    marks = spark.read.text(path).where(line.contains('"')).select(
+        "_metadata.file_path",
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        line.rlike(_ENDS_INSIDE_QUOTES).alias("opens"),
+        F.concat(F.lit('"'), line).rlike(_ENDS_INSIDE_QUOTES).alias("stays_open"),
+    )
+    later = Window.partitionBy("file_path").orderBy(F.desc("place")).rowsBetween(Window.unboundedPreceding, -1)
+    overruled = F.count_if(F.col("opens") == F.col("stays_open")).over(later) > 0
+    deciding = marks.where("opens or not stays_open").withColumn("overruled", overruled).where("not overruled")
+    return not deciding.where("opens").groupBy("file_path").count().where("count % 2 = 1").isEmpty()
+
+
 def _digest(record: Column) -> list[Column]:
     """Aggregates: the number of non-null records and the sums of two independent hashes of them."""
     hashes = (F.when(record.isNotNull(), F.xxhash64(F.lit(seed), record)) for seed in (1, 2))

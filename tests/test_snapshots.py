@@ -3,6 +3,7 @@
 import gzip
 
 import pytest
+from pyspark.sql import functions as F
 
 from claimwright.errors import SourceError
 from claimwright.operators.frames import small_table
@@ -12,18 +13,41 @@ from tests.awkward_tables import BLANKS, ODD_TEXTS
 from tests.support import bag, values, write_text
 
 
-def read(spark, path, **options):
+def read(spark, path, multi_line=False, **options):
     with snapshots.explaining_bad_rows(str(path)):
-        return read_snapshot(spark, open_snapshot(spark, str(path)), **options).collect()
+        return read_snapshot(spark, open_snapshot(spark, str(path), multi_line), **options).collect()
 
 
 @pytest.mark.parametrize("with_line_breaks", [False, True])
 def test_text_survives_a_round_trip(spark, tmp_path, with_line_breaks):
     rows = [(text, "x", text) for text in BLANKS + ODD_TEXTS if with_line_breaks or "\n" not in str(text)]
     path = str(tmp_path / "a.csv")
-    snapshots.write_snapshot(small_table(spark, rows, "a string, b string, c string"), path)
-    assert open_snapshot(spark, path).records_span_lines == with_line_breaks
-    assert bag(read(spark, path)) == bag([field or None for field in row] for row in rows)
+    assert snapshots.write_snapshot(small_table(spark, rows, "a string, b string, c string"), path) == with_line_breaks
+    assert open_snapshot(spark, path, multi_line=True).records_span_lines == with_line_breaks
+    assert bag(read(spark, path, with_line_breaks)) == bag([field or None for field in row] for row in rows)
+
+
+def test_stray_quotes_are_text_and_every_line_stays_a_record(spark, tmp_path):
+    remarks = ['"see note', "plain", '"a"b', 'cut 5"', '"']
+    lines = [f"{number}|{remark}|x" for number, remark in enumerate(remarks)]
+    path = write_text(tmp_path / "a.csv", 'A|"B"|C', *lines, '5|"a|""b"""|', ' 6||""')
+    expected = [(str(number), remark, "x") for number, remark in enumerate(remarks)]
+    assert bag(read(spark, path)) == bag([*expected, ("5", 'a|"b"', None), (" 6", None, None)])
+
+
+def test_a_large_file_with_stray_quotes_is_read_by_several_tasks(spark, tmp_path, set_conf):
+    set_conf({"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"})
+    path = write_text(tmp_path / "a.csv", "A|B", *(f'{number}|"open' for number in range(2, 1000)))
+    assert read_snapshot(spark, open_snapshot(spark, path)).select(F.spark_partition_id()).distinct().count() > 3
+    numbered = read_numbered(spark, {"a.csv": open_snapshot(spark, path)})
+    assert values(numbered, ROW_NUMBER, "A", "B") == [(number, str(number), '"open') for number in range(2, 1000)]
+
+
+@pytest.mark.parametrize("spanning", [('1|"two', 'lines"'), ('1|"', '"'), ('1|"a', 'b ""c""', 'd|"')])
+def test_an_inch_mark_does_not_refuse_a_sound_multi_line_file(spark, tmp_path, spanning):
+    path = write_text(tmp_path / "a.csv", "A|B", '0|cut 5"', *spanning)
+    remark = "\n".join(spanning)[3:-1].replace('""', '"')
+    assert bag(read(spark, path, multi_line=True)) == bag([("0", 'cut 5"'), ("1", remark)])
 
 
 def test_header_names_are_trimmed_and_upper_cased(spark, tmp_path):
@@ -47,7 +71,10 @@ def test_missing_file_is_refused(spark, tmp_path):
         open_snapshot(spark, str(tmp_path / "absent.csv"))
 
 
-@pytest.mark.parametrize(("row", "pad_short_rows"), [("1", False), ("1|2|3", False), ("1|2|", True), ('"1"|2|3', True)])
+@pytest.mark.parametrize(
+    ("row", "pad_short_rows"),
+    [("1", False), ("1|2|3", False), ("1|2|", True), ('"1"|2|3', True), ('"1', False), ('"1|2|3', True)],
+)
 def test_misshapen_rows_abort_the_read(spark, tmp_path, row, pad_short_rows):
     with pytest.raises(SourceError, match="don't match the header"):
         read(spark, write_text(tmp_path / "a.csv", "A|B", "1|2", row), pad_short_rows=pad_short_rows)
@@ -56,7 +83,7 @@ def test_misshapen_rows_abort_the_read(spark, tmp_path, row, pad_short_rows):
 @pytest.mark.parametrize("later_row", ["2|plain", '2|a 5" cut'])
 def test_a_stray_opening_quote_cannot_swallow_later_rows(spark, tmp_path, later_row):
     with pytest.raises(SourceError):
-        read(spark, write_text(tmp_path / "a.csv", "A|B", '1|"never closed', later_row, "3|last"))
+        read(spark, write_text(tmp_path / "a.csv", "A|B", '1|"never closed', later_row, "3|last"), multi_line=True)
 
 
 def test_short_rows_can_be_padded(spark, tmp_path):
@@ -75,7 +102,7 @@ def test_fingerprint_follows_the_records_and_not_their_layout(spark, tmp_path):
     def fingerprint(name, *parts):
         for number, lines in enumerate(parts):
             write_text(tmp_path / name / f"part-{number}", *lines)
-        return open_snapshot(spark, str(tmp_path / name)).fingerprint
+        return open_snapshot(spark, str(tmp_path / name), multi_line=True).fingerprint
 
     original = fingerprint("original", ["A", "1", "2"])
     assert fingerprint("reordered", ["A", "2", "1"]) == fingerprint("split", ["A", "2"], ["A", "1"]) == original
