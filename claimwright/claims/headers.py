@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimwright.claims.cleaning import first_copies, standardise_records
+from claimwright.claims.cleaning import standardise_records
 from claimwright.claims.gold import LINE_AMOUNTS
 from claimwright.claims.lines import claim_key
 from claimwright.claims.vocabulary import HEADER_PROVENANCE
@@ -15,8 +15,10 @@ from claimwright.functions.money import total
 from claimwright.functions.parsing import coerce_money, parse_date
 from claimwright.functions.text import standardised
 from claimwright.operators.constraints import require_columns
+from claimwright.operators.copies import drop_copies, with_digest
 from claimwright.operators.frames import named, stack_labelled
 from claimwright.operators.groups import DistinctCount, SizedGroups
+from claimwright.sources.tables import source_columns
 
 REQUIRED_COLUMNS = ("bene_id", "clm_id", "clm_from_dt", "clm_thru_dt")
 
@@ -44,8 +46,8 @@ def clean_by_claim(sources: Mapping[str, DataFrame], order: str) -> SizedGroups:
     """Like ``rows_by_claim``, but from raw records, which are cleaned within the same shuffle."""
     # An id of its own lets the claims be measured without reading the other columns.
     keyed = {kind: raw.withColumn("_id", standardised("clm_id")) for kind, raw in sources.items()}
-    claims = _gather({kind: standardise_records(raw, keep=[order]) for kind, raw in keyed.items()}, "_id")
-    return claims.transform(lambda records: first_copies(records, order, within=[claims.key]))
+    claims = _gather({kind: _digested(raw, order) for kind, raw in keyed.items()}, "_id")
+    return claims.transform(lambda records: drop_copies(records, [claims.key], **{order: F.min(order)}))
 
 
 def claim_headers(cleaned: SizedGroups, order: str) -> DataFrame:
@@ -102,6 +104,11 @@ def header_audit(headers: DataFrame, cleaned: Mapping[str, DataFrame], checks: D
     )
 
 
+def _digested(raw: DataFrame, order: str) -> DataFrame:
+    standard = standardise_records(raw, keep=[order])
+    return with_digest(standard, (name for name in source_columns(standard) if name != order))
+
+
 def _gather(datasets: Mapping[str, DataFrame], claim_id: str) -> SizedGroups:
     for claim_type, rows in datasets.items():
         require_columns(rows, REQUIRED_COLUMNS, f"The {claim_type.lower()} dataset")

@@ -5,7 +5,7 @@ invalid, two of them share a line number, or they disagree on a claim-level fiel
 other claims are *accepted*.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -16,12 +16,15 @@ from claimwright.errors import SourceError
 from claimwright.functions.expressions import first_available, sql_name, sql_text
 from claimwright.functions.parsing import parse_date, parse_int, parse_money
 from claimwright.functions.text import normalized
+from claimwright.operators.changes import IS_NEW, diff_sides
 from claimwright.operators.constraints import require_columns
+from claimwright.operators.copies import drop_copies, with_digest
 from claimwright.operators.frames import lower_case_columns, stack_labelled, where_computed
 from claimwright.operators.groups import DistinctCount, Figure, SizedGroups
 from claimwright.sources.tables import source_columns
 
 LINE_KEY = ["claim_key", "line_number"]
+_CLAIM = ("claim_key", "claim_type")
 
 # The source columns behind each field, in order of preference. A claim type has only some of them.
 AMOUNT_SOURCES = {
@@ -74,8 +77,7 @@ def claim_records(sources: Mapping[str, DataFrame]) -> DataFrame:
 
 def normalize_records(records: DataFrame) -> DataFrame:
     """Trim the source fields of ``claim_records``, and turn null words into nulls."""
-    fields = (name for name in records.columns if name not in ("claim_type", "claim_key"))
-    return records.withColumns({name: normalized(name) for name in fields})
+    return records.withColumns({name: normalized(name) for name in _field_names(records)})
 
 
 def type_lines(records: DataFrame) -> DataFrame:
@@ -118,7 +120,16 @@ def clean_lines(records: DataFrame) -> DataFrame:
 
 def lines_by_claim(sources: Mapping[str, DataFrame]) -> SizedGroups:
     """The clean lines of raw records given by claim type, shuffled once for all that is done per claim."""
-    return SizedGroups.split(claim_records(sources), "claim_key").gathered().transform(clean_lines)
+    return gather_lines(SizedGroups.split(claim_records(sources), "claim_key"))
+
+
+def gather_lines(records: SizedGroups, *apart: str) -> SizedGroups:
+    """The clean lines of grouped ``claim_records``. Records that differ in ``apart`` are never copies.
+
+    Only the fields that later steps read are shuffled, with a digest that stands for them all.
+    """
+    digested = records.transform(lambda part: with_digest(normalize_records(part), _field_names(part)))
+    return digested.gathered().transform(lambda part: type_lines(drop_copies(part, [*_CLAIM, *apart])))
 
 
 def row_hash(sources: Mapping[str, DataFrame]) -> Column:
@@ -138,9 +149,9 @@ def is_invalid() -> Column:
     return F.col("errors") != ""
 
 
-def invalid_lines(lines: DataFrame) -> DataFrame:
-    """The clean lines that break a row rule, with all their fields."""
-    return where_computed(lines, is_invalid())
+def invalid_lines(records: DataFrame) -> DataFrame:
+    """The clean lines of ``claim_records`` that break a row rule, with all their fields. Only they are shuffled."""
+    return where_computed(type_lines(normalize_records(records)), is_invalid()).distinct()
 
 
 def line_key_conflicts(lines: SizedGroups) -> DataFrame:
@@ -187,9 +198,20 @@ def hold_reasons(lines: SizedGroups) -> DataFrame:
     )
 
 
-def accepted_lines(lines: SizedGroups) -> DataFrame:
-    """The clean lines of the claims that aren't held."""
-    return _with_verdict(lines.annotate).where("not held").drop("held", "line_count")
+def accepted_lines(lines: SizedGroups, *apart: str) -> DataFrame:
+    """The clean lines of the claims that aren't held, judged separately for each value of ``apart``."""
+    return _with_verdict(partial(lines.annotate, *apart)).where("not held").drop("held", "line_count")
+
+
+def line_changes(old: Mapping[str, DataFrame], new: Mapping[str, DataFrame], carried: Sequence[str]) -> DataFrame:
+    """``diff_sides`` of the accepted lines of two snapshots, which meet in a single shuffle by claim."""
+    records = stack_labelled({False: claim_records(old), True: claim_records(new)}, IS_NEW)
+    accepted = accepted_lines(gather_lines(SizedGroups.split(records, "claim_key"), IS_NEW), IS_NEW)
+    return diff_sides(accepted, LINE_KEY, _field_names(records), carried)
+
+
+def _field_names(records: DataFrame) -> list[str]:
+    return [name for name in source_columns(records) if name not in _CLAIM]
 
 
 def _source_fields(raw: DataFrame) -> DataFrame:

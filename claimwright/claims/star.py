@@ -46,6 +46,7 @@ DIMENSIONS = {
     POLICY_DIMENSION: Dimension("policy_id", "policy_id", "policy_key"),
 }
 ALL_DIMENSIONS = (DATE_DIMENSION, *DIMENSIONS)
+_GROWING_DIMENSIONS = ("dim_provider", "dim_beneficiary", POLICY_DIMENSION)
 
 # The warehouse's order of statuses; any other sorts last.
 STATUS_ORDER = {"APPROVED": 1, "PARTIALLY_APPROVED": 2, "PENDING": 3, "MANUAL_REVIEW": 4, "REJECTED": 5}
@@ -108,15 +109,22 @@ def list_members(dimensions: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def claim_fact(staging: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
-    """Swap each claim's six dates and six ids for dimension keys. An unresolvable claim drops out."""
-    claims = staging.select(*OPERATIONS_COLUMNS)
+    """Swap each claim's six dates and six ids for dimension keys. An unresolvable claim drops out.
+
+    Only four columns meet the dimensions that outgrow a broadcast, so the wide row is shuffled once at most.
+    """
+    growing_ids = [DIMENSIONS[name].source for name in _GROWING_DIMENSIONS]
+    keys, claims = staging.select("claim_key", *growing_ids), staging.select(*OPERATIONS_COLUMNS).drop(*growing_ids)
     for day in OPERATIONS_DATES:
         calendar = dimensions[DATE_DIMENSION].withColumnRenamed("date_key", f"{day}_key")
         claims = _resolve(claims, calendar, Dimension(day, "full_date", f"{day}_key"))
     for name, dimension in DIMENSIONS.items():
-        claims = _resolve(claims, dimensions[name], dimension)
-    claims = claims.withColumn("amounts_ok", ~breaks_any(AMOUNT_RULES))
-    return with_surrogate_key(claims, "claim_key", "claim_fact_key")
+        if name in _GROWING_DIMENSIONS:
+            keys = _resolve(keys, dimensions[name], dimension)
+        else:
+            claims = _resolve(claims, dimensions[name], dimension)
+    numbered = with_surrogate_key(keys, "claim_key", "claim_fact_key")
+    return numbered.join(claims, "claim_key").withColumn("amounts_ok", ~breaks_any(AMOUNT_RULES))
 
 
 def claim_overview(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:

@@ -9,8 +9,11 @@ from pyspark.sql.types import StructType
 from claimwright.errors import SchemaError
 from claimwright.functions.expressions import sql_name, sql_text
 from claimwright.operators.constraints import require_unique
+from claimwright.operators.frames import stack_labelled
 from claimwright.sources.store import Draft, TableStore
 
+IS_NEW = "_is_new"
+
 
 def diff_snapshots(
     old: DataFrame, new: DataFrame, keys: Sequence[str], compared: Sequence[str], carried: Sequence[str] = ()
@@ -20,31 +23,30 @@ def diff_snapshots(
     For an update, ``changed_columns`` lists the ``compared`` columns that differ, in name order. A
     column that one side lacks is null there. Each ``carried`` column comes back as ``old_…`` and ``new_…``.
     """
+    return diff_sides(stack_labelled({False: old, True: new}, IS_NEW), keys, compared, carried)
 
-    def side(rows: DataFrame, prefix: str) -> DataFrame:
-        values = (
-            f"{sql_name(name) if name in rows.columns else 'null'} as {sql_name(f'{prefix}_{name}')}"
-            for name in dict.fromkeys([*compared, *carried])
-        )
-        return rows.selectExpr(*keys, f"true as _in_{prefix}", *values)
 
+def diff_sides(both: DataFrame, keys: Sequence[str], compared: Sequence[str], carried: Sequence[str] = ()) -> DataFrame:
+    """Like ``diff_snapshots``, for rows marked by ``IS_NEW``. If they are partitioned by a key, they stay put."""
+    row = f"struct({', '.join(map(sql_name, dict.fromkeys([*compared, *carried])))})"
+    sides = {"old": f"not {IS_NEW}", "new": IS_NEW}
+    picks = (F.expr(f"first({row}) filter (where {condition}) as _{side}") for side, condition in sides.items())
     differences = (
-        f"if({sql_name(f'old_{name}')} <=> {sql_name(f'new_{name}')}, null, {sql_text(name)})"
-        for name in sorted(compared)
+        f"if(_old.{sql_name(name)} <=> _new.{sql_name(name)}, null, {sql_text(name)})" for name in sorted(compared)
     )
-    changed = F.expr(f"if(_in_old and _in_new, concat_ws(',', {', '.join(differences)}), '')")
+    changed = F.expr(f"if(_old is null or _new is null, '', concat_ws(',', {', '.join(differences)}))")
     change = (
-        F.when(F.isnull("_in_old"), "INSERT")
-        .when(F.isnull("_in_new"), "DELETE")
+        F.when(F.isnull("_old"), "INSERT")
+        .when(F.isnull("_new"), "DELETE")
         .when(F.col("_changed") != "", "UPDATE")
         .otherwise("UNCHANGED")
     )
-    matched = side(old, "old").join(side(new, "new"), list(keys), "full").withColumn("_changed", changed)
+    matched = both.groupBy(*keys).agg(*picks).withColumn("_changed", changed)
     return matched.select(
         *keys,
         change.alias("change"),
         F.nullif("_changed", F.lit("")).alias("changed_columns"),
-        *(f"{prefix}_{name}" for name in carried for prefix in ("old", "new")),
+        *(F.col(f"_{side}")[name].alias(f"{side}_{name}") for name in carried for side in sides),
     )
 
 

@@ -55,10 +55,6 @@ class SizedGroups:
         """Both parts as one table."""
         return self.ordinary if self.oversized is None else stack([self.ordinary, self.oversized])
 
-    def regroup(self, rows: DataFrame) -> Self:
-        """Part a stored copy or a subset of these rows, measuring again only if a group was oversized."""
-        return replace(self, ordinary=rows) if self.oversized is None else self.split(rows, self.key)
-
     def gathered(self) -> Self:
         """Bring each ordinary group into one partition, for several steps to share the shuffle."""
         return replace(self, ordinary=self.ordinary.repartition(self.key))
@@ -74,11 +70,12 @@ class SizedGroups:
             lambda rows: rows.groupBy(self.key, *by).agg(*_partial(figures)),
         ).rows
 
-    def annotate(self, **figures: Figure) -> DataFrame:
-        """Every row, with the named aggregates of its group."""
+    def annotate(self, *by: str, **figures: Figure) -> DataFrame:
+        """Every row, with the named aggregates of its group and further ``by`` columns."""
+        keys = [self.key, *by]
         return self._each(
-            lambda rows: rows.select("*", *_whole(figures, Window.partitionBy(self.key))),
-            lambda rows: join_lookup(rows, rows.groupBy(self.key).agg(*_partial(figures)), [self.key]),
+            lambda rows: rows.select("*", *_whole(figures, Window.partitionBy(*keys))),
+            lambda rows: join_lookup(rows, rows.groupBy(*keys).agg(*_partial(figures)), keys),
         ).rows
 
     def _each(self, ordinary: Step, oversized: Step) -> Self:

@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimwright.claims import lines
 from claimwright.claims.lines import AMOUNT_SOURCES, LINE_KEY
-from claimwright.operators.changes import diff_snapshots, merge_snapshot
+from claimwright.operators.changes import merge_snapshot
 from claimwright.operators.frames import compacted, stack_labelled
 from claimwright.queries.common import claim_lines, scratch_store, stored
-from claimwright.sources.tables import read_line_tables, read_table, source_columns
+from claimwright.sources.tables import read_line_tables, read_table
 
 
 def clean_claim_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed, de-duplicated lines of all three sources, valid or not."""
     dates = ["claim_from_date", "claim_thru_date"]
-    return _clean_lines(spark, data_dir).select(
+    return lines.clean_lines(_records(spark, data_dir)).select(
         "claim_type", "claim_key", "bene_id", "line_number", *dates, *AMOUNT_SOURCES
     )
 
@@ -27,7 +27,7 @@ def line_row_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invalid_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that break a row rule, with every error code. They are stored per source with all fields."""
-    rejected = _quarantined("invalid_rows", lines.invalid_lines(_clean_lines(spark, data_dir)))
+    rejected = _quarantined("invalid_rows", lines.invalid_lines(_records(spark, data_dir)))
     return rejected.select("claim_type", *LINE_KEY, "clm_from_dt", "clm_thru_dt", "clm_pmt_amt", "errors")
 
 
@@ -64,8 +64,7 @@ def silver_claim_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the next outpatient snapshot does to each accepted line, and which source columns it changes."""
     old, new = (read_table(spark, data_dir, name) for name in ("outpatient_lines", "outpatient_next"))
-    compared = sorted({*source_columns(old), *source_columns(new)})
-    changes = diff_snapshots(_accepted(old), _accepted(new), LINE_KEY, compared, ["claim_payment_amount"])
+    changes = lines.line_changes({"OUTPATIENT": old}, {"OUTPATIENT": new}, ["claim_payment_amount"])
     return changes.toDF(*LINE_KEY, "change", "changed_columns", "old_payment", "new_payment")
 
 
@@ -81,8 +80,8 @@ def silver_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select("snapshot", *LINE_KEY, "claim_from_date", *amounts, "hcpcs_cd", "clm_adjust_rsn_cd")
 
 
-def _clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lines.clean_lines(lines.claim_records(read_line_tables(spark, data_dir)))
+def _records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lines.claim_records(read_line_tables(spark, data_dir))
 
 
 def _quarantined(name: str, rejects: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 
 from claimwright.claims import gold, lines
 from claimwright.errors import SchemaError, SourceError
-from tests.support import carrier_record, text_table, values
+from tests.support import carrier_record, text_table, texts, values
 
 
 def by_claim(spark, *records):
@@ -57,6 +57,24 @@ def test_whole_claims_are_held(spark):
     assert values(lines.held_claims(clean), "claim_key") == ["CARRIER-disagrees", "CARRIER-invalid", "CARRIER-resent"]
     assert values(lines.line_key_conflicts(clean), "claim_key", "line_count") == [("CARRIER-resent", 2)]
     assert values(lines.header_conflicts(clean), "claim_key", "payments", "bene_ids") == [("CARRIER-disagrees", 2, 1)]
+    assert sorted(texts(lines.hold_reasons(clean).drop("claim_type"))) == [
+        "CARRIER-disagrees 2 0 0 claim_payment_amount 81.00",
+        "CARRIER-invalid 2 1 0 None 80.00",
+        "CARRIER-resent 2 0 1 None 80.00",
+    ]
+
+
+def test_a_value_that_moves_to_the_next_field_makes_another_line(spark):
+    clean = by_claim(spark, carrier_record(first="x", second=None), carrier_record(first=None, second="x"))
+    assert values(lines.held_claims(clean), "claim_key") == ["CARRIER-41"]
+
+
+def test_the_row_hash_is_that_of_the_sorted_json_record(spark):
+    # SHA-256 of {"BENE_ID":"é\"\t","CLM_FROM_DT":"d","CLM_ID":"1","CLM_PMT_AMT":null,"CLM_THRU_DT":"e","LINE_NUM":"2"}
+    record = {"line_num": "2", "clm_id": " 1", "bene_id": 'é"\t', "clm_from_dt": "d", "clm_thru_dt": "e", "clm_pmt_amt": "n/a"}
+    sources = {"CARRIER": text_table(spark, record)}
+    hashed = lines.clean_lines(lines.claim_records(sources)).select(lines.row_hash(sources))
+    assert texts(hashed) == ["03cc2570d1fe53baaf66fefc40dbc42eb1e55bc79b6efcd435c36ff41d128cd3"]
 
 
 def test_a_source_field_may_share_its_name_with_a_derived_one(spark):

@@ -6,12 +6,17 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from claimwright.claims.headers import claim_headers, clean_by_claim
+from claimwright.claims.lines import claim_records, invalid_lines
 from claimwright.claims.reports import ClaimFilter, claims_summary
+from claimwright.claims.star import ALL_DIMENSIONS, claim_fact
 from claimwright.operators.groups import SizedGroups
 from claimwright.operators.joins import join_lookup
+from claimwright.plans.warehouse import Warehouse
 from claimwright.queries import adjudication, deliveries, gold, lines, reports
 from claimwright.queries.common import operations
-from tests.support import final_plan
+from claimwright.sources.tables import RECORD_ID, read_line_tables
+from tests.support import final_plan, shuffled_columns
 
 
 @pytest.fixture
@@ -24,6 +29,7 @@ def data_dir(data_root) -> str:
     [
         (lines.clean_claim_lines, 1),
         (lines.silver_claim_lines, 1),
+        (lines.snapshot_change_set, 1),
         (gold.gold_fact_claim, 1),
         (gold.gold_monthly_claims, 2),
         (gold.top_providers_by_payment, 2),
@@ -37,6 +43,29 @@ def test_shuffle_count(spark, data_dir, query, shuffles):
     assert len(re.findall(r"\bExchange ", final_plan(query(spark, data_dir)))) == shuffles
 
 
+def test_the_shuffle_by_claim_carries_only_the_fields_that_are_used(spark, data_dir):
+    (shuffled,) = (columns for columns in shuffled_columns(gold.gold_monthly_claims(spark, data_dir)) if "claim_key" in columns)
+    assert "clm_pmt_amt" in shuffled and len(shuffled) <= 18
+    assert not {"rmrk_txt", "hcpcs_cd", "org_npi_num", "prncpal_dgns_cd"} & shuffled
+    (shuffled,) = shuffled_columns(claim_headers(clean_by_claim(read_line_tables(spark, data_dir), RECORD_ID), RECORD_ID))
+    assert not {"rmrk_txt", "nch_wkly_proc_dt", "line_num", "icd_dgns_cd2"} & shuffled
+
+
+def test_only_invalid_lines_are_shuffled_for_the_quarantine(spark, data_dir):
+    above, below = final_plan(invalid_lines(claim_records(read_line_tables(spark, data_dir)))).split("Exchange ")
+    assert "Generate" in below and "Generate" not in above
+
+
+def test_the_wide_fact_row_is_shuffled_once_when_dimensions_outgrow_a_broadcast(spark, data_dir, tmp_path, set_conf):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.load_dimensions(operations(spark, data_dir))
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    growing = ("dim_provider", "dim_beneficiary", "dim_policy")
+    dimensions = {name: warehouse.store.read(name).hint("merge" if name in growing else "broadcast") for name in ALL_DIMENSIONS}
+    shuffles = shuffled_columns(claim_fact(operations(spark, data_dir), dimensions))
+    assert sum(len(columns) > 6 for columns in shuffles) == 1
+
+
 def test_optional_filters_and_columns_reach_the_scan(spark, data_dir, set_conf):
     set_conf({"spark.sql.maxMetadataStringLength": "1000"})
     wanted = ClaimFilter(start=date(2022, 1, 1), claim_type="CARRIER")
