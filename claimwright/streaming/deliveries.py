@@ -1,62 +1,77 @@
-"""Every sender's current snapshot, kept up to date from a stream of delivered files."""
+"""Every sender's current snapshot, kept up to date from a stream of delivered files.
+
+Spark's state knows the latest acceptable file of each series. A batch appends the files that take over, and
+their lines, and reads no stored table. A file's lines count as deleted once a later file of its series is
+listed; ``compact_snapshots`` removes them for good.
+"""
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from claimwright.claims.deliveries import SERIES, SERIES_ORDER, inspect_files, parse_lines
+from claimwright.claims.deliveries import SERIES, SERIES_ORDER, acceptable, inspect_files, parse_lines
 from claimwright.concurrency import run_together
-from claimwright.operators.frames import stack
-from claimwright.operators.joins import join_lookup
+from claimwright.operators.frames import compacted, stack
 from claimwright.operators.ordering import latest_rows
 from claimwright.sources.scratch import materialize
-from claimwright.sources.snapshots import FIRST_DATA_ROW
-from claimwright.sources.store import Draft
+from claimwright.sources.store import Draft, Release, TableStore
 from claimwright.streaming.sink import CATCH_UP, maintain_store
 
-CURRENT_LINES = "current_lines"
+SNAPSHOT_FILES = "snapshot_files"
+SNAPSHOT_LINES = "snapshot_lines"
 REFUSED_FILES = "refused_files"
 
-DEFAULT_BUCKETS = 16
+_FILE = [*SERIES, *SERIES_ORDER]
+
+
+def track_snapshots(files: DataFrame, store_dir: str, trigger: Mapping[str, object] = CATCH_UP) -> StreamingQuery:
+    """Keep ``current_lines`` at the lines of each series' latest acceptable file, and log ``refused_files``."""
+    inspected = inspect_files(files)
+    return maintain_store(stack([inspected, _takeovers(inspected)]), store_dir, _store_batch, trigger, "update")
+
+
+def current_lines(stored: Release) -> DataFrame:
+    """The lines of every series' current file."""
+    return stored.read(SNAPSHOT_LINES).join(_current_files(stored).select("file_id"), "file_id", "left_semi")
+
 
+def compact_snapshots(spark: SparkSession, store_dir: str) -> None:
+    """Rewrite a store's files and lines without those that were replaced. ``current_lines`` stay the same."""
+    with TableStore(spark, store_dir).draft() as store:
+        store.write(SNAPSHOT_LINES, compacted(current_lines(store)))
+        store.write(SNAPSHOT_FILES, _current_files(store))
+        store.commit()
 
-def track_snapshots(
-    files: DataFrame, store_dir: str, buckets: int = DEFAULT_BUCKETS, trigger: Mapping[str, object] = CATCH_UP
-) -> StreamingQuery:
-    """Keep in ``current_lines`` the lines of each series' latest acceptable file, and log ``refused_files``.
 
-    The lines are stored in ``buckets`` parts by series, and a batch rewrites only the parts in which a
-    series got a new file. Choose many more buckets than a batch has senders; a store keeps the number
-    that it started with.
+def _current_files(stored: Release) -> DataFrame:
+    return latest_rows(stored.read(SNAPSHOT_FILES), SERIES, SERIES_ORDER)
+
+
+def _takeovers(inspected: DataFrame) -> DataFrame:
+    """The files that become the latest of their series in the present batch, without verdict or content.
+
+    In a stream the current time is that of the batch, also when it is run again. Of the deliveries of one
+    file the earliest wins, so a file that comes twice takes over once.
     """
+    earliness = -F.unix_micros(F.current_timestamp())
+    stamped = acceptable(inspected).select(*SERIES, F.struct(*SERIES_ORDER, earliness.alias("earliness")).alias("stamp"))
+    latest = stamped.groupBy(*SERIES).agg(F.max("stamp").alias("stamp")).select(*SERIES, "stamp.*")
+    return latest.where(F.col("earliness") == earliness).select(*_FILE)
+
+
+def _store_batch(store: Draft, batch: DataFrame) -> None:
+    arrived = materialize(batch.withColumn("delivery", F.monotonically_increasing_id()), "batch", store.spark)
+    accepted, takeovers = arrived.where("verdict = 'OK'"), arrived.where("verdict is null").select("file_id")
+    winners = accepted.join(takeovers, "file_id").groupBy(*_FILE).agg(F.min("delivery").alias("delivery"))
+
+    def store_winners() -> None:
+        chosen = materialize(winners, "winners")
+        if SNAPSHOT_FILES not in store.tables or not chosen.isEmpty():
+            store.append(SNAPSHOT_FILES, chosen.select(*_FILE))
+            bodies = accepted.join(chosen.select("delivery"), "delivery", "left_semi")
+            store.append(SNAPSHOT_LINES, parse_lines(bodies, [*_FILE, "claim_type"]))
 
-    def update(store: Draft, batch: DataFrame) -> None:
-        arrived = materialize(inspect_files(batch), "batch", store.spark)
-        refused = arrived.where("verdict != 'OK'").select(*SERIES, *SERIES_ORDER, "verdict")
-        count = store.state.setdefault("buckets", buckets)
-        run_together(
-            store.spark,
-            lambda: store.append(REFUSED_FILES, refused),
-            lambda: _replace_snapshots(store, arrived.where("verdict = 'OK'"), count),
-        )
-
-    return maintain_store(files, store_dir, update, trigger)
-
-
-def _replace_snapshots(store: Draft, accepted: DataFrame, buckets: int) -> None:
-    file_columns = [*SERIES, *SERIES_ORDER, "claim_type"]
-    bucket = F.pmod(F.xxhash64(*SERIES), F.lit(buckets)).cast("string")
-    touched = {row[0] for row in accepted.select(bucket).distinct().collect()}
-    latest = latest_rows(accepted, SERIES, SERIES_ORDER)
-    if CURRENT_LINES not in store.tables:
-        store.replace_parts(CURRENT_LINES, parse_lines(latest, file_columns), bucket, touched)
-        return
-
-    stored, stamp = store.read(CURRENT_LINES, touched), F.struct(*SERIES_ORDER)
-    first_lines = stored.where(F.col("source_row_number") == FIRST_DATA_ROW)
-    compared = latest.join(first_lines.select(*SERIES, stamp.alias("stored_stamp")), SERIES, "left")
-    newer = compared.where(F.isnull("stored_stamp") | (stamp > F.col("stored_stamp")))
-    lines = stack([parse_lines(newer, file_columns), join_lookup(stored, newer.select(*SERIES), SERIES, "anti")])
-    store.replace_parts(CURRENT_LINES, lines, bucket, touched)
+    refused = arrived.where("verdict != 'OK'").select(*_FILE, "verdict")
+    run_together(store.spark, lambda: store.append(REFUSED_FILES, refused), store_winners)

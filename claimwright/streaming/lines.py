@@ -8,19 +8,36 @@ from pyspark.sql.streaming import StreamingQuery
 
 from claimwright.claims import lines
 from claimwright.functions.calendar import year_month
-from claimwright.functions.money import MONEY_TOTAL
+from claimwright.functions.money import MONEY, MONEY_TOTAL
 from claimwright.operators.frames import named, stack
-from claimwright.operators.groups import SizedGroups
 from claimwright.sources.store import Draft
-from claimwright.streaming.sink import CATCH_UP, SIGN, adjust_totals, before_and_after, maintain_store
+from claimwright.streaming.sink import CATCH_UP, adjust_totals, maintain_store
+from claimwright.streaming.state import SIGN, Ledger, signed_entries, without_repeats
 
 VALID_LINES = "valid_lines"
 INVALID_LINES = "invalid_lines"
 ERROR_COUNTS = "error_counts"
-SEEN_LINES = "seen_lines"
 MONTHLY_CLAIMS = "monthly_claims"
 
-_CLAIM_STATE = ["claim_key", "line_number", *lines.CLAIM_FIELDS, "errors"]
+_CLAIM_ENTRY = "day date, payment string, lines long"
+
+
+class _ClaimSoFar(Ledger):
+    """A claim's ``header`` fields, and a hash for each of its ``lines`` by number. A held claim is just None."""
+
+    def merge(self, summary: dict | None, other: dict | None) -> dict | None:
+        if summary is None or other is None:
+            return None
+        for part, known in summary.items():
+            if any(known.setdefault(name, value) != value for name, value in other[part].items()):
+                return None
+        return summary
+
+    def entry(self, summary: dict | None) -> dict | None:
+        if summary is None:
+            return None
+        day, payment = map(summary["header"].get, ("claim_from_date", "claim_payment_amount"))
+        return {"day": day, "payment": payment, "lines": len(summary["lines"])}
 
 
 def clean_line_stream(streams: Mapping[str, DataFrame]) -> DataFrame:
@@ -28,9 +45,8 @@ def clean_line_stream(streams: Mapping[str, DataFrame]) -> DataFrame:
 
     No repeat is too late, so there is no watermark. Spark's state keeps a hash per line, not its fields.
     """
-    records = lines.normalize_records(lines.claim_records(streams))
-    hashed = records.withColumn("row_hash", lines.row_hash(streams))
-    return lines.type_lines(hashed.dropDuplicates(["claim_type", "row_hash"]))
+    records = _hashed_records(streams).withColumn("_line", F.concat("claim_type", "row_hash"))
+    return lines.type_lines(without_repeats(records, "_line").drop("_line"))
 
 
 def quarantine_lines(
@@ -53,20 +69,25 @@ def track_monthly_claims(
 ) -> StreamingQuery:
     """Keep ``monthly_claims`` current. A counted claim is taken out again when a later line gets it held.
 
-    Only the claims that a batch touches are rolled up, once without its lines and once with them, and
-    the totals move by the difference.
+    Spark's state keeps a summary of each claim, and the totals move by what a batch changes in those.
     """
+    header = F.struct(*(F.col(field).cast("string").alias(field) for field in lines.CLAIM_FIELDS))
+    line = F.create_map(F.col("line_number").cast("string"), F.left("row_hash", F.lit(16)))
+    summary = F.when(lines.is_invalid(), "null").otherwise(F.to_json(F.struct(*named(header=header, lines=line))))
+    summaries = lines.type_lines(_hashed_records(streams)).select(*named(key=F.col("claim_key"), summary=summary))
 
     def update(store: Draft, batch: DataFrame) -> None:
-        touched = SizedGroups.split(before_and_after(store, SEEN_LINES, batch, "claim_key"), "claim_key")
-        header = {"day": F.max("claim_from_date"), "payment": F.max("claim_payment_amount")}
-        claims, sign = lines.roll_up(touched, SIGN, **header).where("not held"), F.col(SIGN)
+        sign = F.col(SIGN)
         changes = named(
             claim_month=year_month("day"),
             claim_count=sign.cast("long"),
-            line_count=sign * F.col("line_count"),
-            claim_payment_amount=(sign * F.col("payment")).cast(MONEY_TOTAL),
+            line_count=sign * F.col("lines"),
+            claim_payment_amount=(sign * F.col("payment").cast(MONEY)).cast(MONEY_TOTAL),
         )
-        adjust_totals(store, MONTHLY_CLAIMS, ["claim_month"], claims.select(*changes))
+        adjust_totals(store, MONTHLY_CLAIMS, ["claim_month"], batch.select(*changes))
+
+    return maintain_store(signed_entries(summaries, _ClaimSoFar(), _CLAIM_ENTRY), store_dir, update, trigger)
+
 
-    return maintain_store(clean_line_stream(streams).select(*_CLAIM_STATE), store_dir, update, trigger)
+def _hashed_records(streams: Mapping[str, DataFrame]) -> DataFrame:
+    return lines.normalize_records(lines.claim_records(streams)).withColumn("row_hash", lines.row_hash(streams))

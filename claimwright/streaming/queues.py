@@ -6,19 +6,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from claimwright.claims.book import REVISION_ORDER, unrevised
+from claimwright.claims.book import unrevised
 from claimwright.claims.vocabulary import UNKNOWN
-from claimwright.functions.money import MONEY_TOTAL
+from claimwright.functions.money import MONEY, MONEY_TOTAL
 from claimwright.operators.frames import named
-from claimwright.operators.ordering import latest_rows
 from claimwright.sources.store import Draft, TableStore
-from claimwright.streaming.sink import CATCH_UP, SIGN, adjust_totals, before_and_after, maintain_store
+from claimwright.streaming.sink import CATCH_UP, adjust_totals, maintain_store
+from claimwright.streaming.state import SIGN, Ledger, signed_entries
 
-CLAIM_VERSIONS = "claim_versions"
+OPENING_CLAIMS = "opening_claims"
 BOARD = "queue_board"
 
 _CELL = ["queue_name", "claim_status"]
-_TRACKED = ["claim_key", *REVISION_ORDER, *_CELL, "fraud_alert_flag", "billed_amount"]
+_ENTRY = "queue_name string, claim_status string, fraud_alert boolean, billed string"
+
+
+class _LatestVersion(Ledger):
+    """A claim counts as its version with the greatest ``stamp``. That of the opening book is empty."""
+
+    def merge(self, summary: dict, other: dict) -> dict:
+        return other if other["stamp"] > summary["stamp"] else summary
+
+    def entry(self, summary: dict) -> dict:
+        return summary["entry"]
 
 
 def track_queues(
@@ -26,29 +36,36 @@ def track_queues(
 ) -> StreamingQuery:
     """Keep ``queue_board`` current, each claim counting under its latest revision whenever that arrives.
 
-    A new store starts from ``opening_book``. Each batch is appended to a log of claim versions, and only
-    the claims that it names are moved from their old cell to their new one.
+    A new store starts from ``opening_book``, which joins the first batch. Spark's state keeps each claim's
+    current version, and a batch moves only the claims that it names from their old cell to their new one.
     """
-    with TableStore(opening_book.sparkSession, store_dir).draft() as store:
-        if BOARD not in store.tables:
-            versions = store.write(CLAIM_VERSIONS, unrevised(opening_book).select(*_TRACKED))
-            _post(store, versions.withColumn(SIGN, F.lit(1)))
-            store.commit()
-    keyed = revisions.where("claim_key is not null").select(*_TRACKED)
-    return maintain_store(keyed, store_dir, _move_claims, trigger)
+    spark = revisions.sparkSession
+    store = TableStore(spark, store_dir)
+    if OPENING_CLAIMS not in store.release().tables:
+        store.write(OPENING_CLAIMS, _versions(unrevised(opening_book)))
+    stored = store.release()
+    opening = spark.readStream.schema(stored.schema(OPENING_CLAIMS)).parquet(*stored.paths(OPENING_CLAIMS))
+    moves = signed_entries(opening.union(_versions(revisions)), _LatestVersion(), _ENTRY)
+    return maintain_store(moves, store_dir, _post, trigger)
 
 
-def _move_claims(store: Draft, batch: DataFrame) -> None:
-    versions = before_and_after(store, CLAIM_VERSIONS, batch, "claim_key")
-    _post(store, latest_rows(versions, ["claim_key", SIGN], REVISION_ORDER))
+def _versions(records: DataFrame) -> DataFrame:
+    stamp = F.array_compact(F.array(F.unix_micros(F.col("revised_at").cast("timestamp")), "revision_id"))
+    entry = named(
+        **{name: F.coalesce(name, F.lit(UNKNOWN)) for name in _CELL},
+        fraud_alert=F.col("fraud_alert_flag"),
+        billed=F.zeroifnull("billed_amount").cast("string"),
+    )
+    summary = F.to_json(F.struct(*named(stamp=stamp, entry=F.struct(*entry))))
+    return records.where("claim_key is not null").select(*named(key=F.col("claim_key"), summary=summary))
 
 
-def _post(store: Draft, claims: DataFrame) -> None:
+def _post(store: Draft, moves: DataFrame) -> None:
     """Put the claims with a positive sign on the board, and take those with a negative one off."""
     sign = F.col(SIGN).cast("long")
     changes = named(
         claims=sign,
-        fraud_alerts=F.when(F.col("fraud_alert_flag"), sign).otherwise(0),
-        billed_amount=(F.col(SIGN) * F.zeroifnull("billed_amount")).cast(MONEY_TOTAL),
+        fraud_alerts=F.when(F.col("fraud_alert"), sign).otherwise(0),
+        billed_amount=(F.col(SIGN) * F.col("billed").cast(MONEY)).cast(MONEY_TOTAL),
     )
-    adjust_totals(store, BOARD, _CELL, claims.fillna(UNKNOWN, _CELL).select(*_CELL, *changes))
+    adjust_totals(store, BOARD, _CELL, moves.select(*_CELL, *changes))

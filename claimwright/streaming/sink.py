@@ -8,13 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from claimwright.errors import SourceError
 from claimwright.operators.frames import stack
-from claimwright.operators.joins import join_lookup
 from claimwright.sources.scratch import scratch_scope
 from claimwright.sources.store import Draft, TableStore
 
 # Work off what has arrived, then stop. Pass {"processingTime": "1 minute"} to keep running.
 CATCH_UP = {"availableNow": True}
-SIGN = "sign"
 
 
 def maintain_store(
@@ -22,6 +20,7 @@ def maintain_store(
     store_dir: str,
     update: Callable[[Draft, DataFrame], None],
     trigger: Mapping[str, object] = CATCH_UP,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Start a query that lets ``update`` change the store's tables with each batch.
 
@@ -44,20 +43,7 @@ def maintain_store(
                 raise SourceError(f"The checkpoint in {store.root} is older than its tables")
 
     writer = stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", f"{store.root}/_stream")
-    return writer.trigger(**trigger).start()
-
-
-def before_and_after(draft: Draft, log: str, batch: DataFrame, key: str) -> DataFrame:
-    """Append a batch to a log table, and return the logged rows of just the keys that it touches.
-
-    The rows with ``sign`` -1 are those keys' rows before the batch, and those with +1 their rows now.
-    """
-    logged = draft.read(log) if log in draft.tables else None
-    arrived = draft.append(log, batch).withColumn(SIGN, F.lit(1))
-    if logged is None:
-        return arrived
-    earlier = join_lookup(logged, arrived.select(key).distinct(), [key], "left_semi")
-    return stack([arrived, earlier.withColumn(SIGN, F.explode(F.lit([-1, 1])))])
+    return writer.outputMode(output_mode).trigger(**trigger).start()
 
 
 def adjust_totals(draft: Draft, name: str, keys: Sequence[str], changes: DataFrame) -> None:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from claimwright.operators.frames import small_table
-from claimwright.sources.store import Draft, TableStore
+from claimwright.sources.store import Draft, Release, TableStore
 from claimwright.streaming import deliveries, lines, queues
 from claimwright.streaming.sink import maintain_store
 from tests.support import carrier_record, operation, operations_table, revisions_table, text_table, values
@@ -28,7 +28,18 @@ class Feed:
         self.run()
 
     def run(self) -> None:
-        self.start(self.stream, self.store.root).awaitTermination()
+        self.query = self.start(self.stream, self.store.root)
+        self.query.awaitTermination()
+
+
+def delivered_files(spark, *files: tuple[int, int, int, str]):
+    """Files given as id, sender, day of the month and the one-letter ids of their claims."""
+    header = "BENE_ID|CLM_ID|CLM_FROM_DT|CLM_THRU_DT|CLM_PMT_AMT|LINE_NUM"
+    rows = [
+        (number, sender, "carrier.csv", datetime(2024, 1, day), "\n".join([header, *(f"|{c}||||" for c in claims)]))
+        for number, sender, day, claims in files
+    ]
+    return small_table(spark, rows, "file_id bigint, feed_id bigint, file_name string, modified_at timestamp, content string")
 
 
 @pytest.mark.parametrize("commit_first", [False, True])
@@ -95,17 +106,51 @@ def test_only_a_newer_acceptable_file_replaces_a_senders_snapshot(spark, tmp_pat
     feed = Feed(spark, tmp_path, deliveries.track_snapshots)
 
     def after(*files: tuple[int, int, int, str]):
-        header = "BENE_ID|CLM_ID|CLM_FROM_DT|CLM_THRU_DT|CLM_PMT_AMT|LINE_NUM"
-        rows = [
-            (number, sender, "carrier.csv", datetime(2024, 1, day), "\n".join([header, *(f"|{c}||||" for c in claims)]))
-            for number, sender, day, claims in files
-        ]
-        schema = "file_id bigint, feed_id bigint, file_name string, modified_at timestamp, content string"
-        feed.deliver(small_table(spark, rows, schema))
-        return values(feed.store.read(deliveries.CURRENT_LINES), "file_id", "clm_id")
+        feed.deliver(delivered_files(spark, *files))
+        return values(deliveries.current_lines(feed.store.release()), "file_id", "clm_id")
 
     assert after((1, 1, 9, "")) == []
     assert after((2, 1, 5, "ab"), (3, 2, 5, "z")) == [(2, "a"), (2, "b"), (3, "z")]
+    stored_lines = feed.store.release().tables[deliveries.SNAPSHOT_LINES]
     assert after((4, 1, 4, "c"), (5, 1, 6, ""), (3, 2, 5, "z")) == [(2, "a"), (2, "b"), (3, "z")]
+    assert feed.store.release().tables[deliveries.SNAPSHOT_LINES] == stored_lines
     assert after((6, 1, 5, "bb"), (6, 1, 5, "bb")) == [(3, "z"), (6, "b"), (6, "b")]
     assert values(feed.store.read(deliveries.REFUSED_FILES), "file_id", "verdict") == [(1, "EMPTY"), (5, "EMPTY")]
+    assert values(feed.store.read(deliveries.SNAPSHOT_LINES), "file_id") == [2, 2, 3, 6, 6]
+
+    deliveries.compact_snapshots(spark, feed.store.root)
+    assert values(feed.store.read(deliveries.SNAPSHOT_LINES), "file_id") == [3, 6, 6]
+    assert after((2, 1, 5, "ab"), (7, 2, 6, "y")) == [(6, "b"), (6, "b"), (7, "y")]
+
+
+@pytest.mark.parametrize("job", ["monthly", "queues", "snapshots"])
+def test_a_batch_reads_no_unrelated_history(spark, tmp_path, monkeypatch, job):
+    start, rows_for = {
+        "monthly": (
+            lambda stream, folder: lines.track_monthly_claims({"CARRIER": stream}, folder),
+            lambda keys: text_table(spark, *(carrier_record(clm_id=str(key)) for key in keys)),
+        ),
+        "queues": (
+            lambda stream, folder: queues.track_queues(operations_table(spark, operation("a")), stream, folder),
+            lambda keys: revisions_table(spark, *((key, 1, operation(str(key))) for key in keys)),
+        ),
+        "snapshots": (deliveries.track_snapshots, lambda keys: delivered_files(spark, *((key, key, 1, "ab") for key in keys))),
+    }[job]
+    feed, rows_read = Feed(spark, tmp_path, start), []
+    feed.deliver(rows_for(range(300)))
+
+    def counted_read(release, *table, read=Release.read):
+        rows_read.append(read(release, *table).count())
+        return read(release, *table)
+
+    monkeypatch.setattr(Release, "read", counted_read)
+    feed.deliver(rows_for([1000] * 500))
+    (state,) = feed.query.lastProgress.stateOperators
+    assert state.numRowsUpdated == 1 and state.numRowsTotal > 300 and sum(rows_read) <= 3
+
+
+def test_copies_of_a_line_collapse_before_they_meet_the_state(spark, tmp_path):
+    feed = Feed(spark, tmp_path, lambda stream, folder: lines.quarantine_lines({"CARRIER": stream}, folder))
+    feed.deliver(text_table(spark, *[carrier_record()] * 2000).repartition(4))
+    (state,) = feed.query.lastProgress.stateOperators
+    assert state.numRowsUpdated == 1 and state.customMetrics["numDroppedDuplicateRows"] <= 3
