@@ -26,6 +26,11 @@ def claim_facts(lines: SizedGroups) -> DataFrame:
     primary provider and codes are those of the lowest-numbered line. Validation shares the roll-up's
     aggregation, so lines are never joined back to their claim's verdict.
     """
+    return judged_facts(lines).where("not held").drop("held")
+
+
+def judged_facts(lines: SizedGroups, **evidence: Column) -> DataFrame:
+    """The fact row of every claim, with whether it is ``held`` and further aggregates of its lines."""
     header = {field: F.max(field) for field in CLAIM_FIELDS}
     details = {
         "unique_provider_count": DistinctCount("provider_key"),
@@ -40,8 +45,9 @@ def claim_facts(lines: SizedGroups) -> DataFrame:
         date_key=date_key("claim_from_date"),
         data_provenance=F.lit(GOLD_PROVENANCE),
     )
-    claims = roll_up(lines, "claim_type", "claim_id", **header, **details).where("not held")
-    return claims.select("claim_key", "claim_type", "claim_id", *header, "line_count", *details, *derived)
+    claims = roll_up(lines, "claim_type", "claim_id", **header, **details, **evidence)
+    identity = ["claim_key", "claim_type", "claim_id"]
+    return claims.select(*identity, *header, "line_count", *details, *derived, "held", *evidence)
 
 
 def date_dimension(facts: DataFrame) -> DataFrame:

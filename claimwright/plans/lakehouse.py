@@ -7,6 +7,10 @@ A lake is one table store with these tables:
 * ``quarantine/<type>/<kind>``: what the latest snapshot had to reject.
 * ``gold/<table>``: the claim fact, its dimensions and its summaries.
 
+A delivery is grouped by claim once. That roll-up holds both the evidence for its validation and its Gold
+facts. Only the claims that it flags are looked at again, for the quarantine, and Silver is written only
+once every source has passed.
+
 Silver, Gold and the record of the run are committed together, so a failed or killed run leaves the
 last good ones in place. It also leaves the lake marked incomplete, which blocks exports and makes the
 next run take in every file again.
@@ -22,15 +26,15 @@ from pyspark.sql import functions as F
 from claimwright.claims import gold, lines
 from claimwright.claims.reconciliation import reconcile_gold
 from claimwright.claims.vocabulary import CLAIM_TYPES, snapshot_name
-from claimwright.concurrency import for_each
+from claimwright.concurrency import for_each, run_together
 from claimwright.errors import QualityError, SchemaError, SourceError
-from claimwright.operators.changes import stage_snapshot
+from claimwright.operators.changes import check_evolution, stage_snapshot
 from claimwright.operators.frames import compacted, fetch_totals, named, row_count, stack
 from claimwright.operators.groups import SizedGroups
 from claimwright.plans.outcome import Checked
 from claimwright.sources.files import Location
 from claimwright.sources.lease import writer_lease
-from claimwright.sources.scratch import scratch_scope
+from claimwright.sources.scratch import materialize, scratch_scope
 from claimwright.sources.snapshots import Snapshot, explaining_bad_rows, open_snapshot, read_snapshot
 from claimwright.sources.store import Draft, Release, TableStore
 
@@ -38,16 +42,13 @@ log = logging.getLogger(__name__)
 
 GOLD_TABLES = ("dim_date", "dim_provider", "fact_claim", "monthly_claims", "provider_claims")
 
-_REJECTS = {
-    "invalid_rows": lambda stored: stored.rows.where(lines.is_invalid()),
-    "conflicting_line_keys": lines.line_key_conflicts,
-    "conflicting_claim_headers": lines.header_conflicts,
-}
+_REJECTS = ("invalid_rows", "conflicting_line_keys", "conflicting_claim_headers")
+_WARNINGS = {"negative_payment_lines": "negative_payment_flag", "missing_provider_lines": "provider_id is null"}
 
 
 @dataclass(frozen=True)
 class SourceAudit:
-    """What a run found in one source. ``refusal`` says why it could not be validated at all."""
+    """What a run found in one source. ``refusal`` says why its file, or its set of columns, is unusable."""
 
     raw_lines: int = 0
     clean_lines: int = 0
@@ -62,7 +63,7 @@ class SourceAudit:
     @property
     def passed(self) -> bool:
         """An empty snapshot fails, since merging it would delete every claim. Warnings never fail one."""
-        return self.raw_lines > 0 and not any(getattr(self, kind) for kind in _REJECTS)
+        return self.raw_lines > 0 and not self.refusal and not any(getattr(self, kind) for kind in _REJECTS)
 
 
 @dataclass(frozen=True)
@@ -86,11 +87,14 @@ class LoadFailed(QualityError):
         self.report = report
 
 
-def load_lakehouse(spark: SparkSession, raw_dir: str, lake_dir: str, force: bool = False) -> LoadReport:
+def load_lakehouse(
+    spark: SparkSession, raw_dir: str, lake_dir: str, force: bool = False, multi_line: bool = False
+) -> LoadReport:
     """Bring a lake up to date with the snapshots in ``raw_dir``, or raise ``LoadFailed``.
 
     Only sources whose content changed, or whose Silver table is missing, are taken in, unless ``force``
-    is set. Gold is rebuilt if any was, or if one of its tables is missing.
+    is set. Gold is rebuilt if any was, or if one of its tables is missing. ``multi_line`` declares that
+    quoted fields may hold line breaks.
     """
     if Location(spark, lake_dir).contains(Location(spark, raw_dir)):
         raise SourceError(f"The lake {lake_dir} must not contain the raw folder {raw_dir}")
@@ -100,28 +104,29 @@ def load_lakehouse(spark: SparkSession, raw_dir: str, lake_dir: str, force: bool
         fingerprints = {} if force or recovering else dict(lake.state.get("fingerprints", {}))
         lake.commit(incomplete=True)
 
-        def take_in_if_changed(claim_type: str) -> SourceAudit | None:
+        snapshots, audits = {}, {}
+
+        def land_if_changed(claim_type: str) -> None:
             try:
-                snapshot = open_snapshot(spark, f"{raw_dir}/{snapshot_name(claim_type)}")
-                unchanged = snapshot.fingerprint == fingerprints.get(claim_type)
-                if unchanged and lake.has(silver_table(claim_type)):
-                    return None
-                fingerprints[claim_type] = snapshot.fingerprint
-                return _take_in(lake, claim_type, snapshot)
+                snapshot = open_snapshot(spark, f"{raw_dir}/{snapshot_name(claim_type)}", multi_line)
+                if snapshot.fingerprint != fingerprints.get(claim_type) or not lake.has(silver_table(claim_type)):
+                    ingest_bronze(lake, claim_type, snapshot)
+                    snapshots[claim_type], fingerprints[claim_type] = snapshot, snapshot.fingerprint
             except (SourceError, SchemaError) as refusal:
-                return SourceAudit(refusal=str(refusal))
+                audits[claim_type] = SourceAudit(refusal=str(refusal))
 
-        outcomes = for_each(spark, CLAIM_TYPES, take_in_if_changed)
-        audits = {kind: audit for kind, audit in outcomes.items() if audit}
+        for_each(spark, CLAIM_TYPES, land_if_changed)
+        delivery = _Delivery(lake, dict(sorted(snapshots.items())))
+        audits = dict(sorted((audits | delivery.validate()).items()))
         counts = {kind: asdict(audit) for kind, audit in audits.items()}
         if not LoadReport(audits).passed:
-            lake.revert(*map(silver_table, audits))
             lake.commit(failed_quality=counts)
             raise LoadFailed(LoadReport(audits))
 
+        delivery.merge_into_silver()
         rebuild = bool(audits) or not all(lake.has(gold_table(name)) for name in GOLD_TABLES)
         quality = lake.state.get("quality", {}) | counts
-        summary = _rebuild_gold(lake, quality) if rebuild else lake.state["summary"]
+        summary = _rebuild_gold(lake, delivery.all_facts(), quality) if rebuild else lake.state["summary"]
         lake.commit(
             incomplete=False, fingerprints=fingerprints, quality=quality, summary=summary, failed_quality=None
         )
@@ -177,52 +182,123 @@ def _lineage(snapshot: Snapshot) -> dict[str, Column]:
     }
 
 
-def _take_in(lake: Draft, claim_type: str, snapshot: Snapshot) -> SourceAudit:
-    """Write Bronze, the next Silver and the quarantine tables into the draft.
-
-    The lines are cleaned once and written where Silver will be. Validation reads back only the columns
-    that it needs, and nothing has to be copied when they pass.
-    """
-    bronze = ingest_bronze(lake, claim_type, snapshot)
-    claims = lines.lines_by_claim({claim_type: bronze})
-    traces = {"row_hash": lines.row_hash({claim_type: bronze}), **_lineage(snapshot)}
-    silver = stage_snapshot(lake, silver_table(claim_type), claims.rows.withColumns(traces))
-    staged_claims = claims.regroup(silver)
-
-    def quarantine(kind: str) -> DataFrame:
-        rejected = compacted(_REJECTS[kind](staged_claims))
-        return row_count(lake.write(quarantine_table(claim_type, kind), rejected))
-
-    line_counts = named(
-        clean_lines=F.count("*"),
-        negative_payment_lines=F.count_if("negative_payment_flag"),
-        missing_provider_lines=F.count_if(F.isnull("provider_id")),
-    )
-    rejects = for_each(lake.spark, _REJECTS, quarantine)
-    totals = fetch_totals({"bronze": row_count(bronze), "silver": silver.agg(*line_counts), **rejects})
-    return SourceAudit(
-        raw_lines=totals["bronze"].rows,
-        exact_duplicates_removed=totals["bronze"].rows - totals["silver"].clean_lines,
-        **totals["silver"].asDict(),
-        **{kind: totals[kind].rows for kind in _REJECTS},
-    )
-
-
-def _rebuild_gold(lake: Draft, quality: Mapping[str, Mapping]) -> dict[str, dict]:
+class _Delivery:
+    """The changed sources of a run on their way from Bronze, where they have landed, to Silver."""
+
+    def __init__(self, lake: Draft, snapshots: Mapping[str, Snapshot]):
+        self._lake, self._snapshots = lake, snapshots
+        self._bronze = {kind: lake.read(bronze_table(kind)) for kind in snapshots}
+        self._silver: dict[str, DataFrame] = {}
+        self._facts: list[DataFrame] = []
+
+    def validate(self) -> dict[str, SourceAudit]:
+        """Audit every source and replace its quarantine tables, whatever else is wrong with it."""
+        if not self._bronze:
+            return {}
+        spark = self._lake.spark
+        claims, raw, self._silver = run_together(
+            spark,
+            self._roll_up,
+            lambda: fetch_totals({kind: row_count(bronze) for kind, bronze in self._bronze.items()}),
+            lambda: {kind: self._silver_lines(kind) for kind in self._bronze},
+        )
+        self._facts = [claims.drop("held", *_WARNINGS)]
+        counts = named(clean_lines=F.sum("line_count"), **{name: F.sum(name) for name in _WARNINGS})
+        totals = claims.groupBy("claim_type").agg(F.struct(*counts), F.bool_or("held")).collect()
+        found = {kind: (figures.asDict(), any_held) for kind, figures, any_held in totals}
+
+        def audit(claim_type: str) -> SourceAudit:
+            figures, any_held = found.get(claim_type, ({}, False))
+            held = claims.where(F.col("held") & (F.col("claim_type") == claim_type)) if any_held else None
+            return SourceAudit(
+                raw_lines=raw[claim_type].rows,
+                exact_duplicates_removed=raw[claim_type].rows - figures.get("clean_lines", 0),
+                **figures,
+                **self._quarantine(claim_type, held),
+                refusal=self._schema_refusal(claim_type),
+            )
+
+        return for_each(spark, self._bronze, audit)
+
+    def merge_into_silver(self) -> None:
+        lake = self._lake
+        for_each(lake.spark, self._silver, lambda kind: stage_snapshot(lake, silver_table(kind), self._silver[kind]))
+
+    def all_facts(self) -> DataFrame:
+        """The facts that validation made of the changed sources, and those of the other Silver tables."""
+        unchanged = [kind for kind in CLAIM_TYPES if kind not in self._bronze]
+        if not unchanged:
+            return stack(self._facts)
+        silver = stack(self._lake.read(silver_table(kind)) for kind in unchanged)
+        return stack([*self._facts, materialize(gold.claim_facts(self._by_claim(silver, unchanged)), "facts")])
+
+    def _roll_up(self) -> DataFrame:
+        claims, state = lines.lines_by_claim(self._bronze), self._lake.state
+        sizes = dict.fromkeys(self._bronze, claims.oversized is None)
+        state["ordinary_claims_only"] = state.get("ordinary_claims_only", {}) | sizes
+        warnings = {name: F.count_if(F.expr(condition)) for name, condition in _WARNINGS.items()}
+        return materialize(gold.judged_facts(claims, **warnings), "claims")
+
+    def _silver_lines(self, claim_type: str) -> DataFrame:
+        return self._traced(claim_type, lines.clean_lines(self._records(claim_type)))
+
+    def _quarantine(self, claim_type: str, held: DataFrame | None) -> dict[str, int]:
+        """Store what is wrong with the ``held`` claims, and count it by kind."""
+        lake, tables = self._lake, {kind: quarantine_table(claim_type, kind) for kind in _REJECTS}
+        if held is None:
+            for kind, rejected in _rejects(SizedGroups("claim_key", self._silver[claim_type])).items():
+                lake.write_empty(tables[kind], rejected.schema)
+            return {}
+        flagged = materialize(held.select("claim_key"), "held-claims")
+        records = self._records(claim_type).join(flagged, "claim_key", "left_semi")
+        suspect = materialize(self._traced(claim_type, lines.clean_lines(records)), "held-lines")
+        rejects = _rejects(self._by_claim(suspect, [claim_type]))
+        return for_each(lake.spark, tables, lambda kind: lake.write(tables[kind], compacted(rejects[kind])).count())
+
+    def _by_claim(self, clean: DataFrame, claim_types: list[str]) -> SizedGroups:
+        """Group lines whose sources were measured before, measuring again only if they had an oversized claim."""
+        if all(map(self._lake.state.get("ordinary_claims_only", {}).get, claim_types)):
+            return SizedGroups("claim_key", clean)
+        return SizedGroups.split(clean, "claim_key")
+
+    def _schema_refusal(self, claim_type: str) -> str | None:
+        try:
+            if self._lake.has(silver_table(claim_type)):
+                check_evolution(self._lake.schema(silver_table(claim_type)), self._silver[claim_type].schema)
+        except SchemaError as refusal:
+            return str(refusal)
+        return None
+
+    def _records(self, claim_type: str) -> DataFrame:
+        return lines.claim_records({claim_type: self._bronze[claim_type]})
+
+    def _traced(self, claim_type: str, clean: DataFrame) -> DataFrame:
+        row_hash = lines.row_hash({claim_type: self._bronze[claim_type]})
+        return clean.withColumns({"row_hash": row_hash, **_lineage(self._snapshots[claim_type])})
+
+
+def _rejects(claims: SizedGroups) -> dict[str, DataFrame]:
+    tables = claims.rows.where(lines.is_invalid()), lines.line_key_conflicts(claims), lines.header_conflicts(claims)
+    return dict(zip(_REJECTS, tables, strict=True))
+
+
+def _rebuild_gold(lake: Draft, facts: DataFrame, quality: Mapping[str, Mapping]) -> dict[str, dict]:
     """Write the five Gold tables into the draft, and return the measures per claim type."""
     silver = read_silver(lake)
-    facts = lake.write(gold_table("fact_claim"), gold.claim_facts(SizedGroups.split(silver, "claim_key")))
-    summary = {row.claim_type: row.asDict() for row in gold.measures(facts, "claim_type").collect()}
-    rolled_up = {kind: figures["claim_lines"] for kind, figures in summary.items()}
+    measures, stored = run_together(
+        lake.spark, gold.measures(facts, "claim_type").collect, silver.groupBy("claim_type").count().collect
+    )
+    rolled_up = {row.claim_type: row.claim_lines for row in measures}
     validated = {kind: counts["clean_lines"] for kind, counts in quality.items()}
-    if rolled_up != validated:
-        raise QualityError(f"Gold would cover {rolled_up} lines, but {validated} were validated")
+    if not rolled_up == validated == dict(stored):
+        raise QualityError(f"Gold would cover {rolled_up} lines of {validated} validated and {dict(stored)} in Silver")
 
-    others = {
+    tables = {
+        "fact_claim": facts,
         "dim_date": gold.date_dimension(facts),
         "dim_provider": gold.provider_dimension(silver),
         "monthly_claims": gold.monthly_claims(facts),
         "provider_claims": gold.provider_claims(facts),
     }
-    for_each(lake.spark, others, lambda name: lake.write(gold_table(name), others[name]))
-    return summary
+    for_each(lake.spark, tables, lambda name: lake.write(gold_table(name), tables[name]))
+    return {row.claim_type: row.asDict() for row in measures}

@@ -94,11 +94,9 @@ class Draft(Release):
         folders = self._save_split("+".join(names), rows.withColumn(_PART, table_of), names)
         return [self._extend(name, rows.schema, folders.get(name)) for name in names]
 
-    def replace_parts(self, name: str, rows: DataFrame, part_of: Column, parts: Collection[str]) -> None:
-        """Replace only the named parts by ``rows``, each of which ``part_of`` assigns to one of them."""
-        written = self._save_split(name, rows.withColumn(_PART, part_of).hint("rebalance", _PART), parts)
-        untouched = {part: path for part, path in self._parts(name).items() if part not in parts}
-        self._set(name, rows.schema, untouched | written)
+    def write_empty(self, name: str, schema: StructType) -> None:
+        """Replace the table by one without rows, which takes no Spark job."""
+        self._set(name, schema, {})
 
     def revert(self, *names: str) -> None:
         """Take back the uncommitted changes to these tables."""

@@ -1,6 +1,7 @@
 """The lakehouse load, export and publication on three hand-written files."""
 
 import shutil
+from dataclasses import astuple
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
@@ -118,6 +119,31 @@ def test_every_source_is_audited_whatever_is_wrong_with_the_others(site):
     assert site.payment() == Decimal("1067.50")
 
 
+def test_a_snapshot_that_breaks_the_schema_is_still_counted_and_quarantined(site):
+    header = "BENE_ID|CLM_ID|CLM_FROM_DT|CLM_THRU_DT|CLM_PMT_AMT|CLM_LINE_NUM"
+    days = "2021-01-01|2021-01-01"
+    records = [f"1|a|{days}|x|1", f"|b|{days}|5|1", f"1|c|{days}|5|1", f"1|c|{days}|-6|1", *[f"1|d|{days}|5|1"] * 2]
+    write_text(site.raw / "outpatient.csv", header, *records)
+    silver_folders = list(Path(site.lake.root).glob("silver/*/*"))
+    with pytest.raises(LoadFailed, match="prvdr_num") as failure:
+        site.load()
+    assert astuple(failure.value.report.audits["OUTPATIENT"])[:-1] == (6, 5, 1, 2, 1, 1, 1, 5)
+    assert values(site.lake.read("quarantine/outpatient/invalid_rows"), "clm_id", "_source_file") == [
+        ("a", "outpatient.csv"), ("b", "outpatient.csv"),
+    ]
+    assert values(site.lake.read("quarantine/outpatient/conflicting_claim_headers"), "claim_key") == ["OUTPATIENT-c"]
+    assert list(Path(site.lake.root).glob("silver/*/*")) == silver_folders
+
+
+def test_stray_quotes_in_remarks_lose_no_claim(site):
+    header = (site.raw / "carrier.csv").read_text().splitlines()[0]
+    remarks = ['"see note', "", "ok", 'cut 5"', ""]
+    records = [f"1|{claim}|2021-01-01|2021-01-01|5|1|0900|5|{remark}" for claim, remark in enumerate(remarks)]
+    write_text(site.raw / "carrier.csv", f"{header}|RMRK_TXT", *records)
+    site.load()
+    assert [remark or "" for _, remark in values(site.lake.read("silver/carrier"), "clm_id", "rmrk_txt")] == remarks
+
+
 def test_a_run_that_dies_while_writing_gold_changes_no_table(spark, site, monkeypatch):
     write_raw_files(site.raw, carrier_payment="95.00")
     tables = site.lake.release().tables

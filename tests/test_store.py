@@ -15,7 +15,7 @@ from claimwright.sources import store as store_module
 from claimwright.sources.files import Location
 from claimwright.sources.lease import writer_lease
 from claimwright.sources.outputs import SUPERSEDED, replace_output
-from claimwright.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, scratch_scope
+from claimwright.sources.scratch import CHECKPOINT_SETTING, LoopTable, materialize, scratch_folder, scratch_scope
 from claimwright.sources.store import TableStore
 from tests.support import values, write_text
 
@@ -64,15 +64,12 @@ def test_appended_parts_are_compacted(spark, store, monkeypatch):
     assert len(store.release().paths("log")) == 3
 
 
-def test_replacing_parts_leaves_the_others_alone(spark, store):
-    part = (F.col("id") % 3).cast("string")
+def test_a_table_can_be_emptied_without_a_job(spark, store):
+    schema = store.write("t", spark.range(3)).schema
     with store.draft() as draft:
-        draft.replace_parts("t", spark.range(6), part, {"0", "1", "2"})
-        untouched = draft.paths("t", {"2"})
-        draft.replace_parts("t", spark.range(9, 10), part, {"0", "1"})
+        draft.write_empty("t", schema)
         draft.commit()
-    assert values(store.read("t"), "id") == [2, 5, 9]
-    assert store.release().paths("t", {"2"}) == untouched
+    assert (store.read("t").columns, store.read("t").count(), store.read("t", 1).count()) == (["id"], 0, 3)
 
 
 def test_merge_updates_inserts_deletes_and_only_ever_widens(spark, store):
@@ -111,7 +108,14 @@ def test_a_writer_that_has_just_died_is_waited_out(spark, tmp_path):
 
 def test_scratch_folders_lie_in_the_checkpoint_folder(spark):
     folder = scratch_folder(spark, "test")
-    assert folder.startswith(spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir())
+    assert folder.startswith(spark.conf.get(CHECKPOINT_SETTING))
+
+
+def test_a_loop_keeps_only_its_last_table(spark):
+    table = LoopTable(spark, "test")
+    first = table.replace(spark.range(3))
+    first_file = Location(spark, first.inputFiles()[0])
+    assert values(table.replace(first.selectExpr("id + 1 as id")), "id") == [1, 2, 3] and not first_file.exists()
 
 
 def test_a_cluster_must_name_a_shared_folder():
