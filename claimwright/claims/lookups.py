@@ -1,4 +1,4 @@
-"""The built-in lookups: statuses, and the plans and denial reasons to use where an insurer supplies none."""
+"""The built-in lookups: statuses, and the plans to use where an insurer supplies none."""
 
 from decimal import Decimal
 
@@ -13,14 +13,6 @@ _PLANS = [
     ("PLAN_STANDARD", "Standard Plan", Decimal("0.04"), Decimal("0.10"), "Mid"),
     ("PLAN_PREMIUM", "Premium Plan", Decimal("0.01"), Decimal("0.05"), "High"),
 ]
-# The standard denial reasons: code, meaning and owning team.
-_DENIAL_REASONS = [
-    ("POLICY_INACTIVE", "No cover was in force when the service was given.", "Policy Operations"),
-    ("TREATMENT_NOT_COVERED", "The plan does not include this treatment.", "Product and Benefits"),
-    ("WAITING_PERIOD", "The member was still within a waiting period.", "Policy Operations"),
-    ("PREAUTH_DENIED", "Advance approval was needed and refused.", "Medical Review"),
-    ("OTHER", "The examiner gave another reason.", "Claims Operations"),
-]
 
 
 def standard_plans(spark: SparkSession) -> DataFrame:
@@ -29,11 +21,6 @@ def standard_plans(spark: SparkSession) -> DataFrame:
     return small_table(spark, _PLANS, schema)
 
 
-def standard_denial_reasons(spark: SparkSession) -> DataFrame:
-    schema = "denial_reason string, denial_description string, business_owner string"
-    return small_table(spark, _DENIAL_REASONS, schema)
-
-
 def status_lookup(spark: SparkSession) -> DataFrame:
     """The statuses as the extract groups and orders them, which is not how the warehouse does."""
     rows = [

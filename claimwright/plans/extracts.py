@@ -1,19 +1,23 @@
 """Writing the business extract as CSV folders."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimwright.claims.extracts import STRATA, extract_sample, with_reporting_fields
 from claimwright.claims.lookups import status_lookup
 from claimwright.claims.vocabulary import OPERATIONS_COLUMNS
 from claimwright.concurrency import for_each
+from claimwright.errors import SourceError
+from claimwright.functions.expressions import sql_name
 from claimwright.operators.constraints import require_columns, require_unique
-from claimwright.operators.frames import named, stack_labelled
+from claimwright.operators.frames import small_table
 from claimwright.operators.sampling import distribution_audit
-from claimwright.sources.outputs import write_csv
+from claimwright.sources.files import Location
+from claimwright.sources.outputs import CSV_OPTIONS, write_csv
 from claimwright.sources.scratch import scratch_scope
+from claimwright.sources.snapshots import explaining_bad_rows
 
 FULL = "claim_operations_full"
 SAMPLE = "claim_operations_sample"
@@ -46,17 +50,29 @@ def export_extracts(
     )
     audits = {
         "sample_distribution": lambda: distribution_audit(records, written[SAMPLE], STRATA),
-        AUDIT: lambda: stack_labelled({name: _audit(written[name]) for name in (FULL, SAMPLE)}, "export_name"),
+        AUDIT: lambda: audit_extracts(spark, output_dir),
     }
     return written | write_all(audits)
 
 
-def _audit(extract: DataFrame) -> DataFrame:
-    rows = F.count("*")
-    return extract.agg(
-        *named(
-            row_count=rows,
-            column_count=F.lit(len(extract.columns)),
-            duplicate_claim_keys=rows - F.countDistinct("claim_key"),
-        )
-    )
+def audit_extracts(spark: SparkSession, folder: str, names: Sequence[str] = (FULL, SAMPLE)) -> DataFrame:
+    """Rows, columns and repeated claim keys of the CSV extracts in any folder, going by their own headers.
+
+    An extract without a claim key, or whose rows or part files disagree with its header, is refused.
+    """
+
+    def audit(name: str) -> tuple:
+        path = f"{folder}/{name}"
+        if not Location(spark, path).exists():
+            raise SourceError(f"Missing extract {path}")
+        extract = spark.read.options(**CSV_OPTIONS, multiLine=True, enforceSchema=False, mode="FAILFAST").csv(path)
+        require_columns(extract, ["claim_key"], path)
+        # Spark checks only the columns that it reads, so the count looks at them all.
+        rows = F.count_if(F.octet_length(F.concat_ws("", *map(sql_name, extract.columns))) >= 0)
+        per_key = extract.groupBy("claim_key").agg(rows.alias("rows"))
+        with explaining_bad_rows(path):
+            row_count, keys = per_key.agg(F.zeroifnull(F.sum("rows")), F.count("*")).first()
+        return name, row_count, len(extract.columns), row_count - keys
+
+    schema = "export_name string, row_count bigint, column_count int, duplicate_claim_keys bigint"
+    return small_table(spark, for_each(spark, names, audit).values(), schema)

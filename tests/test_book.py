@@ -6,12 +6,12 @@ from decimal import Decimal
 import pytest
 
 from claimwright.claims import lookups
-from claimwright.errors import QualityError, SchemaError
+from claimwright.errors import QualityError, SchemaError, SourceError
 from claimwright.plans import extracts
 from claimwright.plans.operations import BOOK_AUDIT, REVISION_QUARANTINE, revise_book, run_adjudication
 from claimwright.sources.store import TableStore
 from claimwright.sources.tables import read_table
-from tests.support import bag, operation, operations_table, revisions_table, values
+from tests.support import bag, operation, operations_table, revisions_table, values, write_text
 
 
 def test_adjudication_stores_a_repeatable_book_and_its_audit(spark, data_root, tmp_path):
@@ -44,9 +44,9 @@ def test_revisions_give_one_book_however_they_are_delivered(spark, tmp_path):
     assert (rejected.revision_id, rejected.broken_rules) == (4, [("NON_NEGATIVE", "copay_amount")])
 
 
-def test_extracts_can_be_read_by_any_csv_reader(spark, tmp_path):
+def test_extracts_can_be_read_by_any_csv_reader(spark, data_root, tmp_path):
     def export(records):
-        plans, reasons = lookups.standard_plans(spark), lookups.standard_denial_reasons(spark)
+        plans, reasons = lookups.standard_plans(spark), read_table(spark, str(data_root / "sf0.001"), "denial_reasons")
         extracts.export_extracts(records, plans, reasons, str(tmp_path))
 
     def read(name):
@@ -71,3 +71,15 @@ def test_extracts_can_be_read_by_any_csv_reader(spark, tmp_path):
         [(extracts.FULL, "25", "54", "0"), (extracts.SAMPLE, "3", "54", "0")]
     )
     assert [len(read(name)) for name in ("plan_lookup", "denial_reason_lookup", "sample_distribution")] == [3, 5, 1]
+
+
+def test_the_audit_counts_what_the_files_hold(spark, tmp_path):
+    # Extracts that are made up, and damaged on purpose.
+    write_text(tmp_path / "narrow/part-0.csv", "CLAIM_KEY,PAID", "a,1", '"b', 'c",2', "a,3")
+    write_text(tmp_path / "narrow/part-1.csv", "CLAIM_KEY,PAID", "a,4")
+    write_text(tmp_path / "empty/part-0.csv", "CLAIM_KEY,PAID,NOTE")
+    assert extracts.audit_extracts(spark, str(tmp_path), ["narrow", "empty"]).collect() == [("narrow", 4, 2, 2), ("empty", 0, 3, 0)]
+    for damaged in (["CLAIM_KEY,OTHER", "d,5"], ["CLAIM_KEY,PAID", "d"]):
+        write_text(tmp_path / "narrow/part-2.csv", *damaged)
+        with pytest.raises(SourceError, match="don't match the header"):
+            extracts.audit_extracts(spark, str(tmp_path), ["narrow"])
