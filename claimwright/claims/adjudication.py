@@ -18,6 +18,7 @@ from claimwright.claims.vocabulary import (
 )
 from claimwright.functions.expressions import decode
 from claimwright.functions.money import to_cents
+from claimwright.operators.ordering import latest_rows
 from claimwright.operators.quantiles import exact_quantile
 from claimwright.sources.scratch import materialize
 
@@ -34,6 +35,9 @@ PREAUTH_APPROVED_BELOW = Decimal("0.86")
 PREAUTH_MISSING_BELOW = Decimal("0.94")
 ANALYSIS_LAG_DAYS = 45
 
+FINDING_ORDER = ["examined_at", "finding_id"]
+ADJUDICATED, NO_FINDING, NO_HEADER = "ADJUDICATED", "NO_FINDING", "NO_HEADER"
+
 _IS_OPEN = "payment_status = 'NOT_READY'"
 _IS_PAID = "payment_status = 'PAID'"
 
@@ -52,10 +56,19 @@ _WATERFALL = {
 }
 
 
-def waiting_claims(headers: DataFrame, findings: DataFrame) -> DataFrame:
-    """The intake: each claim header on which the examiners have reported, with their findings."""
-    reported = [name for name in findings.columns if name not in headers.columns]
-    return headers.join(findings.select("claim_key", *reported), "claim_key")
+def match_findings(headers: DataFrame, findings: DataFrame) -> DataFrame:
+    """Per claim key: its ``header``, its latest ``finding``, and an ``outcome`` that says if either is missing."""
+    latest = latest_rows(findings, ["claim_key"], FINDING_ORDER).select("claim_key", F.struct("*").alias("finding"))
+    claims = headers.select("claim_key", F.struct("*").alias("header"))
+    outcome = F.when(F.isnull("finding"), NO_FINDING).when(F.isnull("header"), NO_HEADER).otherwise(ADJUDICATED)
+    return claims.join(latest, "claim_key", "full").withColumn("outcome", outcome)
+
+
+def waiting_claims(matches: DataFrame) -> DataFrame:
+    """The intake: those of ``match_findings`` that have both a header and a finding."""
+    header, finding = (matches.schema[side].dataType.names for side in ("header", "finding"))
+    reported = (F.col("finding")[name].alias(name) for name in finding if name not in header)
+    return matches.where(F.col("outcome") == ADJUDICATED).select("header.*", *reported)
 
 
 def with_billed_amount(intake: DataFrame) -> DataFrame:

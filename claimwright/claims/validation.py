@@ -55,6 +55,15 @@ def validate_cleaned(cleaned: Mapping[str, DataFrame], history: DataFrame) -> Da
     return grade_checks(catalogue.join(counts, _CHECK, "left").fillna(0))
 
 
+def critically_flawed_claims(cleaned: DataFrame) -> DataFrame:
+    """The ``clm_id``, null included, of each claim of a cleaned dataset that has a row which fails a critical check."""
+    line = next(name for name in LINE_COLUMN.values() if name in cleaned.columns)
+    critical = (offence for name, offence in _row_offences().items() if CLAIM_CHECKS[name][0] == CRITICAL)
+    flawed = (F.count("*") > 1) | F.bool_or(F.greatest(*critical))
+    line_keys = _with_dates(cleaned).groupBy("clm_id", line).agg(flawed.alias("flawed"))
+    return line_keys.where("flawed").select("clm_id").distinct()
+
+
 def grade_checks(checks: DataFrame) -> DataFrame:
     """Add ``status`` and ``failure_percentage`` to checks with a severity, failed rows and total rows."""
     failed = F.col("failed_rows")
@@ -65,18 +74,10 @@ def grade_checks(checks: DataFrame) -> DataFrame:
 
 def _row_checks(rows: DataFrame, history: DataFrame) -> DataFrame:
     """Counts per member and year first, so only one row for each meets the enrolment history."""
-    offences = {
-        "MISSING_BENE_ID": F.isnull("bene_id"),
-        "MISSING_CLM_ID": F.isnull("clm_id"),
-        "INVALID_FROM_DATE": F.expr("clm_from_dt is not null and from_date is null"),
-        "INVALID_THROUGH_DATE": F.expr("clm_thru_dt is not null and thru_date is null"),
-        "CLAIM_DATE_ORDER": F.expr("from_date > thru_date"),
-        "NEGATIVE_PAYMENT_AMOUNT": is_negative_numeral(F.col("clm_pmt_amt")),
-    }
-    dates = {"from_date": parse_date(F.col("clm_from_dt")), "thru_date": parse_date(F.col("clm_thru_dt"))}
+    offences = _row_offences()
     offenders = (F.count_if(offence).alias(name) for name, offence in offences.items())
     member_years = (
-        rows.withColumns(dates)
+        _with_dates(rows)
         .groupBy("dataset_name", "bene_id", F.year("from_date").alias("beneficiary_year"))
         .agg(F.count("*").alias("rows"), *offenders)
     )
@@ -89,6 +90,21 @@ def _row_checks(rows: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
+def _row_offences() -> dict[str, Column]:
+    return {
+        "MISSING_BENE_ID": F.isnull("bene_id"),
+        "MISSING_CLM_ID": F.isnull("clm_id"),
+        "INVALID_FROM_DATE": F.expr("clm_from_dt is not null and from_date is null"),
+        "INVALID_THROUGH_DATE": F.expr("clm_thru_dt is not null and thru_date is null"),
+        "CLAIM_DATE_ORDER": F.expr("from_date > thru_date"),
+        "NEGATIVE_PAYMENT_AMOUNT": is_negative_numeral(F.col("clm_pmt_amt")),
+    }
+
+
+def _with_dates(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({f"{end}_date": parse_date(F.col(f"clm_{end}_dt")) for end in ("from", "thru")})
+
+
 def _line_key_check(rows: DataFrame) -> DataFrame:
     copies = F.col("count")
     keys = rows.groupBy("dataset_name", "clm_id", "line").count()

@@ -1,16 +1,26 @@
 """The jobs that write the book of operations records: adjudication, and applying revisions."""
 
+import logging
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from claimwright.claims.adjudication import adjudicate
+from claimwright.claims import adjudication
+from claimwright.claims.adjudication import FINDING_ORDER, NO_FINDING, NO_HEADER
 from claimwright.claims.book import apply_revisions, audit_operations, unrevised, unsound_revisions
-from claimwright.concurrency import run_together
-from claimwright.operators.constraints import require_unique
-from claimwright.sources.scratch import scratch_scope
-from claimwright.sources.store import TableStore
+from claimwright.concurrency import for_each, run_together
+from claimwright.operators.constraints import require_columns, require_unique
+from claimwright.operators.frames import compacted
+from claimwright.sources.scratch import materialize, scratch_scope
+from claimwright.sources.store import Draft, TableStore
+
+log = logging.getLogger(__name__)
 
 BOOK = "claim_operations"
 BOOK_AUDIT = "audit/claim_operations"
+FINDING_OUTCOMES = "audit/finding_outcomes"
+HEADERS_WITHOUT_FINDING = "unmatched/headers"
+FINDINGS_WITHOUT_HEADER = "unmatched/findings"
 REVISION_QUARANTINE = "quarantine/revisions"
 
 
@@ -18,14 +28,39 @@ def run_adjudication(intake: DataFrame, plans: DataFrame, book_dir: str) -> Data
     """Adjudicate all waiting claims, replace the stored book and its audit, and return the book."""
     spark = intake.sparkSession
     require_unique(intake, ["claim_key"], "The claim intake")
-    require_unique(plans, ["plan_id"], "The list of benefit plans")
     with scratch_scope(spark), TableStore(spark, book_dir).draft() as store:
-        book = store.write(BOOK, adjudicate(intake, plans))
-        store.write(BOOK_AUDIT, audit_operations(book))
+        book = _write_book(store, intake, plans)
         store.commit()
         return book
 
 
+def adjudicate_headers(headers: DataFrame, findings: DataFrame, plans: DataFrame, book_dir: str) -> DataFrame:
+    """Like ``run_adjudication``, for claim headers and the latest of the examiners' findings on each.
+
+    Nothing vanishes: the headers without a finding, the findings without a header, and every claim key's
+    outcome and finding are committed together with the book.
+    """
+    spark = headers.sparkSession
+    require_columns(findings, ["claim_key", *FINDING_ORDER], "The table of findings")
+    require_unique(headers, ["claim_key"], "The header table")
+    with scratch_scope(spark), TableStore(spark, book_dir).draft() as store:
+        matches, outcome = materialize(adjudication.match_findings(headers, findings), "matches"), F.col("outcome")
+        records = {
+            HEADERS_WITHOUT_FINDING: compacted(matches.where(outcome == NO_FINDING).select("header.*")),
+            FINDINGS_WITHOUT_HEADER: compacted(matches.where(outcome == NO_HEADER).select("finding.*")),
+            FINDING_OUTCOMES: matches.select("claim_key", outcome, "finding.finding_id"),
+        }
+        book, counts, _ = run_together(
+            spark,
+            lambda: _write_book(store, adjudication.waiting_claims(matches), plans),
+            lambda: dict(matches.groupBy(outcome).count().collect()),
+            lambda: for_each(spark, records, lambda name: store.write(name, records[name])),
+        )
+        store.commit(outcomes=counts)
+        log.info("Claims by outcome: %s", counts)
+        return book
+
+
 def revise_book(revisions: DataFrame, book_dir: str, opening_book: DataFrame | None = None) -> DataFrame:
     """Apply revisions to the stored book, quarantine the unsound ones, and return the updated book.
 
@@ -46,3 +81,10 @@ def revise_book(revisions: DataFrame, book_dir: str, opening_book: DataFrame | N
         )
         store.commit()
         return store.read(BOOK)
+
+
+def _write_book(store: Draft, intake: DataFrame, plans: DataFrame) -> DataFrame:
+    require_unique(plans, ["plan_id"], "The list of benefit plans")
+    book = store.write(BOOK, adjudication.adjudicate(intake, plans))
+    store.write(BOOK_AUDIT, audit_operations(book))
+    return book
