@@ -10,27 +10,39 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from claimwright.claims import gold, lookups, reports
-from claimwright.claims.adjudication import waiting_claims
 from claimwright.claims.vocabulary import CLAIM_TYPES
 from claimwright.errors import ClaimwrightError
+from claimwright.operators.frames import small_table
 from claimwright.plans import extracts, lakehouse, operations, preparation, profiling, serving
 from claimwright.plans.outcome import Checked
-from claimwright.plans.warehouse import REPORTS, Warehouse
+from claimwright.plans.reporting import REPORT_NAMES, ReportParameters, named_report
+from claimwright.plans.warehouse import Warehouse
 from claimwright.session import build_session
+from claimwright.sources.outputs import CSV_OPTIONS, replace_output
 from claimwright.sources.store import TableStore
 from claimwright.sources.tables import line_table, read_parquet, read_table, stream_parquet
-from claimwright.streaming.deliveries import DEFAULT_BUCKETS, track_snapshots
+from claimwright.streaming.deliveries import compact_snapshots, track_snapshots
 from claimwright.streaming.lines import quarantine_lines, track_monthly_claims
 from claimwright.streaming.queues import track_queues
 from claimwright.streaming.sink import CATCH_UP
 
 log = logging.getLogger(__name__)
 
-SHOWN_ROWS = 200
+PREVIEW_ROWS = 200
 
 type Job = Callable[[SparkSession, Namespace], object]
 _JOBS: list[tuple[Job, tuple[str, ...], dict[str, dict]]] = []
 _SWITCH = {"action": "store_true"}
+_MULTI_LINE = _SWITCH | {"help": "quoted fields may hold line breaks; each file is then read by one task"}
+_OUTPUT = {
+    "output": {"help": "folder to which the executors write all rows, in place of a preview on the screen"},
+    "format": {"choices": ["parquet", "csv"], "default": "parquet"},
+}
+_FILTERS = {"start": {"type": date.fromisoformat}, "end": {"type": date.fromisoformat}, "type": {}, "status": {}}
+_RISK = {
+    "top": {"type": int, "default": reports.DEFAULT_TOP_CLAIMS},
+    "minimum_risk": {"type": Decimal, "default": reports.DEFAULT_MINIMUM_RISK},
+}
 
 
 def job(*arguments: str, **options: dict) -> Callable[[Job], Job]:
@@ -43,10 +55,10 @@ def job(*arguments: str, **options: dict) -> Callable[[Job], Job]:
     return register
 
 
-@job("raw_dir", "lake_dir", force=_SWITCH)
+@job("raw_dir", "lake_dir", force=_SWITCH, multi_line=_MULTI_LINE)
 def load(spark: SparkSession, args: Namespace) -> object:
     """Load the changed claim snapshots through Bronze and Silver to Gold."""
-    return lakehouse.load_lakehouse(spark, args.raw_dir, args.lake_dir, args.force)
+    return lakehouse.load_lakehouse(spark, args.raw_dir, args.lake_dir, args.force, args.multi_line)
 
 
 @job("lake_dir")
@@ -67,47 +79,47 @@ def publish(spark: SparkSession, args: Namespace) -> object:
     return serving.publish_gold(spark, args.export_dir, args.serving_dir)
 
 
-@job("lake_dir", by={"nargs": "*", "default": ["claim_month", "claim_type"], "help": "columns of the claim fact"})
+@job("lake_dir", by={"nargs": "*", "default": ["claim_month", "claim_type"], "help": "columns of the fact"}, **_OUTPUT)
 def measures(spark: SparkSession, args: Namespace) -> object:
     """Show Gold's claims, lines, payment and average payment."""
     facts = TableStore(spark, args.lake_dir).read(lakehouse.gold_table("fact_claim"))
     return gold.measures(facts, *args.by).orderBy(*args.by, "claim_count")
 
 
-@job("lake_dir", top={"type": int, "default": 20})
+@job("lake_dir", top={"type": int, "default": 20}, **_OUTPUT)
 def providers(spark: SparkSession, args: Namespace) -> object:
     """Show the providers with the highest payment in Gold."""
     return gold.top_providers(TableStore(spark, args.lake_dir).read(lakehouse.gold_table("provider_claims")), args.top)
 
 
-@job("raw_dir")
+@job("raw_dir", **_OUTPUT)
 def inventory(spark: SparkSession, args: Namespace) -> object:
     """List the raw files with their sizes."""
     return profiling.file_inventory(spark, args.raw_dir)
 
 
-@job("raw_dir", "work_dir")
+@job("raw_dir", "work_dir", multi_line=_MULTI_LINE, **_OUTPUT)
 def profile(spark: SparkSession, args: Namespace) -> object:
     """Profile the raw claim and enrolment files, and recommend what to do with each column."""
     files = preparation.claim_files(args.raw_dir) | preparation.enrolment_files(spark, args.raw_dir)
-    profiling.profile_sources(spark, files, args.work_dir)
+    profiling.profile_sources(spark, files, args.work_dir, args.multi_line)
     return profiling.plan_cleaning(spark, args.work_dir)
 
 
-@job("raw_dir", "work_dir", stage={"choices": ["clean", "history", "validate", "headers"]})
+@job("raw_dir", "work_dir", stage={"choices": ["clean", "history", "validate", "headers"]}, multi_line=_MULTI_LINE)
 def prepare(spark: SparkSession, args: Namespace) -> object:
     """Clean and validate the raw files and build claim headers, or run just one of these stages."""
     claims, enrolment = preparation.claim_files(args.raw_dir), preparation.enrolment_files(spark, args.raw_dir)
     match args.stage:
         case "clean":
-            return preparation.clean_sources(spark, claims, args.work_dir)
+            return preparation.clean_sources(spark, claims, args.work_dir, args.multi_line)
         case "history":
-            return preparation.build_member_history(spark, enrolment, args.work_dir)
+            return preparation.build_member_history(spark, enrolment, args.work_dir, args.multi_line)
         case "validate":
             return preparation.validate_sources(spark, args.work_dir)
         case "headers":
             return preparation.build_headers(spark, args.work_dir)
-    preparation.prepare(spark, claims, enrolment, args.work_dir).show(truncate=False)
+    preparation.prepare(spark, claims, enrolment, args.work_dir, args.multi_line).show(truncate=False)
     return Checked.evaluate("Preparation", TableStore(spark, args.work_dir).read(preparation.CHECK_RESULTS))
 
 
@@ -119,10 +131,11 @@ def prepare(spark: SparkSession, args: Namespace) -> object:
 )
 def adjudicate(spark: SparkSession, args: Namespace) -> object:
     """Turn a Parquet table of waiting claims into the stored book of operations records, and audit it."""
-    intake = read_parquet(spark, args.intake)
+    intake, plans = read_parquet(spark, args.intake), _plans(spark, args)
     if args.headers:
-        intake = waiting_claims(preparation.ready_headers(spark, args.headers), intake)
-    operations.run_adjudication(intake, _plans(spark, args), args.book_dir)
+        operations.adjudicate_headers(preparation.ready_headers(spark, args.headers), intake, plans, args.book_dir)
+    else:
+        operations.run_adjudication(intake, plans, args.book_dir)
     return Checked.evaluate("The book", TableStore(spark, args.book_dir).read(operations.BOOK_AUDIT))
 
 
@@ -132,19 +145,37 @@ def revise(spark: SparkSession, args: Namespace) -> object:
     return operations.revise_book(read_parquet(spark, args.revisions), args.book_dir).groupBy("action").count()
 
 
-@job("book", "output_dir", plans={}, reasons={}, sample_size={"type": int})
+@job(
+    "book",
+    "output_dir",
+    reasons={"required": True, "help": "Parquet table of denial reasons and the teams that own them"},
+    plans={},
+    sample_size={"type": int},
+)
 def extract(spark: SparkSession, args: Namespace) -> object:
     """Write the business extract of a book, with a sample, lookups and audits, as CSV."""
-    reasons = read_parquet(spark, args.reasons) if args.reasons else lookups.standard_denial_reasons(spark)
-    records, plans = _book(spark, args.book), _plans(spark, args)
+    records, plans, reasons = _book(spark, args.book), _plans(spark, args), read_parquet(spark, args.reasons)
     return extracts.export_extracts(records, plans, reasons, args.output_dir, args.sample_size)[extracts.AUDIT]
 
 
-@job("book", "warehouse_dir", validate_only=_SWITCH)
+@job("extract_dir")
+def audit(spark: SparkSession, args: Namespace) -> object:
+    """Count the rows, columns and repeated keys in the files of an extract."""
+    return extracts.audit_extracts(spark, args.extract_dir)
+
+
+@job(
+    "book",
+    "warehouse_dir",
+    validate_only=_SWITCH,
+    quarantine=_SWITCH | {"help": "set records that break a constraint aside, and load the others"},
+)
 def refresh(spark: SparkSession, args: Namespace) -> object:
     """Refresh the warehouse from a book, or only compare its staging table with that book."""
     warehouse, records = Warehouse(spark, args.warehouse_dir), _book(spark, args.book)
-    return warehouse.check_staging(records) if args.validate_only else warehouse.refresh(records)
+    if args.validate_only:
+        return warehouse.check_staging(records)
+    return warehouse.load_book(records) if args.quarantine else warehouse.refresh(records)
 
 
 @job("warehouse_dir", keys=_SWITCH)
@@ -154,29 +185,26 @@ def check(spark: SparkSession, args: Namespace) -> object:
     return warehouse.check_keys() if args.keys else warehouse.validate()
 
 
-@job("warehouse_dir", name={"choices": REPORTS, "default": "executive_kpis"})
+@job("warehouse_dir", name={"choices": REPORT_NAMES, "default": "executive_kpis"}, **_FILTERS, **_RISK, **_OUTPUT)
 def report(spark: SparkSession, args: Namespace) -> object:
-    """Show the start of a warehouse report, by position or else by its first column."""
-    rows = Warehouse(spark, args.warehouse_dir).report(args.name)
+    """Show or export a warehouse report, by position or else by its first column."""
+    parameters = ReportParameters(_claim_filter(args), args.top, args.minimum_risk)
+    rows = named_report(Warehouse(spark, args.warehouse_dir), args.name, parameters)
     return rows.orderBy("position" if "position" in rows.columns else rows.columns[0])
 
 
-@job("warehouse_dir", start={"type": date.fromisoformat}, end={"type": date.fromisoformat}, type={}, status={})
+@job("warehouse_dir", **_FILTERS, **_OUTPUT)
 def summary(spark: SparkSession, args: Namespace) -> object:
     """Summarise the warehouse's claims, optionally by submission date, claim type and status."""
-    claims = Warehouse(spark, args.warehouse_dir).claims("dim_date", "dim_claim_status")
-    return reports.claims_summary(claims, reports.ClaimFilter(args.start, args.end, args.type, args.status))
+    parameters = ReportParameters(_claim_filter(args))
+    return named_report(Warehouse(spark, args.warehouse_dir), "claims_summary_filtered", parameters)
 
 
-@job(
-    "warehouse_dir",
-    top={"type": int, "default": reports.DEFAULT_TOP_CLAIMS},
-    minimum_risk={"type": Decimal, "default": reports.DEFAULT_MINIMUM_RISK},
-)
+@job("warehouse_dir", **_RISK, **_OUTPUT)
 def risky(spark: SparkSession, args: Namespace) -> object:
-    """Show the most urgent review claims of risky providers."""
-    queue = Warehouse(spark, args.warehouse_dir).report("review_queue")
-    return reports.high_risk_claims(queue, args.top, args.minimum_risk)
+    """Show or export the most urgent review claims of risky providers."""
+    parameters = ReportParameters(top_n=args.top, minimum_risk=args.minimum_risk)
+    return named_report(Warehouse(spark, args.warehouse_dir), "high_risk_claims", parameters)
 
 
 @job(
@@ -185,7 +213,6 @@ def risky(spark: SparkSession, args: Namespace) -> object:
     keep={"choices": ["quarantine", "monthly", "queues", "snapshots"], "required": True},
     every={"help": 'interval such as "1 minute"; without it the job stops once it has caught up'},
     files_per_batch={"type": int, "default": 1000},
-    buckets={"type": int, "default": DEFAULT_BUCKETS, "help": "parts of a new table of snapshots"},
 )
 def watch(spark: SparkSession, args: Namespace) -> object:
     """Keep tables current while Parquet files land in the folders of a line, revision or delivery table."""
@@ -195,7 +222,7 @@ def watch(spark: SparkSession, args: Namespace) -> object:
 
     trigger = {"processingTime": args.every} if args.every else CATCH_UP
     if args.keep == "snapshots":
-        query = track_snapshots(stream("delivered_files"), args.store_dir, args.buckets, trigger)
+        query = track_snapshots(stream("delivered_files"), args.store_dir, trigger)
     elif args.keep == "queues":
         book = read_table(spark, args.tables_dir, "claim_operations")
         query = track_queues(book, stream("operations_revisions"), args.store_dir, trigger)
@@ -205,6 +232,12 @@ def watch(spark: SparkSession, args: Namespace) -> object:
     return query.awaitTermination()
 
 
+@job("store_dir")
+def compact(spark: SparkSession, args: Namespace) -> object:
+    """Rewrite a store of senders' snapshots without the lines of replaced files. Stop its stream first."""
+    return compact_snapshots(spark, args.store_dir)
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run the job that the arguments name, show its outcome, and return the exit status."""
     args = _parser().parse_args(argv)
@@ -212,19 +245,30 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("claimwright").setLevel(logging.INFO)
     try:
         outcome = args.run(SparkSession.getActiveSession() or build_session(args.master), args)
+        if isinstance(outcome, DataFrame):
+            _deliver(outcome, args)
+            return 0
     except ClaimwrightError as refusal:
         log.error("%s", refusal)
         return 1
-    if isinstance(outcome, DataFrame):
-        outcome.show(SHOWN_ROWS, truncate=False)
-        return 0
     if isinstance(outcome, Checked):
-        outcome.results.show(SHOWN_ROWS, truncate=False)
+        outcome.results.show(outcome.results.count(), truncate=False)
     elif outcome is not None:
         print(outcome)
     return 0 if outcome is None or outcome.passed else 1
 
 
+def _deliver(rows: DataFrame, args: Namespace) -> None:
+    """Write a result in full if the job was given an ``--output``; else show it, and say if that cuts it short."""
+    if getattr(args, "output", None):
+        replace_output(rows, args.output, args.format, **(CSV_OPTIONS if args.format == "csv" else {}))
+        return
+    preview = rows.take(PREVIEW_ROWS + 1)
+    small_table(rows.sparkSession, preview, rows.schema).show(PREVIEW_ROWS, truncate=False)
+    if len(preview) > PREVIEW_ROWS:
+        log.warning("This is a preview of %d rows. Pass --output to write them all.", PREVIEW_ROWS)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="claimwright", description=__doc__)
     parser.add_argument("--master", help="Spark master URL, unless spark-submit sets it")
@@ -239,6 +283,10 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _claim_filter(args: Namespace) -> reports.ClaimFilter:
+    return reports.ClaimFilter(args.start, args.end, args.type, args.status)
+
+
 def _plans(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_parquet(spark, args.plans) if args.plans else lookups.standard_plans(spark)
 

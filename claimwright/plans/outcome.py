@@ -28,5 +28,5 @@ class Checked:
         rows = checks.collect()
         failures = [row for row in rows if row.status == "FAIL"]
         if failures:
-            log.warning("%s failed %d of %d checks", what, len(failures), len(rows))
+            log.warning("%s failed %d of %d checks: %s", what, len(failures), len(rows), list(map(tuple, failures)))
         return cls(small_table(checks.sparkSession, rows, checks.schema), failures)

@@ -3,6 +3,7 @@
 Every stage is one commit and can be repeated, so a refresh that stopped anywhere is simply run again.
 """
 
+import logging
 from collections.abc import Collection
 from dataclasses import dataclass
 from decimal import Decimal
@@ -12,19 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimwright.claims import reports, star
-from claimwright.claims.book import COMPLETENESS_RULES
+from claimwright.claims.book import COMPLETENESS_RULES, RECORD_RULES
 from claimwright.claims.star import ALL_DIMENSIONS, DATE_DIMENSION, FACT, POLICY_DIMENSION, RECONCILED_AMOUNTS
 from claimwright.claims.vocabulary import OPERATIONS_DDL
 from claimwright.concurrency import for_each
 from claimwright.errors import QualityError
 from claimwright.functions.money import total_or_zero
-from claimwright.operators.constraints import breaks_any, conform
-from claimwright.operators.frames import fetch_totals, named, row_count, small_table
+from claimwright.operators.constraints import breaks_any, conform, pass_or_fail, rule_breakers
+from claimwright.operators.frames import compacted, fetch_totals, named, row_count, small_table, stack, stack_labelled
 from claimwright.plans.outcome import Checked
 from claimwright.sources.lease import writer_lease
 from claimwright.sources.store import Release, TableStore
 
+log = logging.getLogger(__name__)
+
 STAGING = "staging"
+QUARANTINE = "quarantine"
 
 _STATUS, _PROVIDER = "dim_claim_status", "dim_provider"
 
@@ -63,10 +67,14 @@ class StagingReport:
     source: ControlTotals
     passed: bool
 
+    def require_passed(self) -> None:
+        if not self.passed:
+            raise QualityError(f"Staging turned the source down: {self.source}")
+
 
 @dataclass(frozen=True)
 class FactReport:
-    """The stored fact's claims, and how many of them have negative or disordered amounts."""
+    """The claims of a fact load, and how many of them have negative or disordered amounts."""
 
     claims: int
     bad_amounts: int
@@ -78,7 +86,7 @@ class FactReport:
 
 @dataclass(frozen=True)
 class RefreshReport:
-    """The reports of a refresh's stages. It stops at staging if the source is turned down."""
+    """The reports of a refresh's stages. It stops at the stage that turns the source down."""
 
     staging: StagingReport
     fact: FactReport | None = None
@@ -88,6 +96,24 @@ class RefreshReport:
     def passed(self) -> bool:
         return all(stage and stage.passed for stage in (self.staging, self.fact, self.validation))
 
+    def require_loaded(self) -> None:
+        """Raise unless the source reached the fact. Failed checks of a loaded star are only reported."""
+        self.staging.require_passed()
+        if not self.fact.passed:
+            raise QualityError(f"The fact was refused: {self.fact.bad_amounts} claims have unsound amounts")
+
+
+@dataclass(frozen=True)
+class BookLoadReport:
+    """The refresh from a book's sound records, if it has any, and the reconciliation of the book's totals."""
+
+    refresh: RefreshReport | None
+    reconciliation: Checked
+
+    @property
+    def passed(self) -> bool:
+        return (self.refresh is None or self.refresh.passed) and self.reconciliation.passed
+
 
 def control_totals(records: DataFrame) -> ControlTotals:
     """Count and sum operations records. Only their keys are shuffled."""
@@ -113,13 +139,28 @@ class Warehouse:
             if not staging.passed:
                 return RefreshReport(staging)
             self.load_dimensions()
-            return RefreshReport(staging, self.load_fact(), self.validate())
+            fact = self.load_fact()
+            return RefreshReport(staging, fact, self.validate() if fact.passed else None)
+
+    def load_book(self, book: DataFrame) -> BookLoadReport:
+        """Set the records that break a constraint aside in ``quarantine``, and refresh from the others.
+
+        Fact and quarantine together must then hold the book's claims and money.
+        """
+        records = conform(book, OPERATIONS_DDL, "The book")
+        stored = [self.store.write(QUARANTINE, compacted(rule_breakers(records, RECORD_RULES)))]
+        sound = records.where(~breaks_any(RECORD_RULES))
+        refresh = None if sound.isEmpty() else self.refresh(sound)
+        if refresh and refresh.validation:
+            stored.append(self.store.read(FACT))
+        return BookLoadReport(refresh, Checked.evaluate("The load of the book", _reconcile_book(records, stored)))
 
     def reload_staging(self, source: DataFrame) -> StagingReport:
         """Replace staging by a source with rows, unique keys and no forbidden nulls; else leave it be."""
         records = conform(source, OPERATIONS_DDL, "The operations source")
         expected = control_totals(records)
         if not expected.loadable:
+            log.warning("Staging turned the source down: %s", expected)
             return StagingReport(expected, passed=False)
         with self.store.draft() as draft:
             staged = draft.write(STAGING, records.withColumn("loaded_at", F.current_timestamp()))
@@ -156,19 +197,29 @@ class Warehouse:
                 extend(POLICY_DIMENSION)
             draft.commit(dimension_loads=load)
 
-    def load_fact(self) -> FactReport:
-        """Replace the fact from staging. If a claim is lost or multiplied, raise and keep the old one."""
+    def load_fact(self, accept_bad_amounts: bool = False) -> FactReport:
+        """Replace the fact from staging, or keep the old one.
+
+        A lost or multiplied claim raises. Negative or disordered amounts fail the report, and the fact is then
+        stored only for a caller who accepts them.
+        """
         with self.store.draft() as draft:
-            staging = _staging(draft)
-            fact = draft.write(FACT, star.claim_fact(staging, _dimensions(draft)))
+            fact = draft.write(FACT, _staged_fact(draft))
             loaded = fact.agg(*named(claims=F.count("*"), bad_amounts=F.count_if(~F.col("amounts_ok"))))
-            totals = fetch_totals({STAGING: row_count(staging), FACT: loaded})
+            totals = fetch_totals({STAGING: row_count(_staging(draft)), FACT: loaded})
             report = FactReport(*totals[FACT])
             if report.claims != totals[STAGING].rows:
                 raise QualityError(f"{totals[STAGING].rows} staged claims became {report.claims} fact rows")
-            draft.commit(fact_load_passed=report.passed)
+            if not report.passed:
+                log.warning("The fact load failed: %d claims have unsound amounts", report.bad_amounts)
+            if report.passed or accept_bad_amounts:
+                draft.commit()
             return report
 
+    def staged_fact(self) -> DataFrame:
+        """The fact that the current staging table makes, whether or not a load would store it."""
+        return _staged_fact(self.store.release())
+
     def validate(self) -> Checked:
         """Run every check of the stored star against stored staging."""
         stored = self.store.release()
@@ -208,3 +259,17 @@ def _staging(stored: Release) -> DataFrame:
 
 def _dimensions(stored: Release, names: Collection[str] = ALL_DIMENSIONS) -> dict[str, DataFrame]:
     return {name: stored.read(name) for name in names}
+
+
+def _staged_fact(stored: Release) -> DataFrame:
+    return star.claim_fact(_staging(stored), _dimensions(stored))
+
+
+def _reconcile_book(book: DataFrame, stored: list[DataFrame]) -> DataFrame:
+    """The count and the three money totals of a book, beside those of the tables that it went to."""
+    amounts = [rows.select(*RECONCILED_AMOUNTS) for rows in (book, *stored)]
+    both = stack_labelled({True: amounts[0], False: stack(amounts[1:])}, "in_book").withColumn("claims", F.lit(1))
+    figures = both.unpivot("in_book", ["claims", *RECONCILED_AMOUNTS], "check_name", "figure")
+    sides = {"expected": F.col("in_book"), "actual": ~F.col("in_book")}
+    totals = (total_or_zero(F.when(side, F.col("figure"))).alias(name) for name, side in sides.items())
+    return figures.groupBy("check_name").agg(*totals).withColumn("status", pass_or_fail(F.expr("expected = actual")))

@@ -9,20 +9,25 @@ from claimwright.claims.vocabulary import OPERATIONS_DATES
 from claimwright.errors import QualityError
 from claimwright.functions.money import total, total_or_zero
 from claimwright.operators.frames import named, stack, stack_labelled
-from claimwright.plans.warehouse import STAGING, Warehouse
+from claimwright.plans.reporting import ReportParameters, audit_report, export_reports
+from claimwright.plans.warehouse import QUARANTINE, STAGING, Warehouse
+from claimwright.queries.adjudication import claim_adjudication_run
 from claimwright.queries.common import operations, revisions
 from claimwright.sources.scratch import scratch_folder
 from claimwright.sources.store import Release
 
+EXPORTED_REPORTS = (
+    "claim_overview", "submission_month_trend", "sla_performance", "provider_performance", "review_queue",
+    "claims_summary_filtered", "high_risk_claims",
+)
+
 
 def warehouse_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and totals of every table after a first refresh and after a second one, which must add nothing."""
     warehouse, source = _new_warehouse(spark), operations(spark, data_dir)
     runs = {}
     for run in (1, 2):
-        offered = warehouse.refresh(source).staging
-        if not offered.passed:
-            raise QualityError(f"Staging turned the operations table down: {offered.source}")
+        warehouse.refresh(source).require_loaded()
         runs[run] = _table_sizes(warehouse.store.release())
     warehouse.register_views()
     before = F.lag("row_count", default=0).over(Window.partitionBy("table_name").orderBy("run_no"))
@@ -32,6 +37,33 @@ def warehouse_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def intake_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every waiting claim after adjudication: LOADED into the star, or QUARANTINED with the rules that it breaks."""
+    warehouse = _new_warehouse(spark)
+    report = warehouse.load_book(claim_adjudication_run(spark, data_dir))
+    rules = F.transform("broken_rules", lambda broken: F.concat_ws(":", broken.rule, broken.column_name))
+    listed = F.array_join(F.sort_array(rules), ",")
+    outcomes = {"QUARANTINED": warehouse.store.read(QUARANTINE).withColumn("broken_rules", listed)}
+    if report.refresh:
+        report.refresh.require_loaded()
+        outcomes["LOADED"] = warehouse.overview().withColumnRenamed("provider_id", "primary_provider_id")
+    if not report.reconciliation.passed:
+        raise QualityError(f"Fact and quarantine don't add up to the book: {report.reconciliation.failures}")
+    ids = ["claim_type", "bene_id", "policy_id", "plan_id", "primary_provider_id", "claim_status", "denial_reason"]
+    dates = ["submission_date", "decision_date", "payment_date"]
+    return stack_labelled(outcomes, "outcome").select(
+        "claim_key", "outcome", "broken_rules", *ids, *dates, *RECONCILED_AMOUNTS
+    )
+
+
+def warehouse_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the five views, the summary and the 500 riskiest claims, and measure each in its written files."""
+    warehouse = _new_warehouse(spark)
+    warehouse.refresh(operations(spark, data_dir)).require_loaded()
+    written = export_reports(warehouse, EXPORTED_REPORTS, scratch_folder(spark, "reports"), ReportParameters(top_n=500))
+    return stack_labelled({name: audit_report(report) for name, report in written.items()}, "report_name")
+
+
 def staging_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer staging the book and then the unvalidated revisions; show what each offered and what stayed."""
     warehouse = _new_warehouse(spark)
@@ -66,10 +98,11 @@ def star_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored claim fact with its twelve dimension keys."""
+    """The stored claim fact with its twelve dimension keys; or the refused one, if any amounts are unsound."""
     members = ["beneficiary", "policy", "plan", "provider", "claim_status", "denial_reason"]
     keys = [f"{name}_key" for name in members + OPERATIONS_DATES]
-    fact = _load_star(_new_warehouse(spark), operations(spark, data_dir)).store.read(FACT)
+    warehouse = _stage(_new_warehouse(spark), operations(spark, data_dir))
+    fact = warehouse.store.read(FACT) if warehouse.load_fact().passed else warehouse.staged_fact()
     return fact.select("claim_key", "claim_fact_key", "claim_type", *keys, *RECONCILED_AMOUNTS, "amounts_ok")
 
 
@@ -82,10 +115,10 @@ def star_schema_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The star's checks when freshly LOADED, when STALE behind revised staging, and when RELOADED."""
     warehouse = _load_star(_new_warehouse(spark), operations(spark, data_dir))
     states = {"LOADED": warehouse.validate()}
-    warehouse.reload_staging(_revised_book(spark, data_dir))
+    warehouse.reload_staging(_revised_book(spark, data_dir)).require_passed()
     states["STALE"] = warehouse.validate()
     warehouse.load_dimensions()
-    warehouse.load_fact()
+    warehouse.load_fact(accept_bad_amounts=True)
     states["RELOADED"] = warehouse.validate()
     return stack_labelled({state: checked.results for state, checked in states.items()}, "state")
 
@@ -103,10 +136,15 @@ def _revised_book(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_revisions(unrevised(operations(spark, data_dir)), revisions(spark, data_dir))
 
 
-def _load_star(warehouse: Warehouse, source: DataFrame) -> Warehouse:
-    warehouse.reload_staging(source)
+def _stage(warehouse: Warehouse, source: DataFrame) -> Warehouse:
+    warehouse.reload_staging(source).require_passed()
     warehouse.load_dimensions()
-    warehouse.load_fact()
+    return warehouse
+
+
+def _load_star(warehouse: Warehouse, source: DataFrame) -> Warehouse:
+    """Load a star in order to inspect it. Unsound amounts are logged, and stay in for the inspection to show."""
+    _stage(warehouse, source).load_fact(accept_bad_amounts=True)
     return warehouse
 
 

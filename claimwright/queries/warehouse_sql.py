@@ -1,5 +1,6 @@
 """The warehouse queries, restated in SQL. Surrogate keys are arbitrary, so statements leave them out."""
 
+from claimwright.queries.adjudication_sql import CLAIM_ADJUDICATION_RUN
 from claimwright.queries.common_sql import REVISED_BOOK, union
 
 _DAYS = """unnest([claim_from_date, claim_thru_date, submission_date, decision_date, payment_date,
@@ -122,3 +123,38 @@ STAR_SCHEMA_VALIDATION = f"WITH {_LOADS} " + union(
         _star_checks("RELOADED", "revised", "revised"),
     ]
 )
+
+INTAKE_WAREHOUSE_RUN = f"""
+WITH operations_revisions AS MATERIALIZED (
+        SELECT claim_key AS revision_id, NULL AS revised_at, * FROM ({CLAIM_ADJUDICATION_RUN})),
+    {REVISED_BOOK},
+    broken AS (
+        SELECT claim_key, array_to_string(list_sort(list(rule || ':' || column_name)), ',') AS broken_rules
+        FROM violations GROUP BY claim_key)
+SELECT claim_key, if(broken_rules IS NULL, 'LOADED', 'QUARANTINED') AS outcome, broken_rules, claim_type, bene_id,
+    policy_id, plan_id, primary_provider_id, claim_status, denial_reason, submission_date, decision_date,
+    payment_date, billed_amount, approved_amount, paid_amount
+FROM operations_revisions LEFT JOIN broken USING (claim_key)"""
+
+_FLAGGED = "FROM claim_operations WHERE (manual_review_flag OR fraud_alert_flag OR duplicate_indicator)"
+_RISKIEST = f"""{_FLAGGED} AND provider_risk_score >= 0.70
+    ORDER BY list_position(['CRITICAL', 'HIGH', 'MEDIUM'], review_priority) NULLS LAST,
+        estimated_leakage_amount DESC, claim_key
+    LIMIT 500"""
+# The claims behind each exported report, and its number of rows.
+_EXPORTS = {
+    "claim_overview": ("FROM claim_operations", "count(*)"),
+    "submission_month_trend": ("FROM claim_operations", "count(DISTINCT date_trunc('month', submission_date))"),
+    "sla_performance": ("FROM claim_operations", "count(DISTINCT claim_type)"),
+    "provider_performance": ("FROM claim_operations", "count(DISTINCT primary_provider_id)"),
+    "review_queue": (_FLAGGED, "count(*)"),
+    "claims_summary_filtered": ("FROM claim_operations", "1::BIGINT"),
+    "high_risk_claims": (_RISKIEST, "count(*)"),
+}
+WAREHOUSE_REPORT_EXPORT = union(
+    f"""SELECT '{name}' AS report_name, {rows} AS row_count, count(*) AS claims,
+        if(report_name = 'sla_performance', NULL, coalesce(sum(billed_amount), 0)) AS billed_total,
+        if(report_name = 'claims_summary_filtered', NULL, count(*) FILTER (sla_breach_flag)) AS breached_claims
+    FROM ({claims})"""
+    for name, (claims, rows) in _EXPORTS.items()
+)

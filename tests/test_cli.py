@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from claimwright.cli import main
-from claimwright.plans.operations import BOOK
+from claimwright.plans.operations import BOOK, FINDINGS_WITHOUT_HEADER, HEADERS_WITHOUT_FINDING
 from claimwright.sources.store import TableStore
 from claimwright.streaming.queues import BOARD
 from tests.support import operation, operations_table, revisions_table, values, write_raw_files
@@ -27,8 +27,9 @@ def test_from_raw_files_to_served_gold(spark, tmp_path, capsys):
 def test_from_raw_files_and_findings_to_reports(spark, data_root, tmp_path, capsys):
     raw, tables = write_raw_files(tmp_path / "raw"), data_root / "sf0.001"
     work, findings, book, warehouse = (tmp_path / name for name in ("work", "findings", "book", "warehouse"))
-    examined = spark.read.parquet(str(tables / "claim_intake.parquet")).limit(1)
-    examined.withColumn("claim_key", F.explode(F.lit(["CARRIER-41", "INPATIENT-41"]))).write.parquet(str(findings))
+    examined = spark.read.parquet(str(tables / "examiner_findings.parquet")).limit(1)
+    keys = F.lit(["CARRIER-41", "INPATIENT-41", "carrier-41"])
+    examined.withColumn("claim_key", F.explode(keys)).write.parquet(str(findings))
 
     assert run("prepare", raw, work, "--stage", "headers") == 1
     assert run("adjudicate", findings, book, "--headers", work) == 1
@@ -38,6 +39,8 @@ def test_from_raw_files_and_findings_to_reports(spark, data_root, tmp_path, caps
     assert values(TableStore(spark, book).read(BOOK), "policy_id", "source_cms_payment_amount") == [
         ("POL-0007", 80), ("POL-0008", 1000),
     ]
+    assert values(TableStore(spark, book).read(HEADERS_WITHOUT_FINDING), "claim_key") == ["OUTPATIENT-42"]
+    assert values(TableStore(spark, book).read(FINDINGS_WITHOUT_HEADER), "claim_key") == ["carrier-41"]
 
     assert run("refresh", book, warehouse, "--validate-only") == 1
     assert run("refresh", book, warehouse) == run("refresh", book, warehouse, "--validate-only") == 0
@@ -47,7 +50,22 @@ def test_from_raw_files_and_findings_to_reports(spark, data_root, tmp_path, caps
     assert "approval_rate" in capsys.readouterr().out
 
     assert run("revise", tables / "operations_revisions.parquet", book) == 0
-    assert run("extract", book, tmp_path / "extracts", "--sample-size", 5) == 0
+    extracts, reasons = tmp_path / "extracts", tables / "denial_reasons.parquet"
+    assert run("extract", book, extracts, "--reasons", reasons, "--sample-size", 5) == run("audit", extracts) == 0
+
+
+def test_long_reports_are_written_in_full(spark, tmp_path, caplog):
+    book, warehouse, output = tmp_path / "book", tmp_path / "warehouse", tmp_path / "report"
+    flagged = [operation(f"{number:03}", fraud_alert_flag=True) for number in range(260)]
+    operations_table(spark, *flagged, operation("incomplete", adjuster_id=None)).write.parquet(str(book))
+    assert (run("refresh", book, warehouse), run("report", warehouse)) == (1, 1)
+    assert run("refresh", book, warehouse, "--quarantine") == run("report", warehouse, "--name", "review_queue") == 0
+    assert "preview of 200 rows" in caplog.text
+
+    assert run("report", warehouse, "--name", "review_queue", "--output", output) == 0
+    assert values(spark.read.parquet(str(output)), "claim_key") == [claim["claim_key"] for claim in flagged]
+    assert run("risky", warehouse, "--top", 250, "--minimum-risk", 0.5, "--output", output, "--format", "csv") == 0
+    assert values(spark.read.csv(str(output), header=True), "claim_key") == [f"{number:03}" for number in range(250)]
 
 
 def test_watching_a_landing_folder_until_caught_up(spark, tmp_path):

@@ -21,6 +21,8 @@ WITHOUT_KEYS = {
     warehouse.star_fact_load: warehouse_sql.CLAIM_FACT_WITHOUT_KEYS,
     warehouse.claim_overview: warehouse_sql.CLAIM_OVERVIEW_WITHOUT_KEYS,
 }
+# These refuse a book with unsound amounts.
+NEED_SOUND_AMOUNTS = (warehouse.warehouse_full_refresh, warehouse.warehouse_report_export)
 
 
 def restated_queries():
@@ -37,7 +39,7 @@ STATEMENTS = {query: sql for query, sql in restated_queries() if query.__name__[
 
 
 @pytest.fixture(scope="module", params=["shared", "awkward"])
-def comparisons(request, spark, data_root, awkward_dir):
+def comparisons(request, spark, data_root, awkward_dir, awkward_dir_with_sound_amounts):
     """The finished comparison of each selected query. They run side by side, as each mostly waits on tiny jobs."""
     is_awkward = request.param == "awkward"
     data_dir = awkward_dir if is_awkward else str(data_root / "sf0.001")
@@ -45,7 +47,8 @@ def comparisons(request, spark, data_root, awkward_dir):
 
     def compare(query) -> None:
         arbitrary = SURROGATE_KEYS if query in WITHOUT_KEYS else ()
-        assert_matches_sql(query(spark, data_dir).drop(*arbitrary), data_dir, STATEMENTS[query])
+        tables = awkward_dir_with_sound_amounts if is_awkward and query in NEED_SOUND_AMOUNTS else data_dir
+        assert_matches_sql(query(spark, tables).drop(*arbitrary), tables, STATEMENTS[query])
 
     with treating_small_groups_as_hot(spark) if is_awkward else nullcontext(), ThreadPoolExecutor(4) as pool:
         return {query: pool.submit(compare, query) for query in selected}

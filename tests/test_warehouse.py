@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from claimwright.claims import reports
 from claimwright.claims.star import DIMENSIONS, FACT
-from claimwright.errors import QualityError, SchemaError
-from claimwright.plans.warehouse import REPORTS, Warehouse
-from claimwright.queries.warehouse import star_key_constraints
+from claimwright.errors import QualityError, SchemaError, SourceError
+from claimwright.plans.reporting import audit_report, export_reports
+from claimwright.plans.warehouse import QUARANTINE, REPORTS, Warehouse
+from claimwright.queries import warehouse as queries
 from tests.support import bag, operation, operations_table, values
 
 CLAIMS = (
@@ -77,10 +78,59 @@ def test_the_fact_is_rolled_back_when_a_key_is_missing_from_its_dimension(spark,
     assert FACT not in warehouse.store.release().tables
 
 
+def test_unsound_amounts_leave_the_stored_fact_as_it_was(spark, warehouse, caplog):
+    warehouse.refresh(operations_table(spark, *CLAIMS))
+    report = warehouse.refresh(operations_table(spark, operation("z", copay_amount=Decimal("-0.01"))))
+    assert not report.passed and "1 claims have unsound amounts" in caplog.text
+    assert values(warehouse.store.read(FACT), "claim_key") == ["a", "b", "c"]
+    assert values(warehouse.staged_fact(), "claim_key", "amounts_ok") == [("z", False)]
+
+
+@pytest.mark.parametrize("query", [queries.warehouse_full_refresh, queries.warehouse_report_export])
+def test_a_refresh_from_unsound_amounts_raises(spark, awkward_dir, query):
+    with pytest.raises(QualityError, match="fact was refused"):
+        query(spark, awkward_dir)
+
+
+@pytest.mark.parametrize(
+    "query", [queries.star_fact_load, queries.claim_overview, queries.star_schema_validation, queries.star_key_constraints]
+)
+def test_star_queries_raise_when_staging_is_refused(spark, tmp_path, query):
+    operations_table(spark, operation("z", adjuster_id=None)).write.parquet(str(tmp_path / "claim_operations.parquet"))
+    with pytest.raises(QualityError, match="Staging turned the source down"):
+        query(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("sound", [CLAIMS, ()])
+def test_a_book_is_split_between_fact_and_quarantine(spark, warehouse, sound):
+    broken = operation("z", bene_id=None, paid_amount=Decimal(9))
+    report = warehouse.load_book(operations_table(spark, *sound, broken))
+    assert report.passed and (FACT in warehouse.store.release().tables) == bool(sound)
+    assert values(report.reconciliation.results, "check_name", "actual") == [
+        ("approved_amount", Decimal("0.5") * (len(sound) + 1)),
+        ("billed_amount", 100 * (len(sound) + 1)),
+        ("claims", len(sound) + 1),
+        ("paid_amount", Decimal("0.5") * len(sound) + 9),
+    ]
+    (rejected,) = warehouse.store.read(QUARANTINE).collect()
+    assert rejected == (*broken.values(), [("NOT_NULL", "bene_id"), ("HIERARCHY", "paid_amount")])
+
+
+def test_an_export_replaces_the_earlier_one_even_with_no_rows(spark, warehouse, tmp_path):
+    with pytest.raises(SourceError, match="no table fact_claim"):
+        export_reports(warehouse, ["review_queue"], str(tmp_path))
+    for claims, figures in ((CLAIMS, (1, 1, 100, 0)), (CLAIMS[:1], (0, 0, 0, 0))):
+        warehouse.refresh(operations_table(spark, *claims))
+        assert audit_report(export_reports(warehouse, ["review_queue"], str(tmp_path))["review_queue"]).first() == figures
+    with pytest.raises(SourceError, match="Unknown report"):
+        export_reports(warehouse, ["profits"], str(tmp_path))
+
+
 def test_every_check_reports_its_own_violations(spark, warehouse):
     overpaid, moved = operation("d", paid_amount=Decimal(9)), operation("e", plan_id="OTHER")
     report = warehouse.refresh(operations_table(spark, *CLAIMS, overpaid, moved))
     assert (report.passed, report.fact.bad_amounts) == (False, 1)
+    assert not warehouse.load_fact(accept_bad_amounts=True).passed
 
     fact = warehouse.store.read(FACT)
     warehouse.store.write(FACT, fact.where("claim_key > 'b'").union(fact.where("claim_key = 'c'")))
@@ -95,7 +145,7 @@ def test_an_empty_star_fails_only_its_row_count(warehouse):
 
 
 def test_a_loaded_star_keeps_all_its_keys(spark, awkward_dir):
-    assert values(star_key_constraints(spark, awkward_dir), "violations", "status") == [(0, "PASS")] * 30
+    assert values(queries.star_key_constraints(spark, awkward_dir), "violations", "status") == [(0, "PASS")] * 30
 
 
 def test_broken_keys_are_counted_by_row(spark, warehouse):
