@@ -1,4 +1,4 @@
-"""Leads for payment integrity: double billing, hospital stays, inflated charges and linked providers."""
+"""Leads for payment integrity: double billing, hospital stays, overpayments, inflated charges and linked providers."""
 
 from decimal import Decimal
 
@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from claimwright.claims.vocabulary import UNKNOWN_PROVIDER
 from claimwright.functions.calendar import days_spanned
 from claimwright.functions.money import total
+from claimwright.functions.parsing import parse_date
 from claimwright.functions.text import normalized
 from claimwright.operators.components import component_roots
-from claimwright.operators.frames import named
+from claimwright.operators.frames import named, stack_labelled
 from claimwright.operators.joins import join_lookup
 from claimwright.operators.ordering import with_previous
 from claimwright.operators.quantiles import exact_quantile
@@ -73,6 +74,32 @@ def hospital_stays(facts: DataFrame, readmission_days: int = 30) -> DataFrame:
     )
 
 
+def overpayments(facts: DataFrame, history: DataFrame) -> DataFrame:
+    """The paid claims for service AFTER_DEATH of the member, or for outpatient care DURING_STAY in a hospital.
+
+    A stay is listed under each of its months, so a claim meets only its member's stays of that month.
+    """
+    shown = ["claim_type", "bene_id", "primary_provider_key", "claim_from_date"]
+    claims = materialize(facts.select("claim_key", *shown, "claim_thru_date", "claim_payment_amount"), "claims")
+    paid = claims.where("claim_payment_amount > 0")
+
+    died = history.select("bene_id", parse_date(F.col("bene_death_dt")).alias("day")).dropna()
+    deaths = died.groupBy("bene_id").agg(F.max("day").alias("evidence_date"))
+    stays = hospital_stays(claims.where("claim_type = 'INPATIENT'")).selectExpr(
+        "bene_id",
+        "admission_date as evidence_date",
+        "discharge_date",
+        "explode(sequence(trunc(admission_date, 'month'), discharge_date, interval 1 month)) as month",
+    )
+    visits = paid.where("claim_type = 'OUTPATIENT'").withColumn("month", F.trunc("claim_from_date", "month"))
+    leads = {
+        "AFTER_DEATH": join_lookup(paid, deaths, ["bene_id"], "inner"),
+        "DURING_STAY": visits.join(stays, ["bene_id", "month"]).where("claim_from_date < discharge_date"),
+    }
+    found = stack_labelled(leads, "reason").where("claim_from_date > evidence_date")
+    return found.select("claim_key", "reason", *shown, "evidence_date", "claim_payment_amount")
+
+
 def charge_benchmark(accepted: DataFrame) -> DataFrame:
     """Each provider's line charges beside the exact median charges for the same procedures."""
     charge, lines, median = F.col("charge"), F.col("lines"), F.col("median")

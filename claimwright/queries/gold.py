@@ -58,3 +58,8 @@ def member_year_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Use and payment per covered member month, by enrolment year and state."""
     history = member_history(spark, data_dir, RECORD_ID, "state_code", "bene_hi_cvrage_tot_mons")
     return members.spend_per_member_month(claim_facts(spark, data_dir), history, RECORD_ID)
+
+
+def member_cost_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each year's payment goes to the costliest members, and which tier they are in a year later."""
+    return members.cost_concentration(claim_facts(spark, data_dir))

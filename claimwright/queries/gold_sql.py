@@ -75,3 +75,19 @@ SELECT beneficiary_year, state_code, count(*) AS members,
     sum(spend[2]) AS claim_payment_amount,
     {quotient("claim_payment_amount", "member_months")} AS payment_per_member_month
 FROM enrolled GROUP BY beneficiary_year, state_code"""
+
+MEMBER_COST_CONCENTRATION = f"""
+WITH {LAKEHOUSE},
+    costs AS (
+        SELECT bene_id, claim_year, count(*) AS claims, sum(claim_payment_amount) AS cost,
+            100 * (rank() OVER (PARTITION BY claim_year ORDER BY cost DESC) - 1)
+                // count(*) OVER (PARTITION BY claim_year) AS dearer
+        FROM fact GROUP BY bene_id, claim_year),
+    tiers AS (
+        SELECT *, CASE WHEN dearer < 1 THEN 'TOP_1' WHEN dearer < 5 THEN 'TOP_5' WHEN dearer < 20 THEN 'TOP_20'
+            WHEN dearer < 50 THEN 'TOP_50' ELSE 'REST' END AS tier
+        FROM costs)
+SELECT own.claim_year, own.tier, coalesce(later.tier, 'NONE') AS next_tier, count(*) AS members,
+    sum(own.claims)::BIGINT AS claim_count, sum(own.cost) AS payment, coalesce(sum(later.cost), 0) AS next_payment
+FROM tiers AS own LEFT JOIN tiers AS later ON later.bene_id = own.bene_id AND later.claim_year = own.claim_year + 1
+GROUP BY ALL"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimwright.claims import investigations
 from claimwright.claims.lines import accepted_lines
-from claimwright.queries.common import claim_facts, claim_lines, operations
+from claimwright.queries.common import claim_facts, claim_lines, member_history, operations
 from claimwright.sources.tables import read_table
 
 
@@ -18,6 +18,11 @@ def inpatient_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     return investigations.hospital_stays(claim_facts(spark, data_dir, ["INPATIENT"]))
 
 
+def overpayment_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid claims to recover: for service after the member's death, or for outpatient care during a hospital stay."""
+    return investigations.overpayments(claim_facts(spark, data_dir), member_history(spark, data_dir, "bene_death_dt"))
+
+
 def provider_charge_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's professional charges against the median charges for the same procedures."""
     return investigations.charge_benchmark(accepted_lines(claim_lines(spark, data_dir, ["CARRIER"])))

@@ -1,6 +1,6 @@
 """The payment-integrity queries, restated in SQL."""
 
-from claimwright.queries.common_sql import LAKEHOUSE
+from claimwright.queries.common_sql import HISTORY, LAKEHOUSE, day
 
 SUSPECTED_DUPLICATE_CLAIMS = """
 SELECT claim_key, lag(claim_key) OVER alike AS earlier_claim_key,
@@ -28,6 +28,18 @@ SELECT claims.bene_id, admission_date, max(claim_thru_date) AS discharge_date,
 FROM claims ASOF JOIN admissions ON claims.bene_id = admissions.bene_id AND claim_from_date >= admission_date
 GROUP BY claims.bene_id, admission_date"""
 
+OVERPAYMENT_LEADS = f"""
+WITH {LAKEHOUSE}, {HISTORY},
+    periods AS (
+        SELECT 'AFTER_DEATH' AS reason, bene_id, max({day("bene_death_dt")}) AS evidence_date, NULL AS discharge_date
+        FROM history GROUP BY bene_id
+        UNION ALL SELECT 'DURING_STAY', bene_id, admission_date, discharge_date FROM ({INPATIENT_STAYS}))
+SELECT claim_key, reason, claim_type, bene_id, primary_provider_key, claim_from_date, evidence_date,
+    claim_payment_amount
+FROM fact JOIN periods USING (bene_id)
+WHERE claim_payment_amount > 0 AND claim_from_date > evidence_date
+    AND (reason = 'AFTER_DEATH' OR claim_type = 'OUTPATIENT' AND claim_from_date < discharge_date)"""
+
 PROVIDER_CHARGE_BENCHMARK = f"""
 WITH {LAKEHOUSE},
     charges AS (

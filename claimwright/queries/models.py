@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from claimwright.models.anomalies import anomaly_scores
 from claimwright.models.forecast import forecast_volume
+from claimwright.models.reserves import chain_ladder, payment_triangle
 from claimwright.models.review_risk import LABEL, Scorecard
-from claimwright.queries.common import claim_facts, operations, scratch_store
+from claimwright.queries.common import claim_facts, operations, scratch_store, stored
 
 HELD_OUT_FROM = date(2023, 1, 1)
+RESERVING_DATE = date(2023, 12, 31)
 
 
 def review_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,3 +32,8 @@ def claim_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def claim_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """All validated claims, ranked by how far their charges, procedures and lines lie from their peers'."""
     return anomaly_scores(claim_facts(spark, data_dir))
+
+
+def unpaid_claim_reserves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chain-ladder reserve of each claim type and service month, from the stored triangle of payments."""
+    return chain_ladder(stored("payment_triangle", payment_triangle(operations(spark, data_dir), RESERVING_DATE)))
