@@ -1,10 +1,6 @@
 """Running Arrow code inside Spark tasks."""
 
-import io
 from collections.abc import Callable, Iterator
-from pathlib import Path
-from weakref import WeakSet
-from zipfile import ZipFile
 
 import numpy as np
 import pyarrow as pa
@@ -14,19 +10,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from claimwright.sources.scratch import application_folder
+from claimwright.sources.shipping import ship_library
 
 # Work arrays are a small multiple of the text at hand, so this bounds a task's memory.
 SLICE_BYTES = 4 << 20
 
-_equipped_contexts: WeakSet = WeakSet()
-
 
 def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[list]], schema: str
 ) -> DataFrame:
     """Run ``work`` over each partition's batches. It yields lists of columns, in the order of ``schema``."""
-    _ship_library(rows.sparkSession)
+    ship_library(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_fields = to_arrow_schema(fields)
 
@@ -39,7 +33,7 @@ def map_batches(
 
 def text_function(spark: SparkSession, work: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
     """A column function that runs ``work`` on slices of its arguments, of which the first is a text."""
-    _ship_library(spark)
+    ship_library(spark)
 
     def run(*columns: pa.Array) -> pa.Array:
         parts = [work(*(column[rows] for column in columns)) for rows in text_slices(columns[0])]
@@ -64,21 +58,3 @@ def slices_by_weight(weights: np.ndarray, limit: int) -> list[slice]:
     stretch = (np.cumsum(weights, dtype=np.int64) - weights) // limit
     cuts = [*np.flatnonzero(np.diff(stretch, prepend=-1)).tolist(), len(weights)]
     return list(map(slice, cuts, cuts[1:]))
-
-
-def _ship_library(spark: SparkSession) -> None:
-    """Let executors, present and future, import this library even where it is not installed."""
-    if spark.sparkContext in _equipped_contexts:
-        return
-    package = Path(__file__).parents[1]
-    # A library that runs from an archive was submitted with --py-files and is on the executors already.
-    if package.is_dir():
-        content = io.BytesIO()
-        with ZipFile(content, "w") as archive:
-            for source in sorted(package.rglob("*.py")):
-                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        folder = application_folder(spark, "library")
-        shipped = folder / f"{folder.name}.zip"
-        shipped.write_bytes(content.getvalue())
-        spark.sparkContext.addPyFile(str(shipped))
-    _equipped_contexts.add(spark.sparkContext)
