@@ -17,6 +17,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
@@ -27,19 +28,37 @@ from claimwright.llm.tasks import map_batches, sliced, text_function
 from claimwright.llm.words import LINE_FEED, SPACE, Words
 from claimwright.operators.joins import join_lookup
 
-MIN_SENTENCES = 2
-MIN_WORDS = 20
-
 _SENTENCE_ENDS = list(b".!?")
 _CLOSING_MARKS = list(b"\"')]")
+# Knuth's multiplier, which scatters the sums of words' bytes over 32 bits.
+_SCATTER = 2654435761
+_SPANS = "high long, low long, id_rank long, text_hash long, span int"
 _EDIT = "struct<text string, n_sentences long, n_removed long, removed_ranges array<struct<start long, end long>>>"
 
 
-def remove_repeated_spans(docs: DataFrame, min_sentences: int = MIN_SENTENCES, min_words: int = MIN_WORDS) -> DataFrame:
-    """Remove the sentences of every run of ``min_sentences`` sentences and ``min_words`` words seen before.
+@dataclass(frozen=True)
+class SpanRule:
+    """A span has at least ``min_sentences`` sentences and ``min_words`` words.
+
+    A sentence ends with a word that ends in ``.``, ``!`` or ``?``, or at a line break. A long one counts as
+    several: of any ``run_on_words`` words in a row that end none, the one with the least hash does. Those cuts
+    depend on nearby words alone, so a passage of over 50 words holds a whole span by default, even if it lacks
+    punctuation or was pasted into the middle of a sentence.
+    """
+
+    min_sentences: int = 2
+    min_words: int = 20
+    run_on_words: int = 16
+
+    def __post_init__(self):
+        if min(self.min_sentences, self.run_on_words) < 1:
+            raise ValueError("min_sentences and run_on_words must be positive")
+
 
-    A sentence ends with a word that ends in ``.``, ``!`` or ``?``, or at a line break. Runs are equal if
-    their sentences are, white space aside. "Before" is earlier in the same document or in an earlier one.
+def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
+    """Remove the sentences of every span that came before, in the same document or in an earlier one.
+
+    Spans are equal if their sentences are, white space aside.
 
     Returns per input row ``doc_id``, the remaining ``text``, ``n_sentences`` before the removal,
     ``n_removed``, the ``removed_ranges`` of bytes in the original text, and the input row as ``document``.
@@ -48,11 +67,8 @@ def remove_repeated_spans(docs: DataFrame, min_sentences: int = MIN_SENTENCES, m
     a hash orders different texts of one id. Rows equal in id and text are one document and get one result
     each, the same. Other columns only travel in ``document``. An empty table gives an empty result.
     """
-    if min_sentences < 1:
-        raise ValueError("A span has one sentence at least")
-    rule = SpanRule(min_sentences, min_words)
     texts = docs.select(*key_columns(), F.col("text").cast("string"))
-    spans = map_batches(texts, partial(_hash_spans, rule), "high long, low long, id_rank long, text_hash long, span int")
+    spans = map_batches(texts, partial(_hash_spans, rule), _SPANS)
     firsts = spans.groupBy("high", "low").agg(F.min(F.struct(*KEY, "span")).alias("first")).select("first.*")
     # A document's list is shorter than its text.
     owned = firsts.groupBy(*KEY).agg(F.collect_list("span").alias("first_spans"))
@@ -64,18 +80,13 @@ def remove_repeated_spans(docs: DataFrame, min_sentences: int = MIN_SENTENCES, m
     return edited.select(F.col("document.doc_id").cast("long").alias("doc_id"), "edit.*", "document")
 
 
-@dataclass(frozen=True)
-class SpanRule:
-    min_sentences: int
-    min_words: int
-
-
 class _Spans:
     """The sentences and spans of some texts. Span ``i`` runs from sentence ``starts[i]`` up to ``ends[i]``."""
 
     def __init__(self, texts: pa.Array, rule: SpanRule):
         self.words = Words(texts)
         self.closes_sentence = _closes_sentence(self.words)
+        self.closes_sentence[_run_on_cuts(self.words, self.closes_sentence, rule.run_on_words)] = True
         self.first_words = np.concatenate(([0], np.flatnonzero(self.closes_sentence) + 1))
         self.sentence_bounds = np.searchsorted(self.first_words, self.words.bounds)
         self.sentence_owners = owners_of(self.sentence_bounds)
@@ -112,6 +123,20 @@ def _closes_sentence(words: Words) -> np.ndarray:
     return closes
 
 
+def _run_on_cuts(words: Words, closes: np.ndarray, window: int) -> np.ndarray:
+    """The first word of least hash in each ``window`` of words none of which closes a sentence."""
+    last_words = np.flatnonzero(closes)
+    open_words = np.diff(last_words, prepend=-1) - 1
+    sizes = open_words[open_words >= window]
+    members = ranges(last_words[open_words >= window] - sizes, sizes)
+    if not len(members):
+        return members
+    lengths = (words.ends - words.starts)[members]
+    sums = np.add.reduceat(words.data[ranges(words.starts[members], lengths)], bounds_of(lengths)[:-1], dtype=np.uint32)
+    firsts = ranges(bounds_of(sizes)[:-1], sizes - window + 1)
+    return members[firsts + sliding_window_view(sums * np.uint32(_SCATTER), window)[firsts].argmin(axis=1)]
+
+
 def _hash_spans(rule: SpanRule, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     for batch in sliced(batches):
         spans = _Spans(batch["text"], rule)

@@ -1,31 +1,32 @@
 import random
 import re
+from itertools import pairwise
 
 import pytest
 
-from claimwright.llm.span_dedup import remove_repeated_spans
-from tests.llm.corpora import odd_rows, prose, table, tally
+from claimwright.llm.span_dedup import SpanRule, remove_repeated_spans
+from tests.llm.corpora import invent_words, odd_rows, prose, table, tally
 
 PASSAGE = prose(1, 70)
 
 
-def sentences_of(text):
+def sentences_of(text, window):
     """Each sentence's words, and its place with the white space after it."""
-    sentences, words, start = [], [], None
-    for word in re.finditer(r"([^ \t-\r]+)([ \t-\r]*)", text):
-        start = word.start() if start is None else start
-        words.append(word[1])
-        if re.search(r"[.!?][\"')\]]?$", word[1]) or "\n" in word[2] or word.end() == len(text):
-            sentences.append((tuple(words), start, word.end()))
-            words, start = [], None
-    return sentences
+    words = list(re.finditer(r"([^ \t-\r]+)([ \t-\r]*)", text))
+    ends = {place + 1 for place, word in enumerate(words) if re.search(r"[.!?][\"')\]]?$", word[1]) or "\n" in word[2]}
+    ends |= {0, len(words)}
+    hashes = [sum(word[1].encode()) * 2654435761 % 2**32 for word in words]
+    run_ons = [range(start, start + window) for start in range(len(words))]
+    ends |= {min(run, key=hashes.__getitem__) + 1 for run in run_ons if not any(place + 1 in ends for place in run)}
+    sentences = (words[start:end] for start, end in pairwise(sorted(ends)))
+    return [(tuple(word[1] for word in sentence), sentence[0].start(), sentence[-1].end()) for sentence in sentences]
 
 
-def without_repeats(rows, min_sentences, min_words):
+def without_repeats(rows, min_sentences, min_words, run_on_words):
     """Try every run of sentences of every length."""
     seen, results = set(), {}
     for doc_id, text in sorted(rows):
-        sentences, covered = sentences_of(text), set()
+        sentences, covered = sentences_of(text, run_on_words), set()
         for first in range(len(sentences)):
             for end in range(first + min_sentences, len(sentences) + 1):
                 run = tuple(words for words, _, _ in sentences[first:end])
@@ -38,17 +39,15 @@ def without_repeats(rows, min_sentences, min_words):
     return results
 
 
-@pytest.mark.parametrize("min_sentences, min_words", [(2, 20), (3, 0), (1, 9)])
-def test_matches_all_runs_of_all_lengths(spark, min_sentences, min_words):
+@pytest.mark.parametrize("rule", [(2, 20, 16), (3, 0, 1000), (1, 9, 4)])
+def test_matches_all_runs_of_all_lengths(spark, rule):
     chance = random.Random(3)
     stock = [prose(seed, size, 1e9) for seed, size in enumerate((1, 2, 6, 11, 24))] + ['"Quoted!"', "no end"]
     gaps = [" ", "  ", "\n", " \n\t"]
-    rows = [
-        (doc_id, chance.choice(["", " "]) + "".join(chance.choice(stock) + chance.choice(gaps) for _ in range(doc_id % 14)))
-        for doc_id in range(120)
-    ]
-    found = remove_repeated_spans(table(spark, rows), min_sentences, min_words).collect()
-    assert {row.doc_id: (row.text, row.n_sentences, row.n_removed) for row in found} == without_repeats(rows, min_sentences, min_words)
+    spaced = [sentence + gap for sentence in stock for gap in gaps] + [" "]
+    rows = [(doc_id, "".join(chance.choices(spaced, k=doc_id % 14))) for doc_id in range(120)]
+    found = remove_repeated_spans(table(spark, rows), SpanRule(*rule)).collect()
+    assert {row.doc_id: (row.text, row.n_sentences, row.n_removed) for row in found} == without_repeats(rows, *rule)
     assert any(0 < row.n_removed < row.n_sentences for row in found)
     for row in found:
         content = bytearray(row.document.text.encode())
@@ -64,6 +63,15 @@ def test_a_passage_in_a_third_of_the_documents_survives_once(spark):
     assert texts == {doc_id: " ".join(parts) for doc_id, parts in own.items()} | {1: rows[1][1]}
 
 
+def test_a_passage_without_punctuation_is_found_inside_a_sentence(spark):
+    def pasted(doc_id):
+        own = invent_words(1000 + doc_id, 60)
+        return " ".join(own[:30] + invent_words(doc_id // 2, 51) + own[30:])
+
+    trimmed = remove_repeated_spans(table(spark, [(doc_id, pasted(doc_id)) for doc_id in range(400)]))
+    assert {row.doc_id for row in trimmed.where("n_removed > 0").collect()} == set(range(1, 400, 2))
+
+
 def test_odd_rows_are_left_alone(spark):
     docs = table(spark, odd_rows())
     trimmed = remove_repeated_spans(docs)
