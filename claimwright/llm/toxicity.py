@@ -27,7 +27,10 @@ _PRIOR_CURVE = np.array([-5.0, 2.0, 3.0])
 _PRIOR_STRENGTH = 0.1
 # Density is per hundred words, of a text that is taken to be this much longer.
 _PADDING_WORDS = 20
-_HIT = pa.struct({"position": pa.int64(), "word": pa.string(), "term": pa.string(), "edits": pa.int32(), "score": pa.float64()})
+_STEM_LENGTHS = (5, 6, 7)
+_HIT = pa.struct(
+    {"position": pa.int64(), "word": pa.string(), "term": pa.string(), "edits": pa.int32(), "score": pa.float64()}
+)
 _ASSESSMENT = (
     "struct<score double, n_words long, evidence double,"
     " hits array<struct<position long, word string, term string, edits int, score double>>>"
@@ -44,7 +47,7 @@ class ToxicityModel:
 class FitSettings:
     """The bounds of a fit, and what makes a word a term.
 
-    At most ``max_labels`` labelled documents are used, drawn by a hash of their id. A term must be
+    At most ``max_labels`` labelled documents are used, drawn by a hash of their id. A term, or its stem, must be
     ``min_rate_ratio`` times as frequent in the toxic ones, with a log likelihood ratio of ``min_significance``.
     The model keeps the ``max_terms`` most significant, besides any ``known_terms``, and the
     ``max_ordinary_words`` most frequent look-alikes from the other documents.
@@ -115,18 +118,7 @@ def _learn_lexicon(examples: DataFrame, settings: FitSettings) -> Lexicon:
     sightings = map_batches(examples.drop("doc_id"), _sight_words, "word string, toxic_context long, clean long")
     per_word = named(toxic=F.count_distinct("toxic_context"), clean=F.sum("clean"))
     uses = materialize(sightings.groupBy("word").agg(*per_word), "word-uses")
-    all_toxic, all_clean = uses.agg(F.sum("toxic"), F.sum("clean")).first()
-
-    weights = {}
-    if all_toxic and all_clean:
-        toxic, clean = F.col("toxic"), F.col("clean")
-        expected = (toxic + clean) / (all_toxic + all_clean)
-        significance = _surprise(toxic, expected * all_toxic) + _surprise(clean, expected * all_clean)
-        frequent = toxic / all_toxic >= settings.min_rate_ratio * clean / all_clean
-        terms = uses.where(frequent & (significance >= settings.min_significance)).orderBy(significance.desc(), "word")
-        # A term's weight is the toxic share of its uses, less for one that was seen only a few times.
-        weights = dict(terms.limit(settings.max_terms).select("word", toxic / (toxic + clean + 3)).collect())
-    weights |= dict.fromkeys(map(str.lower, settings.known_terms), 1.0)
+    weights = _term_weights(uses, settings) | dict.fromkeys(map(str.lower, settings.known_terms), 1.0)
 
     resembles_term = text_function(examples.sparkSession, partial(is_misspelling, tuple(weights)), "boolean")
     ordinary = uses.where("clean > 1").where(resembles_term("word")).orderBy(F.desc("clean"), "word")
@@ -134,6 +126,30 @@ def _learn_lexicon(examples: DataFrame, settings: FitSettings) -> Lexicon:
     return Lexicon(tuple(weights), tuple(weights.values()), ordinary_words)
 
 
+def _term_weights(uses: DataFrame, settings: FitSettings) -> dict[str, float]:
+    """The words that mark toxic texts, alone or together with the others of their stem.
+
+    A term's weight is the toxic share of those uses, less if they are few.
+    """
+    all_toxic, all_clean = uses.agg(F.sum("toxic"), F.sum("clean")).first()
+    if not (all_toxic and all_clean):
+        return {}
+    toxic, clean, word = F.col("toxic"), F.col("clean"), F.col("word")
+    expected = (toxic + clean) / (all_toxic + all_clean)
+    significance = _surprise(toxic, expected * all_toxic) + _surprise(clean, expected * all_clean)
+    frequent = toxic / all_toxic >= settings.min_rate_ratio * clean / all_clean
+    marks_toxic = frequent & (significance >= settings.min_significance)
+    support = F.struct(*named(significance=significance, weight=toxic / (toxic + clean + 3))).alias("support")
+
+    stems = F.array_distinct(F.array(word, *(F.left(word, F.lit(length)) for length in _STEM_LENGTHS)))
+    by_stem = uses.withColumn("stem", F.explode(stems))
+    pooled = by_stem.groupBy("stem").agg(*named(toxic=F.sum(toxic), clean=F.sum(clean)))
+    marking = materialize(pooled.where(marks_toxic).select("stem", support), "stems")
+    leaning = by_stem.where(toxic / all_toxic > clean / all_clean).join(marking, "stem")
+    terms = leaning.groupBy(word).agg(F.max("support").alias("support")).orderBy(F.desc("support"), word)
+    return dict(terms.limit(settings.max_terms).select(word, "support.weight").collect())
+
+
 def _surprise(observed: Column, expected: Column) -> Column:
     return F.when(observed > 0, observed * F.ln(observed / expected)).otherwise(0)
 
@@ -156,7 +172,8 @@ def _sight_words(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         places, contexts, toxic = (distinct[name].to_numpy() for name in sightings.column_names)
 
         yield [vocabulary.take(places[toxic]), contexts[toxic], np.zeros(toxic.sum(), np.int64)]
-        yield [vocabulary, pa.nulls(len(vocabulary), pa.int64()), np.bincount(places[~toxic], minlength=len(vocabulary))]
+        clean_contexts = np.bincount(places[~toxic], minlength=len(vocabulary))
+        yield [vocabulary, pa.nulls(len(vocabulary), pa.int64()), clean_contexts]
 
 
 def _features(evidence: np.ndarray, n_words: np.ndarray) -> np.ndarray:
