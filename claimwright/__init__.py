@@ -1,3 +1,3 @@
 """Health-insurance claims on PySpark: from senders' text files to a lakehouse, a warehouse and reports."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -9,7 +9,8 @@ WITH claims AS (
     FROM claim_operations WHERE claim_from_date <= DATE '2023-12-31'),
 factors AS (
     SELECT claim_type, lag, coalesce(
-        sum(paid) FILTER (own_lag <= lag + 1)::DOUBLE / nullif(sum(paid) FILTER (own_lag <= lag), 0)::DOUBLE, 1) AS factor
+        sum(paid) FILTER (own_lag <= lag + 1)::DOUBLE / nullif(sum(paid) FILTER (own_lag <= lag), 0)::DOUBLE, 1)
+        AS factor
     FROM (SELECT *, unnest(range(age_months)) AS lag FROM claims) GROUP BY ALL),
 months AS (SELECT claim_type, service_month, age_months, sum(paid) AS paid_to_date FROM claims GROUP BY ALL)
 SELECT months.*, coalesce(product(factor ORDER BY lag DESC), 1) AS development_factor,

@@ -56,7 +56,8 @@ def _takeovers(inspected: DataFrame) -> DataFrame:
     file the earliest wins, so a file that comes twice takes over once.
     """
     earliness = -F.unix_micros(F.current_timestamp())
-    stamped = acceptable(inspected).select(*SERIES, F.struct(*SERIES_ORDER, earliness.alias("earliness")).alias("stamp"))
+    stamp = F.struct(*SERIES_ORDER, earliness.alias("earliness"))
+    stamped = acceptable(inspected).select(*SERIES, stamp.alias("stamp"))
     latest = stamped.groupBy(*SERIES).agg(F.max("stamp").alias("stamp")).select(*SERIES, "stamp.*")
     return latest.where(F.col("earliness") == earliness).select(*_FILE)
 

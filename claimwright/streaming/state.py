@@ -72,7 +72,9 @@ def _merge_nearby(ledger: Ledger, batches: Iterator[pa.RecordBatch]) -> Iterator
         yield pa.record_batch([list(merged), list(map(json.dumps, merged.values()))], schema=batch.schema)
 
 
-def _update_key(ledger: Ledger, key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _update_key(
+    ledger: Ledger, key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
     summaries = (json.loads(text) for rows in arrivals for text in rows["summary"].to_numpy())
     summary = json.loads(state.get[0]) if state.exists else next(summaries)
     before = ledger.entry(summary) if state.exists else None

@@ -95,7 +95,8 @@ def test_decisions_at_their_thresholds(spark):
 
 
 def test_the_waterfall_rounds_half_cents_up_at_every_step(spark):
-    # 100.01 * 0.5 = 50.005; 8 % of 50.01 = 4.0008; 15 % of 46.01 = 6.9015; half of 39.11 = 19.555; half of 19.55 = 9.775.
+    # Half of 100.01 is 50.005; 8 % of 50.01 is 4.0008; 15 % of 46.01 is 6.9015;
+    # half of 39.11 is 19.555; half of 19.55 is 9.775.
     claim = {"billed_amount": "100.01"}
     cases = [
         (claim, "50.01 50.00 4.00 6.90 19.56 19.55 9.78 PAID"),
@@ -161,5 +162,5 @@ def test_the_latest_finding_counts_and_no_key_is_lost(spark):
     rows = [(number, datetime(2024, 1, day), key) for number, day, key in noted]
     findings = small_table(spark, rows, "finding_id long, examined_at timestamp, claim_key string")
     matches = adjudication.match_findings(headers, findings)
-    assert values(matches, "claim_key", "outcome") == [("A-1", "ADJUDICATED"), ("A-2", "NO_FINDING"), ("a-2", "NO_HEADER")]
+    assert sorted(texts(matches, "claim_key", "outcome")) == ["A-1 ADJUDICATED", "A-2 NO_FINDING", "a-2 NO_HEADER"]
     assert values(adjudication.waiting_claims(matches), "bene_id", "finding_id") == [("0007", 4)]

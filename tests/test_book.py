@@ -78,7 +78,8 @@ def test_the_audit_counts_what_the_files_hold(spark, tmp_path):
     write_text(tmp_path / "narrow/part-0.csv", "CLAIM_KEY,PAID", "a,1", '"b', 'c",2', "a,3")
     write_text(tmp_path / "narrow/part-1.csv", "CLAIM_KEY,PAID", "a,4")
     write_text(tmp_path / "empty/part-0.csv", "CLAIM_KEY,PAID,NOTE")
-    assert extracts.audit_extracts(spark, str(tmp_path), ["narrow", "empty"]).collect() == [("narrow", 4, 2, 2), ("empty", 0, 3, 0)]
+    audit = extracts.audit_extracts(spark, str(tmp_path), ["narrow", "empty"])
+    assert audit.collect() == [("narrow", 4, 2, 2), ("empty", 0, 3, 0)]
     for damaged in (["CLAIM_KEY,OTHER", "d,5"], ["CLAIM_KEY,PAID", "d"]):
         write_text(tmp_path / "narrow/part-2.csv", *damaged)
         with pytest.raises(SourceError, match="don't match the header"):

@@ -71,7 +71,8 @@ def test_a_value_that_moves_to_the_next_field_makes_another_line(spark):
 
 def test_the_row_hash_is_that_of_the_sorted_json_record(spark):
     # SHA-256 of {"BENE_ID":"é\"\t","CLM_FROM_DT":"d","CLM_ID":"1","CLM_PMT_AMT":null,"CLM_THRU_DT":"e","LINE_NUM":"2"}
-    record = {"line_num": "2", "clm_id": " 1", "bene_id": 'é"\t', "clm_from_dt": "d", "clm_thru_dt": "e", "clm_pmt_amt": "n/a"}
+    record = {"line_num": "2", "clm_id": " 1", "bene_id": 'é"\t'}
+    record |= {"clm_from_dt": "d", "clm_thru_dt": "e", "clm_pmt_amt": "n/a"}
     sources = {"CARRIER": text_table(spark, record)}
     hashed = lines.clean_lines(lines.claim_records(sources)).select(lines.row_hash(sources))
     assert texts(hashed) == ["03cc2570d1fe53baaf66fefc40dbc42eb1e55bc79b6efcd435c36ff41d128cd3"]

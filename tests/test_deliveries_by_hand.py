@@ -11,8 +11,9 @@ HEADER = "CLM_ID|LINE_NUM|CLM_PMT_AMT|BENE_ID|CLM_FROM_DT|CLM_THRU_DT"
 
 def series(spark, *contents: str):
     """Files numbered from 1, of which each two share their modification time."""
-    rows = [(number, 1, "carrier.csv", datetime(2024, 1, 1 + number // 2), text) for number, text in enumerate(contents, 1)]
-    return small_table(spark, rows[::-1], "file_id long, feed_id long, file_name string, modified_at timestamp, content string")
+    rows = [(n, 1, "carrier.csv", datetime(2024, 1, 1 + n // 2), text) for n, text in enumerate(contents, 1)]
+    schema = "file_id long, feed_id long, file_name string, modified_at timestamp, content string"
+    return small_table(spark, rows[::-1], schema)
 
 
 def accepted(spark, *contents: str):

@@ -87,12 +87,13 @@ def test_the_scorecard_finds_a_planted_cause_and_survives_storage(spark, tmp_pat
 
 def test_a_rare_plan_that_is_always_reviewed_scores_high(spark):
     one_claim, number = operations_table(spark, operation("a")), F.col("number")
-    claims = one_claim.withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(1_000_000)))).withColumns(
-        {"plan_id": F.when(number <= 400, "RARE").otherwise("X"), "manual_review_flag": (number <= 400) | (number % 14 == 0)}
-    )
+    plan, reviewed = F.when(number <= 400, "RARE").otherwise("X"), (number <= 400) | (number % 14 == 0)
+    claims = one_claim.withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(1_000_000))))
+    claims = claims.withColumns({"plan_id": plan, "manual_review_flag": reviewed})
     scored = Scorecard.train(claims).score(operations_table(spark, operation("a", plan_id="RARE"), operation("b")))
     rare, usual = scored.orderBy("claim_key").collect()
-    assert (rare.risk_score > 0.9, rare.main_factor, usual.risk_score) == (True, "plan_id", pytest.approx(1 / 14, abs=0.002))
+    assert rare.risk_score > 0.9 and rare.main_factor == "plan_id"
+    assert usual.risk_score == pytest.approx(1 / 14, abs=0.002)
 
 
 @pytest.mark.parametrize(("labels", "score"), [([], 0), ([False], 0), ([True, True], 1)])

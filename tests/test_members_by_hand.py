@@ -28,7 +28,9 @@ def test_a_duplicate_follows_within_three_days(spark):
     others = [billed("e", 1, billed_amount=Decimal("100.01")), billed("f", 1, bene_id="B2")]
     others += [billed(key, 1, primary_provider_id="UNKNOWN_PROVIDER") for key in "gh"]
     found = investigations.suspected_duplicates(operations_table(spark, *run, *others))
-    assert values(found, "claim_key", "earlier_claim_key", "days_apart", "both_paid") == [("b", "a", 3, True), ("d", "c", 0, False)]
+    assert values(found, "claim_key", "earlier_claim_key", "days_apart", "both_paid") == [
+        ("b", "a", 3, True), ("d", "c", 0, False),
+    ]
 
 
 def test_next_day_claims_continue_a_stay_and_thirty_days_make_a_readmission(spark):
@@ -81,8 +83,9 @@ def test_organisations_are_linked_through_chains_of_physicians(spark):
 
 
 def test_spend_and_missing_enrolment(spark):
-    enrolled = [(1, "m", 2020, "09", "12"), (2, "m", 2020, "05", "5"), (3, "n", 2020, "05", "03"), (4, "m", 2023, None, "13")]
-    history = small_table(spark, enrolled, "nth int, bene_id string, beneficiary_year int, state_code string, bene_hi_cvrage_tot_mons string")
+    enrolled = [(1, "m", 2020, "09", "12"), (2, "m", 2020, "05", "5"), (3, "n", 2020, "05", "03")]
+    schema = "nth int, bene_id string, beneficiary_year int, state_code string, bene_hi_cvrage_tot_mons string"
+    history = small_table(spark, [*enrolled, (4, "m", 2023, None, "13")], schema)
     years = {"C1 m": 2019, "C2 m": 2020, "C3 m": 2022, "C4 m": 2022, "C5 m": 2023}
     claims = facts(spark, *(f"{claim} {year}-12-31 {year + 1}-01-01 1" for claim, year in years.items()))
     assert sorted(texts(members.spend_per_member_month(claims, history, "nth"))) == [
@@ -109,7 +112,9 @@ def test_cost_tiers_end_at_their_percentage_and_keep_ties_together(spark):
 
 
 def test_measures_of_every_slice(spark):
-    claims = facts(spark, "C1 m 2020-01-01 2020-01-01 0.01", "C2 m 2021-01-01 2021-01-01 0.02", "I1 m 2021-01-01 2021-01-01 9")
+    claims = facts(
+        spark, "C1 m 2020-01-01 2020-01-01 0.01", "C2 m 2021-01-01 2021-01-01 0.02", "I1 m 2021-01-01 2021-01-01 9"
+    )
     assert sorted(texts(gold.measures_by_slice(claims, ["claim_year", "claim_type"]))) == [
         "2020 ALL 1 2 0.01 0.01",
         "2020 CARRIER 1 2 0.01 0.01",

@@ -44,10 +44,11 @@ def test_shuffle_count(spark, data_dir, query, shuffles):
 
 
 def test_the_shuffle_by_claim_carries_only_the_fields_that_are_used(spark, data_dir):
-    (shuffled,) = (columns for columns in shuffled_columns(gold.gold_monthly_claims(spark, data_dir)) if "claim_key" in columns)
+    shuffled, _ = shuffled_columns(gold.gold_monthly_claims(spark, data_dir))
     assert "clm_pmt_amt" in shuffled and len(shuffled) <= 18
     assert not {"rmrk_txt", "hcpcs_cd", "org_npi_num", "prncpal_dgns_cd"} & shuffled
-    (shuffled,) = shuffled_columns(claim_headers(clean_by_claim(read_line_tables(spark, data_dir), RECORD_ID), RECORD_ID))
+    cleaned = clean_by_claim(read_line_tables(spark, data_dir), RECORD_ID)
+    (shuffled,) = shuffled_columns(claim_headers(cleaned, RECORD_ID))
     assert not {"rmrk_txt", "nch_wkly_proc_dt", "line_num", "icd_dgns_cd2"} & shuffled
 
 
@@ -61,7 +62,8 @@ def test_the_wide_fact_row_is_shuffled_once_when_dimensions_outgrow_a_broadcast(
     warehouse.load_dimensions(operations(spark, data_dir))
     set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     growing = ("dim_provider", "dim_beneficiary", "dim_policy")
-    dimensions = {name: warehouse.store.read(name).hint("merge" if name in growing else "broadcast") for name in ALL_DIMENSIONS}
+    hints = {name: "merge" if name in growing else "broadcast" for name in ALL_DIMENSIONS}
+    dimensions = {name: warehouse.store.read(name).hint(hint) for name, hint in hints.items()}
     shuffles = shuffled_columns(claim_fact(operations(spark, data_dir), dimensions))
     assert sum(len(columns) > 6 for columns in shuffles) == 1
 

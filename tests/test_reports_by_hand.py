@@ -25,11 +25,14 @@ def reportable(spark, *claims):
 
 @pytest.fixture
 def claims(spark):
+    quick = {"turnaround_days": 1, "provider_risk_score": Decimal("0.0002")}
+    late = {"turnaround_days": 8, "provider_risk_score": Decimal("0.0003"), "sla_breach_flag": True}
+    suspect = {"claim_type": "INPATIENT", "primary_provider_id": "Y", "fraud_alert_flag": True}
     return reportable(
         spark,
-        claim("a", "900 700 0.5", submission_date=MAY, turnaround_days=1, provider_risk_score=Decimal("0.0002")),
-        claim("b", "200 100 0.5", submission_date=JUNE, turnaround_days=8, provider_risk_score=Decimal("0.0003"), claim_status="PARTIALLY_APPROVED", sla_breach_flag=True),
-        claim("c", "50 0 0", submission_date=JUNE, claim_status="REJECTED", claim_type="INPATIENT", primary_provider_id="Y", fraud_alert_flag=True),
+        claim("a", "900 700 0.5", submission_date=MAY, **quick),
+        claim("b", "200 100 0.5", submission_date=JUNE, claim_status="PARTIALLY_APPROVED", **late),
+        claim("c", "50 0 0", submission_date=JUNE, claim_status="REJECTED", **suspect),
     )
 
 
@@ -52,7 +55,8 @@ def test_totals_and_rates(claims):
 
 
 def test_filters_include_both_ends(claims):
-    filters = ClaimFilter(end=MAY), ClaimFilter(start=JUNE), ClaimFilter(JUNE, JUNE, "CARRIER"), ClaimFilter(claim_status="approved")
+    filters = [ClaimFilter(end=MAY), ClaimFilter(start=JUNE), ClaimFilter(JUNE, JUNE, "CARRIER")]
+    filters.append(ClaimFilter(claim_status="approved"))
     assert texts(reports.claims_summary(claims, *filters)) == [
         "1 1 900.00 700.00 0.50 100.00 0.00",
         "2 2 250.00 100.00 0.50 50.00 50.00",
@@ -64,7 +68,7 @@ def test_filters_include_both_ends(claims):
 def test_a_provider_needs_ten_claims_to_be_ranked(spark):
     providers = {"few": (9, 99, 1), "b": (10, 2, 0), "a": (10, 2, 0), "riskier": (20, 1, 1), "leakiest": (10, 3, 0)}
     claims = [
-        operation("k", primary_provider_id=name, estimated_leakage_amount=Decimal(leakage), provider_risk_score=Decimal(risk))
+        operation("k", primary_provider_id=name, estimated_leakage_amount=leakage, provider_risk_score=risk)
         for name, (count, leakage, risk) in providers.items()
         for _ in range(count)
     ]
@@ -93,8 +97,10 @@ def test_the_queue_is_ordered_by_priority_leakage_and_key(spark):
 
 
 def test_lists_end_at_their_usual_lengths(spark):
-    many = reportable(spark, *(operation(str(n), primary_provider_id=str(n % 21), fraud_alert_flag=True) for n in range(210)))
-    assert (reports.riskiest_providers(many).count(), reports.most_urgent(reports.review_queue(many)).count()) == (20, 50)
+    flagged = (operation(str(n), primary_provider_id=str(n % 21), fraud_alert_flag=True) for n in range(210))
+    many = reportable(spark, *flagged)
+    assert reports.riskiest_providers(many).count() == 20
+    assert reports.most_urgent(reports.review_queue(many)).count() == 50
 
 
 def test_denials_by_plan_and_reason(spark):
@@ -118,7 +124,8 @@ def test_age_buckets_take_their_upper_ends(spark):
         operation(f"{age}d", claim_status="PENDING", analysis_date=JUNE, submission_date=JUNE - timedelta(age))
         for age in (-1, 7, 8, 15, 16, 30, 31, 60, 61)
     ]
-    ageing = backlog.open_claim_ageing(operations_table(spark, *claims, claims[-1] | {"claim_key": "0"}, operation("closed")))
+    records = operations_table(spark, *claims, claims[-1] | {"claim_key": "0"}, operation("closed"))
+    ageing = backlog.open_claim_ageing(records)
     assert texts(ageing.orderBy("oldest_age_days"), "age_bucket", "open_claims", "oldest_claim_key") == [
         "0-7 Days 2 7d", "8-15 Days 2 15d", "16-30 Days 2 30d", "31-60 Days 2 60d", "61+ Days 2 0",
     ]
@@ -140,7 +147,8 @@ def test_status_transitions_follow_sound_revisions_in_order(spark):
     approval = (7, 1, claim("a", "100 0.5 0.2"))
     later = [(9, 2, claim("a", "100 0 0", claim_status="REJECTED")), (8, 2, claim("a", "100 0.5 0.5"))]
     others = [(1, 3, claim("a", "100 0 0.5")), (2, 1, claim("new", "100 0.3 0"))]
-    assert sorted(texts(book.status_transitions(records, revisions_table(spark, approval, approval, *later, *others)))) == [
+    revisions = revisions_table(spark, approval, approval, *later, *others)
+    assert sorted(texts(book.status_transitions(records, revisions))) == [
         "APPROVED APPROVED 1 1 0.00 0.30",
         "APPROVED REJECTED 1 1 -0.50 -0.50",
         "None APPROVED 1 1 0.30 0.00",

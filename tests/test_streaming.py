@@ -39,7 +39,8 @@ def delivered_files(spark, *files: tuple[int, int, int, str]):
         (number, sender, "carrier.csv", datetime(2024, 1, day), "\n".join([header, *(f"|{c}||||" for c in claims)]))
         for number, sender, day, claims in files
     ]
-    return small_table(spark, rows, "file_id bigint, feed_id bigint, file_name string, modified_at timestamp, content string")
+    schema = "file_id bigint, feed_id bigint, file_name string, modified_at timestamp, content string"
+    return small_table(spark, rows, schema)
 
 
 @pytest.mark.parametrize("commit_first", [False, True])
@@ -134,7 +135,10 @@ def test_a_batch_reads_no_unrelated_history(spark, tmp_path, monkeypatch, job):
             lambda stream, folder: queues.track_queues(operations_table(spark, operation("a")), stream, folder),
             lambda keys: revisions_table(spark, *((key, 1, operation(str(key))) for key in keys)),
         ),
-        "snapshots": (deliveries.track_snapshots, lambda keys: delivered_files(spark, *((key, key, 1, "ab") for key in keys))),
+        "snapshots": (
+            deliveries.track_snapshots,
+            lambda keys: delivered_files(spark, *((key, key, 1, "ab") for key in keys)),
+        ),
     }[job]
     feed, rows_read = Feed(spark, tmp_path, start), []
     feed.deliver(rows_for(range(300)))

@@ -93,7 +93,8 @@ def test_a_refresh_from_unsound_amounts_raises(spark, awkward_dir, query):
 
 
 @pytest.mark.parametrize(
-    "query", [queries.star_fact_load, queries.claim_overview, queries.star_schema_validation, queries.star_key_constraints]
+    "query",
+    [queries.star_fact_load, queries.claim_overview, queries.star_schema_validation, queries.star_key_constraints],
 )
 def test_star_queries_raise_when_staging_is_refused(spark, tmp_path, query):
     operations_table(spark, operation("z", adjuster_id=None)).write.parquet(str(tmp_path / "claim_operations.parquet"))
@@ -121,7 +122,8 @@ def test_an_export_replaces_the_earlier_one_even_with_no_rows(spark, warehouse,
         export_reports(warehouse, ["review_queue"], str(tmp_path))
     for claims, figures in ((CLAIMS, (1, 1, 100, 0)), (CLAIMS[:1], (0, 0, 0, 0))):
         warehouse.refresh(operations_table(spark, *claims))
-        assert audit_report(export_reports(warehouse, ["review_queue"], str(tmp_path))["review_queue"]).first() == figures
+        written = export_reports(warehouse, ["review_queue"], str(tmp_path))
+        assert audit_report(written["review_queue"]).first() == figures
     with pytest.raises(SourceError, match="Unknown report"):
         export_reports(warehouse, ["profits"], str(tmp_path))
 
