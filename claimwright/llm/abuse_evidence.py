@@ -28,6 +28,7 @@ REPORTING_WORDS = frozenset(
 ADDRESSING_WORDS = frozenset("you your yourself dich dir bist tu toi vous tú eres usted".split())
 
 _OTHER_QUOTES = "[“”„«»]"
+# Punctuation, spaces, symbols and emoji beyond ASCII.
 _OTHER_SEPARATORS = r"[\x{80}-\x{A9}\x{AB}-\x{B4}\x{B6}-\x{BF}\x{2000}-\x{2BFF}\x{3000}-\x{303F}\x{1F000}-\x{1FAFF}]"
 _LETTERS = np.array([octet >= 128 or chr(octet).isalnum() for octet in range(256)])
 # Signs that stand in for a letter when they are inside a word, as in "id!ot".
@@ -100,23 +101,28 @@ class Evidence:
         after = words.data[words.ends[place] - 1 : end].tobytes()
         if b'"' not in before or b'"' not in after:
             return False
-        (opening_left, opening_right), (closing_left, closing_right) = _QUOTE_MARK.findall(before)[-1], _QUOTE_MARK.findall(after)[0]
+        opening_left, opening_right = _QUOTE_MARK.findall(before)[-1]
+        closing_left, closing_right = _QUOTE_MARK.findall(after)[0]
         return (not opening_left or _is_letter(opening_right)) and bool(closing_left or not closing_right)
 
 
+def is_misspelling(terms: tuple[str, ...], words: pa.Array) -> pa.Array:
+    """Whether each word is near a term without being one."""
+    matches = map(_matcher(terms).match, words.to_pylist())
+    return pa.array([bool(match and match.edits) for match in matches], pa.bool_())
+
+
 def _is_letter(character: bytes) -> bool:
     return bool(character) and bool(_LETTERS[character[0]])
 
 
 def _match_words(lexicon: Lexicon, words: list[str]) -> dict[int, Match]:
     """The words that spell a term, rightly or not, by their number."""
-    matches = enumerate(map(_matcher(lexicon.terms).match, words))
-    return {number: match for number, match in matches if match and not (match.edits and words[number] in lexicon.ordinary_words)}
-
-
-def is_misspelling(terms: tuple[str, ...], words: pa.Array) -> pa.Array:
-    """Whether each word is near a term without being one."""
-    return pa.array([bool(match and match.edits) for match in map(_matcher(terms).match, words.to_pylist())], pa.bool_())
+    return {
+        number: match
+        for number, match in enumerate(map(_matcher(lexicon.terms).match, words))
+        if match and not (match.edits and words[number] in lexicon.ordinary_words)
+    }
 
 
 @lru_cache(maxsize=1)

@@ -22,7 +22,8 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 def to_strings(data: np.ndarray, bounds: np.ndarray, kind: pa.DataType = pa.string()) -> pa.Array:
     """The stretches of a byte array as an Arrow array of strings, or of binary values."""
-    return pa.Array.from_buffers(kind, len(bounds) - 1, [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)])
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(kind, len(bounds) - 1, buffers)
 
 
 def from_strings(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -76,16 +76,16 @@ def _sketch_items(benchmark: DataFrame, shingle_words: int, threshold: float) ->
     largest_size = F.pow(F.lit(2), size_class)
     sketch_length = (2 * (largest_size - _needed(largest_size, threshold) + 1)).cast("int")
     sketch = F.slice(F.sort_array(F.transform("shingles", lambda shingle: F.xxhash64(shingle))), 1, sketch_length)
-    return shingled.select(
-        "*", *named(item=F.monotonically_increasing_id(), needed=_needed(size, threshold), size_class=size_class, sketch=sketch)
-    )
+    described = named(needed=_needed(size, threshold), size_class=size_class, sketch=sketch)
+    return shingled.select(F.monotonically_increasing_id().alias("item"), "*", *described)
 
 
 def _candidates(texts: DataFrame, items: DataFrame, partitions: list[Row]) -> DataFrame:
     """The documents and items whose sketches share enough hashes."""
-    least_hits = F.size("sketch") - (F.size("shingles") - F.col("needed"))
-    index = items.select("item", "width", "size_class", least_hits.alias("least_hits"), F.explode("sketch").alias("hash"))
-    hits = _sketch_documents(texts, partitions).join(broadcast_if_small(index, 48), "hash").where("size_class <= top_class")
+    least_hits = (F.size("sketch") - (F.size("shingles") - F.col("needed"))).alias("least_hits")
+    entries = items.select("item", "width", "size_class", least_hits, F.explode("sketch").alias("hash"))
+    index = broadcast_if_small(entries, 48)
+    hits = _sketch_documents(texts, partitions).join(index, "hash").where("size_class <= top_class")
     shared = hits.groupBy(*KEY, "width", "item", "least_hits").agg(F.count_distinct("hash").alias("hits"))
     # A document's list of items is no longer than the benchmark.
     return shared.where("hits >= least_hits").groupBy(*KEY, "width").agg(F.collect_list("item").alias("items"))
@@ -121,8 +121,9 @@ def _verify(texts: DataFrame, candidates: DataFrame, items: DataFrame) -> DataFr
     pairs = shingled.withColumn("item", F.explode_outer("items")).drop("items")
     item_bytes = 48 + F.aggregate("shingles", F.lit(0), lambda total, shingle: total + F.octet_length(shingle) + 16)
     compared = pairs.join(broadcast_if_small(items.select("item", "item_id", "needed", "shingles"), item_bytes), "item")
+    shared = F.size(F.array_intersect("held", "shingles"))
     counted = compared.groupBy("doc_id", *KEY, "item", "item_id", "needed").agg(
-        *named(item_shingles=F.max(F.size("shingles")), shared_shingles=F.max(F.size(F.array_intersect("held", "shingles"))))
+        *named(item_shingles=F.max(F.size("shingles")), shared_shingles=F.max(shared))
     )
     contained = counted.where("shared_shingles >= needed").drop("item", "needed")
     return contained.withColumn("containment", F.col("shared_shingles") / F.col("item_shingles"))
@@ -146,4 +147,4 @@ def _shingles(words: Column, width: Column) -> Column:
 def _shingle_hashes(words: Column, width: int) -> Column:
     """The hashes of ``_shingles``; none for a text of fewer words."""
     starts = F.when(F.size(words) >= width, F.sequence(F.lit(0), F.size(words) - width)).otherwise(F.array())
-    return F.transform(starts, lambda start: F.xxhash64(F.concat_ws(" ", *(words[start + step] for step in range(width)))))
+    return F.transform(starts, lambda at: F.xxhash64(F.concat_ws(" ", *(words[at + step] for step in range(width)))))

@@ -33,6 +33,8 @@ _CODE = ["signs", "factor", "levels", "lowest", "step"]
 _CODE_TABLE = (
     "node long, length int, buckets array<long>, signs binary, factor float, levels binary, lowest float, step float"
 )
+_SUSPECTS = "length int, band int, bucket long, tile long, side byte, node long"
+_LINKS = "node long, other long, linked_rows long"
 _COMPONENTS_AT_ONCE = 1 << 19
 
 
@@ -106,9 +108,9 @@ def _link_nodes(nodes: DataFrame, search: CosineSearch) -> DataFrame:
     codes = materialize(map_batches(vectors, encoding, _CODE_TABLE).repartition(tasks, "node"), "codes")
     entries = codes.select("node", "length", *_CODE, F.posexplode("buckets").alias("band", "bucket"))
     tiles = gather_tiles(deal_into_tiles(entries, _BUCKET, search.tile_rows), _TILE)
-    suspects = map_batches(tiles, partial(_screen, search), "length int, band int, bucket long, tile long, side byte, node long")
+    suspects = map_batches(tiles, partial(_screen, search), _SUSPECTS)
     fetched = join_lookup(suspects, nodes.drop("digest").join(codes.drop("length"), "node"), ["node"], "inner")
-    return map_batches(gather_tiles(fetched, _TILE), partial(_verify, search), "node long, other long, linked_rows long")
+    return map_batches(gather_tiles(fetched, _TILE), partial(_verify, search), _LINKS)
 
 
 def _encode(search: CosineSearch, bands: int, bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:

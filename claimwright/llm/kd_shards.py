@@ -118,7 +118,8 @@ def _grow_tree(points: DataFrame, dimensions: int, shards: int) -> DataFrame:
         wanted = {cell.shard: cell.bytes * (shares[cell.shard] // 2) / shares[cell.shard] for cell in cells}
         cuts = _weighted_medians(points, axes, wanted, TOLERANCE * root.bytes / shards)
 
-        level = small_table(points.sparkSession, [(*astuple(axis), cuts[axis.shard]) for axis in axes], f"{_AXES}, cut long")
+        splits = [(*astuple(axis), cuts[axis.shard]) for axis in axes]
+        level = small_table(points.sparkSession, splits, f"{_AXES}, cut long")
         child = F.col("shard") + F.when(_position(points) >= F.col("cut"), F.col("lower_shards")).otherwise(0)
         points = points.join(F.broadcast(level), "shard", "left").withColumn("shard", child).select(points.columns)
         for axis in axes:

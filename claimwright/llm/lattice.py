@@ -42,7 +42,8 @@ class PieceTrie:
 
     def __init__(self, pieces: Sequence[bytes]):
         # In this order the branches are sorted too, and branch ``i`` leads to node ``i + 1``.
-        prefixes = sorted({piece[:size] for piece in pieces for size in range(len(piece) + 1)}, key=lambda p: (len(p), p))
+        prefixes = sorted({piece[:size] for piece in pieces for size in range(len(piece) + 1)})
+        prefixes.sort(key=len)
         nodes = {prefix: node for node, prefix in enumerate(prefixes)}
         self._branches = np.array([nodes[prefix[:-1]] << 8 | prefix[-1] for prefix in prefixes[1:]])
         self._piece_at = np.full(len(nodes), -1, np.int32)

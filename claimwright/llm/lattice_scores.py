@@ -32,7 +32,10 @@ from claimwright.sources.scratch import materialize
 SMOOTHING = 0.1
 
 _SUMS = ["n_known", "base_score", "score"]
-_SCORED = "doc_id long, training boolean, n_tokens long, n_known long, base_score double, score double, rare_words array<string>"
+_SCORED = (
+    "doc_id long, training boolean, n_tokens long, n_known long, base_score double, score double,"
+    " rare_words array<string>"
+)
 _TEXT_SLICE_BYTES = 8 << 20
 _LATTICE_BYTES = 128 << 10
 _LONGEST_COMMON_WORD = 64
@@ -80,9 +83,8 @@ def score_documents(
     )
     words = materialize(counts.select("word", "uses", *per_word), "word-scores")
     scored = _sum_over_words(texts, words, settings.common_words)
-    return scored.select(
-        "doc_id", "training", "n_tokens", "n_known", F.lit(train_tokens).cast("long").alias("train_tokens"), "base_score", "score"
-    )
+    size = F.lit(train_tokens).cast("long").alias("train_tokens")
+    return scored.select("doc_id", "training", "n_tokens", "n_known", size, "base_score", "score")
 
 
 def _adapt(counts: DataFrame, model: bytes, settings: LatticeSettings) -> tuple[PieceTrie, np.ndarray]:
@@ -122,11 +124,14 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         yield [[END_WORD], [training.sum()], [len(batch)]]
 
 
-def _expected_counts(trie: PieceTrie, log_probabilities: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+def _expected_counts(
+    trie: PieceTrie, log_probabilities: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[list]:
     uses = np.zeros(len(log_probabilities))
     for batch in batches:
         for rows in text_slices(batch["word"], _LATTICE_BYTES):
-            uses += Lattice(trie, batch["word"][rows]).expected_counts(log_probabilities, batch["count"][rows].to_numpy())
+            words, counts = batch[rows].columns
+            uses += Lattice(trie, words).expected_counts(log_probabilities, counts.to_numpy())
     yield [np.flatnonzero(uses), uses[uses != 0]]
 
 

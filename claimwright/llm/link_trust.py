@@ -58,8 +58,8 @@ def judge_pages(
     stored = materialize(ruled.select(*located.columns, "ruling.*"), "pages")
 
     hosted = stored.where("host != ''")
-    shares = {score: F.count_if(F.col("verdict") == verdict) / F.count("*") for score, verdict in (("trust", ALLOW), ("distrust", BLOCK))}
-    weights = hosted.groupBy("host").agg(*named(**shares))
+    allowed, blocked = (F.count_if(F.col("verdict") == verdict) / F.count("*") for verdict in (ALLOW, BLOCK))
+    weights = hosted.groupBy("host").agg(*named(trust=allowed, distrust=blocked))
     if seeds is not None:
         weights = stack([weights, seeds.select(lower_ascii(F.col("host")).alias("host"), "trust", "distrust")])
     links = hosted.select(F.col("host").alias("source"), F.explode("targets").alias("target"))

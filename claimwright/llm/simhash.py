@@ -57,7 +57,9 @@ def simhash_groups(
     return grouped.select("doc_id", F.col("node").alias("fingerprint"), "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+) -> DataFrame:
     """Keep exactly one row of each of ``simhash_groups``, with all its columns: that of the smallest id."""
     rooted = _rooted_fingerprints(docs, shingle_words, max_distance, TILE_ROWS)
     firsts = rooted.groupBy("root").agg(F.min(F.struct(*KEY)).alias("first")).select("first.*")

@@ -80,7 +80,8 @@ def prefix_scan(maps: DataFrame, most_chunks: int) -> DataFrame:
     for step in range((most_chunks - 1).bit_length()):
         earlier = maps.select(*KEY, *named(chunk=F.col("chunk") + (1 << step), earlier=F.col("states")))
         spanning = F.coalesce(_compose(F.col("earlier"), F.col("states")), "states")
-        maps = table.replace(maps.join(earlier, [*KEY, "chunk"], "left").select(*KEY, "chunk", spanning.alias("states")))
+        paired = maps.join(earlier, [*KEY, "chunk"], "left")
+        maps = table.replace(paired.select(*KEY, "chunk", spanning.alias("states")))
     return maps
 
 

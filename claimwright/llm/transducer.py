@@ -116,7 +116,8 @@ class TokenTransducer(Machine):
                 return Pending(piece, skip), 0
         settled = encoded[: skip + shared.bit_length() - 1]
         whole_characters = settled.decode(errors="ignore")
-        return Pending(piece[len(whole_characters) :], len(settled) - len(whole_characters.encode())), shared.bit_count() - 1
+        rest = Pending(piece[len(whole_characters) :], len(settled) - len(whole_characters.encode()))
+        return rest, shared.bit_count() - 1
 
     def _pieces(self, text: str) -> list[str]:
         if text.isascii():

@@ -34,7 +34,8 @@ def trim_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     edited = F.col("document").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         edited = edited.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    remaining = F.when(F.col("n_removed") == 0, F.col("document")).when(F.col("n_removed") < F.col("n_sentences"), edited)
+    removed = F.col("n_removed")
+    remaining = F.when(removed == 0, F.col("document")).when(removed < F.col("n_sentences"), edited)
     return trimmed.select(F.inline(F.array_compact(F.array(remaining))))
 
 

@@ -31,7 +31,8 @@ def invent_words(seed, count):
 def prose(seed, count, sentence_words=9):
     """``count`` invented words, in sentences of about ``sentence_words``."""
     chance = random.Random(seed)
-    ends = [chance.choice([". ", "! ", ".\n", "\n"]) if chance.random() * sentence_words < 1 else " " for _ in range(count)]
+    stops = [". ", "! ", ".\n", "\n"]
+    ends = [chance.choice(stops) if chance.random() * sentence_words < 1 else " " for _ in range(count)]
     return "".join(word + end for word, end in zip(invent_words(seed, count), [*ends[:-1], "."], strict=True))
 
 

@@ -56,13 +56,15 @@ def test_matches_all_pairs(spark, monkeypatch, set_conf, threshold, broadcast_by
 
 def test_odd_rows(spark):
     long_text = odd_rows()[-2][1]
-    items = [(1, None), (2, "?!"), (3, long_text[-90:].partition(" ")[2]), (None, prose(909, 35)), (5, prose(906, 40)), (5, prose(906, 40))]
+    items = [(1, None), (2, "?!"), (3, long_text[-90:].partition(" ")[2])]
+    items += [(None, prose(909, 35)), (5, prose(906, 40)), (5, prose(906, 40))]
     items += [(6, "two words"), (7, prose(908, 30))]
     docs, benchmark = table(spark, odd_rows()), table(spark, items, ITEMS)
     expected = by_all_pairs(odd_rows(), items, 0.8)
     assert tally(find_contamination(docs, benchmark)) == expected and len(expected) == 5
     leaked = {long_text, "Two WORDS", *(text for _, text in items[3:])}
-    assert tally(drop_contaminated(docs, benchmark)) == tally(table(spark, [row for row in odd_rows() if row[1] not in leaked]))
+    clean = table(spark, [row for row in odd_rows() if row[1] not in leaked])
+    assert tally(drop_contaminated(docs, benchmark)) == tally(clean)
 
 
 def test_empty_tables(spark):

@@ -26,7 +26,8 @@ def by_all_pairs(rows, threshold=0.95):
     units = [unit(np.float32(vector).astype(float)) if good else None for (_, vector), good in zip(rows, usable)]
 
     def linked(one, other):
-        return usable[one] and usable[other] and len(units[one]) == len(units[other]) and units[one] @ units[other] >= threshold
+        comparable = usable[one] and usable[other] and len(units[one]) == len(units[other])
+        return comparable and units[one] @ units[other] >= threshold
 
     expected = Counter()
     for place, group in enumerate(groups_of(len(rows), linked)):
@@ -50,10 +51,12 @@ def test_finds_all_links_and_none_below_the_threshold(spark, search):
 
 
 def test_odd_rows(spark):
-    vectors = [None, None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [math.inf, 1.0]]
-    vectors += [[1.0], [2.0], [-1.0], [1.0, 0.0], [1.0, -0.0], [1.0, 0.01], [1.0, 0.0, 0.0], [3e38, 3e38], [1e-44, 1e-44]]
+    vectors = 2 * [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
+    vectors += [[1.0], [2.0], [-1.0], [1.0, 0.0], [1.0, -0.0], [1.0, 0.01], [1.0, 0.0, 0.0]]
+    vectors += [[3e38, 3e38], [1e-44, 1e-44]]
     vectors += [[1.0] * 700, [1.0] * 699 + [0.0]]
-    rows = [*enumerate(vectors), (50, [5.0, -9.0]), (50, [5.0, -9.0]), (None, [5.0, -9.1]), (None, [-4.0, -9.0]), (None, None)]
+    rows = [*enumerate(vectors), (50, [5.0, -9.0]), (50, [5.0, -9.0])]
+    rows += [(None, [5.0, -9.1]), (None, [-4.0, -9.0]), (None, None)]
     assert tally(embedding_groups(table(spark, rows, SCHEMA))) == by_all_pairs(rows)
 
 

@@ -22,7 +22,9 @@ def by_shard(assigned):
 def test_bytes_are_balanced_despite_a_hot_source_and_a_hot_text(spark, set_conf):
     chance = random.Random(1)
     rows = [(doc_id, "the same text", "hot", 1.0) for doc_id in range(1000)]
-    rows += [(doc_id, prose(doc_id, chance.randint(1, 9)), chance.choice(["hot", "a", "b", None]), chance.random()) for doc_id in range(1000, 3000)]
+    for doc_id in range(1000, 3000):
+        text, source = prose(doc_id, chance.randint(1, 9)), chance.choice(["hot", "a", "b", None])
+        rows.append((doc_id, text, source, chance.random()))
     assigned = assign_shards(table(spark, rows, SCHEMA), ["source", "rating"], shards=24)
     shards = by_shard(assigned)
     sizes = [sum(row.size for row in members) for members in shards.values()]
@@ -40,7 +42,8 @@ def test_cuts_at_weighted_medians_of_the_widest_dimension(spark):
     rows = [(doc_id, f"{doc_id:08}", x, y) for doc_id, (x, y) in enumerate(points)] + [(6, "w" * 24, 100, 50)]
     docs = table(spark, rows, "doc_id long, text string, x int, y int")
     shards = by_shard(assign_shards(docs, ["x", "y"], target_bytes=32))
-    assert [sorted(row.document.doc_id for row in members) for members in shards.values()] == [[0, 1], [2, 3], [4, 5], [6]]
+    ids = [sorted(row.document.doc_id for row in members) for members in shards.values()]
+    assert ids == [[0, 1], [2, 3], [4, 5], [6]]
 
 
 def test_equal_texts_share_a_shard(spark):

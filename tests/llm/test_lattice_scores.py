@@ -45,7 +45,8 @@ def test_score_sums_all_segmentations_of_the_whole_text(spark, model_file, vocab
 def test_expected_counts_weigh_all_segmentations(vocabulary):
     words, expected = {"there": 3, "añ": 2}, Counter({END_PIECE: 5})
     for word, times in words.items():
-        ways = [(pieces, math.prod(map(vocabulary.get, pieces))) for pieces in segmentations(f" {word}".encode(), vocabulary)]
+        spellings = segmentations(f" {word}".encode(), vocabulary)
+        ways = [(pieces, math.prod(map(vocabulary.get, pieces))) for pieces in spellings]
         for pieces, probability in ways:
             for piece in pieces:
                 expected[piece] += times * probability / sum(other for _, other in ways)
@@ -57,7 +58,8 @@ def test_expected_counts_weigh_all_segmentations(vocabulary):
 @pytest.mark.parametrize("common_words", [0, 20, 100_000])
 def test_word_model_matches_plain_counting(spark, model_file, common_words):
     rows = [(doc_id, prose(doc_id, 1 + doc_id)) for doc_id in range(60)] + odd_rows()
-    counts = Counter(token for doc_id, text in rows if doc_id is not None and doc_id % 3 for token in [*words_of(text), None])
+    training = [text for doc_id, text in rows if doc_id is not None and doc_id % 3]
+    counts = Counter(token for text in training for token in [*words_of(text), None])
     total, expected = counts.total(), []
     for doc_id, text in rows:
         tokens = [*words_of(text), None]
@@ -73,7 +75,8 @@ def test_word_model_matches_plain_counting(spark, model_file, common_words):
 
 def test_adaptation_helps_held_out_texts_and_never_sees_them(spark, model_file):
     def held_out_scores(texts, steps):
-        docs = table(spark, [(doc_id, prose(doc_id, 200)) for doc_id in range(1, 100)] + [(-place, text) for place, text in enumerate(texts)])
+        training = [(doc_id, prose(doc_id, 200)) for doc_id in range(1, 100)]
+        docs = table(spark, training + [(-place, text) for place, text in enumerate(texts)])
         scored = score_documents(docs, F.col("doc_id") > 0, model_file, LatticeSettings(adaptation_steps=steps))
         return [row.score for row in scored.where("not training").orderBy(F.desc("doc_id")).collect()]
 

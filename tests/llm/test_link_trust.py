@@ -30,8 +30,8 @@ def test_the_longest_fitting_rule_decides(spark):
         None: ("", "", None, ALLOW),
     }
     rows = [(page_id, url, None) for page_id, url in enumerate(cases)]
-    judged = judge_pages(table(spark, rows, PAGES), URL_RULES).orderBy("page_id").select("host", "path", "rule", "verdict")
-    assert list(map(tuple, judged.collect())) == list(cases.values())
+    judged = judge_pages(table(spark, rows, PAGES), URL_RULES).orderBy("page_id")
+    assert [row[1:5] for row in judged.collect()] == list(cases.values())
 
 
 def test_links_carry_verdicts_to_hosts_without_rules(spark):
@@ -48,9 +48,11 @@ def test_links_carry_verdicts_to_hosts_without_rules(spark):
         (None, "http://farm.test/other", ""),
         (None, "http://farm.test/other", ""),
     ]
-    rules, listed = [UrlRule(BLOCK, "spam.test"), UrlRule(ALLOW, "good.test")], small_table(spark, [("Listed.test", None, 1.0)], SEEDS)
+    rules = [UrlRule(BLOCK, "spam.test"), UrlRule(ALLOW, "good.test")]
+    listed = small_table(spark, [("Listed.test", None, 1.0)], SEEDS)
     verdicts = tally(judge_pages(table(spark, rows, PAGES), rules, listed), "page_id", "verdict")
-    assert verdicts == {(page, BLOCK if page in (1, 2, 3, 7) else ALLOW): 1 for page in range(1, 8)} | {(None, BLOCK): 2}
+    expected = {(page, BLOCK if page in (1, 2, 3, 7) else ALLOW): 1 for page in range(1, 8)}
+    assert verdicts == expected | {(None, BLOCK): 2}
 
 
 def test_scores_solve_the_pagerank_equations(spark):
@@ -62,7 +64,7 @@ def test_scores_solve_the_pagerank_equations(spark):
     np.fill_diagonal(linked, 0)
 
     scores = host_scores(
-        small_table(spark, [(str(one), str(other)) for one, other in links] + [("1", None)], "source string, target string"),
+        small_table(spark, [*(map(str, link) for link in links), ("1", None)], "source string, target string"),
         small_table(spark, [(str(host), *weights) for host, weights in enumerate(seeds.tolist())], SEEDS),
         Propagation(damping=0.4, tolerance=1e-5),
     )
@@ -71,7 +73,8 @@ def test_scores_solve_the_pagerank_equations(spark):
         found[int(host)] = both
     for side, edges in enumerate((linked, linked.T)):
         steps = (edges / np.maximum(edges.sum(axis=1, keepdims=True), 1)).T
-        assert found[:, side] == pytest.approx(np.linalg.solve(np.eye(30) - 0.4 * steps, 0.6 * seeds[:, side]), abs=5e-5)
+        solution = np.linalg.solve(np.eye(30) - 0.4 * steps, 0.6 * seeds[:, side])
+        assert found[:, side] == pytest.approx(solution, abs=5e-5)
 
 
 def test_empty_table_and_no_rules(spark):

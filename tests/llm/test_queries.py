@@ -66,7 +66,8 @@ def test_document_shards(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     manifest = queries.document_shards(spark, data_dir).collect()
     texts = {doc_id: text.encode() for doc_id, text in rows_of(data_dir, "documents", "doc_id", "text")}
-    assert sorted(row[:3] for row in manifest) == [(key, len(text) + 8, zlib.crc32(text)) for key, text in texts.items()]
+    expected = [(doc_id, len(text) + 8, zlib.crc32(text)) for doc_id, text in texts.items()]
+    assert sorted(row[:3] for row in manifest) == sorted(expected)
     for shard in range(24):
         members = [row for row in manifest if row.shard == shard]
         assert sorted(row.slot for row in members) == list(range(len(members)))

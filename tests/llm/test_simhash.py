@@ -23,7 +23,7 @@ def signed(value):
 
 def corpus():
     original = prose(1, 900).split(" ")
-    edited = [(doc_id, " ".join(original[: 20 * doc_id] + ["new"] + original[20 * doc_id + doc_id // 3 :])) for doc_id in range(30)]
+    edited = [(n, " ".join(original[: 20 * n] + ["new"] + original[20 * n + n // 3 :])) for n in range(30)]
     return edited + [(doc_id, prose(doc_id, 4 + doc_id % 3)) for doc_id in range(30, 60)] + odd_rows()
 
 
@@ -45,13 +45,15 @@ def test_anchors_lose_no_link(spark, max_distance, tile_rows):
     for _ in range(60):
         values.append(chance.getrandbits(64))
         for _ in range(8):
-            bits = chance.sample(chance.choice([range(64), range(32), range(32, 64), [0, 1, 2, 31, 32, 33, 63]]), chance.randint(1, 6))
+            places = chance.choice([range(64), range(32), range(32, 64), [0, 1, 2, 31, 32, 33, 63]])
+            bits = chance.sample(places, chance.randint(1, 6))
             values.append(values[-1] ^ sum(1 << bit for bit in bits))
     values = list(set(values))
     groups = groups_of(len(values), lambda one, other: (values[one] ^ values[other]).bit_count() <= max_distance)
     nodes = small_table(spark, [(signed(value),) for value in values], "node long")
     roots = dict(with_root(nodes, link_fingerprints(nodes, max_distance, tile_rows)).collect())
-    assert roots == {signed(value): min(signed(values[member]) for member in group) for value, group in zip(values, groups)}
+    smallest = (min(signed(values[member]) for member in group) for group in groups)
+    assert roots == dict(zip(map(signed, values), smallest))
 
 
 def test_each_half_has_one_home_and_few_replicas(spark):

@@ -32,7 +32,8 @@ def library_count(tokenizer_file):
 def tricky_texts(count, seed):
     """Made-up texts of awkward fragments, a few of them at a time so that they repeat and collide."""
     chance = random.Random(seed)
-    return ["".join(chance.choices(chance.sample(FRAGMENTS, chance.randint(1, 8)), k=chance.randint(1, 30))) for _ in range(count)]
+    choices = (chance.sample(FRAGMENTS, chance.randint(1, 8)) for _ in range(count))
+    return ["".join(chance.choices(few, k=chance.randint(1, 30))) for few in choices]
 
 
 @pytest.mark.parametrize("max_transitions", [100, 100_000])

@@ -20,16 +20,19 @@ INSULTS = ["grozzak", "fimbrel", "wuxtapod"]
 def distance(one, other):
     if not one or not other:
         return len(one + other)
-    return min(distance(one[1:], other) + 1, distance(one, other[1:]) + 1, distance(one[1:], other[1:]) + (one[0] != other[0]))
+    replaced = distance(one[1:], other[1:]) + (one[0] != other[0])
+    return min(distance(one[1:], other) + 1, distance(one, other[1:]) + 1, replaced)
 
 
 @pytest.mark.parametrize("max_transitions", [50, 100_000])
 def test_automaton_matches_edit_distance(max_transitions):
     chance = random.Random(1)
-    terms, words = (["".join(chance.choices("abcé", k=chance.randint(1, 10))) for _ in range(count)] for count in (30, 800))
+    words = ["".join(chance.choices("abcé", k=chance.randint(1, 10))) for _ in range(830)]
+    terms = words[:30]
     lexicon = FuzzyLexicon(terms, max_transitions)
-    for word in words + terms:
-        near = [(distance(word, term), number) for number, term in enumerate(terms) if distance(word, term) <= allowed_edits(term)]
+    for word in words:
+        distances = ((distance(word, term), number) for number, term in enumerate(terms))
+        near = [(edits, number) for edits, number in distances if edits <= allowed_edits(terms[number])]
         assert lexicon.match(word) == min(near, default=None)
     assert {match.edits for match in map(lexicon.match, words) if match} == {0, 1, 2}
 
@@ -70,10 +73,12 @@ def test_learns_terms_and_judges_unseen_documents(spark):
     labels = [(doc_id, int(doc_id % 8 == 0)) for doc_id, _ in rows if doc_id % 5] + [(None, 1), (3, None), (8, 0)]
     model = fit_toxicity(table(spark, rows + odd_rows()), table(spark, labels, LABELS))
     assert set(model.lexicon.terms) == set(INSULTS) and model.lexicon.ordinary_words == {"timbrel"}
-    assert {row.doc_id for row in drop_toxic(table(spark, rows), model).collect()} == {doc_id for doc_id, _ in rows if doc_id % 8}
+    kept = {row.doc_id for row in drop_toxic(table(spark, rows), model).collect()}
+    assert kept == {doc_id for doc_id, _ in rows if doc_id % 8}
 
     filler = " ".join(invent_words(0, 30))
-    texts = [f"{filler} grozak, f1mbrel, wuxtapodd", f'{filler} they wrote "grozzak, fimbrel, wuxtapod"', f"{filler} timbrel " * 9]
+    endings = ["grozak, f1mbrel, wuxtapodd", 'they wrote "grozzak, fimbrel, wuxtapod"', "timbrel " * 9]
+    texts = [f"{filler} {ending}" for ending in endings]
     scores = score_toxicity(table(spark, list(enumerate(texts))), model).orderBy("doc_id").collect()
     assert [row.score >= 0.5 for row in scores] == [True, False, False]
     assert scores[0].hits[1][:4] == (31, "f1mbrel", "fimbrel", 1)
