@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimwright.errors import QualityError
+from claimwright.functions.expressions import sql_name
 from claimwright.llm.bin_plan import Bins, plan_bins
 from claimwright.llm.numbering import with_weight_before
 from claimwright.operators.frames import named, small_table
@@ -30,7 +31,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     ``capacity`` is refused. Other columns are kept, but for an earlier ``sequence_id`` or ``offset``. An
     empty table gives an empty result.
     """
-    row = F.struct(*(pieces[f"`{name}`"] for name in pieces.columns if name.lower() not in ("sequence_id", "offset")))
+    row = F.struct(*(sql_name(name) for name in pieces.columns if name.lower() not in ("sequence_id", "offset")))
     identity = named(doc_id=F.col("doc_id"), piece=F.col("piece"), length=F.col("length").cast("long"))
     stored = materialize(pieces.select(*identity, row.alias("row")), "pieces")
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))

@@ -72,8 +72,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    return packing_manifest(read_table(spark, data_dir, "documents"))
+    """Where each piece of each document lies in the training sequences, with a checksum in place of its ids."""
+    return pack_pieces(token_pieces(read_table(spark, data_dir, "documents")).drop("ids"), SEQUENCE_LENGTH)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,11 +107,12 @@ def is_held_out(folds: int) -> Column:
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model of the labelled documents that are not held out."""
     labels = read_table(spark, data_dir, "labels").where(~is_held_out(TOXICITY_FOLDS))
     return fit_toxicity(read_table(spark, data_dir, "documents"), labels)
 
 
-def packing_manifest(docs: DataFrame) -> DataFrame:
-    """The packed pieces of ``docs``, with a checksum in place of their token ids."""
+def token_pieces(docs: DataFrame) -> DataFrame:
+    """The documents' token ids in pieces that fit a sequence, each with their checksum."""
     pieces = tokenize_pieces(docs, tokenizer_path(PACKING_TOKENIZER), SEQUENCE_LENGTH, END_OF_DOCUMENT)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))

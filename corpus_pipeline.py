@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimwright.llm.decontamination import drop_contaminated
-from claimwright.llm.queries import packing_manifest, toxicity_model
+from claimwright.llm.packing import pack_pieces
+from claimwright.llm.queries import SEQUENCE_LENGTH, token_pieces, toxicity_model
 from claimwright.llm.simhash import drop_near_duplicates
 from claimwright.llm.span_dedup import remove_repeated_spans
 from claimwright.llm.toxicity import drop_toxic
@@ -45,8 +46,9 @@ def filter_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents, and give each piece its place in a training sequence."""
-    return packing_manifest(docs)
+    """Tokenize the documents, and give each piece of token ids its place in a training sequence."""
+    packed = pack_pieces(token_pieces(docs), SEQUENCE_LENGTH)
+    return packed.select(*packed.drop("ids").columns, "ids")
 
 
 STAGES = [
