@@ -67,10 +67,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: FitSettings = Fit
     Labels with a null are ignored, and a document with conflicting labels is toxic. Without labels of both
     kinds, the model is the known terms under a default curve.
     """
-    marked = labels.select(document_id(), (F.col("toxic").cast("int") != 0).alias("toxic")).dropna()
-    drawn = marked.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id")
     with scratch_scope(docs.sparkSession):
-        sample = F.broadcast(materialize(drawn.limit(settings.max_labels), "labels"))
+        sample = F.broadcast(materialize(_draw_labels(labels, settings.max_labels), "labels"))
         examples = docs.select(document_id(), whole_text()).join(sample, "doc_id")
         lexicon = _learn_lexicon(examples, settings)
         assessed = examples.select("doc_id", "toxic", _assessment(examples, ToxicityModel(lexicon)).alias("found"))
@@ -94,6 +92,14 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, toxic_from: float = TOXIC_
     return docs.where(_assessment(docs, model).score < toxic_from)
 
 
+def _draw_labels(labels: DataFrame, at_most: int) -> DataFrame:
+    """The labelled ids with the lowest hashes. Only about twice as many are sorted."""
+    marked = labels.select(document_id(), (F.col("toxic").cast("int") != 0).alias("toxic")).dropna()
+    lottery = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    entered = marked.where(lottery * marked.count() <= 2 * at_most).groupBy("doc_id")
+    return entered.agg(F.max("toxic").alias("toxic")).orderBy(lottery, "doc_id").limit(at_most)
+
+
 def _assessment(docs: DataFrame, model: ToxicityModel) -> Column:
     return text_function(docs.sparkSession, partial(_assess, model), _ASSESSMENT)(whole_text())
 
