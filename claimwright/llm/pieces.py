@@ -1,10 +1,11 @@
 """Tokenizing documents, and cutting the long ones into pieces that fit a training sequence."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
@@ -17,9 +18,11 @@ from claimwright.llm.words import Words
 
 TOKEN_ID = np.dtype("<u4")
 
-# Each different word of a slice is tokenized once, so large slices pay.
-_SLICE_BYTES = 16 << 20
-_WORDS_AT_ONCE = 512
+# How many bytes of recently used words and their ids a worker keeps, to save tokenizing them again.
+REMEMBERED_BYTES = 24 << 20
+
+_PIECES = "doc_id long, piece int, start long, length long, ids binary"
+_WORDS_AT_ONCE = 128
 _SPACING_PROBES = ("one two\tthree", " Lead,  and trail. ", "line\n\nbreak\r\n1 2\x0b3\x0c!", "it 's ' s")
 
 
@@ -37,14 +40,15 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_i
     spark = docs.sparkSession
     definition = spark.sparkContext.broadcast(read_tokenizer_file(spark, tokenizer_file))
     cut = partial(_cut_documents, definition, max_length, end_id)
-    return map_batches(docs.select(document_id(), whole_text()), cut, "doc_id long, piece int, start long, length long, ids binary")
+    return map_batches(docs.select(document_id(), whole_text()), cut, _PIECES)
 
 
-def _cut_documents(definition: Broadcast, max_length: int, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    tokenizer = _load(definition.value)
-    encode = _encode_by_word if _ignores_spacing(tokenizer) else _encode_by_text
-    for batch in sliced(batches, _SLICE_BYTES):
-        ids, bounds = encode(tokenizer, batch["text"])
+def _cut_documents(
+    definition: Broadcast, max_length: int, end_id: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[list]:
+    encode = _encoder(definition.value)
+    for batch in sliced(batches):
+        ids, bounds = encode(batch["text"])
         ids, totals = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
         piece_bounds = bounds_of(-(-totals // max_length))
         owners = owners_of(piece_bounds)
@@ -55,11 +59,12 @@ def _cut_documents(definition: Broadcast, max_length: int, end_id: int, batches:
 
 
 @lru_cache(maxsize=1)
-def _load(definition: bytes) -> Tokenizer:
+def _encoder(definition: bytes) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+    """A function from texts to all their ids in a row, and the bounds of each text's ids."""
     tokenizer = Tokenizer.from_buffer(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return tokenizer
+    return WordEncoder(tokenizer).encode if _ignores_spacing(tokenizer) else partial(_encode_whole_texts, tokenizer)
 
 
 def _ignores_spacing(tokenizer: Tokenizer) -> bool:
@@ -71,22 +76,41 @@ def _ignores_spacing(tokenizer: Tokenizer) -> bool:
     )
 
 
-def _encode_by_text(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts in a row, and the bounds of each text's ids."""
+def _encode_whole_texts(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     encoded = [np.array(tokenizer.encode(text.as_py(), add_special_tokens=False).ids, TOKEN_ID) for text in texts]
     return np.concatenate(encoded), bounds_of([len(ids) for ids in encoded])
 
 
-def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Like ``_encode_by_text``, but the tokenizer sees each different word only once."""
-    words = Words(texts)
-    vocabulary, places = words.distinct()
-    ids, counts = [np.zeros(0, TOKEN_ID)], np.zeros(len(vocabulary), np.int64)
-    for start in range(0, len(vocabulary), _WORDS_AT_ONCE):
-        some = vocabulary[start : start + _WORDS_AT_ONCE].to_pylist()
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, TOKEN_ID))
-        counts[start : start + len(some)] = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
-    by_word = to_strings(np.concatenate(ids).view(np.uint8), bounds_of(counts * TOKEN_ID.itemsize), pa.binary())
-    content, word_bounds = from_strings(by_word.cast(pa.large_binary()).take(places))
-    return content.view(TOKEN_ID), word_bounds[words.bounds] // TOKEN_ID.itemsize
+class WordEncoder:
+    """Encodes texts word by word, asking the tokenizer only about words that it has not met lately."""
+
+    def __init__(self, tokenizer: Tokenizer, remembered_bytes: int = REMEMBERED_BYTES):
+        self._tokenizer, self._remembered_bytes = tokenizer, remembered_bytes
+        self._recent = self._tokenize(pa.array([], pa.string()))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = Words(texts)
+        vocabulary, places = words.distinct()
+        content, word_bounds = from_strings(self._look_up(vocabulary).take(places))
+        return content.view(TOKEN_ID), word_bounds[words.bounds] // TOKEN_ID.itemsize
+
+    def _look_up(self, vocabulary: pa.Array) -> pa.Array:
+        """Each word's ids. The words move to the front of the recent ones, whose end is then forgotten."""
+        places = pc.index_in(self._recent["word"], vocabulary)
+        known = places.drop_null().to_numpy()
+        unknown = np.flatnonzero(np.bincount(known, minlength=len(vocabulary)) == 0)
+        parts = self._recent.filter(places.is_valid()), self._tokenize(vocabulary.take(unknown))
+        recent = pa.concat_batches([*parts, self._recent.filter(places.is_null())])
+        sizes = np.cumsum(sum(pc.binary_length(column).to_numpy() for column in recent.columns))
+        self._recent = recent[: np.searchsorted(sizes, self._remembered_bytes)]
+        return recent["ids"].take(np.argsort(np.concatenate((known, unknown)))).cast(pa.large_binary())
+
+    def _tokenize(self, words: pa.Array) -> pa.RecordBatch:
+        ids, counts = [np.zeros(0, TOKEN_ID)], np.zeros(len(words), np.int64)
+        for start in range(0, len(words), _WORDS_AT_ONCE):
+            some = words[start : start + _WORDS_AT_ONCE].to_numpy(zero_copy_only=False).tolist()
+            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids.append(np.array(encoding.ids, TOKEN_ID))
+            counts[start : start + len(some)] = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
+        content = to_strings(np.concatenate(ids).view(np.uint8), bounds_of(counts * TOKEN_ID.itemsize), pa.binary())
+        return pa.record_batch({"word": words, "ids": content})

@@ -3,13 +3,14 @@ from collections import Counter
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from claimwright.errors import QualityError
 from claimwright.llm.bin_plan import Bins, best_fit_decreasing, plan_bins, reduce_by_dominance
 from claimwright.llm.packing import assemble_sequences, pack_pieces
-from claimwright.llm.pieces import tokenize_pieces
+from claimwright.llm.pieces import WordEncoder, tokenize_pieces
 from claimwright.llm.vocabularies import tokenizer_path
 from tests.llm.corpora import odd_rows, prose, table, tally
 
@@ -25,6 +26,10 @@ def fewest_bins(sizes, capacity, rooms=()):
     return min(fewest_bins(sizes[1:], capacity, tuple(sorted(option))) for option in options if min(option) >= 0)
 
 
+def largest_first(histogram):
+    return tuple(sorted(Counter(histogram).elements(), reverse=True))
+
+
 def loads(plan):
     return sorted(sum(size * times for size, times in bins.content) for bins in plan for _ in range(bins.count))
 
@@ -32,11 +37,13 @@ def loads(plan):
 def test_reduction_never_costs_a_bin():
     chance, set_sizes = random.Random(1), Counter()
     for _ in range(600):
-        sizes = Counter(chance.randint(chance.choice([1, 5, 7]), chance.choice([12, 24])) for _ in range(chance.randint(1, 9)))
+        bounds = ((chance.choice([1, 5, 7]), chance.choice([12, 24])) for _ in range(chance.randint(1, 9)))
+        sizes = Counter(chance.randint(low, high) for low, high in bounds)
         fixed, rest = reduce_by_dominance(sizes, 24)
-        optimum, of_rest = (fewest_bins(tuple(sorted(Counter(items).elements(), reverse=True)), 24) for items in (sizes, rest))
+        optimum, of_rest = (fewest_bins(largest_first(items), 24) for items in (sizes, rest))
         assert len(loads(fixed)) + of_rest == optimum and max(loads(fixed), default=0) <= 24
-        assert sum((Counter({size: times * bins.count}) for bins in fixed for size, times in bins.content), Counter(rest)) == sizes
+        taken = (Counter({size: times * bins.count}) for bins in fixed for size, times in bins.content)
+        assert sum(taken, Counter(rest)) == sizes
         set_sizes.update(sum(times for _, times in bins.content) for bins in fixed)
     assert set(set_sizes) == {1, 2, 3}
 
@@ -45,14 +52,15 @@ def test_counted_best_fit_equals_best_fit_item_by_item():
     chance = random.Random(2)
     for _ in range(200):
         sizes, filled = Counter({chance.randint(1, 50): chance.randint(1, 30) for _ in range(8)}), []
-        for size in sorted(sizes.elements(), reverse=True):
+        for size in largest_first(sizes):
             fullest = max((load for load in filled if load + size <= 50), default=0)
             filled = [*(Counter(filled) - Counter([fullest])).elements(), fullest + size]
         assert loads(best_fit_decreasing(sizes, 50)) == sorted(filled)
 
 
 def test_a_plan_for_trillions_of_items_stays_small():
-    assert plan_bins({2048: 10**12, 1024: 10**12}, 2048) == [Bins(((2048, 1),), 10**12), Bins(((1024, 2),), 10**12 // 2)]
+    many = 10**12
+    assert plan_bins({2048: many, 1024: many}, 2048) == [Bins(((2048, 1),), many), Bins(((1024, 2),), many // 2)]
     assert len(plan_bins({size: 10**12 // size for size in range(1, 2049)}, 2048)) < 4 * 2048
 
 
@@ -71,12 +79,21 @@ def test_sequences_hold_exactly_the_tokens_of_the_documents(spark, name):
     for sequence in sequences:
         ids = np.frombuffer(sequence.ids, "<u4").tolist()
         assert len(ids) == sequence.length <= 64
-        found.update((part.doc_id, part.piece, tuple(ids[part.offset : part.offset + part.length])) for part in sequence.layout)
+        for offset, doc_id, piece, length in sequence.layout:
+            found[doc_id, piece, tuple(ids[offset : offset + length])] += 1
     assert found == expected
     assert packed.where("start != 64 * piece").isEmpty()
     assert len(sequences) <= 1.005 * sum(sequence.length for sequence in sequences) / 64
 
 
+@pytest.mark.parametrize("remembered_bytes", [0, 300, 1 << 20])
+def test_remembering_words_changes_no_id(remembered_bytes):
+    tokenizer = Tokenizer.from_file(tokenizer_path("word_bpe_49k.json"))
+    encoder = WordEncoder(tokenizer, remembered_bytes)
+    for text in (prose(1, 200), "", prose(2, 5), prose(3, 200), prose(1, 200)):
+        assert encoder.encode(pa.array([text]))[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_ties_and_a_hot_length_are_packed_the_same_way_every_time(spark, set_conf):
     rows = [(doc_id, 0, 3 if doc_id % 2 else 1 + doc_id % 10) for doc_id in range(2000)]
     first = tally(pack_pieces(table(spark, rows, PIECES), 10), "doc_id", "sequence_id", "offset", "row")
