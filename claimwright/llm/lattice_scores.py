@@ -39,13 +39,14 @@ _SCORED = (
 _TEXT_SLICE_BYTES = 8 << 20
 _LATTICE_BYTES = 128 << 10
 _LONGEST_COMMON_WORD = 64
+_BANDS_PER_DOUBLING = 8
 
 
 @dataclass(frozen=True)
 class LatticeSettings:
     """``prior_pieces`` is how many observed pieces the vocabulary's own scores are worth.
 
-    With no ``adaptation_steps`` they are used as they are. The ``common_words`` most frequent short words are
+    With no ``adaptation_steps`` they are used as they are. Up to ``common_words`` frequent short words are
     broadcast and all others joined, which keeps hot words out of the shuffle and changes no result.
     """
 
@@ -102,9 +103,7 @@ def _adapt(counts: DataFrame, model: bytes, settings: LatticeSettings) -> tuple[
 
 
 def _sum_over_words(texts: DataFrame, words: DataFrame, common_words: int) -> DataFrame:
-    short = words.where(F.octet_length("word") <= _LONGEST_COMMON_WORD)
-    common = short.orderBy(F.col("word") != END_WORD, F.desc("uses"), "word").limit(common_words + 1).toArrow()
-    lookup = texts.sparkSession.sparkContext.broadcast(common.combine_chunks())
+    lookup = texts.sparkSession.sparkContext.broadcast(_most_used(words, common_words))
     partly = map_batches(texts, partial(_sum_common_words, lookup), _SCORED)
     partly = materialize(partly.withColumn("row", F.monotonically_increasing_id()), "partial-scores")
 
@@ -114,6 +113,15 @@ def _sum_over_words(texts: DataFrame, words: DataFrame, common_words: int) -> Da
     return partly.drop("rare_words").join(rest, "row", "left").withColumns(totals)
 
 
+def _most_used(words: DataFrame, at_most: int) -> pa.Table:
+    """The end of text, then the short words of as many of the highest bands of use as fit within ``at_most``."""
+    band = F.floor(F.log2("uses") * _BANDS_PER_DOUBLING)
+    short = words.where(F.octet_length("word") <= _LONGEST_COMMON_WORD)
+    bands, sizes = np.array(sorted(short.groupBy(band).count().collect(), reverse=True), np.int64).reshape(-1, 2).T
+    left_out = bands[np.cumsum(sizes) > at_most].max(initial=-1)
+    return short.where((band > int(left_out)) | (F.col("word") == END_WORD)).toArrow().sort_by("word").combine_chunks()
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     """Each word's ``count`` in the training texts of a slice, and its ``uses`` in all."""
     for batch in sliced(batches, _TEXT_SLICE_BYTES):
