@@ -7,6 +7,8 @@
    the remaining pairs fetch their vectors.
 4. Those pairs get their exact cosine, each in the first band that it shares. A task passes on one row per
    linked node and never the pairs, however large a group of near copies is.
+
+The tight core of a crowd that overfills its buckets is linked as a whole; see ``crowds``.
 """
 
 import math
@@ -21,9 +23,11 @@ from pyspark.sql import functions as F
 
 from claimwright.llm.arrays import from_strings, to_lists, to_matrix, to_strings
 from claimwright.llm.clusters import spanning_links, with_component_id, with_root
+from claimwright.llm.crowds import core_links, find_cores, unit_vectors
 from claimwright.llm.rotated_codes import Codes, encode, may_reach
-from claimwright.llm.tasks import map_batches, slices_by_weight
+from claimwright.llm.tasks import grouped_by, map_batches, slices_by_weight
 from claimwright.llm.tiles import deal_into_tiles, gather_tiles, whole_tiles
+from claimwright.operators.frames import stack
 from claimwright.operators.joins import join_lookup
 from claimwright.sources.scratch import materialize
 
@@ -100,30 +104,31 @@ def _has_direction(vector: Column) -> Column:
 
 
 def _link_nodes(nodes: DataFrame, search: CosineSearch) -> DataFrame:
-    """Per tile and linked ``node``: its ``linked_rows`` there, and ``other``, a node that it is connected to."""
+    """Rows of a linked ``node``, an ``other`` node that it is connected to, and some of its ``linked_rows``."""
     # Each row turns into one per band, so a small file is still worth many tasks.
     tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     encoding = partial(_encode, search, *search.bands(nodes.count()))
-    vectors = nodes.select("node", "vector", F.size("vector").alias("length"))
+    vectors = nodes.select("node", "vector", "copies", F.size("vector").alias("length"))
     codes = materialize(map_batches(vectors, encoding, _CODE_TABLE).repartition(tasks, "node"), "codes")
-    entries = codes.select("node", "length", *_CODE, F.posexplode("buckets").alias("band", "bucket"))
-    tiles = gather_tiles(deal_into_tiles(entries, _BUCKET, search.tile_rows), _TILE)
+    first_buckets = codes.select("node", "length", F.col("buckets")[0].alias("bucket"))
+    cores = find_cores(vectors, first_buckets, search.tile_rows, search.threshold)
+    codes = codes.join(cores.drop("copies"), "node", "left")
+
+    entries = codes.select("node", "length", "core", *_CODE, F.posexplode("buckets").alias("band", "bucket"))
+    tiles = gather_tiles(deal_into_tiles(entries, _BUCKET, search.tile_rows, clique="core"), _TILE)
     suspects = map_batches(tiles, partial(_screen, search), _SUSPECTS)
-    fetched = join_lookup(suspects, nodes.drop("digest").join(codes.drop("length"), "node"), ["node"], "inner")
-    return map_batches(gather_tiles(fetched, _TILE), partial(_verify, search), _LINKS)
+    fetched = join_lookup(suspects, vectors.join(codes, "node").drop("length"), ["node"], "inner")
+    return stack([map_batches(gather_tiles(fetched, _TILE), partial(_verify, search), _LINKS), core_links(cores)])
 
 
 def _encode(search: CosineSearch, bands: int, bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    for batch in batches:
-        lengths = batch["length"].to_numpy()
-        for length in np.unique(lengths).tolist():
-            alike = batch.filter(lengths == length)
-            planes = np.random.default_rng([search.seed, length, bits]).standard_normal((length, bands * bits))
-            for part in slices_by_weight(np.full(len(alike), length + bands * bits), _COMPONENTS_AT_ONCE):
-                rows = alike[part]
-                units = _unit_vectors(rows)
-                buckets = (units @ planes > 0).reshape(-1, bands, bits) @ (1 << np.arange(bits))
-                yield [rows["node"], rows["length"], to_lists(buckets), *_code_columns(encode(units, search.seed))]
+    for length, alike in grouped_by(batches, "length"):
+        planes = np.random.default_rng([search.seed, length, bits]).standard_normal((length, bands * bits))
+        for part in slices_by_weight(np.full(len(alike), length + bands * bits), _COMPONENTS_AT_ONCE):
+            rows = alike[part]
+            units = unit_vectors(rows)
+            buckets = (units @ planes > 0).reshape(-1, bands, bits) @ (1 << np.arange(bits))
+            yield [rows["node"], rows["length"], to_lists(buckets), *_code_columns(encode(units, search.seed))]
 
 
 def _screen(search: CosineSearch, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
@@ -150,7 +155,7 @@ def _exact_links(search: CosineSearch, tile: pa.RecordBatch) -> np.ndarray:
         if not undecided.any():
             return np.zeros((3, 0), np.int64)
     left_places, right_places = np.nonzero(undecided)
-    one, other, units = left[left_places], right[right_places], _unit_vectors(tile)
+    one, other, units = left[left_places], right[right_places], unit_vectors(tile)
     linked = np.zeros(len(one), bool)
     for part in slices_by_weight(np.full(len(one), units.shape[1]), _COMPONENTS_AT_ONCE):
         linked[part] = np.einsum("ij,ij->i", units[one[part]], units[other[part]]) >= search.threshold
@@ -166,6 +171,8 @@ def _undecided_pairs(search: CosineSearch, tile: pa.RecordBatch) -> tuple[np.nda
     sides, nodes, codes = tile["side"].to_numpy(), tile["node"].to_numpy(), _stored_codes(tile)
     left, right = np.flatnonzero(sides <= 0), np.flatnonzero(sides >= 0)
     undecided = may_reach(codes[left], codes[right], search.threshold, search.miss_rate / 2)
+    cores = tile["core"].fill_null(-1).to_numpy()
+    undecided &= (cores[left, None] != cores[None, right]) | (cores[left, None] < 0)
     if not sides.any():
         undecided &= nodes[:, None] < nodes[None, :]
     return left, right, undecided
@@ -177,13 +184,6 @@ def _shared_tiles(rows: pa.RecordBatch, bounds: np.ndarray) -> Iterator[tuple[in
         yield bounds[tile], rows[bounds[tile] : bounds[tile + 1]]
 
 
-def _unit_vectors(rows: pa.RecordBatch) -> np.ndarray:
-    vectors = to_matrix(rows["vector"].cast(pa.list_(pa.float64())))
-    # Scaling first keeps the squares of very large and very small components in range.
-    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
-    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
-
-
 def _code_columns(codes: Codes) -> list:
     def packed(octets: np.ndarray) -> pa.Array:
         return to_strings(octets.ravel(), np.arange(len(octets) + 1) * octets.shape[1], pa.binary())

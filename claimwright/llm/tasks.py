@@ -49,6 +49,14 @@ def sliced(batches: Iterator[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> I
             yield batch[rows]
 
 
+def grouped_by(batches: Iterator[pa.RecordBatch], name: str) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Each batch's rows by the value of a column that has few."""
+    for batch in batches:
+        values = batch[name].to_numpy()
+        for value in np.unique(values).tolist():
+            yield value, batch.filter(values == value)
+
+
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> list[slice]:
     return slices_by_weight(pc.binary_length(texts).fill_null(0).to_numpy(), max_bytes)
 

@@ -8,23 +8,29 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimwright.operators.frames import named
 from claimwright.operators.joins import broadcast_if_small, join_lookup
 from claimwright.sources.scratch import materialize
 
 
-def deal_into_tiles(entries: DataFrame, bucket: Sequence[str], max_rows: int) -> DataFrame:
+def deal_into_tiles(entries: DataFrame, bucket: Sequence[str], max_rows: int, clique: str | None = None) -> DataFrame:
     """Add ``tile`` and ``side`` to entries with a ``node``, repeating those of crowded buckets.
 
-    Rows of side 0 are to be compared with each other, and rows of side -1 with those of side 1.
+    Rows of side 0 are to be compared with each other, and rows of side -1 with those of side 1. Rows that
+    share a non-null ``clique`` need no comparison, so in a crowded bucket they don't meet.
     """
-    sizes = entries.groupBy(*bucket).agg(F.ceil(F.count("*") / max_rows).alias("slices"))
-    crowded = broadcast_if_small(materialize(sizes.where("slices > 1"), "crowded"), 16 + 8 * len(bucket))
-    slices = F.coalesce("slices", F.lit(1))
-    meetings = join_lookup(entries, crowded, bucket).withColumns(
-        {"own": F.pmod(F.xxhash64("node"), slices), "other": F.explode(F.sequence(F.lit(0), slices - 1))}
+    parted = entries.withColumn("part", F.col(clique) if clique else F.lit(None).cast("int"))
+    crowded = materialize(_crowded_parts(parted, bucket, max_rows, clique is not None), "crowded")
+    sized = join_lookup(parted, broadcast_if_small(crowded, 48 + 8 * len(bucket)), [*bucket, "part"])
+
+    slices, first, own_slices = F.col("slices"), F.col("first"), F.col("own_slices")
+    other_parts = F.concat(_numbers(F.lit(0), first), _numbers(first + own_slices, slices))
+    to_meet = F.when(F.isnull("part") | F.isnull("rows"), _numbers(F.lit(0), slices)).otherwise(other_parts)
+    meetings = sized.fillna({"slices": 1, "own_slices": 1, "first": 0}).withColumns(
+        {"own": first + F.pmod(F.xxhash64("node"), own_slices), "other": F.explode(to_meet)}
     )
     return meetings.select(
         *entries.columns,
@@ -50,3 +56,18 @@ def whole_tiles(batches: Iterator[pa.RecordBatch], tile: Sequence[str]) -> Itera
             yield rows[: bounds[-1]], bounds
     if unfinished is not None:
         yield unfinished, np.array([0, len(unfinished)])
+
+
+def _crowded_parts(parted: DataFrame, bucket: Sequence[str], max_rows: int, several: bool) -> DataFrame:
+    """Per part of a crowded bucket: its ``own_slices`` from ``first`` on, and the bucket's ``rows`` and ``slices``."""
+    parts = parted.groupBy(*bucket, "part").agg(*named(rows=F.count("*"), own_slices=F.ceil(F.count("*") / max_rows)))
+    layout = {"slices": F.col("own_slices"), "first": F.lit(0)}
+    if several:
+        whole = Window.partitionBy(*bucket)
+        first = F.sum("own_slices").over(whole.orderBy("part")) - F.col("own_slices")
+        layout = {"rows": F.sum("rows").over(whole), "slices": F.sum("own_slices").over(whole), "first": first}
+    return parts.withColumns(layout).where(F.col("rows") > max_rows)
+
+
+def _numbers(start: Column, end: Column) -> Column:
+    return F.when(start < end, F.sequence(start, end - 1)).otherwise(F.array())

@@ -1,11 +1,13 @@
 import math
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
 
 from claimwright.llm.embedding_dedup import CosineSearch, embedding_groups
 from claimwright.llm.rotated_codes import encode, estimate_cosines, may_reach
+from claimwright.llm.tiles import deal_into_tiles
 from tests.llm.corpora import groups_of, smallest_id, table, tally
 
 SCHEMA = "vec_id long, embedding array<float>"
@@ -50,6 +52,28 @@ def test_finds_all_links_and_none_below_the_threshold(spark, search):
     assert tally(embedding_groups(table(spark, rows, SCHEMA), search)) == by_all_pairs(rows)
 
 
+def test_a_third_of_the_rows_in_tight_crowds_get_their_exact_links(spark):
+    chance = np.random.default_rng(4)
+    others = unit(chance.standard_normal((300, 64)))
+    second_centre = at_cosine(chance, others[0], 0.96)
+    shells = [(others[0], 0.995, 150), (others[0], 0.9875, 30), (others[0], 0.96, 30), (second_centre, 0.999, 60)]
+    crowds = [at_cosine(chance, np.tile(centre, (size, 1)), cosine) for centre, cosine, size in shells]
+    rows = list(enumerate(chance.permutation(np.vstack([others, *crowds, crowds[0][:20]])).tolist()))
+    search = CosineSearch(bucket_rows=4, tile_rows=20)
+    assert tally(embedding_groups(table(spark, rows, SCHEMA), search)) == by_all_pairs(rows)
+
+
+def test_rows_meet_once_and_a_clique_costs_no_pairs(spark):
+    entries = spark.range(400).selectExpr("id as node", "0 as bucket", "if(id < 15, null, int(id < 390)) as core")
+    tiles = defaultdict(list)
+    for row in deal_into_tiles(entries, ["bucket"], 20, clique="core").collect():
+        tiles[row.tile].append(row)
+    pairs = (pair for rows in tiles.values() for pair in combinations(sorted(rows, key=lambda row: row.node), 2))
+    met = Counter((one.node, other.node) for one, other in pairs if one.side + other.side == 0)
+    assert met == Counter(pair for pair in combinations(range(400), 2) if pair[0] < 15 or pair[0] < 390 <= pair[1])
+    assert len(tiles) < 50 and max(map(len, tiles.values())) < 60
+
+
 def test_odd_rows(spark):
     vectors = 2 * [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     vectors += [[1.0], [2.0], [-1.0], [1.0, 0.0], [1.0, -0.0], [1.0, 0.01], [1.0, 0.0, 0.0]]
