@@ -21,7 +21,7 @@ from claimwright.operators.joins import join_lookup
 from claimwright.sources.scratch import materialize
 
 RECORD_OVERHEAD = 8
-# The tree, which the driver holds and broadcasts, has one cut per shard.
+# The tree, which is collected and broadcast, has one cut per shard.
 MAX_SHARDS = 1 << 19
 # A cut may miss its median by this share of one shard's bytes.
 TOLERANCE = 0.001

@@ -89,7 +89,7 @@ def score_documents(
 
 
 def _adapt(counts: DataFrame, model: bytes, settings: LatticeSettings) -> tuple[PieceTrie, np.ndarray]:
-    """The vocabulary's pieces and their log probabilities. Each step brings one number per piece to the driver."""
+    """The vocabulary's pieces and their log probabilities. Each step collects one number per piece."""
     pieces, prior = read_vocabulary(model)
     trie, probabilities = PieceTrie(pieces), prior
     for _ in range(settings.adaptation_steps):

@@ -1,6 +1,6 @@
 """Packing document pieces into few training sequences, without cutting them further.
 
-Only the histogram of the pieces' lengths reaches the driver, where ``bin_plan`` decides how many sequences
+Only the histogram of the pieces' lengths is collected, from which ``bin_plan`` decides how many sequences
 of which make-up there are. Spark numbers the pieces of each length, and a piece's number tells its place.
 """
 
