@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,21 +23,24 @@ _CLAIM_ENTRY = "day date, payment string, lines long"
 
 
 class _ClaimSoFar(Ledger):
-    """A claim's ``header`` fields, and a hash for each of its ``lines`` by number. A held claim is just None."""
+    """A claim's ``header`` fields, and its counts of clean ``lines`` and of line ``numbers``.
+
+    A claim that is held for an invalid line or a disputed field is just None.
+    """
 
     def merge(self, summary: dict | None, other: dict | None) -> dict | None:
         if summary is None or other is None:
             return None
-        for part, known in summary.items():
-            if any(known.setdefault(name, value) != value for name, value in other[part].items()):
-                return None
-        return summary
+        header = summary["header"] | other["header"]
+        if header != other["header"] | summary["header"]:
+            return None
+        return {"header": header, **{count: summary[count] + other[count] for count in ("lines", "numbers")}}
 
     def entry(self, summary: dict | None) -> dict | None:
-        if summary is None:
+        if summary is None or summary["lines"] > summary["numbers"]:
             return None
         day, payment = map(summary["header"].get, ("claim_from_date", "claim_payment_amount"))
-        return {"day": day, "payment": payment, "lines": len(summary["lines"])}
+        return {"day": day, "payment": payment, "lines": summary["lines"]}
 
 
 def clean_line_stream(streams: Mapping[str, DataFrame]) -> DataFrame:
@@ -45,7 +48,7 @@ def clean_line_stream(streams: Mapping[str, DataFrame]) -> DataFrame:
 
     No repeat is too late, so there is no watermark. Spark's state keeps a hash per line, not its fields.
     """
-    records = _hashed_records(streams).withColumn("_line", F.concat("claim_type", "row_hash"))
+    records = _hashed_records(streams).withColumn("_line", _line_identity())
     return lines.type_lines(without_repeats(records, "_line").drop("_line"))
 
 
@@ -69,12 +72,11 @@ def track_monthly_claims(
 ) -> StreamingQuery:
     """Keep ``monthly_claims`` current. A counted claim is taken out again when a later line gets it held.
 
-    Spark's state keeps a summary of each claim, and the totals move by what a batch changes in those.
+    Spark's state tells whether a line and its number are new, and keeps a summary of fixed size for each
+    claim. The totals move by what a batch changes in those summaries.
     """
-    header = F.struct(*(F.col(field).cast("string").alias(field) for field in lines.CLAIM_FIELDS))
-    line = F.create_map(F.col("line_number").cast("string"), F.left("row_hash", F.lit(16)))
-    summary = F.when(lines.is_invalid(), "null").otherwise(F.to_json(F.struct(*named(header=header, lines=line))))
-    summaries = lines.type_lines(_hashed_records(streams)).select(*named(key=F.col("claim_key"), summary=summary))
+    sightings = lines.type_lines(_hashed_records(streams)).select("claim_key", F.inline(_sightings()))
+    summaries = without_repeats(sightings, "sighted").withColumnRenamed("claim_key", "key")
 
     def update(store: Draft, batch: DataFrame) -> None:
         sign = F.col(SIGN)
@@ -91,3 +93,18 @@ def track_monthly_claims(
 
 def _hashed_records(streams: Mapping[str, DataFrame]) -> DataFrame:
     return lines.normalize_records(lines.claim_records(streams)).withColumn("row_hash", lines.row_hash(streams))
+
+
+def _sightings() -> Column:
+    """What a typed line adds to its claim's summary if the line is new, and what if its number is."""
+    header = F.struct(*(F.col(field).cast("string").alias(field) for field in lines.CLAIM_FIELDS))
+    new_line = F.to_json(F.struct(*named(header=header, lines=F.lit(1), numbers=F.lit(0))))
+    number = F.concat_ws(" ", F.lit("number"), "line_number", "claim_key")
+    return F.array(
+        F.struct(*named(sighted=_line_identity(), summary=F.when(lines.is_invalid(), "null").otherwise(new_line))),
+        F.struct(*named(sighted=number, summary=F.lit('{"header": {}, "lines": 0, "numbers": 1}'))),
+    )
+
+
+def _line_identity() -> Column:
+    return F.concat("claim_type", "row_hash")

@@ -30,7 +30,7 @@ class Ledger(ABC):
 
     @abstractmethod
     def merge(self, summary: Any, other: Any) -> Any:
-        """Both summaries as one, the same in any order and for any repeats. The first may be reused."""
+        """Both summaries as one, the same in any order."""
 
     @abstractmethod
     def entry(self, summary: Any) -> dict | None:

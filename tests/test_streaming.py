@@ -149,8 +149,9 @@ def test_a_batch_reads_no_unrelated_history(spark, tmp_path, monkeypatch, job):
 
     monkeypatch.setattr(Release, "read", counted_read)
     feed.deliver(rows_for([1000] * 500))
-    (state,) = feed.query.lastProgress.stateOperators
-    assert state.numRowsUpdated == 1 and state.numRowsTotal > 300 and sum(rows_read) <= 3
+    per_key, *per_line = feed.query.lastProgress.stateOperators
+    assert per_key.numRowsUpdated == 1 and per_key.numRowsTotal > 300 and sum(rows_read) <= 3
+    assert all(state.numRowsUpdated == 2 for state in per_line)
 
 
 def test_copies_of_a_line_collapse_before_they_meet_the_state(spark, tmp_path):
