@@ -2,13 +2,13 @@
 
 import re
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from claimwright.llm.fuzzy_lexicon import FuzzyLexicon, Match
+from claimwright.llm.tasks import kept_in_worker
 from claimwright.llm.words import Words
 
 # What a term counts for with none, one and two edits.
@@ -108,7 +108,7 @@ class Evidence:
 
 def is_misspelling(terms: tuple[str, ...], words: pa.Array) -> pa.Array:
     """Whether each word is near a term without being one."""
-    matches = map(_matcher(terms).match, words.to_pylist())
+    matches = map(kept_in_worker(FuzzyLexicon, terms).match, words.to_pylist())
     return pa.array([bool(match and match.edits) for match in matches], pa.bool_())
 
 
@@ -120,11 +120,6 @@ def _match_words(lexicon: Lexicon, words: list[str]) -> dict[int, Match]:
     """The words that spell a term, rightly or not, by their number."""
     return {
         number: match
-        for number, match in enumerate(map(_matcher(lexicon.terms).match, words))
+        for number, match in enumerate(map(kept_in_worker(FuzzyLexicon, lexicon.terms).match, words))
         if match and not (match.edits and words[number] in lexicon.ordinary_words)
     }
-
-
-@lru_cache(maxsize=1)
-def _matcher(terms: tuple[str, ...]) -> FuzzyLexicon:
-    return FuzzyLexicon(terms)

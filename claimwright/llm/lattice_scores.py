@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from claimwright.llm.documents import document_id, whole_text
 from claimwright.llm.lattice import END_WORD, Lattice, PieceTrie, read_vocabulary
-from claimwright.llm.tasks import map_batches, sliced, text_function, text_slices
+from claimwright.llm.tasks import BATCH_BYTES, map_batches, sliced, text_function, text_slices
 from claimwright.llm.vocabularies import read_tokenizer_file
 from claimwright.llm.words import Words
 from claimwright.operators.frames import named
@@ -36,7 +36,6 @@ _SCORED = (
     "doc_id long, training boolean, n_tokens long, n_known long, base_score double, score double,"
     " rare_words array<string>"
 )
-_TEXT_SLICE_BYTES = 8 << 20
 _LATTICE_BYTES = 128 << 10
 _LONGEST_COMMON_WORD = 64
 _BANDS_PER_DOUBLING = 8
@@ -124,7 +123,7 @@ def _most_used(words: DataFrame, at_most: int) -> pa.Table:
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     """Each word's ``count`` in the training texts of a slice, and its ``uses`` in all."""
-    for batch in sliced(batches, _TEXT_SLICE_BYTES):
+    for batch in sliced(batches, BATCH_BYTES):
         words, training = Words(pc.ascii_lower(batch["text"])), batch["training"].to_numpy(zero_copy_only=False)
         vocabulary, places = words.distinct()
         learned = np.bincount(places[np.repeat(training, words.counts)], minlength=len(vocabulary))
@@ -153,7 +152,7 @@ def _log10_likelihoods(trie: PieceTrie, log_probabilities: np.ndarray, words: pa
 def _sum_common_words(lookup: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     """Sum over each text's common words and its end, which is the lookup's first row, and list its other words."""
     common = lookup.value
-    for batch in sliced(batches, _TEXT_SLICE_BYTES):
+    for batch in sliced(batches, BATCH_BYTES):
         words = Words(pc.ascii_lower(batch["text"]))
         vocabulary, places = words.distinct()
         rows = pc.index_in(vocabulary, common["word"]).fill_null(len(common)).to_numpy()[places]

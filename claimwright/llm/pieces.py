@@ -1,7 +1,7 @@
 """Tokenizing documents, and cutting the long ones into pieces that fit a training sequence."""
 
 from collections.abc import Callable, Iterator
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,16 +12,17 @@ from tokenizers import Tokenizer
 
 from claimwright.llm.arrays import bounds_of, from_strings, owners_of, to_strings
 from claimwright.llm.documents import document_id, whole_text
-from claimwright.llm.tasks import map_batches, sliced
+from claimwright.llm.tasks import kept_in_worker, map_batches, sliced
 from claimwright.llm.vocabularies import read_tokenizer_file
 from claimwright.llm.words import Words
 
 TOKEN_ID = np.dtype("<u4")
 
 # How many bytes of recently used words and their ids a worker keeps, to save tokenizing them again.
-REMEMBERED_BYTES = 24 << 20
+REMEMBERED_BYTES = 20 << 20
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
+_SLICE_BYTES = 4 << 20
 _WORDS_AT_ONCE = 128
 _SPACING_PROBES = ("one two\tthree", " Lead,  and trail. ", "line\n\nbreak\r\n1 2\x0b3\x0c!", "it 's ' s")
 
@@ -46,8 +47,8 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_i
 def _cut_documents(
     definition: Broadcast, max_length: int, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[list]:
-    encode = _encoder(definition.value)
-    for batch in sliced(batches):
+    encode = kept_in_worker(_encoder, definition.value)
+    for batch in sliced(batches, _SLICE_BYTES):
         ids, bounds = encode(batch["text"])
         ids, totals = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
         piece_bounds = bounds_of(-(-totals // max_length))
@@ -58,7 +59,6 @@ def _cut_documents(
         yield [batch["doc_id"].take(owners), pieces, pieces * max_length, lengths, content]
 
 
-@lru_cache(maxsize=1)
 def _encoder(definition: bytes) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
     """A function from texts to all their ids in a row, and the bounds of each text's ids."""
     tokenizer = Tokenizer.from_buffer(definition)

@@ -1,6 +1,7 @@
 """Running Arrow code inside Spark tasks."""
 
-from collections.abc import Callable, Iterator
+import gc
+from collections.abc import Callable, Hashable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,35 +14,54 @@ from pyspark.sql.types import StructType
 from claimwright.sources.shipping import ship_library
 
 # Work arrays are a small multiple of the text at hand, so this bounds a task's memory.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
+# Both the executor and its Python worker hold a few batches outside the heap.
+BATCH_BYTES = 8 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_kept: dict[tuple, object] = {}
 
 
 def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[list]], schema: str
 ) -> DataFrame:
     """Run ``work`` over each partition's batches. It yields lists of columns, in the order of ``schema``."""
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_fields = to_arrow_schema(fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield pa.record_batch(columns, schema=arrow_fields)
+            pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, fields)
 
 
 def text_function(spark: SparkSession, work: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
     """A column function that runs ``work`` on slices of its arguments, of which the first is a text."""
-    ship_library(spark)
+    _prepare(spark)
 
     def run(*columns: pa.Array) -> pa.Array:
         parts = [work(*(column[rows] for column in columns)) for rows in text_slices(columns[0])]
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays(parts) if parts else work(*columns)
 
     return F.arrow_udf(run, result_type)
 
 
+def kept_in_worker[K: Hashable, T](build: Callable[[K], T], source: K) -> T:
+    """What ``build`` makes of ``source``, for this and later tasks.
+
+    A worker serves many operators in turn, so it keeps only the last such thing.
+    """
+    if (build, source) not in _kept:
+        _kept.clear()
+        gc.collect()
+        _kept[build, source] = build(source)
+    return _kept[build, source]
+
+
 def sliced(batches: Iterator[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that hold about ``max_bytes`` of ``text``, or one longer text."""
     for batch in batches:
@@ -66,3 +86,10 @@ def slices_by_weight(weights: np.ndarray, limit: int) -> list[slice]:
     stretch = (np.cumsum(weights, dtype=np.int64) - weights) // limit
     cuts = [*np.flatnonzero(np.diff(stretch, prepend=-1)).tolist(), len(weights)]
     return list(map(slice, cuts, cuts[1:]))
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Equip the workers, and limit the size of Arrow batches unless the session has its own limit."""
+    ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)

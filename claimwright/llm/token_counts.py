@@ -6,7 +6,7 @@ Composing such maps is associative, so a parallel prefix scan finds every chunk'
 """
 
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import partial
 
 import pyarrow as pa
 from pyspark import Broadcast
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimwright.llm.documents import KEY, document_id, key_columns, whole_text
-from claimwright.llm.tasks import map_batches, sliced
+from claimwright.llm.tasks import kept_in_worker, map_batches, sliced
 from claimwright.llm.transducer import TokenTransducer
 from claimwright.llm.vocabularies import read_tokenizer_file
 from claimwright.operators.frames import named, stack
@@ -48,7 +48,7 @@ def count_tokens(
     spark = docs.sparkSession
     definition = read_tokenizer_file(spark, tokenizer_file)
     # Refuses an unsupported file before any task starts.
-    _compile(definition)
+    TokenTransducer(definition)
     state_maps = partial(map_batches, work=partial(_state_maps, spark.sparkContext.broadcast(definition)), schema=_MAPS)
 
     texts = docs.select(document_id(), *key_columns(), whole_text()).withColumn("n_bytes", F.octet_length("text"))
@@ -114,13 +114,8 @@ def _spread_chunks(texts: DataFrame, chunk_chars: int, context_chars: int) -> Da
     return cut.select("*", F.inline(F.transform(parts, chunk))).drop("parts").repartition(*KEY, "chunk")
 
 
-@lru_cache(maxsize=1)
-def _compile(definition: bytes) -> TokenTransducer:
-    return TokenTransducer(definition)
-
-
 def _state_maps(definition: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    transducer = _compile(definition.value)
+    transducer = kept_in_worker(TokenTransducer, definition.value)
     for batch in sliced(batches):
         chunks = batch.select(["context", "text", "chunk", "chunks"]).to_pylist()
         maps = [transducer.state_map(row["context"], row["text"], row["chunk"] + 1 == row["chunks"]) for row in chunks]
