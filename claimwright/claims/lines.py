@@ -15,7 +15,7 @@ from claimwright.claims.vocabulary import LINE_COLUMN, REQUIRED_COLUMNS, UNKNOWN
 from claimwright.errors import SourceError
 from claimwright.functions.expressions import first_available, sql_name, sql_text
 from claimwright.functions.parsing import parse_date, parse_int, parse_money
-from claimwright.functions.text import normalized
+from claimwright.functions.text import normalized, normalized_sql
 from claimwright.operators.changes import IS_NEW, diff_sides
 from claimwright.operators.constraints import require_columns
 from claimwright.operators.copies import drop_copies, with_digest
@@ -128,8 +128,9 @@ def gather_lines(records: SizedGroups, *apart: str) -> SizedGroups:
 
     Only the fields that later steps read are shuffled, with a digest that stands for them all.
     """
-    digested = records.transform(lambda part: with_digest(normalize_records(part), _field_names(part)))
-    return digested.gathered().transform(lambda part: type_lines(drop_copies(part, [*_CLAIM, *apart])))
+    digested = records.transform(lambda part: with_digest(part, _field_names(part), normalized_sql))
+    distinct = digested.gathered().transform(lambda part: drop_copies(part, [*_CLAIM, *apart]))
+    return distinct.transform(lambda part: type_lines(normalize_records(part)))
 
 
 def row_hash(sources: Mapping[str, DataFrame]) -> Column:

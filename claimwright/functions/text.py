@@ -27,13 +27,15 @@ WHITE_SPACE = (
 
 
 def normalized(name: str, null_words: Iterable[str] = LAKEHOUSE_NULL_WORDS) -> Column:
-    """The column without surrounding spaces; null if what remains is a null word in any case.
+    """The column without surrounding spaces; null if what remains is a null word in any case."""
+    return F.expr(normalized_sql(sql_name(name), null_words))
 
-    Listing every spelling makes the test one hash lookup, three times faster than upper-casing.
-    """
+
+def normalized_sql(value: str, null_words: Iterable[str] = LAKEHOUSE_NULL_WORDS) -> str:
+    """``normalized`` as SQL text. Listing every spelling is three times faster than upper-casing."""
     spellings = (spelling for word in null_words for spelling in _spellings(word))
-    trimmed = f"trim({sql_name(name)})"
-    return F.expr(f"if({_is_one_of(trimmed, spellings)}, null, {trimmed})")
+    trimmed = f"trim({value})"
+    return f"if({_is_one_of(trimmed, spellings)}, null, {trimmed})"
 
 
 def strip(text: Column) -> Column:

@@ -1,6 +1,6 @@
 """Removing copies of wide records without shuffling all their fields."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,10 +10,15 @@ from claimwright.functions.expressions import sql_name
 _DIGEST = {"_digest_1": 1, "_digest_2": 2}
 
 
-def with_digest(records: DataFrame, fields: Iterable[str]) -> DataFrame:
-    """Add 128 bits that stand for these text fields, which must have null in place of empty text."""
-    values = ", ".join(f"coalesce({sql_name(name)}, '')" for name in fields)
-    return records.selectExpr("*", *(f"xxhash64({seed}, {values}) as {name}" for name, seed in _DIGEST.items()))
+def with_digest(records: DataFrame, fields: Iterable[str], reading: Callable[[str], str] = str) -> DataFrame:
+    """Add 128 bits that stand for these text fields, with null and empty text alike.
+
+    ``reading`` turns the SQL for a value into that for what counts of it.
+    """
+    # The separator is a byte that UTF-8 never uses.
+    values = f"array_join(array({', '.join(map(reading, map(sql_name, fields)))}), string(x'FF'), '')"
+    digests = {name: F.xxhash64(F.lit(seed), "_values") for name, seed in _DIGEST.items()}
+    return records.withColumn("_values", F.expr(values)).withColumns(digests).drop("_values")
 
 
 def drop_copies(digested: DataFrame, within: Sequence[str], **merged: Column) -> DataFrame:
