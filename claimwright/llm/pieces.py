@@ -14,13 +14,15 @@ from claimwright.llm.arrays import bounds_of, from_strings, owners_of, to_string
 from claimwright.llm.documents import document_id, whole_text
 from claimwright.llm.tasks import kept_in_worker, map_batches, sliced
 from claimwright.llm.vocabularies import read_tokenizer_file
-from claimwright.llm.words import Words
+from claimwright.llm.words import SPACE, Words
 
 TOKEN_ID = np.dtype("<u4")
 
-# How many bytes of recently used words and their ids a worker keeps, to save tokenizing them again.
-REMEMBERED_BYTES = 20 << 20
+# How many words a worker can remember with their ids, to save tokenizing them again.
+REMEMBERED_WORDS = 1 << 20
 
+_REMEMBERED_BYTES, _REMEMBERED_IDS, _MAX_CREDITS = 16, 8, 3
+_SLOT_MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _SLICE_BYTES = 4 << 20
 _WORDS_AT_ONCE = 128
@@ -82,11 +84,17 @@ def _encode_whole_texts(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarr
 
 
 class WordEncoder:
-    """Encodes texts word by word, asking the tokenizer only about words that it has not met lately."""
+    """Encodes texts word by word, asking the tokenizer only about words that it does not remember.
 
-    def __init__(self, tokenizer: Tokenizer, remembered_bytes: int = REMEMBERED_BYTES):
-        self._tokenizer, self._remembered_bytes = tokenizer, remembered_bytes
-        self._recent = self._tokenize(pa.array([], pa.string()))
+    A short word with few ids is remembered in the slot of its hash. Each use earns it a credit, up to a few,
+    and each other word that wants the slot costs it one.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, slots: int = REMEMBERED_WORDS):
+        self._tokenizer = tokenizer
+        self._words = np.full((slots, _REMEMBERED_BYTES), SPACE, np.uint8).view(np.uint64)
+        self._ids = np.zeros((slots, _REMEMBERED_IDS), TOKEN_ID)
+        self._counts, self._credits = np.zeros(slots, np.int8), np.zeros(slots, np.int8)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Words(texts)
@@ -95,22 +103,35 @@ class WordEncoder:
         return content.view(TOKEN_ID), word_bounds[words.bounds] // TOKEN_ID.itemsize
 
     def _look_up(self, vocabulary: pa.Array) -> pa.Array:
-        """Each word's ids. The words move to the front of the recent ones, whose end is then forgotten."""
-        places = pc.index_in(self._recent["word"], vocabulary)
-        known = places.drop_null().to_numpy()
-        unknown = np.flatnonzero(np.bincount(known, minlength=len(vocabulary)) == 0)
-        parts = self._recent.filter(places.is_valid()), self._tokenize(vocabulary.take(unknown))
-        recent = pa.concat_batches([*parts, self._recent.filter(places.is_null())])
-        sizes = np.cumsum(sum(pc.binary_length(column).to_numpy() for column in recent.columns))
-        self._recent = recent[: np.searchsorted(sizes, self._remembered_bytes)]
-        return recent["ids"].take(np.argsort(np.concatenate((known, unknown)))).cast(pa.large_binary())
-
-    def _tokenize(self, words: pa.Array) -> pa.RecordBatch:
+        """Each word's ids, as bytes."""
+        padded = pc.binary_slice(pc.ascii_rpad(vocabulary, _REMEMBERED_BYTES).cast(pa.binary()), 0, _REMEMBERED_BYTES)
+        keys = from_strings(padded)[0].reshape(-1, _REMEMBERED_BYTES).view(np.uint64)
+        slots = ((keys ^ keys >> 32) @ _SLOT_MULTIPLIERS >> 32) % len(self._counts)
+        short = pc.binary_length(vocabulary).to_numpy() <= _REMEMBERED_BYTES
+        known = short & (self._words[slots] == keys).all(axis=1)
+
+        counts = self._counts[slots].astype(np.int64)
+        new_ids, counts[~known] = self._tokenize(vocabulary.filter(~known))
+        ids, of_known, bounds = np.empty(counts.sum(), TOKEN_ID), np.repeat(known, counts), bounds_of(counts)
+        ids[of_known] = self._ids[slots[known]][np.arange(_REMEMBERED_IDS) < counts[known, None]]
+        ids[~of_known] = new_ids
+
+        fitting = np.flatnonzero(~known & short & (counts > 0) & (counts <= _REMEMBERED_IDS))
+        wanted, first_comers = np.unique(slots[fitting], return_index=True)
+        self._credits[slots[known]] = np.minimum(self._credits[slots[known]] + 1, _MAX_CREDITS)
+        defended = self._credits[wanted] > 0
+        self._credits[wanted[defended]] -= 1
+        taken, kept = wanted[~defended], fitting[first_comers[~defended]]
+        self._words[taken], self._counts[taken] = keys[kept], counts[kept]
+        self._ids[taken] = ids.take(bounds[kept, None] + np.arange(_REMEMBERED_IDS), mode="clip")
+        return to_strings(ids.view(np.uint8), bounds * TOKEN_ID.itemsize, pa.binary()).cast(pa.large_binary())
+
+    def _tokenize(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The words' ids in a row, and how many each word has."""
         ids, counts = [np.zeros(0, TOKEN_ID)], np.zeros(len(words), np.int64)
         for start in range(0, len(words), _WORDS_AT_ONCE):
             some = words[start : start + _WORDS_AT_ONCE].to_numpy(zero_copy_only=False).tolist()
             encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids.append(np.array(encoding.ids, TOKEN_ID))
             counts[start : start + len(some)] = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
-        content = to_strings(np.concatenate(ids).view(np.uint8), bounds_of(counts * TOKEN_ID.itemsize), pa.binary())
-        return pa.record_batch({"word": words, "ids": content})
+        return np.concatenate(ids), counts

@@ -86,11 +86,12 @@ def test_sequences_hold_exactly_the_tokens_of_the_documents(spark, name):
     assert len(sequences) <= 1.005 * sum(sequence.length for sequence in sequences) / 64
 
 
-@pytest.mark.parametrize("remembered_bytes", [0, 300, 1 << 20])
-def test_remembering_words_changes_no_id(remembered_bytes):
+@pytest.mark.parametrize("slots", [1, 50, 1 << 20])
+def test_remembering_words_changes_no_id(slots):
     tokenizer = Tokenizer.from_file(tokenizer_path("word_bpe_49k.json"))
-    encoder = WordEncoder(tokenizer, remembered_bytes)
-    for text in (prose(1, 200), "", prose(2, 5), prose(3, 200), prose(1, 200)):
+    encoder = WordEncoder(tokenizer, slots)
+    at_the_limits = "internationalism internationalisms internationalismo 12345678 123456789 a a\x00 \xa0"
+    for text in ("", prose(1, 200), at_the_limits, prose(2, 5), prose(3, 200), prose(1, 200), at_the_limits):
         assert encoder.encode(pa.array([text]))[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
