@@ -16,7 +16,7 @@ from claimwright.functions.text import strip
 from claimwright.operators.frames import named, stack, where_computed
 from claimwright.operators.joins import join_lookup
 from claimwright.operators.ordering import with_position, with_previous
-from claimwright.sources.scratch import materialize
+from claimwright.sources.scratch import LoopTable, materialize
 from claimwright.sources.snapshots import FIRST_DATA_ROW
 
 SERIES = ["feed_id", "file_name"]
@@ -179,12 +179,12 @@ def _schema_versions(layouts: DataFrame) -> DataFrame:
     Every pass finds the next such file of all series at once, and keeps only the files that could
     still widen it. Those thin out fast, and no series is ever walked through in one task.
     """
-    versions, candidates = [], layouts
+    versions, candidates, remaining = [], layouts, LoopTable(layouts.sparkSession, "wider-layouts")
     while True:
         earliest = candidates.groupBy(*SERIES).agg(F.min(F.struct("stamp", "header")).alias("version"))
-        versions.append(earliest)
+        versions.append(materialize(earliest, "schema-versions"))
         widens = "size(header) > size(version.header) and size(array_except(version.header, header)) = 0"
-        wider = join_lookup(candidates, earliest, SERIES).where(widens).drop("version")
-        candidates = materialize(wider, "wider-layouts")
+        wider = join_lookup(candidates, versions[-1], SERIES).where(widens).drop("version")
+        candidates = remaining.replace(wider)
         if candidates.isEmpty():
             return stack(versions)
