@@ -17,7 +17,7 @@ from claimwright.claims.vocabulary import (
     UNKNOWN_PROVIDER,
 )
 from claimwright.functions.expressions import decode
-from claimwright.functions.money import to_cents
+from claimwright.functions.money import MONEY, to_cents
 from claimwright.operators.ordering import latest_rows
 from claimwright.operators.quantiles import exact_quantile
 from claimwright.sources.scratch import materialize
@@ -73,8 +73,9 @@ def waiting_claims(matches: DataFrame) -> DataFrame:
 
 def with_billed_amount(intake: DataFrame) -> DataFrame:
     """Add the best available billed amount, and flag the costliest three percent of each claim type."""
-    claim_charge, line_charge = F.col("claim_total_charge_amount"), F.col("line_submitted_charge_amount")
-    payment = F.col("claim_payment_amount")
+    claim_charge, payment = F.col("claim_total_charge_amount"), F.col("claim_payment_amount")
+    # A header's sum of line charges is wider than an amount, and unusable if it does not fit one.
+    line_charge = F.col("line_submitted_charge_amount").try_cast(MONEY)
     estimate = F.when(payment > 0, payment * F.col("payment_markup")).otherwise(
         decode("claim_type", DEFAULT_CHARGES) * F.col("default_factor")
     )

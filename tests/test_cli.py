@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from claimwright.claims.vocabulary import OPERATIONS_COLUMNS
 from claimwright.cli import main
 from claimwright.plans.operations import BOOK, FINDINGS_WITHOUT_HEADER, HEADERS_WITHOUT_FINDING
 from claimwright.sources.store import TableStore
@@ -24,6 +25,14 @@ def test_from_raw_files_to_served_gold(spark, tmp_path, capsys):
     assert "1067.50" in shown and "PRVDR_NUM" in shown and "NPI" not in shown
 
 
+def test_line_breaks_in_values_must_be_declared(spark, tmp_path):
+    raw, lake = write_raw_files(tmp_path / "raw"), tmp_path / "lake"
+    inpatient = tmp_path / "raw/inpatient.csv"
+    inpatient.write_text(inpatient.read_text().replace("|55", '|"5\n5"'))
+    assert (run("load", raw, lake), run("load", raw, lake, "--multi-line")) == (1, 0)
+    assert values(TableStore(spark, lake).read("silver/inpatient"), "prvdr_num") == ["5\n5"]
+
+
 def test_from_raw_files_and_findings_to_reports(spark, data_root, tmp_path, capsys):
     raw, tables = write_raw_files(tmp_path / "raw"), data_root / "sf0.001"
     work, findings, book, warehouse = (tmp_path / name for name in ("work", "findings", "book", "warehouse"))
@@ -39,6 +48,7 @@ def test_from_raw_files_and_findings_to_reports(spark, data_root, tmp_path, caps
     assert values(TableStore(spark, book).read(BOOK), "policy_id", "source_cms_payment_amount") == [
         ("POL-0007", 80), ("POL-0008", 1000),
     ]
+    assert TableStore(spark, book).read(BOOK).dtypes == list(OPERATIONS_COLUMNS.items())
     assert values(TableStore(spark, book).read(HEADERS_WITHOUT_FINDING), "claim_key") == ["OUTPATIENT-42"]
     assert values(TableStore(spark, book).read(FINDINGS_WITHOUT_HEADER), "claim_key") == ["carrier-41"]
 
