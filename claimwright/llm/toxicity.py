@@ -10,10 +10,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from claimwright.errors import QualityError
 from claimwright.llm.abuse_evidence import Evidence, Lexicon, PlainWords, is_misspelling
 from claimwright.llm.documents import document_id, whole_text
 from claimwright.llm.tasks import map_batches, sliced, text_function
@@ -49,15 +50,15 @@ class FitSettings:
 
     At most ``max_labels`` labelled documents are used, drawn by a hash of their id. A term, or its stem, must be
     ``min_rate_ratio`` times as frequent in the toxic ones, with a log likelihood ratio of ``min_significance``.
-    The model keeps the ``max_terms`` most significant, besides any ``known_terms``, and the
-    ``max_ordinary_words`` most frequent look-alikes from the other documents.
+    The model keeps every such term, besides any ``known_terms``, and every look-alike that recurs in the other
+    documents. Each task gets a copy, so a fit that exceeds ``max_term_bytes`` or ``max_ordinary_bytes`` is refused.
     """
 
     max_labels: int = 200_000
     min_rate_ratio: float = 10.0
     min_significance: float = 6.0
-    max_terms: int = 2_000
-    max_ordinary_words: int = 100_000
+    max_term_bytes: int = 1 << 20
+    max_ordinary_bytes: int = 16 << 20
     known_terms: Sequence[str] = ()
 
 
@@ -127,8 +128,8 @@ def _learn_lexicon(examples: DataFrame, settings: FitSettings) -> Lexicon:
     weights = _term_weights(uses, settings) | dict.fromkeys(map(str.lower, settings.known_terms), 1.0)
 
     resembles_term = text_function(examples.sparkSession, partial(is_misspelling, tuple(weights)), "boolean")
-    ordinary = uses.where("clean > 1").where(resembles_term("word")).orderBy(F.desc("clean"), "word")
-    ordinary_words = frozenset(row.word for row in ordinary.limit(settings.max_ordinary_words).collect())
+    ordinary = uses.where("clean > 1").where(resembles_term("word")).select("word")
+    ordinary_words = frozenset(row.word for row in _all_words(ordinary, "look-alikes", settings.max_ordinary_bytes))
     return Lexicon(tuple(weights), tuple(weights.values()), ordinary_words)
 
 
@@ -152,8 +153,17 @@ def _term_weights(uses: DataFrame, settings: FitSettings) -> dict[str, float]:
     pooled = by_stem.groupBy("stem").agg(*named(toxic=F.sum(toxic), clean=F.sum(clean)))
     marking = materialize(pooled.where(marks_toxic).select("stem", support), "stems")
     leaning = by_stem.where(toxic / all_toxic > clean / all_clean).join(marking, "stem")
-    terms = leaning.groupBy(word).agg(F.max("support").alias("support")).orderBy(F.desc("support"), word)
-    return dict(terms.limit(settings.max_terms).select(word, "support.weight").collect())
+    terms = _all_words(leaning.groupBy(word).agg(F.max("support").alias("support")), "terms", settings.max_term_bytes)
+    return {term.word: term.support.weight for term in sorted(terms, key=lambda term: term.support, reverse=True)}
+
+
+def _all_words(words: DataFrame, kind: str, max_bytes: int) -> list[Row]:
+    """All rows in the order of their ``word``, fetched only once they are known to fit."""
+    stored = materialize(words, kind)
+    size = stored.agg(F.sum(F.octet_length("word"))).first()[0] or 0
+    if size > max_bytes:
+        raise QualityError(f"The {kind} take {size} bytes, of {max_bytes} allowed; allow more, or use fewer labels")
+    return sorted(stored.collect(), key=lambda row: row.word)
 
 
 def _surprise(observed: Column, expected: Column) -> Column:

@@ -6,6 +6,7 @@ from functools import cache
 import pyarrow as pa
 import pytest
 
+from claimwright.errors import QualityError
 from claimwright.llm.abuse_evidence import Evidence, Lexicon
 from claimwright.llm.fuzzy_lexicon import FuzzyLexicon, allowed_edits
 from claimwright.llm.toxicity import FitSettings, ToxicityModel, drop_toxic, fit_toxicity, score_toxicity
@@ -84,6 +85,18 @@ def test_learns_terms_and_judges_unseen_documents(spark):
     assert scores[0].hits[1][:4] == (31, "f1mbrel", "fimbrel", 1)
 
 
+def test_a_large_lexicon_is_kept_whole_or_refused(spark):
+    chance = random.Random(4)
+    # One ideograph each, so that no two share a stem or resemble each other.
+    insults = [chr(0x4E00 + number) for number in range(2500)]
+    rows = [(doc_id, " ".join(chance.sample(insults, len(insults)))) for doc_id in range(15)]
+    rows += [(doc_id, " ".join(invent_words(doc_id, 2500))) for doc_id in range(15, 45)]
+    docs, labels = table(spark, rows), table(spark, [(doc_id, int(doc_id < 15)) for doc_id, _ in rows], LABELS)
+    assert sorted(fit_toxicity(docs, labels).lexicon.terms) == insults
+    with pytest.raises(QualityError, match="terms take 7500 bytes"):
+        fit_toxicity(docs, labels, FitSettings(max_term_bytes=7499))
+
+
 def test_odd_rows(spark):
     docs = table(spark, [*odd_rows(), (1, odd_rows()[-2][1] + " you dolt" * 300)])
     scored = score_toxicity(docs, ToxicityModel(LEXICON))
