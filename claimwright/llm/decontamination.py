@@ -7,13 +7,15 @@ items are partitioned by their number of shingles, and each partition has MinHas
   shingles that such an item may lack and still be contained.
 * A document's sketch for the partition is its smallest hashes too: all up to the largest in the items'
   sketches. A document that is too small to contain any of the partition's items has none.
+* Stock phrases, such as a template that many items share, would pair each of those items with every document
+  that uses them. A sketch takes them only if its item has too few other shingles, and then the rarest.
 
 The share of an item's sketch that a document's sketch holds estimates their containment. A pair is a
 candidate unless it lacks more hashes than the whole item may, so no contained item is lost. Candidates are
 then verified on the shingles themselves. All of it is built-in Spark functions.
 """
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from claimwright.llm.documents import KEY, document_id, key_columns, keyed
@@ -23,6 +25,8 @@ from claimwright.sources.scratch import materialize
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
+# A shingle that more items have is a stock phrase.
+MAX_SHARING_ITEMS = 8
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
@@ -51,40 +55,57 @@ def drop_contaminated(
     return keyed(docs).join(broadcast_if_small(found, 32), KEY, "left_anti").select("document.*")
 
 
-def _matches(docs: DataFrame, benchmark: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
-    if shingle_words < 1 or not 0 < threshold <= 1:
-        raise ValueError("Shingles need a word, and the threshold must be above 0 and at most 1")
-    items = materialize(_sketch_items(benchmark, shingle_words, threshold), "items")
-    # There is one partition per power of two, and one per length of the items that are shorter than a shingle.
-    partitions = items.groupBy("width", "size_class").agg(
-        *named(ceiling=F.max(F.array_max("sketch")), least_needed=F.min("needed"))
-    )
-    texts = docs.select(document_id(), *key_columns(), F.col("text").cast("string"))
-    candidates = materialize(_candidates(texts, items, partitions.collect()), "candidates")
-    return _verify(texts, candidates, items)
-
-
-def _sketch_items(benchmark: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
-    """Each item's ``shingles``, how many of them are ``needed``, its partition and its ``sketch``."""
+def shingle_items(benchmark: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+    """Each numbered ``item`` with its ``shingles``, how many of them are ``needed``, and its partition."""
     distinct = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).distinct()
     worded = distinct.select("item_id", _words(F.col("text")).alias("words")).where("size(words) > 0")
     shingled = worded.withColumn("width", F.least(F.size("words"), F.lit(shingle_words))).select(
         "item_id", "width", F.array_distinct(_shingles(F.col("words"), F.col("width"))).alias("shingles")
     )
     size = F.size("shingles")
-    size_class = F.ceil(F.log2(size)).cast("int")
-    largest_size = F.pow(F.lit(2), size_class)
-    sketch_length = (2 * (largest_size - _needed(largest_size, threshold) + 1)).cast("int")
-    sketch = F.slice(F.sort_array(F.transform("shingles", lambda shingle: F.xxhash64(shingle))), 1, sketch_length)
-    described = named(needed=_needed(size, threshold), size_class=size_class, sketch=sketch)
+    described = named(needed=_needed(size, threshold), size_class=F.ceil(F.log2(size)).cast("int"))
     return shingled.select(F.monotonically_increasing_id().alias("item"), "*", *described)
 
 
-def _candidates(texts: DataFrame, items: DataFrame, partitions: list[Row]) -> DataFrame:
+def sketch_items(items: DataFrame, threshold: float) -> DataFrame:
+    """Each ``hash`` in the sketches of stored ``shingle_items``.
+
+    A document that contains an item has ``least_hits`` of its hashes or more, which is never none.
+    """
+    largest_size = F.pow(F.lit(2), "size_class")
+    lengths = named(
+        may_lack=F.size("shingles") - F.col("needed"),
+        full_length=2 * (largest_size - _needed(largest_size, threshold) + 1),
+    )
+    each_hash = F.explode(F.transform("shingles", lambda shingle: F.xxhash64(shingle)))
+    hashes = items.select("*", *lengths).withColumn("hash", each_hash).drop("shingles")
+    stock = hashes.groupBy("hash").agg(F.count("*").alias("sharing")).where(F.col("sharing") > MAX_SHARING_ITEMS)
+
+    per_item = Window.partitionBy("item")
+    rank = F.row_number().over(per_item.orderBy(F.asc_nulls_first("sharing"), "hash"))
+    ranked = join_lookup(hashes, stock, ["hash"]).withColumn("rank", rank)
+    least_hits = (F.count("*").over(per_item) - F.col("may_lack")).alias("least_hits")
+    taken = ranked.where("rank <= if(sharing is null, full_length, may_lack + 1)")
+    return taken.select("item", "width", "size_class", "needed", least_hits, "hash")
+
+
+def _matches(docs: DataFrame, benchmark: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+    if shingle_words < 1 or not 0 < threshold <= 1:
+        raise ValueError("Shingles need a word, and the threshold must be above 0 and at most 1")
+    items = materialize(shingle_items(benchmark, shingle_words, threshold), "items")
+    sketches = materialize(sketch_items(items, threshold), "sketches")
+    # There is one partition per power of two, and one per length of the items that are shorter than a shingle.
+    partitions = sketches.groupBy("width", "size_class").agg(
+        *named(ceiling=F.max("hash"), least_needed=F.min("needed"))
+    )
+    texts = docs.select(document_id(), *key_columns(), F.col("text").cast("string"))
+    candidates = materialize(_candidates(texts, sketches, partitions.collect()), "candidates")
+    return _verify(texts, candidates, items)
+
+
+def _candidates(texts: DataFrame, sketches: DataFrame, partitions: list[Row]) -> DataFrame:
     """The documents and items whose sketches share enough hashes."""
-    least_hits = (F.size("sketch") - (F.size("shingles") - F.col("needed"))).alias("least_hits")
-    entries = items.select("item", "width", "size_class", least_hits, F.explode("sketch").alias("hash"))
-    index = broadcast_if_small(entries, 48)
+    index = broadcast_if_small(sketches.drop("needed"), 48)
     hits = _sketch_documents(texts, partitions).join(index, "hash").where("size_class <= top_class")
     shared = hits.groupBy(*KEY, "width", "item", "least_hits").agg(F.count_distinct("hash").alias("hits"))
     # A document's list of items is no longer than the benchmark.

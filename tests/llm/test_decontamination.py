@@ -5,11 +5,13 @@ from fractions import Fraction
 import pytest
 import regex
 
-from claimwright.llm.decontamination import drop_contaminated, find_contamination
+from claimwright.llm.decontamination import drop_contaminated, find_contamination, shingle_items, sketch_items
 from claimwright.operators import joins
+from claimwright.sources.scratch import materialize
 from tests.llm.corpora import invent_words, odd_rows, prose, table, tally
 
 ITEMS = "item_id long, text string"
+TEMPLATE = " ".join(invent_words(77, 30))
 
 
 def shingles(words, width):
@@ -54,6 +56,26 @@ def test_matches_all_pairs(spark, monkeypatch, set_conf, threshold, broadcast_by
     assert tally(find_contamination(table(spark, docs), table(spark, items, ITEMS), threshold=threshold)) == expected
 
 
+def templated(item_id, own_words):
+    return item_id, " ".join([TEMPLATE, f"q{item_id}", *invent_words(item_id, own_words - 1)])
+
+
+def test_a_template_that_all_items_share_is_in_no_sketch(spark):
+    benchmark = table(spark, [templated(item_id, 12) for item_id in range(300)], ITEMS)
+    sketches = sketch_items(materialize(shingle_items(benchmark, 5, 0.8), "items"), 0.8)
+    assert max(tally(sketches, "hash").values()) == 1 and len(tally(sketches, "item")) == 300
+
+
+def test_items_are_found_however_much_of_them_is_template(spark):
+    items = [templated(item_id, 1 + item_id % 15) for item_id in range(45)]
+    items += [(100 + copy, items[14][1]) for copy in range(12)]
+    docs = [(4 * item_id + cut, text.rsplit(" ", 3 * cut)[0]) for item_id, text in items[:30] for cut in range(4)]
+    docs += [(1000 + item_id, text.split(" ", 4 + item_id % 7)[-1]) for item_id, text in items]
+    expected = by_all_pairs(docs, items, 0.8)
+    assert len(docs) < len(expected) < len(docs) * len(items) / 2
+    assert tally(find_contamination(table(spark, docs), table(spark, items, ITEMS))) == expected
+
+
 def test_odd_rows(spark):
     long_text = odd_rows()[-2][1]
     items = [(1, None), (2, "?!"), (3, long_text[-90:].partition(" ")[2])]
