@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType, TimestampType
 
-from claimwright.llm.documents import KEY, key_columns, keyed
-from claimwright.llm.numbering import with_weight_before
+from claimwright.llm.documents import KEY, key_columns
+from claimwright.llm.numbering import spread_hot_ids, with_weight_before
 from claimwright.operators.frames import named, small_table
 from claimwright.operators.joins import join_lookup
 from claimwright.sources.scratch import materialize
@@ -50,12 +50,16 @@ def assign_shards(
     coordinates, and share a shard unless a cut has to pass through them. Ties are broken by text and then
     by id, so a hot source or text spreads over as many shards as it fills. A null text is as large as an
     empty one. A document is never cut, so one that exceeds a shard leaves others short or empty. Rows equal
-    in id and text, null included, get neighbouring slots. Other columns only travel in ``document``, and an
+    in id and text, null included, get neighbouring slots, unless the id is hot: its rows then count as
+    different documents, placed by their order in the input. Other columns only travel in ``document``, and an
     empty table gives an empty result.
     """
     if (shards is None) == (target_bytes is None) or not dimensions:
         raise ValueError("Give one dimension at least, and either shards or target_bytes")
-    points = materialize(_points(docs, dimensions), "points")
+    axes = {f"x{axis}": _coordinate(docs, name) for axis, name in enumerate(dimensions)}
+    described = named(size=record_size(F.col("text")), document=F.struct("*"), **axes)
+    rows = spread_hot_ids(docs.select(*key_columns(), *described), "id_rank")
+    points = materialize(_points(rows, list(axes)), "points")
     if shards is None:
         shards = max(1, math.ceil((points.agg(F.sum("bytes")).first()[0] or 0) / target_bytes))
     if not 1 <= shards <= MAX_SHARDS:
@@ -64,9 +68,7 @@ def assign_shards(
     leaves = _grow_tree(points, len(dimensions), shards).select(*KEY, "shard", "copies")
     slots = with_weight_before(leaves, "shard", KEY, F.col("copies"), "first_slot")
     repeat = F.row_number().over(Window.partitionBy(*KEY).orderBy(*KEY)) - 1
-    return keyed(docs).join(slots, KEY).select(
-        "shard", *named(slot=F.col("first_slot") + repeat, size=record_size(F.col("document.text"))), "document"
-    )
+    return rows.join(slots, KEY).select("shard", (F.col("first_slot") + repeat).alias("slot"), "size", "document")
 
 
 def write_shards(assigned: DataFrame, folder: str) -> None:
@@ -75,10 +77,8 @@ def write_shards(assigned: DataFrame, folder: str) -> None:
     in_order.write.partitionBy("shard").parquet(folder)
 
 
-def _points(docs: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+def _points(rows: DataFrame, axes: list[str]) -> DataFrame:
     """Per document its ``copies`` and their ``bytes``, and the coordinates ``x0``, ``x1``, … of its text."""
-    axes = {f"x{axis}": _coordinate(docs, name) for axis, name in enumerate(dimensions)}
-    rows = docs.select(*key_columns(), record_size(F.col("text")).alias("size"), *named(**axes))
     least = [F.min(axis).alias(axis) for axis in axes]
     distinct = materialize(rows.groupBy(*KEY).agg(*named(copies=F.count("*"), bytes=F.sum("size")), *least), "sizes")
     return join_lookup(distinct.drop(*axes), distinct.groupBy("text_hash").agg(*least), ["text_hash"])

@@ -5,6 +5,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimwright.operators.frames import stack
+from claimwright.operators.groups import SizedGroups
+from claimwright.sources.scratch import materialize
+
+
+def spread_hot_ids(rows: DataFrame, id_column: str) -> DataFrame:
+    """Where more rows share an id, or lack one, than a task should take, give each a number of its own instead.
+
+    Nothing else may tell such rows apart, so they are stored and every later read sees the same numbers.
+    """
+    by_id = SizedGroups.split(rows, id_column)
+    if by_id.oversized is None:
+        return rows
+    renumbered = by_id.oversized.withColumn(id_column, F.monotonically_increasing_id())
+    return stack([by_id.ordinary, materialize(renumbered, "hot-ids")])
+
 
 def with_weight_before(rows: DataFrame, group: str, identity: Sequence[str], weight: Column, name: str) -> DataFrame:
     """Add the total ``weight`` of the rows before each row in its group, in the order of a hash of ``identity``.

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from claimwright.errors import QualityError
 from claimwright.functions.expressions import sql_name
 from claimwright.llm.bin_plan import Bins, plan_bins
-from claimwright.llm.numbering import with_weight_before
+from claimwright.llm.documents import document_id
+from claimwright.llm.numbering import spread_hot_ids, with_weight_before
 from claimwright.operators.frames import named, small_table
 from claimwright.sources.scratch import materialize
 
@@ -27,13 +28,13 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     optimal packing must contain are fixed first, and the other pieces are packed by best fit.
 
     Pieces of one length take their places in the order of a hash, so the result is repeatable. Every row
-    gets a place of its own, be its id null or the row repeated. A length that is null or outside 1 to
-    ``capacity`` is refused. Other columns are kept, but for an earlier ``sequence_id`` or ``offset``. An
-    empty table gives an empty result.
+    gets a place of its own, be its id null or the row repeated; the rows of a hot id are placed by their
+    order in the input. A length that is null or outside 1 to ``capacity`` is refused. Other columns are kept,
+    but for an earlier ``sequence_id`` or ``offset``. An empty table gives an empty result.
     """
     row = F.struct(*(sql_name(name) for name in pieces.columns if name.lower() not in ("sequence_id", "offset")))
-    identity = named(doc_id=F.col("doc_id"), piece=F.col("piece"), length=F.col("length").cast("long"))
-    stored = materialize(pieces.select(*identity, row.alias("row")), "pieces")
+    described = pieces.select(document_id(), "piece", *named(length=F.col("length").cast("long"), row=row))
+    stored = materialize(described, "pieces")
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(stored.groupBy(fitting).count().collect())
     if None in histogram:
@@ -41,7 +42,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
     # The plan has a few runs per length, so its size is bounded by the capacity.
     runs = small_table(pieces.sparkSession, _runs(plan_bins(histogram, capacity)), _RUNS)
-    numbered = with_weight_before(stored, "length", ["doc_id", "piece"], F.lit(1), "number")
+    numbered = with_weight_before(spread_hot_ids(stored, "doc_id"), "length", ["doc_id", "piece"], F.lit(1), "number")
     placed = numbered.join(F.broadcast(runs), "length").where("number >= first_number and number < end_number")
     return placed.selectExpr(
         "row.*",

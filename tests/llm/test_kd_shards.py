@@ -1,6 +1,6 @@
 import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date
 
 import pytest
@@ -36,6 +36,16 @@ def test_bytes_are_balanced_despite_a_hot_source_and_a_hot_text(spark, set_conf)
     assert by_shard(assign_shards(table(spark, rows[::-1], SCHEMA), ["source", "rating"], shards=24)) == shards
 
 
+@pytest.mark.parametrize("hot_id", [7, None])
+def test_a_row_that_is_a_third_of_the_table_spreads_over_shards(spark, hot_id):
+    rows = [(hot_id, "repeated", "hot", 1.0)] * 12_000
+    rows += [(doc_id, f"{doc_id:08}", f"source {doc_id % 5}", doc_id / 9) for doc_id in range(24_000)]
+    docs = table(spark, rows, SCHEMA).select("doc_id", "text", "source", "rating")
+    shards = by_shard(assign_shards(docs, ["source", "rating"], shards=8))
+    assert [len(members) for members in shards.values()] == pytest.approx([4500] * 8, rel=0.01)
+    assert Counter(tuple(row.document) for members in shards.values() for row in members) == Counter(rows)
+
+
 def test_cuts_at_weighted_medians_of_the_widest_dimension(spark):
     # The first cut takes x. The half of small x is then widest in y, and the other in x. One text weighs double.
     points = [(0, 0), (2, 10), (1, 90), (3, 100), (10, 51), (20, 49)]

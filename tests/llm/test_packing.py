@@ -113,3 +113,11 @@ def test_pieces_that_cannot_be_packed_are_refused(spark, length):
 def test_tables_without_words(spark, rows):
     pieces = tokenize_pieces(table(spark, rows), tokenizer_path("word_bpe_49k.json"), 64, 0)
     assert list(tally(pack_pieces(pieces, 64))) == [(1, 0, 0, 1, bytes(4), 0, 0)] * len(rows)
+
+
+def test_the_pieces_of_a_hot_id_each_get_a_place(spark):
+    rows = [(None, 0, 3)] * 12_000 + [(doc_id, 0, 3 + 2 * (doc_id % 4 > 0)) for doc_id in range(24_000)]
+    packed = pack_pieces(table(spark, rows, PIECES), 8)
+    places = packed.select("doc_id", "piece", "length", "sequence_id", "offset").collect()
+    assert Counter(place[:3] for place in places) == Counter(rows)
+    assert {place[3:] for place in places} == {(sequence, offset) for sequence in range(18_000) for offset in (0, 5)}
