@@ -25,17 +25,20 @@ _LINKED_HOST = r"""<[aA](?=\s)[^<>]*?\s(?i:href\s*+=\s*+["']?\s*+(?:https?:)?)//
 class Propagation:
     """How scores spread, and when they block a host.
 
-    Each step passes on ``damping`` of what the last one brought, for ``max_steps`` steps or until no host
-    gains more than ``tolerance``. A host is blocked if its distrust is at least ``min_distrust`` and more
-    than ``distrust_ratio`` times its trust. A seed of weight 1 starts with a score of ``1 - damping``.
+    Each step passes on ``damping`` of what the last one brought, until no host gains more than ``tolerance``.
+    A host is blocked if its distrust is at least ``min_distrust`` and more than ``distrust_ratio`` times its
+    trust. A seed of weight 1 starts with a score of ``1 - damping``.
     """
 
     damping: float = 0.85
-    max_steps: int = 20
     tolerance: float = 1e-5
     min_distrust: float = 0.001
     distrust_ratio: float = 2.0
 
+    def __post_init__(self):
+        if not (0 <= self.damping < 1 and self.tolerance > 0):
+            raise ValueError("The scores only settle with a damping from 0 to below 1 and a positive tolerance")
+
 
 def judge_pages(
     pages: DataFrame, rules: Sequence[UrlRule], seeds: DataFrame | None = None, settings: Propagation = Propagation()
@@ -80,18 +83,16 @@ def host_scores(links: DataFrame, seeds: DataFrame, settings: Propagation = Prop
     """The ``trust`` and ``distrust`` of each ``host`` that the seeds' weights reach over ``links``.
 
     Links have a ``source`` and a ``target``. Each pair of hosts counts once, and a host's links to itself
-    not at all. What reaches a host without onward links stays there.
+    not at all. What reaches a host without onward links stays there. Only finite, positive weights count.
     """
     flows = _flows(links)
     both = "stack(2, true, double(trust), false, double(distrust)) as (trusting, weight)"
-    start = seeds.selectExpr("host", both).where("weight > 0")
+    start = seeds.selectExpr("host", both).where("weight > 0 and weight < double('infinity')")
     own = F.sum("weight") * (1 - settings.damping)
     table = LoopTable(links.sparkSession, "scores")
     scores = table.replace(start.groupBy("host", "trusting").agg(*named(score=own, gain=own)))
 
-    for _ in range(settings.max_steps):
-        if scores.where(F.col("gain") > settings.tolerance).isEmpty():
-            break
+    while not scores.where(F.col("gain") > settings.tolerance).isEmpty():
         sent = join_lookup(flows, scores.where("gain > 0"), ["host", "trusting"], "inner")
         amount = F.col("gain") * F.col("share") * settings.damping
         received = sent.select(F.col("receiver").alias("host"), "trusting", *named(score=amount, gain=amount))

@@ -77,6 +77,20 @@ def test_scores_solve_the_pagerank_equations(spark):
         assert found[:, side] == pytest.approx(solution, abs=5e-5)
 
 
+def test_distrust_travels_as_far_as_it_matters(spark):
+    chain = small_table(spark, [(str(hop + 1), str(hop)) for hop in range(23)], "source string, target string")
+    seeds = small_table(spark, [("0", None, 1.0), ("5", np.inf, np.nan)], SEEDS)
+    distrust = dict(host_scores(chain, seeds).select("host", "distrust").collect())
+    assert distrust == pytest.approx({str(hop): 0.15 * 0.85**hop for hop in range(24)})
+    assert distrust["23"] > Propagation().min_distrust
+
+
+@pytest.mark.parametrize("settings", [{"damping": 1}, {"tolerance": 0}])
+def test_settings_that_never_settle_are_refused(settings):
+    with pytest.raises(ValueError):
+        Propagation(**settings)
+
+
 def test_empty_table_and_no_rules(spark):
     assert judge_pages(table(spark, [], PAGES), URL_RULES).count() == 0
     assert judge_pages(table(spark, [(1, "http://a.test/", "")], PAGES), []).first().verdict == ALLOW
