@@ -59,7 +59,8 @@ def assign_shards(
     axes = {f"x{axis}": _coordinate(docs, name) for axis, name in enumerate(dimensions)}
     described = named(size=record_size(F.col("text")), document=F.struct("*"), **axes)
     rows = spread_hot_ids(docs.select(*key_columns(), *described), "id_rank")
-    points = materialize(_points(rows, list(axes)), "points")
+    # The root cell is stored, as Spark would turn each join on a constant into a nested loop.
+    points = materialize(_points(rows, list(axes)).withColumn("shard", F.lit(0)), "points")
     if shards is None:
         shards = max(1, math.ceil((points.agg(F.sum("bytes")).first()[0] or 0) / target_bytes))
     if not 1 <= shards <= MAX_SHARDS:
@@ -107,8 +108,8 @@ class _Axis:
 
 
 def _grow_tree(points: DataFrame, dimensions: int, shards: int) -> DataFrame:
-    """Add each point's leaf as ``shard``."""
-    points, shares, root = points.withColumn("shard", F.lit(0)), {0: shards}, None
+    """Move each point's ``shard`` from the root cell down to its leaf."""
+    shares, root = {0: shards}, None
     for _ in range((shards - 1).bit_length()):
         cells = [cell for cell in _measure_cells(points, dimensions) if shares[cell.shard] > 1]
         if not cells:

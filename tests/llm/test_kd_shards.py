@@ -19,7 +19,7 @@ def by_shard(assigned):
     return shards
 
 
-def test_bytes_are_balanced_despite_a_hot_source_and_a_hot_text(spark, set_conf):
+def test_bytes_are_balanced_despite_a_hot_source_and_a_hot_text(spark, set_conf, capsys):
     chance = random.Random(1)
     rows = [(doc_id, "the same text", "hot", 1.0) for doc_id in range(1000)]
     for doc_id in range(1000, 3000):
@@ -29,6 +29,8 @@ def test_bytes_are_balanced_despite_a_hot_source_and_a_hot_text(spark, set_conf)
     shards = by_shard(assigned)
     sizes = [sum(row.size for row in members) for members in shards.values()]
     assert sorted(shards) == list(range(24))
+    assigned.explain()
+    assert "NestedLoop" not in capsys.readouterr().out
     assert max(sizes) - min(sizes) <= 2 * max(len(row[1].encode()) + 8 for row in rows)
     assert sum(sizes) == sum(len(row[1].encode()) + 8 for row in rows)
 
