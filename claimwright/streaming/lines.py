@@ -1,14 +1,17 @@
 """Streams of raw claim lines: validation into quarantine, and monthly totals that count each claim once."""
 
 from collections.abc import Mapping
+from functools import reduce
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimwright.claims import lines
 from claimwright.functions.calendar import year_month
-from claimwright.functions.money import MONEY, MONEY_TOTAL
+from claimwright.functions.money import MONEY_TOTAL
 from claimwright.operators.frames import named, stack
 from claimwright.sources.store import Draft
 from claimwright.streaming.sink import CATCH_UP, adjust_totals, maintain_store
@@ -19,28 +22,36 @@ INVALID_LINES = "invalid_lines"
 ERROR_COUNTS = "error_counts"
 MONTHLY_CLAIMS = "monthly_claims"
 
-_CLAIM_ENTRY = "day date, payment string, lines long"
+_COUNTS = ("lines", "numbers")
 
 
 class _ClaimSoFar(Ledger):
-    """A claim's ``header`` fields, and its counts of clean ``lines`` and of line ``numbers``.
+    """A claim's header fields, and its counts of clean ``lines`` and of line ``numbers``.
 
-    A claim that is held for an invalid line or a disputed field is just None.
+    ``held`` marks an invalid line or a disputed field among the lines that a summary stands for.
     """
 
-    def merge(self, summary: dict | None, other: dict | None) -> dict | None:
-        if summary is None or other is None:
-            return None
-        header = summary["header"] | other["header"]
-        if header != other["header"] | summary["header"]:
-            return None
-        return {"header": header, **{count: summary[count] + other[count] for count in ("lines", "numbers")}}
+    def merge(self, summaries: pa.Table) -> pa.Table:
+        ranges = [(field, end) for field in lines.CLAIM_FIELDS for end in ("min", "max")]
+        sums = [(count, "sum") for count in _COUNTS]
+        claims = summaries.group_by("key", use_threads=False).aggregate([*ranges, *sums, ("held", "any")])
+        disputes = (pc.not_equal(claims[f"{field}_min"], claims[f"{field}_max"]) for field in lines.CLAIM_FIELDS)
+        return pa.table(
+            {
+                "key": claims["key"],
+                **{field: claims[f"{field}_min"] for field in lines.CLAIM_FIELDS},
+                **{count: claims[f"{count}_sum"] for count in _COUNTS},
+                "held": reduce(pc.or_kleene, disputes, claims["held_any"]).fill_null(False),
+            }
+        )
 
-    def entry(self, summary: dict | None) -> dict | None:
-        if summary is None or summary["lines"] > summary["numbers"]:
-            return None
-        day, payment = map(summary["header"].get, ("claim_from_date", "claim_payment_amount"))
-        return {"day": day, "payment": payment, "lines": summary["lines"]}
+    def entry(self, summaries: Column) -> Column:
+        header = {field: F.array_min(summaries[field]) for field in lines.CLAIM_FIELDS}
+        disputes = (least != F.array_max(summaries[field]) for field, least in header.items())
+        clean, numbers = (F.aggregate(summaries[count], F.expr("0L"), lambda a, b: a + b) for count in _COUNTS)
+        held = F.greatest(F.array_max(summaries["held"]), clean > numbers, *disputes)
+        entry = named(day=header["claim_from_date"], payment=header["claim_payment_amount"], lines=clean)
+        return F.when((F.size(summaries) > 0) & ~held, F.struct(*entry))
 
 
 def clean_line_stream(streams: Mapping[str, DataFrame]) -> DataFrame:
@@ -72,11 +83,11 @@ def track_monthly_claims(
 ) -> StreamingQuery:
     """Keep ``monthly_claims`` current. A counted claim is taken out again when a later line gets it held.
 
-    Spark's state tells whether a line and its number are new, and keeps a summary of fixed size for each
-    claim. The totals move by what a batch changes in those summaries.
+    Spark's state tells whether a line and its number are new, and keeps a claim's summary, of fixed size,
+    from each batch that brought it a new line. The totals move by what a batch changes in those summaries.
     """
     sightings = lines.type_lines(_hashed_records(streams)).select("claim_key", F.inline(_sightings()))
-    summaries = without_repeats(sightings, "sighted").withColumnRenamed("claim_key", "key")
+    summaries = without_repeats(sightings, "sighted").drop("sighted").withColumnRenamed("claim_key", "key")
 
     def update(store: Draft, batch: DataFrame) -> None:
         sign = F.col(SIGN)
@@ -84,11 +95,11 @@ def track_monthly_claims(
             claim_month=year_month("day"),
             claim_count=sign.cast("long"),
             line_count=sign * F.col("lines"),
-            claim_payment_amount=(sign * F.col("payment").cast(MONEY)).cast(MONEY_TOTAL),
+            claim_payment_amount=(sign * F.col("payment")).cast(MONEY_TOTAL),
         )
         adjust_totals(store, MONTHLY_CLAIMS, ["claim_month"], batch.select(*changes))
 
-    return maintain_store(signed_entries(summaries, _ClaimSoFar(), _CLAIM_ENTRY), store_dir, update, trigger)
+    return maintain_store(signed_entries(summaries, _ClaimSoFar()), store_dir, update, trigger, "update")
 
 
 def _hashed_records(streams: Mapping[str, DataFrame]) -> DataFrame:
@@ -97,13 +108,14 @@ def _hashed_records(streams: Mapping[str, DataFrame]) -> DataFrame:
 
 def _sightings() -> Column:
     """What a typed line adds to its claim's summary if the line is new, and what if its number is."""
-    header = F.struct(*(F.col(field).cast("string").alias(field) for field in lines.CLAIM_FIELDS))
-    new_line = F.to_json(F.struct(*named(header=header, lines=F.lit(1), numbers=F.lit(0))))
+
+    def sighting(sighted: Column, of_line: bool) -> Column:
+        header = {field: F.when(F.lit(of_line), F.col(field)) for field in lines.CLAIM_FIELDS}
+        counts = {"lines": F.lit(of_line).cast("long"), "numbers": F.lit(not of_line).cast("long")}
+        return F.struct(*named(sighted=sighted, **header, **counts, held=lines.is_invalid()))
+
     number = F.concat_ws(" ", F.lit("number"), "line_number", "claim_key")
-    return F.array(
-        F.struct(*named(sighted=_line_identity(), summary=F.when(lines.is_invalid(), "null").otherwise(new_line))),
-        F.struct(*named(sighted=number, summary=F.lit('{"header": {}, "lines": 0, "numbers": 1}'))),
-    )
+    return F.array(sighting(_line_identity(), of_line=True), sighting(number, of_line=False))
 
 
 def _line_identity() -> Column:

@@ -2,7 +2,8 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,23 +13,25 @@ from claimwright.functions.money import MONEY, MONEY_TOTAL
 from claimwright.operators.frames import named
 from claimwright.sources.store import Draft, TableStore
 from claimwright.streaming.sink import CATCH_UP, adjust_totals, maintain_store
-from claimwright.streaming.state import SIGN, Ledger, signed_entries
+from claimwright.streaming.state import SIGN, Ledger, first_per_key, signed_entries
 
 OPENING_CLAIMS = "opening_claims"
 BOARD = "queue_board"
 
 _CELL = ["queue_name", "claim_status"]
-_ENTRY = "queue_name string, claim_status string, fraud_alert boolean, billed string"
+_ENTRY = [*_CELL, "fraud_alert", "billed"]
+_STAMP = ["revised_at", "revision_id"]
 
 
 class _LatestVersion(Ledger):
-    """A claim counts as its version with the greatest ``stamp``. That of the opening book is empty."""
+    """A claim counts as its version with the greatest stamp. That of the opening book is null."""
 
-    def merge(self, summary: dict, other: dict) -> dict:
-        return other if other["stamp"] > summary["stamp"] else summary
+    def merge(self, summaries: pa.Table) -> pa.Table:
+        return first_per_key(summaries.sort_by([(name, "descending") for name in _STAMP]))
 
-    def entry(self, summary: dict) -> dict:
-        return summary["entry"]
+    def entry(self, summaries: Column) -> Column:
+        latest = F.array_max(summaries)
+        return F.when(latest.isNotNull(), F.struct(*(latest[name].alias(name) for name in _ENTRY)))
 
 
 def track_queues(
@@ -36,8 +39,9 @@ def track_queues(
 ) -> StreamingQuery:
     """Keep ``queue_board`` current, each claim counting under its latest revision whenever that arrives.
 
-    A new store starts from ``opening_book``, which joins the first batch. Spark's state keeps each claim's
-    current version, and a batch moves only the claims that it names from their old cell to their new one.
+    A new store starts from ``opening_book``, which joins the first batch. Spark's state keeps a claim's
+    latest version from each batch, and a batch moves only the claims that it names from their old cell to their
+    new one.
     """
     spark = revisions.sparkSession
     store = TableStore(spark, store_dir)
@@ -45,19 +49,21 @@ def track_queues(
         store.write(OPENING_CLAIMS, _versions(unrevised(opening_book)))
     stored = store.release()
     opening = spark.readStream.schema(stored.schema(OPENING_CLAIMS)).parquet(*stored.paths(OPENING_CLAIMS))
-    moves = signed_entries(opening.union(_versions(revisions)), _LatestVersion(), _ENTRY)
-    return maintain_store(moves, store_dir, _post, trigger)
+    moves = signed_entries(opening.union(_versions(revisions)), _LatestVersion())
+    return maintain_store(moves, store_dir, _post, trigger, "update")
 
 
 def _versions(records: DataFrame) -> DataFrame:
-    stamp = F.array_compact(F.array(F.unix_micros(F.col("revised_at").cast("timestamp")), "revision_id"))
-    entry = named(
+    """The stamp comes ahead of the entry, since summaries compare field by field."""
+    summary = named(
+        key=F.col("claim_key"),
+        revised_at=F.unix_micros(F.col("revised_at").cast("timestamp")),
+        revision_id=F.col("revision_id"),
         **{name: F.coalesce(name, F.lit(UNKNOWN)) for name in _CELL},
         fraud_alert=F.col("fraud_alert_flag"),
-        billed=F.zeroifnull("billed_amount").cast("string"),
+        billed=F.zeroifnull("billed_amount").cast(MONEY),
     )
-    summary = F.to_json(F.struct(*named(stamp=stamp, entry=F.struct(*entry))))
-    return records.where("claim_key is not null").select(*named(key=F.col("claim_key"), summary=summary))
+    return records.where("claim_key is not null").select(*summary)
 
 
 def _post(store: Draft, moves: DataFrame) -> None:
@@ -66,6 +72,6 @@ def _post(store: Draft, moves: DataFrame) -> None:
     changes = named(
         claims=sign,
         fraud_alerts=F.when(F.col("fraud_alert"), sign).otherwise(0),
-        billed_amount=(F.col(SIGN) * F.col("billed").cast(MONEY)).cast(MONEY_TOTAL),
+        billed_amount=(F.col(SIGN) * F.col("billed")).cast(MONEY_TOTAL),
     )
     adjust_totals(store, BOARD, _CELL, moves.select(*_CELL, *changes))

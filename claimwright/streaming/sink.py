@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from claimwright.errors import SourceError
 from claimwright.operators.frames import stack
+from claimwright.session import job_settings
 from claimwright.sources.scratch import scratch_scope
 from claimwright.sources.store import Draft, TableStore
 
@@ -43,7 +44,9 @@ def maintain_store(
                 raise SourceError(f"The checkpoint in {store.root} is older than its tables")
 
     writer = stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", f"{store.root}/_stream")
-    return writer.outputMode(output_mode).trigger(**trigger).start()
+    # A query keeps the settings that it was started with.
+    with job_settings(store.spark):
+        return writer.outputMode(output_mode).trigger(**trigger).start()
 
 
 def adjust_totals(draft: Draft, name: str, keys: Sequence[str], changes: DataFrame) -> None:

@@ -1,54 +1,64 @@
 """Keeping what is known about each key in Spark's state store, so that a batch costs what it holds.
 
 A stream cannot aggregate ahead of a stateful step. So each task first merges the rows of a key within its
-own Arrow batches, and a hot key sends one row per such batch.
+own Arrow batches, and a hot key sends one row per such batch. Python only ever works on whole columns: a call
+per key would cost about a millisecond.
 """
 
-import json
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
-from functools import partial, reduce
-from typing import Any
+from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from claimwright.operators.frames import named
 from claimwright.sources.shipping import ship_library
 
 SIGN = "sign"
 
 
 class Ledger(ABC):
-    """How the rows of a key add up to a compact summary, and what that summary contributes to some totals.
+    """How the rows of a key add up to a compact summary, and what a key's summaries contribute to some totals.
 
-    Summaries are JSON values. A row brings a summary of itself alone.
+    A summary is a row of ``key`` and further columns. A row of the stream is a summary of itself alone.
     """
 
     @abstractmethod
-    def merge(self, summary: Any, other: Any) -> Any:
-        """Both summaries as one, the same in any order."""
+    def merge(self, summaries: pa.Table) -> pa.Table:
+        """One summary per key, the same in any order."""
 
     @abstractmethod
-    def entry(self, summary: Any) -> dict | None:
-        """What the key contributes, if anything."""
+    def entry(self, summaries: Column) -> Column:
+        """What a key with this array of summaries contributes, as a struct; null if nothing."""
 
 
-def signed_entries(summaries: DataFrame, ledger: Ledger, entry_schema: str) -> DataFrame:
-    """For a stream of ``key`` and JSON ``summary``, the entries that each batch withdraws and adds.
+def signed_entries(summaries: DataFrame, ledger: Ledger) -> DataFrame:
+    """For a stream of summaries, the entries that each batch withdraws and adds. It must run in update mode.
 
     The entry that a key had before the batch comes with ``sign`` -1, and its new one with +1. A key whose
-    entry stays the same gives no row.
+    entry stays the same gives no row. The state holds one summary per key and batch that named it, however
+    many rows that batch had. The current time tells them apart: it is that of the batch, also when run again.
     """
     ship_library(summaries.sparkSession)
-    merged = summaries.select("key", "summary").mapInArrow(partial(_merge_nearby, ledger), "key string, summary string")
-    changes = merged.groupBy("key").applyInPandasWithState(
-        partial(_update_key, ledger), "changes string", "summary string", "append", GroupStateTimeout.NoTimeout
-    )
-    return changes.select(F.inline(F.from_json("changes", f"array<struct<{SIGN} int, {entry_schema}>>")))
+    nearby = summaries.mapInArrow(partial(_merge_nearby, ledger), summaries.schema)
+    merged = nearby.repartition("key").mapInArrow(partial(_merge_partition, ledger), summaries.schema)
+    summary = F.struct(*summaries.drop("key").columns, F.current_timestamp().alias("arrived_at"))
+    known = merged.select("key", summary.alias("summary")).groupBy("key").agg(F.collect_list("summary").alias("after"))
+    earlier = F.filter("after", lambda summary: summary["arrived_at"] != F.col("now"))
+    sides = known.withColumn("now", F.current_timestamp()).withColumn("before", earlier)
+
+    before, after = F.col("before"), F.col("after")
+    entries = sides.select(*named(before=ledger.entry(before), after=ledger.entry(after)))
+    changes = F.when(~before.eqNullSafe(after), F.create_map(F.lit(-1), before, F.lit(1), after))
+    return entries.select(F.explode(changes).alias(SIGN, "entry")).where("entry is not null").select(SIGN, "entry.*")
+
+
+def first_per_key(summaries: pa.Table) -> pa.Table:
+    """The first summary of each key."""
+    return summaries.filter(_mark_first_copies(summaries["key"].combine_chunks()))
 
 
 def without_repeats(stream: DataFrame, key: str) -> DataFrame:
@@ -66,20 +76,21 @@ def _mark_first_copies(keys: pa.Array) -> pa.Array:
 
 def _merge_nearby(ledger: Ledger, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        merged = {}
-        for key, summary in zip(batch["key"].to_pylist(), map(json.loads, batch["summary"].to_pylist()), strict=True):
-            merged[key] = ledger.merge(merged[key], summary) if key in merged else summary
-        yield pa.record_batch([list(merged), list(map(json.dumps, merged.values()))], schema=batch.schema)
-
-
-def _update_key(
-    ledger: Ledger, key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    summaries = (json.loads(text) for rows in arrivals for text in rows["summary"].to_numpy())
-    summary = json.loads(state.get[0]) if state.exists else next(summaries)
-    before = ledger.entry(summary) if state.exists else None
-    summary = reduce(ledger.merge, summaries, summary)
-    state.update((json.dumps(summary),))
-    if (after := ledger.entry(summary)) != before:
-        changes = [entry | {SIGN: sign} for sign, entry in ((-1, before), (1, after)) if entry is not None]
-        yield pd.DataFrame({"changes": [json.dumps(changes)]})
+        yield from _merged(ledger, [batch])
+
+
+def _merge_partition(ledger: Ledger, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge whenever the rows in hand have doubled, so that memory follows the partition's keys and not its rows."""
+    in_hand, keys = [], 0
+    for batch in batches:
+        if sum(map(len, in_hand)) > 2 * keys:
+            in_hand = _merged(ledger, in_hand)
+            keys = sum(map(len, in_hand))
+        in_hand.append(batch)
+    if in_hand:
+        yield from _merged(ledger, in_hand)
+
+
+def _merged(ledger: Ledger, batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    summaries = pa.Table.from_batches(batches)
+    return ledger.merge(summaries).select(summaries.column_names).cast(summaries.schema).to_batches()

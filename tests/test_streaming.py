@@ -159,3 +159,24 @@ def test_copies_of_a_line_collapse_before_they_meet_the_state(spark, tmp_path):
     feed.deliver(text_table(spark, *[carrier_record()] * 2000).repartition(4))
     (state,) = feed.query.lastProgress.stateOperators
     assert state.numRowsUpdated == 1 and state.customMetrics["numDroppedDuplicateRows"] <= 3
+
+
+def test_the_board_follows_a_much_revised_claim_without_calling_python_per_claim(spark, tmp_path, set_conf):
+    set_conf({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    book = operations_table(spark, operation("a", queue_name="OLD"))
+    feed = Feed(spark, tmp_path, lambda stream, folder: queues.track_queues(book, stream, folder))
+    for numbers, latest in [(range(100, 200), "Q199"), (range(200), "Q199"), (range(150, 300), "Q299")]:
+        revisions = ((number, 1, operation("a", queue_name=f"Q{number}")) for number in numbers)
+        feed.deliver(revisions_table(spark, *revisions).repartition(3))
+        assert values(feed.store.read(queues.BOARD), "queue_name", "claims", "billed_amount") == [(latest, 1, 100)]
+    assert [state.operatorName for state in feed.query.lastProgress.stateOperators] == ["stateStoreSave"]
+
+
+def test_state_stays_off_the_heap_in_a_session_that_chose_no_state_store(spark, tmp_path):
+    provider, plain = "spark.sql.streaming.stateStore.providerClass", spark.newSession()
+    plain.conf.unset(provider)
+    book = operations_table(plain, operation("a"))
+    feed = Feed(plain, tmp_path, lambda stream, folder: queues.track_queues(book, stream, folder))
+    feed.deliver(revisions_table(plain, (1, 1, operation("a"))))
+    assert "rocksdbPutCount" in feed.query.lastProgress.stateOperators[0].customMetrics
+    assert plain.conf.get(provider, None) is None
