@@ -6,6 +6,7 @@ other claims are *accepted*.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -18,8 +19,8 @@ from claimwright.functions.parsing import parse_date, parse_int, parse_money
 from claimwright.functions.text import normalized, normalized_sql
 from claimwright.operators.changes import IS_NEW, diff_sides
 from claimwright.operators.constraints import require_columns
-from claimwright.operators.copies import drop_copies, with_digest
-from claimwright.operators.frames import lower_case_columns, stack_labelled, where_computed
+from claimwright.operators.copies import drop_copies, part_by_repeats, repeating_groups, with_digest
+from claimwright.operators.frames import lower_case_columns, stack, stack_labelled, where_computed
 from claimwright.operators.groups import DistinctCount, Figure, SizedGroups
 from claimwright.sources.tables import source_columns
 
@@ -86,11 +87,8 @@ def type_lines(records: DataFrame) -> DataFrame:
     ``errors`` lists the broken row rules with commas, and is empty for a valid line.
     """
     columns = records.columns
-    line_texts = (
-        F.when(F.col("claim_type") == kind, F.col(name)) for kind, name in LINE_COLUMN.items() if name in columns
-    )
     texts = {f"_{name}": first_available(columns, sources) for name, sources in AMOUNT_SOURCES.items()}
-    texts["_line_number"] = F.coalesce(*line_texts)
+    texts["_line_number"] = _line_text(columns, F.col)
     provider_id = first_available(columns, FACILITY_SOURCES + NPI_SOURCES)
     provider_id_type = (
         F.when(first_available(columns, FACILITY_SOURCES).isNotNull(), "PRVDR_NUM")
@@ -113,14 +111,35 @@ def type_lines(records: DataFrame) -> DataFrame:
     return records.withColumns(texts).withColumns(typed).withColumns(findings).drop(*texts)
 
 
-def clean_lines(records: DataFrame) -> DataFrame:
-    """The clean lines of ``claim_records``, valid or not. Copies collapse before they are shuffled."""
-    return type_lines(normalize_records(records).distinct())
+def repeating_claims(sources: Mapping[str, DataFrame]) -> DataFrame | None:
+    """The ``repeating_groups`` among the claims of raw records given by claim type. It reads two columns."""
+    records = claim_records(sources)
+    return repeating_groups(records, F.col("claim_key"), parse_int(_line_text(records.columns, normalized)))
+
 
+def clean_lines(records: DataFrame, repeating: DataFrame | None = None) -> DataFrame:
+    """The clean lines of ``claim_records``, valid or not. Copies collapse before they are shuffled.
 
-def lines_by_claim(sources: Mapping[str, DataFrame]) -> SizedGroups:
-    """The clean lines of raw records given by claim type, shuffled once for all that is done per claim."""
-    return gather_lines(SizedGroups.split(claim_records(sources), "claim_key"))
+    Given their ``repeating_claims``, only the records of those are shuffled.
+    """
+    if repeating is None:
+        return type_lines(normalize_records(records).distinct())
+    single, others = map(normalize_records, part_by_repeats(records, F.col("claim_key"), repeating))
+    return type_lines(stack([single, others.distinct()]))
+
+
+def lines_by_claim(sources: Mapping[str, DataFrame], repeating: DataFrame | None = None) -> SizedGroups:
+    """The clean lines of raw records given by claim type, shuffled once for all that is done per claim.
+
+    Given their ``repeating_claims``, only those are shuffled here. That suits a single roll-up, which then
+    adds up the other lines where they lie.
+    """
+    records = claim_records(sources)
+    if repeating is None:
+        return gather_lines(SizedGroups.split(records, "claim_key"))
+    single, others = part_by_repeats(records, F.col("claim_key"), repeating)
+    claims = gather_lines(SizedGroups.split(others, "claim_key"))
+    return replace(claims, ordinary=stack([claims.ordinary, type_lines(normalize_records(single))]))
 
 
 def gather_lines(records: SizedGroups, *apart: str) -> SizedGroups:
@@ -215,6 +234,11 @@ def _field_names(records: DataFrame) -> list[str]:
     return [name for name in source_columns(records) if name not in _CLAIM]
 
 
+def _line_text(columns: Sequence[str], reading: Callable[[str], Column]) -> Column:
+    known = {kind: name for kind, name in LINE_COLUMN.items() if name in columns}
+    return F.coalesce(*(F.when(F.col("claim_type") == kind, reading(name)) for kind, name in known.items()))
+
+
 def _source_fields(raw: DataFrame) -> DataFrame:
     return lower_case_columns(raw.selectExpr(*map(sql_name, source_columns(raw))), _DERIVED_COLUMNS)
 

@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimwright.functions.expressions import sql_name
+from claimwright.operators import joins
+from claimwright.operators.frames import compacted
+from claimwright.sources.scratch import materialize
 
 _DIGEST = {"_digest_1": 1, "_digest_2": 2}
 
@@ -29,4 +32,23 @@ def drop_copies(digested: DataFrame, within: Sequence[str], **merged: Column) ->
     settled = {*within, *_DIGEST, *merged}
     alike = (F.expr(f"first({sql_name(name)}) as {sql_name(name)}") for name in digested.columns if name not in settled)
     differing = (aggregate.alias(name) for name, aggregate in merged.items())
-    return digested.groupBy(*within, *_DIGEST).agg(*alike, *differing).drop(*_DIGEST)
+    # The digest comes first, as a sort is fast only if the first bytes of its key tell rows apart.
+    return digested.groupBy(*_DIGEST, *within).agg(*alike, *differing).drop(*_DIGEST)
+
+
+def repeating_groups(rows: DataFrame, key: Column, number: Column) -> DataFrame | None:
+    """The hashed keys of the groups that may use a ``number`` twice; None if they are too many to broadcast.
+
+    Copies agree on key and number, so no other group has any. Each group is counted in 64 bits, one per
+    number modulo 64. Numbers or hashes that collide list a group needlessly, but never hide one.
+    """
+    bits = rows.select(F.xxhash64(key).alias("_group"), F.pmod(F.zeroifnull(number), F.lit(64)).alias("bit"))
+    groups = bits.groupBy("_group").agg(F.expr("count(*) > bit_count(bit_or(shiftleft(1L, bit))) as repeats"))
+    repeating = materialize(compacted(groups.where("repeats").select("_group")), "repeating-groups")
+    return repeating if 8 * repeating.count() <= joins.MAX_BROADCAST_BYTES else None
+
+
+def part_by_repeats(rows: DataFrame, key: Column, repeating: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle, the rows that have no copy for certain, and those of the ``repeating_groups``."""
+    listed, is_listed = F.broadcast(repeating), F.xxhash64(key) == F.col("_group")
+    return rows.join(listed, is_listed, "left_anti"), rows.join(listed, is_listed, "left_semi")

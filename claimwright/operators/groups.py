@@ -65,8 +65,10 @@ class SizedGroups:
 
     def aggregate(self, *by: str, **figures: Figure) -> DataFrame:
         """One row per group and further ``by`` columns, with the named aggregates."""
+        # Spark sorts for these aggregates, which is slow on keys that all start alike unless a hash leads.
+        lead = F.hash(self.key).alias("_lead")
         return self._each(
-            lambda rows: rows.groupBy(self.key, *by).agg(*_whole(figures)),
+            lambda rows: rows.groupBy(lead, self.key, *by).agg(*_whole(figures)).drop("_lead"),
             lambda rows: rows.groupBy(self.key, *by).agg(*_partial(figures)),
         ).rows
 

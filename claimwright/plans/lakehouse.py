@@ -9,7 +9,8 @@ A lake is one table store with these tables:
 
 A delivery is grouped by claim once. That roll-up holds both the evidence for its validation and its Gold
 facts. Only the claims that it flags are looked at again, for the quarantine, and Silver is written only
-once every source has passed.
+once every source has passed. Whole records are shuffled only for the claims that repeat a line number,
+since no other can hold a copy.
 
 Silver, Gold and the record of the run are committed together, so a failed or killed run leaves the
 last good ones in place. It also leaves the lake marked incomplete, which blocks exports and makes the
@@ -32,6 +33,7 @@ from claimwright.operators.changes import check_evolution, stage_snapshot
 from claimwright.operators.frames import compacted, fetch_totals, named, row_count, stack
 from claimwright.operators.groups import SizedGroups
 from claimwright.plans.outcome import Checked
+from claimwright.session import job_settings
 from claimwright.sources.files import Location
 from claimwright.sources.lease import writer_lease
 from claimwright.sources.scratch import materialize, scratch_scope
@@ -99,7 +101,8 @@ def load_lakehouse(
     if Location(spark, lake_dir).contains(Location(spark, raw_dir)):
         raise SourceError(f"The lake {lake_dir} must not contain the raw folder {raw_dir}")
 
-    with writer_lease(spark, lake_dir), scratch_scope(spark), TableStore(spark, lake_dir).draft() as lake:
+    store = TableStore(spark, lake_dir)
+    with writer_lease(spark, lake_dir), job_settings(spark), scratch_scope(spark), store.draft() as lake:
         recovering = lake.state.get("incomplete", False)
         fingerprints = {} if force or recovering else dict(lake.state.get("fingerprints", {}))
         lake.commit(incomplete=True)
@@ -188,6 +191,7 @@ class _Delivery:
     def __init__(self, lake: Draft, snapshots: Mapping[str, Snapshot]):
         self._lake, self._snapshots = lake, snapshots
         self._bronze = {kind: lake.read(bronze_table(kind)) for kind in snapshots}
+        self._repeating: DataFrame | None = None
         self._silver: dict[str, DataFrame] = {}
         self._facts: list[DataFrame] = []
 
@@ -196,6 +200,7 @@ class _Delivery:
         if not self._bronze:
             return {}
         spark = self._lake.spark
+        self._repeating = lines.repeating_claims(self._bronze)
         claims, raw, self._silver = run_together(
             spark,
             self._roll_up,
@@ -233,14 +238,14 @@ class _Delivery:
         return stack([*self._facts, materialize(gold.claim_facts(self._by_claim(silver, unchanged)), "facts")])
 
     def _roll_up(self) -> DataFrame:
-        claims, state = lines.lines_by_claim(self._bronze), self._lake.state
+        claims, state = lines.lines_by_claim(self._bronze, self._repeating), self._lake.state
         sizes = dict.fromkeys(self._bronze, claims.oversized is None)
         state["ordinary_claims_only"] = state.get("ordinary_claims_only", {}) | sizes
         warnings = {name: F.count_if(F.expr(condition)) for name, condition in _WARNINGS.items()}
         return materialize(gold.judged_facts(claims, **warnings), "claims")
 
     def _silver_lines(self, claim_type: str) -> DataFrame:
-        return self._traced(claim_type, lines.clean_lines(self._records(claim_type)))
+        return self._traced(claim_type, lines.clean_lines(self._records(claim_type), self._repeating))
 
     def _quarantine(self, claim_type: str, held: DataFrame | None) -> dict[str, int]:
         """Store what is wrong with the ``held`` claims, and count it by kind."""
