@@ -127,3 +127,14 @@ def test_rows_are_numbered_across_splits_and_part_files(spark, tmp_path, set_con
     expected = [("long.csv", row, str(row)) for row in range(2, 1500)]
     expected += [("short.csv", row, str(row)) for row in (2, 3)]
     assert values(read_numbered(spark, opened), SOURCE_FILE, ROW_NUMBER, "ROW") == expected
+
+
+@pytest.mark.parametrize("remark", ["a|b", "two\nlines"])
+def test_gzipped_parts_hold_the_same_snapshot(spark, tmp_path, remark):
+    records = small_table(spark, [(str(number), remark) for number in range(50)], "a string, b string")
+    plain, packed = str(tmp_path / "plain.csv"), str(tmp_path / "packed.csv")
+    multi_line = snapshots.write_snapshot(records, plain)
+    assert snapshots.write_snapshot(records, packed, compressed=True) == multi_line
+    assert {part.suffix for part in tmp_path.glob("packed.csv/part-*")} == {".gz"}
+    assert open_snapshot(spark, packed, multi_line).fingerprint == open_snapshot(spark, plain, multi_line).fingerprint
+    assert bag(read(spark, packed, multi_line)) == bag(records.collect())
