@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimwright.claims import lines
+from claimwright.claims.cleaning import clean_records, repeating_claim_ids
 from claimwright.operators.copies import part_by_repeats
 from tests.support import bag, carrier_record, text_table, values
 
@@ -30,3 +31,11 @@ def test_only_claims_that_repeat_a_line_number_are_searched_for_copies(sources):
     single, _ = part_by_repeats(records, F.col("claim_key"), repeating)
     assert values(single, "clm_id") == ["plain"] * 4
     assert bag(lines.clean_lines(records, repeating).collect()) == bag(lines.clean_lines(records).collect())
+
+
+def test_cleaning_keeps_the_same_first_copies_when_it_shuffles_only_repeating_claims(sources):
+    raw = sources["CARRIER"].withColumn("nth", F.monotonically_increasing_id())
+    repeating = repeating_claim_ids(raw)
+    assert repeating.count() == 5
+    assert bag(clean_records(raw, "nth", repeating).collect()) == bag(clean_records(raw, "nth").collect())
+    assert repeating_claim_ids(raw.drop("line_num")) is None
