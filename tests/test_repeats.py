@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from claimwright.claims import lines
+from claimwright.claims import gold, lines
 from claimwright.claims.cleaning import clean_records, repeating_claim_ids
 from claimwright.operators.copies import part_by_repeats
 from tests.support import bag, carrier_record, text_table, values
@@ -39,3 +39,10 @@ def test_cleaning_keeps_the_same_first_copies_when_it_shuffles_only_repeating_cl
     assert repeating.count() == 5
     assert bag(clean_records(raw, "nth", repeating).collect()) == bag(clean_records(raw, "nth").collect())
     assert repeating_claim_ids(raw.drop("line_num")) is None
+
+
+@pytest.mark.usefixtures("small_groups_are_hot")
+def test_facts_and_verdicts_are_the_same_when_lines_are_added_up_where_they_lie(sources):
+    claims = lines.lines_by_claim(sources, lines.repeating_claims(sources))
+    assert claims.oversized is not None
+    assert bag(gold.judged_facts(claims).collect()) == bag(gold.judged_facts(lines.lines_by_claim(sources)).collect())
