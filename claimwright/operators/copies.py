@@ -18,10 +18,13 @@ def with_digest(records: DataFrame, fields: Iterable[str], reading: Callable[[st
 
     ``reading`` turns the SQL for a value into that for what counts of it.
     """
-    # The separator is a byte that UTF-8 never uses.
-    values = f"array_join(array({', '.join(map(reading, map(sql_name, fields)))}), string(x'FF'), '')"
     digests = {name: F.xxhash64(F.lit(seed), "_values") for name, seed in _DIGEST.items()}
-    return records.withColumn("_values", F.expr(values)).withColumns(digests).drop("_values")
+    return records.withColumn("_values", _joined(fields, reading)).withColumns(digests).drop("_values")
+
+
+def digest_bytes(fields: Iterable[str]) -> Column:
+    """Like ``with_digest``, as one binary value of 128 bits."""
+    return F.unhex(F.substring(F.sha2(_joined(fields), 256), 1, 32))
 
 
 def drop_copies(digested: DataFrame, within: Sequence[str], **merged: Column) -> DataFrame:
@@ -52,3 +55,8 @@ def part_by_repeats(rows: DataFrame, key: Column, repeating: DataFrame) -> tuple
     """Without a shuffle, the rows that have no copy for certain, and those of the ``repeating_groups``."""
     listed, is_listed = F.broadcast(repeating), F.xxhash64(key) == F.col("_group")
     return rows.join(listed, is_listed, "left_anti"), rows.join(listed, is_listed, "left_semi")
+
+
+def _joined(fields: Iterable[str], reading: Callable[[str], str] = str) -> Column:
+    # The separator is a byte that UTF-8 never uses.
+    return F.expr(f"array_join(array({', '.join(map(reading, map(sql_name, fields)))}), string(x'FF'), '')")

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from claimwright.claims import lines
 from claimwright.functions.calendar import year_month
 from claimwright.functions.money import MONEY_TOTAL
+from claimwright.operators.copies import digest_bytes
 from claimwright.operators.frames import named, stack
 from claimwright.sources.store import Draft
 from claimwright.streaming.sink import CATCH_UP, adjust_totals, maintain_store
@@ -86,7 +87,7 @@ def track_monthly_claims(
     Spark's state tells whether a line and its number are new, and keeps a claim's summary, of fixed size,
     from each batch that brought it a new line. The totals move by what a batch changes in those summaries.
     """
-    sightings = lines.type_lines(_hashed_records(streams)).select("claim_key", F.inline(_sightings()))
+    sightings = lines.type_lines(_digested_records(streams)).select("claim_key", F.inline(_sightings()))
     summaries = without_repeats(sightings, "sighted").drop("sighted").withColumnRenamed("claim_key", "key")
 
     def update(store: Draft, batch: DataFrame) -> None:
@@ -106,6 +107,12 @@ def _hashed_records(streams: Mapping[str, DataFrame]) -> DataFrame:
     return lines.normalize_records(lines.claim_records(streams)).withColumn("row_hash", lines.row_hash(streams))
 
 
+def _digested_records(streams: Mapping[str, DataFrame]) -> DataFrame:
+    """Normalised records, each with the 16 bytes that stand for its clean ``_line``."""
+    records = lines.normalize_records(lines.claim_records(streams))
+    return records.withColumn("_line", digest_bytes(records.drop("claim_key").columns))
+
+
 def _sightings() -> Column:
     """What a typed line adds to its claim's summary if the line is new, and what if its number is."""
 
@@ -114,8 +121,8 @@ def _sightings() -> Column:
         counts = {"lines": F.lit(of_line).cast("long"), "numbers": F.lit(not of_line).cast("long")}
         return F.struct(*named(sighted=sighted, **header, **counts, held=lines.is_invalid()))
 
-    number = F.concat_ws(" ", F.lit("number"), "line_number", "claim_key")
-    return F.array(sighting(_line_identity(), of_line=True), sighting(number, of_line=False))
+    number = F.concat_ws(" ", F.lit("number"), "line_number", "claim_key").cast("binary")
+    return F.array(sighting(F.col("_line"), of_line=True), sighting(number, of_line=False))
 
 
 def _line_identity() -> Column:

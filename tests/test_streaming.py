@@ -180,3 +180,17 @@ def test_state_stays_off_the_heap_in_a_session_that_chose_no_state_store(spark,
     feed.deliver(revisions_table(plain, (1, 1, operation("a"))))
     assert "rocksdbPutCount" in feed.query.lastProgress.stateOperators[0].customMetrics
     assert plain.conf.get(provider, None) is None
+
+
+def test_disputes_are_found_within_and_across_batches_by_a_native_aggregate(spark, tmp_path):
+    feed = Feed(spark, tmp_path, lambda stream, folder: lines.track_monthly_claims({"CARRIER": stream}, folder))
+
+    def after(*sent: tuple[str, str, str | None]):
+        records = (carrier_record(clm_id=claim, line_num=line, clm_tot_chrg_amt=charge) for claim, line, charge in sent)
+        feed.deliver(text_table(spark, *records))
+        return values(feed.store.read(lines.MONTHLY_CLAIMS), "claim_count", "line_count", "claim_payment_amount")
+
+    assert after(("a", "1", None), ("b", "1", "5"), ("c", "1", "5"), ("c", "2", "6")) == [(2, 2, 160)]
+    assert after(("a", "2", "5"), ("a", "3", "5.00"), ("b", "2", "6"), ("c", "3", "5")) == [(1, 3, 80)]
+    assert after(("a", "4", "unreadable"), ("b", "3", "7")) == []
+    assert [state.operatorName for state in feed.query.lastProgress.stateOperators] == ["stateStoreSave", "dedupe"]
