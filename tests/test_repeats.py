@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from claimwright.claims import gold, lines
 from claimwright.claims.cleaning import clean_records, repeating_claim_ids
+from claimwright.operators import joins
 from claimwright.operators.copies import part_by_repeats
 from tests.support import bag, carrier_record, text_table, values
 
@@ -46,3 +47,8 @@ def test_facts_and_verdicts_are_the_same_when_lines_are_added_up_where_they_lie(
     claims = lines.lines_by_claim(sources, lines.repeating_claims(sources))
     assert claims.oversized is not None
     assert bag(gold.judged_facts(claims).collect()) == bag(gold.judged_facts(lines.lines_by_claim(sources)).collect())
+
+
+def test_repeating_claims_are_not_broadcast_once_they_are_too_many(sources, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 8)
+    assert lines.repeating_claims(sources) is None
