@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from claimwright.claims import gold, lines
 from claimwright.claims.cleaning import clean_records, repeating_claim_ids
+from claimwright.claims.validation import critically_flawed_claims
 from claimwright.operators import joins
 from claimwright.operators.copies import part_by_repeats
 from tests.support import bag, carrier_record, text_table, values
@@ -52,3 +53,11 @@ def test_facts_and_verdicts_are_the_same_when_lines_are_added_up_where_they_lie(
 def test_repeating_claims_are_not_broadcast_once_they_are_too_many(sources, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 8)
     assert lines.repeating_claims(sources) is None
+
+
+def test_a_copy_is_no_flaw_but_a_changed_line_is(spark):
+    copied, changed = carrier_record(clm_id="copied"), carrier_record(clm_id="changed")
+    records = [copied, copied, changed, changed | {"hcpcs_cd": "Y2"}, carrier_record(clm_id="nameless", bene_id=None)]
+    raw = text_table(spark, *records).withColumn("nth", F.monotonically_increasing_id())
+    cleaned = clean_records(raw, "nth", repeating_claim_ids(raw))
+    assert values(critically_flawed_claims(cleaned), "clm_id") == ["changed", "nameless"]
