@@ -198,3 +198,16 @@ def test_a_torn_export_is_not_served(spark, site, table, tear, problem):
     assert serving.publish_gold(spark, site.export, site.serving.root).problems == [problem]
     assert site.serving.release().tables == served
     assert site.serving.read("fact_claim").count() == 3
+
+
+def codecs(store: TableStore, table: str) -> set[str]:
+    return {part.suffixes[-2] for folder in store.release().paths(table) for part in Path(folder).glob("part-*")}
+
+
+def test_a_refresh_stores_compact_tables_and_leaves_the_session_as_it_was(spark, site):
+    codec, plain = "spark.sql.parquet.compression.codec", spark.newSession()
+    plain.conf.unset(codec)
+    write_raw_files(site.raw, carrier_payment="95.00")
+    load_lakehouse(plain, str(site.raw), site.lake.root)
+    assert codecs(site.lake, "silver/carrier") == codecs(site.lake, "gold/fact_claim") == {".zstd"}
+    assert plain.conf.get(codec, None) is None
