@@ -211,3 +211,11 @@ def test_a_refresh_stores_compact_tables_and_leaves_the_session_as_it_was(spark,
     load_lakehouse(plain, str(site.raw), site.lake.root)
     assert codecs(site.lake, "silver/carrier") == codecs(site.lake, "gold/fact_claim") == {".zstd"}
     assert plain.conf.get(codec, None) is None
+
+
+def test_lines_without_copies_reach_silver_unshuffled(site, set_conf):
+    set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    header, claims = (site.raw / "carrier.csv").read_text().splitlines()[0], list(map(str, range(50)))
+    write_text(site.raw / "carrier.csv", header, *(f"1|{claim}|2021-01-01|2021-01-01|5|1|0900|5" for claim in claims))
+    site.load()
+    assert [line.clm_id for line in site.lake.read("silver/carrier").collect()] == claims
