@@ -13,6 +13,7 @@ from claimwright.errors import QualityError, SourceError
 from claimwright.operators.constraints import Rule, breaks_any, conform, linked_rows, not_null
 from claimwright.operators.frames import fetch_totals, named, row_count
 from claimwright.plans.lakehouse import GOLD_TABLES, read_gold
+from claimwright.session import job_settings
 from claimwright.sources.files import Location
 from claimwright.sources.lease import writer_lease
 from claimwright.sources.outputs import replace_output
@@ -104,7 +105,7 @@ def publish_gold(spark: SparkSession, export_dir: str, serving_dir: str) -> Publ
     The tables are written out of sight and checked as stored: against the export's row counts, their
     own constraints, the dimensions, and the monthly payment total.
     """
-    with writer_lease(spark, serving_dir), TableStore(spark, serving_dir).draft() as serving:
+    with writer_lease(spark, serving_dir), job_settings(spark), TableStore(spark, serving_dir).draft() as serving:
         offered = for_each(spark, GOLD_TABLES, lambda name: read_parquet(spark, f"{export_dir}/{name}"))
 
         def stage(name: str) -> DataFrame:

@@ -219,3 +219,13 @@ def test_lines_without_copies_reach_silver_unshuffled(site, set_conf):
     write_text(site.raw / "carrier.csv", header, *(f"1|{claim}|2021-01-01|2021-01-01|5|1|0900|5" for claim in claims))
     site.load()
     assert [line.clm_id for line in site.lake.read("silver/carrier").collect()] == claims
+
+
+def test_published_tables_are_compact_unless_the_session_chose_a_codec(spark, site):
+    codec, plain = "spark.sql.parquet.compression.codec", spark.newSession()
+    plain.conf.unset(codec)
+    assert serving.publish_gold(plain, site.export, site.serving.root).passed
+    assert codecs(site.serving, "fact_claim") == {".zstd"}
+    plain.conf.set(codec, "snappy")
+    assert serving.publish_gold(plain, site.export, site.serving.root).passed
+    assert codecs(site.serving, "fact_claim") == {".snappy"}
