@@ -58,10 +58,12 @@ class _ClaimSoFar(Ledger):
 def clean_line_stream(streams: Mapping[str, DataFrame]) -> DataFrame:
     """Each clean line once, from streams of raw records given by claim type.
 
-    No repeat is too late, so there is no watermark. Spark's state keeps a hash per line, not its fields.
+    No repeat is too late, so there is no watermark. Spark's state keeps a digest per line, not its fields.
+    All that follows from the fields is added after the shuffle.
     """
-    records = _hashed_records(streams).withColumn("_line", _line_identity())
-    return lines.type_lines(without_repeats(records, "_line").drop("_line"))
+    records = without_repeats(_digested_records(streams).drop("claim_key"), "_line").drop("_line")
+    derived = {"claim_key": lines.claim_key(F.col("claim_type"), F.col("clm_id")), "row_hash": lines.row_hash(streams)}
+    return lines.type_lines(records.withColumns(derived))
 
 
 def quarantine_lines(
@@ -103,10 +105,6 @@ def track_monthly_claims(
     return maintain_store(signed_entries(summaries, _ClaimSoFar()), store_dir, update, trigger, "update")
 
 
-def _hashed_records(streams: Mapping[str, DataFrame]) -> DataFrame:
-    return lines.normalize_records(lines.claim_records(streams)).withColumn("row_hash", lines.row_hash(streams))
-
-
 def _digested_records(streams: Mapping[str, DataFrame]) -> DataFrame:
     """Normalised records, each with the 16 bytes that stand for its clean ``_line``."""
     records = lines.normalize_records(lines.claim_records(streams))
@@ -123,7 +121,3 @@ def _sightings() -> Column:
 
     number = F.concat_ws(" ", F.lit("number"), "line_number", "claim_key").cast("binary")
     return F.array(sighting(F.col("_line"), of_line=True), sighting(number, of_line=False))
-
-
-def _line_identity() -> Column:
-    return F.concat("claim_type", "row_hash")

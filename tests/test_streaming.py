@@ -8,11 +8,21 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from claimwright.claims.lines import claim_records, clean_lines, row_hash
 from claimwright.operators.frames import small_table
 from claimwright.sources.store import Draft, Release, TableStore
 from claimwright.streaming import deliveries, lines, queues
 from claimwright.streaming.sink import maintain_store
-from tests.support import carrier_record, operation, operations_table, revisions_table, text_table, values
+from tests.support import (
+    bag,
+    carrier_record,
+    final_plan,
+    operation,
+    operations_table,
+    revisions_table,
+    text_table,
+    values,
+)
 
 
 class Feed:
@@ -194,3 +204,11 @@ def test_disputes_are_found_within_and_across_batches_by_a_native_aggregate(spar
     assert after(("a", "2", "5"), ("a", "3", "5.00"), ("b", "2", "6"), ("c", "3", "5")) == [(1, 3, 80)]
     assert after(("a", "4", "unreadable"), ("b", "3", "7")) == []
     assert [state.operatorName for state in feed.query.lastProgress.stateOperators] == ["stateStoreSave", "dedupe"]
+
+
+def test_hash_and_claim_key_are_added_after_the_shuffle_of_streamed_lines(spark):
+    sources = {"CARRIER": text_table(spark, *(carrier_record(clm_id=claim) for claim in ("41", " 41", "NA")))}
+    clean = lines.clean_line_stream(sources)
+    batch = clean_lines(claim_records(sources)).withColumn("row_hash", row_hash(sources))
+    assert bag(clean.collect()) == bag(batch.select(clean.columns).collect())
+    assert "row_hash" not in final_plan(clean).split("Exchange ")[1]
