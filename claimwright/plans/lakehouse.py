@@ -33,7 +33,7 @@ from claimwright.operators.changes import check_evolution, stage_snapshot
 from claimwright.operators.frames import compacted, fetch_totals, named, row_count, stack
 from claimwright.operators.groups import SizedGroups
 from claimwright.plans.outcome import Checked
-from claimwright.session import job_settings
+from claimwright.session import bulk_settings
 from claimwright.sources.files import Location
 from claimwright.sources.lease import writer_lease
 from claimwright.sources.scratch import materialize, scratch_scope
@@ -102,7 +102,7 @@ def load_lakehouse(
         raise SourceError(f"The lake {lake_dir} must not contain the raw folder {raw_dir}")
 
     store = TableStore(spark, lake_dir)
-    with writer_lease(spark, lake_dir), job_settings(spark), scratch_scope(spark), store.draft() as lake:
+    with writer_lease(spark, lake_dir), bulk_settings(spark), scratch_scope(spark), store.draft() as lake:
         recovering = lake.state.get("incomplete", False)
         fingerprints = {} if force or recovering else dict(lake.state.get("fingerprints", {}))
         lake.commit(incomplete=True)

@@ -13,7 +13,7 @@ from claimwright.errors import QualityError, SourceError
 from claimwright.operators.constraints import Rule, breaks_any, conform, linked_rows, not_null
 from claimwright.operators.frames import fetch_totals, named, row_count
 from claimwright.plans.lakehouse import GOLD_TABLES, read_gold
-from claimwright.session import job_settings
+from claimwright.session import bulk_settings, job_settings
 from claimwright.sources.files import Location
 from claimwright.sources.lease import writer_lease
 from claimwright.sources.outputs import replace_output
@@ -96,7 +96,8 @@ def export_gold(spark: SparkSession, lake_dir: str, output_dir: str) -> None:
     if Location(spark, lake_dir).contains(Location(spark, output_dir)):
         raise SourceError(f"The export {output_dir} must lie outside the lake")
     tables = read_gold(lake)
-    for_each(spark, tables, lambda name: replace_output(tables[name], f"{output_dir}/{name}", "parquet"))
+    with bulk_settings(spark):
+        for_each(spark, tables, lambda name: replace_output(tables[name], f"{output_dir}/{name}", "parquet"))
 
 
 def publish_gold(spark: SparkSession, export_dir: str, serving_dir: str) -> Publication:

@@ -6,6 +6,7 @@ from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -229,3 +230,11 @@ def test_published_tables_are_compact_unless_the_session_chose_a_codec(spark, si
     plain.conf.set(codec, "snappy")
     assert serving.publish_gold(plain, site.export, site.serving.root).passed
     assert codecs(site.serving, "fact_claim") == {".snappy"}
+
+
+def test_loads_and_exports_build_no_dictionaries_and_leave_the_session_as_it_was(spark, first_load):
+    for folder in ("lake/bronze", "lake/silver", "lake/gold", "export"):
+        files = [pq.read_metadata(part) for part in (first_load / folder).rglob("part-*")]
+        chunks = [file.row_group(0).column(at) for file in files if file.num_rows for at in range(file.num_columns)]
+        assert {(chunk.compression, chunk.has_dictionary_page) for chunk in chunks} == {("ZSTD", False)}
+    assert spark.conf.get("parquet.enable.dictionary", None) is None
