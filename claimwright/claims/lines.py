@@ -191,8 +191,21 @@ def roll_up(lines: SizedGroups, *by: str, **figures: Figure) -> DataFrame:
 
 
 def held_claims(lines: SizedGroups) -> DataFrame:
-    """The ``claim_key`` of every held claim."""
-    return roll_up(lines).where("held").select("claim_key")
+    """The ``claim_key`` of every held claim, found without sorting the lines.
+
+    Per member and block of 64 line numbers, all evidence has a fixed size, so Spark adds it up in a hash table.
+    Lines that share a number meet in one block, unless their members differ, which holds the claim as well.
+    """
+    fields = [field for field in CLAIM_FIELDS if field != "bene_id"]
+    resent = F.expr("count(*) > bit_count(bit_or(shiftleft(1L, line_number & 63)))")
+    blocks = lines.rows.groupBy("claim_key", "bene_id", F.shiftright("line_number", 6)).agg(
+        (F.max(is_invalid()) | resent).alias("flawed"),
+        *(F.min(field).alias(f"least_{field}") for field in fields),
+        *(F.max(field).alias(f"greatest_{field}") for field in fields),
+    )
+    disputed = (F.min(f"least_{field}") != F.max(f"greatest_{field}") for field in fields)
+    held = F.greatest(F.max("flawed"), F.min("bene_id") != F.max("bene_id"), *disputed)
+    return SizedGroups("claim_key", blocks).aggregate(held=held).where("held").select("claim_key")
 
 
 def hold_reasons(lines: SizedGroups) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from claimwright.functions.money import MONEY
 
+_MONTHS = "JAN,FEB,MAR,APR,MAY,JUN,JUL,AUG,SEP,OCT,NOV,DEC"
 _NAMED_MONTH_DATE = r"^\d\d-[A-Za-z]{3}-(?!0000)\d{4}\z"
 _ISO_DATE = r"^(?!0000)\d{4}-\d\d-\d\d\z"
 _WHOLE_NUMBER = r"^[+-]?\d+\z"
@@ -22,8 +23,10 @@ _BELOW_ZERO = r"^-[0.]*[1-9]"
 
 def parse_date(text: Column) -> Column:
     """A real day written as ``dd-MMM-yyyy`` (English, any case) or ``yyyy-MM-dd``."""
-    named_month = F.when(text.rlike(_NAMED_MONTH_DATE), F.try_to_date(text, "dd-MMM-yyyy"))
-    return named_month.when(text.rlike(_ISO_DATE), text.try_cast("date"))
+    # Reordering the parts for a cast is faster than a date format. An unknown month is 0, which the cast refuses.
+    month = F.find_in_set(F.upper(F.substring(text, 4, 3)), F.lit(_MONTHS)).cast("string")
+    reordered = F.concat_ws("-", F.substring(text, 8, 4), month, F.substring(text, 1, 2))
+    return F.when(text.rlike(_NAMED_MONTH_DATE), reordered).when(text.rlike(_ISO_DATE), text).try_cast("date")
 
 
 def parse_int(text: Column) -> Column:

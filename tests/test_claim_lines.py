@@ -7,7 +7,7 @@ import pytest
 
 from claimwright.claims import gold, lines
 from claimwright.errors import SchemaError, SourceError
-from tests.support import carrier_record, text_table, texts, values
+from tests.support import carrier_record, final_plan, text_table, texts, values
 
 
 def by_claim(spark, *records):
@@ -89,3 +89,23 @@ def test_unknown_types_and_missing_columns_are_refused(spark):
         lines.claim_records({"HOSPICE": records})
     with pytest.raises(SchemaError, match="clm_line_num"):
         lines.claim_records({"INPATIENT": records})
+
+
+def test_held_claims_are_found_without_collecting_their_line_numbers(spark):
+    charge = "clm_tot_chrg_amt"
+    claims = {
+        "long": [{"line_num": str(number)} for number in range(1, 131)],
+        "long-resent": [{"line_num": "1"}, {"line_num": "65"}, {"line_num": "065"}],
+        "charged-once": [{charge: "9"}, {"line_num": "2"}],
+        "charged-resent": [{charge: "9"}, {}],
+        "charges": [{charge: "9"}, {"line_num": "70", charge: "8"}],
+        "members": [{}, {"line_num": "2", "bene_id": "7"}],
+        "nameless": [{}, {"line_num": "2", "bene_id": None}],
+        "spellings": [{}, {"line_num": "2", "clm_from_dt": "2021-03-03", "clm_pmt_amt": "80"}],
+    }
+    records = (carrier_record(clm_id=claim, **{charge: None} | line) for claim in claims for line in claims[claim])
+    clean = by_claim(spark, *records)
+    held = lines.held_claims(clean)
+    expected = [f"CARRIER-{claim}" for claim in ("charged-resent", "charges", "long-resent", "members", "nameless")]
+    assert values(held, "claim_key") == values(lines.roll_up(clean).where("held"), "claim_key") == expected
+    assert "collect_set" not in final_plan(held)

@@ -51,6 +51,12 @@ def test_dates_have_two_spellings(spark):
     assert_reads(spark, parsing.parse_date(F.col("value")), dict.fromkeys(unreadable) | readable | ancient)
 
 
+def test_every_named_month_is_read_and_nothing_else(spark):
+    days = [date.fromordinal(date(2020, 1, 1).toordinal() + offset) for offset in range(366)]
+    unreadable = dict.fromkeys(["01-Foo-2020", "01-anF-2020", "00-Jan-2020", "31-Apr-2020"])
+    assert_reads(spark, parsing.parse_date(F.col("value")), {f"{day:%d-%b-%Y}": day for day in days} | unreadable)
+
+
 def test_line_numbers_are_plain_32_bit_integers(spark):
     expected = {"007": 7, "+7": 7, "-2147483648": -(2**31)} | dict.fromkeys(["2147483648", "1.0", "7\t", "７"])
     assert_reads(spark, parsing.parse_int(F.col("value")), expected)
