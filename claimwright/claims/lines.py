@@ -22,6 +22,7 @@ from claimwright.operators.constraints import require_columns
 from claimwright.operators.copies import drop_copies, part_by_repeats, repeating_groups, with_digest
 from claimwright.operators.frames import lower_case_columns, stack, stack_labelled, where_computed
 from claimwright.operators.groups import DistinctCount, Figure, SizedGroups
+from claimwright.sources.scratch import materialize
 from claimwright.sources.tables import source_columns
 
 LINE_KEY = ["claim_key", "line_number"]
@@ -124,8 +125,18 @@ def clean_lines(records: DataFrame, repeating: DataFrame | None = None) -> DataF
     """
     if repeating is None:
         return type_lines(normalize_records(records).distinct())
+    return reusable_lines(records, repeating).rows
+
+
+def reusable_lines(records: DataFrame, repeating: DataFrame) -> SizedGroups:
+    """The clean lines of ``claim_records`` by claim, for several readers, none of which has to drop copies again.
+
+    The records of the ``repeating_claims`` are stored without their copies. No other claim has a copy, or is
+    oversized, so its records are read where they lie.
+    """
     single, others = map(normalize_records, part_by_repeats(records, F.col("claim_key"), repeating))
-    return type_lines(stack([single, others.distinct()]))
+    claims = SizedGroups.split(materialize(others.distinct(), "repeating-claims"), "claim_key")
+    return replace(claims, ordinary=stack([single, claims.ordinary])).transform(type_lines)
 
 
 def lines_by_claim(sources: Mapping[str, DataFrame], repeating: DataFrame | None = None) -> SizedGroups:

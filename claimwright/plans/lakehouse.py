@@ -191,7 +191,7 @@ class _Delivery:
     def __init__(self, lake: Draft, snapshots: Mapping[str, Snapshot]):
         self._lake, self._snapshots = lake, snapshots
         self._bronze = {kind: lake.read(bronze_table(kind)) for kind in snapshots}
-        self._repeating: DataFrame | None = None
+        self._ordinary_only: dict[str, bool] = dict(lake.state.get("ordinary_claims_only", {}))
         self._silver: dict[str, DataFrame] = {}
         self._facts: list[DataFrame] = []
 
@@ -200,13 +200,12 @@ class _Delivery:
         if not self._bronze:
             return {}
         spark = self._lake.spark
-        self._repeating = lines.repeating_claims(self._bronze)
-        claims, raw, self._silver = run_together(
+        claims, raw = run_together(
             spark,
-            self._roll_up,
+            lambda: stack(for_each(spark, self._bronze, self._roll_up).values()),
             lambda: fetch_totals({kind: row_count(bronze) for kind, bronze in self._bronze.items()}),
-            lambda: {kind: self._silver_lines(kind) for kind in self._bronze},
         )
+        self._lake.state["ordinary_claims_only"] = self._ordinary_only
         self._facts = [claims.drop("held", *_WARNINGS)]
         counts = named(clean_lines=F.sum("line_count"), **{name: F.sum(name) for name in _WARNINGS})
         totals = claims.groupBy("claim_type").agg(F.struct(*counts), F.bool_or("held")).collect()
@@ -226,8 +225,9 @@ class _Delivery:
         return for_each(spark, self._bronze, audit)
 
     def merge_into_silver(self) -> None:
-        lake = self._lake
-        for_each(lake.spark, self._silver, lambda kind: stage_snapshot(lake, silver_table(kind), self._silver[kind]))
+        """Store the lines once all have passed. No line breaks a rule then, so the rules don't run again."""
+        lake, valid = self._lake, {kind: clean.withColumn("errors", F.lit("")) for kind, clean in self._silver.items()}
+        for_each(lake.spark, self._bronze, lambda kind: stage_snapshot(lake, silver_table(kind), valid[kind]))
 
     def all_facts(self) -> DataFrame:
         """The facts that validation made of the changed sources, and those of the other Silver tables."""
@@ -237,16 +237,20 @@ class _Delivery:
         silver = stack(self._lake.read(silver_table(kind)) for kind in unchanged)
         return stack([*self._facts, materialize(gold.claim_facts(self._by_claim(silver, unchanged)), "facts")])
 
-    def _roll_up(self) -> DataFrame:
-        claims, state = lines.lines_by_claim(self._bronze, self._repeating), self._lake.state
-        sizes = dict.fromkeys(self._bronze, claims.oversized is None)
-        state["ordinary_claims_only"] = state.get("ordinary_claims_only", {}) | sizes
+    def _roll_up(self, claim_type: str) -> DataFrame:
+        """A source's judged facts. The same clean lines are kept ready for Silver."""
+        source = {claim_type: self._bronze[claim_type]}
+        records, repeating = self._records(claim_type), lines.repeating_claims(source)
+        if repeating is None:
+            claims, clean = lines.lines_by_claim(source), lines.clean_lines(records)
+        else:
+            claims = lines.reusable_lines(records, repeating)
+            clean = claims.rows
+        self._ordinary_only[claim_type] = claims.oversized is None
+        self._silver[claim_type] = self._traced(claim_type, clean)
         warnings = {name: F.count_if(F.expr(condition)) for name, condition in _WARNINGS.items()}
         return materialize(gold.judged_facts(claims, **warnings), "claims")
 
-    def _silver_lines(self, claim_type: str) -> DataFrame:
-        return self._traced(claim_type, lines.clean_lines(self._records(claim_type), self._repeating))
-
     def _quarantine(self, claim_type: str, held: DataFrame | None) -> dict[str, int]:
         """Store what is wrong with the ``held`` claims, and count it by kind."""
         lake, tables = self._lake, {kind: quarantine_table(claim_type, kind) for kind in _REJECTS}
@@ -262,7 +266,7 @@ class _Delivery:
 
     def _by_claim(self, clean: DataFrame, claim_types: list[str]) -> SizedGroups:
         """Group lines whose sources were measured before, measuring again only if they had an oversized claim."""
-        if all(map(self._lake.state.get("ordinary_claims_only", {}).get, claim_types)):
+        if all(map(self._ordinary_only.get, claim_types)):
             return SizedGroups("claim_key", clean)
         return SizedGroups.split(clean, "claim_key")
 

@@ -8,7 +8,7 @@ from claimwright.claims.cleaning import clean_records, repeating_claim_ids
 from claimwright.claims.validation import critically_flawed_claims
 from claimwright.operators import joins
 from claimwright.operators.copies import part_by_repeats
-from tests.support import bag, carrier_record, text_table, values
+from tests.support import bag, carrier_record, shuffled_columns, text_table, values
 
 LINE_NUMBERS = {
     "plain": ["1", "2", "63", "64"],
@@ -61,3 +61,10 @@ def test_a_copy_is_no_flaw_but_a_changed_line_is(spark):
     raw = text_table(spark, *records).withColumn("nth", F.monotonically_increasing_id())
     cleaned = clean_records(raw, "nth", repeating_claim_ids(raw))
     assert values(critically_flawed_claims(cleaned), "clm_id") == ["changed", "nameless"]
+
+
+def test_copies_are_dropped_once_for_all_readers(sources):
+    claims = lines.reusable_lines(lines.claim_records(sources), lines.repeating_claims(sources))
+    facts = gold.judged_facts(claims)
+    assert (len(shuffled_columns(claims.rows)), len(shuffled_columns(facts))) == (0, 1)
+    assert bag(facts.collect()) == bag(gold.judged_facts(lines.lines_by_claim(sources)).collect())
