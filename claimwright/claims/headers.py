@@ -38,15 +38,15 @@ CODE_SOURCES = {
 
 
 def rows_by_claim(datasets: Mapping[str, DataFrame]) -> SizedGroups:
-    """Cleaned rows given by claim type, gathered by claim."""
-    return _gather(datasets, "clm_id")
+    """Cleaned rows given by claim type, by claim. They stay where they lie, to be added up before the shuffle."""
+    return _by_claim(datasets, "clm_id")
 
 
 def clean_by_claim(sources: Mapping[str, DataFrame], order: str) -> SizedGroups:
-    """Like ``rows_by_claim``, but from raw records, which are cleaned within the same shuffle."""
+    """Like ``rows_by_claim``, but from raw records, which one shuffle gathers for cleaning and headers alike."""
     # An id of its own lets the claims be measured without reading the other columns.
     keyed = {kind: raw.withColumn("_id", standardised("clm_id")) for kind, raw in sources.items()}
-    claims = _gather({kind: _digested(raw, order) for kind, raw in keyed.items()}, "_id")
+    claims = _by_claim({kind: _digested(raw, order) for kind, raw in keyed.items()}, "_id").gathered()
     return claims.transform(lambda records: drop_copies(records, [claims.key], **{order: F.min(order)}))
 
 
@@ -109,11 +109,11 @@ def _digested(raw: DataFrame, order: str) -> DataFrame:
     return with_digest(standard, (name for name in source_columns(standard) if name != order))
 
 
-def _gather(datasets: Mapping[str, DataFrame], claim_id: str) -> SizedGroups:
+def _by_claim(datasets: Mapping[str, DataFrame], claim_id: str) -> SizedGroups:
     for claim_type, rows in datasets.items():
         require_columns(rows, REQUIRED_COLUMNS, f"The {claim_type.lower()} dataset")
     key = claim_key(F.col("claim_type"), F.col(claim_id))
-    return SizedGroups.split(stack_labelled(datasets, "claim_type").withColumn("_claim", key), "_claim").gathered()
+    return SizedGroups.split(stack_labelled(datasets, "claim_type").withColumn("_claim", key), "_claim")
 
 
 def _with_fields(rows: DataFrame) -> DataFrame:

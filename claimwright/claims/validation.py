@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimwright.claims.members import MEMBER_YEAR, enrolment_audit
-from claimwright.claims.vocabulary import LINE_COLUMN
+from claimwright.claims.vocabulary import LINE_COLUMN, REQUIRED_COLUMNS
 from claimwright.functions.money import share_of_rows
 from claimwright.functions.parsing import is_negative_numeral, parse_date
 from claimwright.operators.frames import named, small_table, stack, stack_labelled
@@ -23,6 +23,7 @@ CLAIM_CHECKS = {
     "NEGATIVE_PAYMENT_AMOUNT": (WARNING, "Payments below zero are adjustments and worth a look."),
     "UNMATCHED_BENEFICIARY_YEAR": (WARNING, "The member was enrolled in the year of service."),
 }
+CHECKED_FIELDS = (*REQUIRED_COLUMNS, *LINE_COLUMN.values())
 HISTORY_DATASET = "beneficiary_history"
 HISTORY_CHECKS = {"DUPLICATE_BENEFICIARY_YEAR_KEY": (CRITICAL, "A member is enrolled once per year.")}
 

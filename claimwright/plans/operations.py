@@ -11,6 +11,7 @@ from claimwright.claims.book import apply_revisions, audit_operations, unrevised
 from claimwright.concurrency import for_each, run_together
 from claimwright.operators.constraints import require_columns, require_unique
 from claimwright.operators.frames import compacted
+from claimwright.session import bulk_settings
 from claimwright.sources.scratch import materialize, scratch_scope
 from claimwright.sources.store import Draft, TableStore
 
@@ -43,7 +44,7 @@ def adjudicate_headers(headers: DataFrame, findings: DataFrame, plans: DataFrame
     spark = headers.sparkSession
     require_columns(findings, ["claim_key", *FINDING_ORDER], "The table of findings")
     require_unique(headers, ["claim_key"], "The header table")
-    with scratch_scope(spark), TableStore(spark, book_dir).draft() as store:
+    with bulk_settings(spark), scratch_scope(spark), TableStore(spark, book_dir).draft() as store:
         matches, outcome = materialize(adjudication.match_findings(headers, findings), "matches"), F.col("outcome")
         records = {
             HEADERS_WITHOUT_FINDING: compacted(matches.where(outcome == NO_FINDING).select("header.*")),

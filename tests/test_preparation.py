@@ -4,11 +4,13 @@ from decimal import Decimal
 
 import pytest
 
+from claimwright.claims.cleaning import COPIES, clean_records, repeating_claim_ids
 from claimwright.claims.headers import claim_headers, rows_by_claim
+from claimwright.claims.validation import CHECKED_FIELDS
 from claimwright.errors import SchemaError, SourceError
 from claimwright.plans import preparation, profiling
 from claimwright.sources.store import TableStore
-from tests.support import carrier_record, text_table, values, write_raw_files, write_text
+from tests.support import carrier_record, shuffled_columns, text_table, values, write_raw_files, write_text
 
 
 @pytest.fixture
@@ -89,3 +91,19 @@ def test_files_are_listed_profiled_and_given_a_plan(spark, raw, work, tmp_path):
     assert values(plan, "business_role", "recommended_action", "example_values") == [
         ("identifier", "KEEP_CRITICAL", "0007 |  0007 ")
     ]
+
+
+def test_header_rows_are_added_up_before_they_are_shuffled(spark):
+    rows = text_table(spark, carrier_record(nth="2"), carrier_record(nth="1", hcpcs_cd="Y0"))
+    headers = claim_headers(rows_by_claim({"CARRIER": rows}), "nth")
+    (shuffled,) = shuffled_columns(headers)
+    assert not {"clm_from_dt", "hcpcs_cd", "nth"} & shuffled
+    assert values(headers, "line_count", "primary_procedure_code", "unique_procedure_count") == [(2, "Y0", 2)]
+
+
+def test_cleaning_for_a_few_fields_still_tells_copies_by_all(spark):
+    records = [{}, {"hcpcs_cd": " Y1"}, {"hcpcs_cd": "Y2"}, {"clm_id": " 42"}]
+    raw = text_table(spark, *(carrier_record(nth=str(nth), **changes) for nth, changes in enumerate(records)))
+    cleaned = clean_records(raw, "nth", repeating_claim_ids(raw), CHECKED_FIELDS)
+    assert "hcpcs_cd" not in cleaned.columns
+    assert values(cleaned, "nth", "clm_id", COPIES) == [("0", "41", 2), ("2", "41", 1), ("3", "42", 1)]
