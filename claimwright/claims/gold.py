@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimwright.claims.lines import CLAIM_FIELDS, roll_up
+from claimwright.claims.lines import CLAIM_FIELDS, claim_id_in, roll_up
 from claimwright.claims.vocabulary import GOLD_PROVENANCE
 from claimwright.functions.calendar import date_key, days_spanned, each_day, year_month
 from claimwright.functions.money import ratio, total
@@ -30,7 +30,10 @@ def claim_facts(lines: SizedGroups) -> DataFrame:
 
 
 def judged_facts(lines: SizedGroups, **evidence: Column) -> DataFrame:
-    """The fact row of every claim, with whether it is ``held`` and further aggregates of its lines."""
+    """The fact row of every claim, with whether it is ``held`` and further aggregates of its lines.
+
+    The claim's and the provider's id are read from their keys, so that no shuffle has to carry both.
+    """
     header = {field: F.max(field) for field in CLAIM_FIELDS}
     details = {
         "unique_provider_count": DistinctCount("provider_key"),
@@ -38,6 +41,7 @@ def judged_facts(lines: SizedGroups, **evidence: Column) -> DataFrame:
         **{amount: F.sum(amount) for amount in LINE_AMOUNTS},
         **{f"primary_{field}": F.min_by(field, "line_number") for field in FIRST_LINE_FIELDS},
     }
+    details["primary_provider_id"] = provider_parts(details["primary_provider_key"])["provider_id"]
     derived = named(
         claim_year=F.year("claim_from_date"),
         claim_month=year_month("claim_from_date"),
@@ -45,8 +49,8 @@ def judged_facts(lines: SizedGroups, **evidence: Column) -> DataFrame:
         date_key=date_key("claim_from_date"),
         data_provenance=F.lit(GOLD_PROVENANCE),
     )
-    claims = roll_up(lines, "claim_type", "claim_id", **header, **details, **evidence)
-    identity = ["claim_key", "claim_type", "claim_id"]
+    claims = roll_up(lines, "claim_type", **header, **details, **evidence)
+    identity = ["claim_key", "claim_type", claim_id_in(F.col("claim_key"), F.col("claim_type")).alias("claim_id")]
     return claims.select(*identity, *header, "line_count", *details, *derived, "held", *evidence)
 
 
@@ -96,7 +100,7 @@ def payment_per_claim(monthly: DataFrame) -> DataFrame:
     )
 
 
-def provider_parts(provider_key: str) -> dict[str, Column]:
+def provider_parts(provider_key: Column | str) -> dict[str, Column]:
     """The id type and id that a provider key is made of, which saves a join to the dimension."""
     parts = F.split(provider_key, ":", 2)
     return {"provider_id_type": F.get(parts, 0), "provider_id": F.get(parts, 1)}

@@ -69,6 +69,11 @@ def claim_key(claim_type: Column, claim_id: Column) -> Column:
     return F.concat_ws("-", claim_type, claim_id)
 
 
+def claim_id_in(key: Column, claim_type: Column) -> Column:
+    """The id that a ``claim_key`` was made of."""
+    return F.nullif(F.substr(key, F.length(claim_type) + 2), F.lit(""))
+
+
 def claim_records(sources: Mapping[str, DataFrame]) -> DataFrame:
     """Raw records given by claim type, in one table with their ``claim_type`` and ``claim_key``."""
     for claim_type, raw in sources.items():
@@ -132,11 +137,14 @@ def reusable_lines(records: DataFrame, repeating: DataFrame) -> SizedGroups:
     """The clean lines of ``claim_records`` by claim, for several readers, none of which has to drop copies again.
 
     The records of the ``repeating_claims`` are stored without their copies. No other claim has a copy, or is
-    oversized, so its records are read where they lie.
+    oversized, so its records are read where they lie. The lines of an ordinary claim stay together on
+    the way, since the fields that they repeat then take next to no room.
     """
     single, others = map(normalize_records, part_by_repeats(records, F.col("claim_key"), repeating))
-    claims = SizedGroups.split(materialize(others.distinct(), "repeating-claims"), "claim_key")
-    return replace(claims, ordinary=stack([single, claims.ordinary])).transform(type_lines)
+    distinct = SizedGroups.split(others, "claim_key").gathered().transform(lambda part: part.distinct())
+    stored = materialize(distinct.rows, "repeating-claims")
+    claims = SizedGroups("claim_key", stored) if distinct.oversized is None else SizedGroups.split(stored, "claim_key")
+    return replace(claims, ordinary=stack([single, claims.ordinary]), size=records.count()).transform(type_lines)
 
 
 def lines_by_claim(sources: Mapping[str, DataFrame], repeating: DataFrame | None = None) -> SizedGroups:
@@ -205,18 +213,18 @@ def held_claims(lines: SizedGroups) -> DataFrame:
     """The ``claim_key`` of every held claim, found without sorting the lines.
 
     Per member and block of 64 line numbers, all evidence has a fixed size, so Spark adds it up in a hash table.
-    Lines that share a number meet in one block, unless their members differ, which holds the claim as well.
+    Lines that share a number meet in one block, and every line also shows its fields in block 0. Only a count
+    per claim is shuffled again: a sound claim has no flawed block, and its one member gives it one block 0.
     """
-    fields = [field for field in CLAIM_FIELDS if field != "bene_id"]
-    resent = F.expr("count(*) > bit_count(bit_or(shiftleft(1L, line_number & 63)))")
-    blocks = lines.rows.groupBy("claim_key", "bene_id", F.shiftright("line_number", 6)).agg(
-        (F.max(is_invalid()) | resent).alias("flawed"),
-        *(F.min(field).alias(f"least_{field}") for field in fields),
-        *(F.max(field).alias(f"greatest_{field}") for field in fields),
-    )
-    disputed = (F.min(f"least_{field}") != F.max(f"greatest_{field}") for field in fields)
-    held = F.greatest(F.max("flawed"), F.min("bene_id") != F.max("bene_id"), *disputed)
-    return SizedGroups("claim_key", blocks).aggregate(held=held).where("held").select("claim_key")
+    own_block = F.shiftright(F.zeroifnull("line_number"), 6)
+    shown_in = F.when(own_block == 0, F.array(own_block)).otherwise(F.array(own_block, F.lit(0)))
+    bit = F.when(F.col("_block") == own_block, F.expr("shiftleft(1L, line_number & 63)"))
+    resent = F.count(bit) > F.bit_count(F.bit_or(bit))
+    disputed = (F.min(field) != F.max(field) for field in CLAIM_FIELDS if field != "bene_id")
+    blocks = lines.rows.withColumn("_block", F.explode(shown_in)).groupBy("claim_key", "bene_id", "_block")
+    judged = blocks.agg(F.greatest(F.max(is_invalid()), resent, *disputed).alias("flawed"))
+    marks = F.when(F.col("flawed"), 2).when(F.col("_block") == 0, 1)
+    return judged.groupBy("claim_key").agg(F.sum(marks).alias("marks")).where("marks > 1").select("claim_key")
 
 
 def hold_reasons(lines: SizedGroups) -> DataFrame:

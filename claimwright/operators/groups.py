@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, replace
+from math import ceil
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -12,6 +13,8 @@ from claimwright.operators.joins import join_lookup
 from claimwright.sources.scratch import materialize
 
 MAX_ORDINARY_ROWS = 10_000
+# As many claim lines as a task can sort without spilling.
+ROWS_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
@@ -32,23 +35,25 @@ class SizedGroups:
     No group in ``ordinary`` has more than ``MAX_ORDINARY_ROWS`` rows, so one task can take it whole: after
     one shuffle, de-duplication, windows and distinct counts need no other. The groups in ``oversized``,
     usually None, only ever go through partial aggregation, which is several times dearer per row but never
-    brings a group together.
+    brings a group together. ``size`` is about how many rows there are in all, or 0 if nobody counted them.
     """
 
     key: str
     ordinary: DataFrame
     oversized: DataFrame | None = None
+    size: int = 0
 
     @classmethod
     def split(cls, rows: DataFrame, key: str) -> Self:
         """Measure the groups, reading only the key. Null is a key like any other."""
         digest = F.xxhash64(key)
         sizes = rows.groupBy(digest.alias("_digest")).count()
+        size, largest = sizes.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
+        if largest <= MAX_ORDINARY_ROWS:
+            return cls(key, rows, size=size)
         oversized = sizes.where(F.col("count") > MAX_ORDINARY_ROWS).drop("count")
-        if oversized.isEmpty():
-            return cls(key, rows)
         oversized, matches = materialize(oversized, "oversized-groups"), digest == F.col("_digest")
-        return cls(key, rows.join(oversized, matches, "left_anti"), rows.join(oversized, matches, "left_semi"))
+        return cls(key, rows.join(oversized, matches, "left_anti"), rows.join(oversized, matches, "left_semi"), size)
 
     @property
     def rows(self) -> DataFrame:
@@ -56,7 +61,13 @@ class SizedGroups:
         return self.ordinary if self.oversized is None else stack([self.ordinary, self.oversized])
 
     def gathered(self) -> Self:
-        """Bring each ordinary group into one partition, for several steps to share the shuffle."""
+        """Bring each ordinary group into one partition, for several steps to share the shuffle.
+
+        Where the session's shuffle partitions would hold over ``ROWS_PER_TASK`` rows each, more are used.
+        """
+        needed = ceil(self.size / ROWS_PER_TASK)
+        if needed > int(self.ordinary.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+            return replace(self, ordinary=self.ordinary.repartition(needed, self.key))
         return replace(self, ordinary=self.ordinary.repartition(self.key))
 
     def transform(self, step: Step) -> Self:

@@ -10,7 +10,8 @@ A lake is one table store with these tables:
 A delivery is grouped by claim once. That roll-up holds both the evidence for its validation and its Gold
 facts. Only the claims that it flags are looked at again, for the quarantine, and Silver is written only
 once every source has passed. Whole records are shuffled only for the claims that repeat a line number,
-since no other can hold a copy.
+since no other can hold a copy. The roll-up shuffles the few fields it reads before it adds them up: a
+half-made fact is several times as wide as a line, and making it would sort whole file splits, however large.
 
 Silver, Gold and the record of the run are committed together, so a failed or killed run leaves the
 last good ones in place. It also leaves the lake marked incomplete, which blocks exports and makes the
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from claimwright.claims import gold, lines
 from claimwright.claims.reconciliation import reconcile_gold
-from claimwright.claims.vocabulary import CLAIM_TYPES, snapshot_name
+from claimwright.claims.vocabulary import CLAIM_TYPES, UNKNOWN, snapshot_name
 from claimwright.concurrency import for_each, run_together
 from claimwright.errors import QualityError, SchemaError, SourceError
 from claimwright.operators.changes import check_evolution, stage_snapshot
@@ -45,7 +46,7 @@ log = logging.getLogger(__name__)
 GOLD_TABLES = ("dim_date", "dim_provider", "fact_claim", "monthly_claims", "provider_claims")
 
 _REJECTS = ("invalid_rows", "conflicting_line_keys", "conflicting_claim_headers")
-_WARNINGS = {"negative_payment_lines": "negative_payment_flag", "missing_provider_lines": "provider_id is null"}
+_WARNINGS = {"negative_payment_lines": "negative_payment_flag", "missing_provider_lines": f"provider_key = '{UNKNOWN}'"}
 
 
 @dataclass(frozen=True)
@@ -235,7 +236,8 @@ class _Delivery:
         if not unchanged:
             return stack(self._facts)
         silver = stack(self._lake.read(silver_table(kind)) for kind in unchanged)
-        return stack([*self._facts, materialize(gold.claim_facts(self._by_claim(silver, unchanged)), "facts")])
+        claims = self._by_claim(silver, unchanged).gathered()
+        return stack([*self._facts, materialize(gold.claim_facts(claims), "facts")])
 
     def _roll_up(self, claim_type: str) -> DataFrame:
         """A source's judged facts. The same clean lines are kept ready for Silver."""
@@ -244,8 +246,8 @@ class _Delivery:
         if repeating is None:
             claims, clean = lines.lines_by_claim(source), lines.clean_lines(records)
         else:
-            claims = lines.reusable_lines(records, repeating)
-            clean = claims.rows
+            reusable = lines.reusable_lines(records, repeating)
+            claims, clean = reusable.gathered(), reusable.rows
         self._ordinary_only[claim_type] = claims.oversized is None
         self._silver[claim_type] = self._traced(claim_type, clean)
         warnings = {name: F.count_if(F.expr(condition)) for name, condition in _WARNINGS.items()}
@@ -267,7 +269,7 @@ class _Delivery:
     def _by_claim(self, clean: DataFrame, claim_types: list[str]) -> SizedGroups:
         """Group lines whose sources were measured before, measuring again only if they had an oversized claim."""
         if all(map(self._ordinary_only.get, claim_types)):
-            return SizedGroups("claim_key", clean)
+            return SizedGroups("claim_key", clean, size=clean.count())
         return SizedGroups.split(clean, "claim_key")
 
     def _schema_refusal(self, claim_type: str) -> str | None:

@@ -7,7 +7,7 @@ import pytest
 
 from claimwright.claims import gold, lines
 from claimwright.errors import SchemaError, SourceError
-from tests.support import carrier_record, final_plan, text_table, texts, values
+from tests.support import carrier_record, final_plan, shuffled_columns, text_table, texts, values
 
 
 def by_claim(spark, *records):
@@ -109,3 +109,24 @@ def test_held_claims_are_found_without_collecting_their_line_numbers(spark):
     expected = [f"CARRIER-{claim}" for claim in ("charged-resent", "charges", "long-resent", "members", "nameless")]
     assert values(held, "claim_key") == values(lines.roll_up(clean).where("held"), "claim_key") == expected
     assert "collect_set" not in final_plan(held)
+
+
+def test_the_evidence_against_a_claim_is_shuffled_once_however_its_lines_are_numbered(spark):
+    claims = {
+        "late": [{"line_num": "64"}, {"line_num": "128"}, {"line_num": "2147483647"}],
+        "late-members": [{"line_num": "64"}, {"line_num": "128", "bene_id": "7"}],
+        "late-payments": [{"line_num": "64"}, {"line_num": "128", "clm_pmt_amt": "81"}],
+        "negative": [{"line_num": "-1"}],
+        "unnumbered": [{"line_num": None}],
+    }
+    records = (carrier_record(clm_id=claim, **line) for claim in claims for line in claims[claim])
+    sources = {"CARRIER": text_table(spark, *records)}
+    held = lines.held_claims(lines.reusable_lines(lines.claim_records(sources), lines.repeating_claims(sources)))
+    assert values(held, "claim_key") == [f"CARRIER-{claim}" for claim in claims if claim != "late"]
+    assert shuffled_columns(held)[1:] == [{"claim_key", "sum"}]
+
+
+def test_ids_may_hold_the_separators_of_their_keys(spark):
+    records = [carrier_record(clm_id="-4-1", org_npi_num=":09:"), carrier_record(clm_id=None, org_npi_num=None)]
+    facts = gold.judged_facts(by_claim(spark, *records))
+    assert values(facts, "claim_id", "primary_provider_id") == [(None, None), ("-4-1", ":09:")]

@@ -1,10 +1,12 @@
 """The lakehouse load, export and publication on three hand-written files."""
 
+import re
 import shutil
 from dataclasses import astuple
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,12 +15,13 @@ from pyspark.sql import functions as F
 from claimwright.claims import gold
 from claimwright.claims.vocabulary import CLAIM_TYPES
 from claimwright.errors import ConcurrentWriteError, QualityError, SourceError
-from claimwright.plans import serving
+from claimwright.operators import groups
+from claimwright.plans import lakehouse, serving
 from claimwright.plans.lakehouse import GOLD_TABLES, LoadFailed, load_lakehouse, reconcile_lake
 from claimwright.sources.lease import writer_lease
 from claimwright.sources.outputs import replace_output
 from claimwright.sources.store import TableStore
-from tests.support import values, write_raw_files, write_text
+from tests.support import final_plan, shuffled_columns, values, write_raw_files, write_text
 
 
 @pytest.fixture(scope="module")
@@ -238,3 +241,28 @@ def test_loads_and_exports_build_no_dictionaries_and_leave_the_session_as_it_was
         chunks = [file.row_group(0).column(at) for file in files if file.num_rows for at in range(file.num_columns)]
         assert {(chunk.compression, chunk.has_dictionary_page) for chunk in chunks} == {("ZSTD", False)}
     assert spark.conf.get("parquet.enable.dictionary", None) is None
+
+
+def roll_ups_of(run) -> list:
+    with patch.object(lakehouse, "materialize", wraps=lakehouse.materialize) as materialize:
+        run()
+    return [call.args[0] for call in materialize.call_args_list]
+
+
+def test_a_refresh_shuffles_narrow_lines_once_and_sorts_no_file_split(site):
+    write_raw_files(site.raw, carrier_payment="95.00")
+    changed, unchanged = roll_ups_of(site.load)
+    for facts in (changed, unchanged):
+        (shuffled,) = shuffled_columns(facts)
+        assert "line_number" in shuffled and len(shuffled) <= 16
+        assert not {"claim_id", "provider_id", "row_hash"} & shuffled
+    assert "Sort" not in final_plan(unchanged).split("Exchange ")[1]
+
+
+def test_facts_are_rebuilt_from_silver_in_as_many_tasks_as_its_lines_need(site, set_conf, monkeypatch):
+    set_conf({"spark.sql.shuffle.partitions": "2"})
+    monkeypatch.setattr(groups, "ROWS_PER_TASK", 1)
+    shutil.rmtree(f"{site.lake.root}/gold/monthly_claims")
+    (facts,) = roll_ups_of(site.load)
+    assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", final_plan(facts)) == ["4"]
+    assert site.payment() == Decimal("1067.50")

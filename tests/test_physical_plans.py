@@ -10,6 +10,7 @@ from claimwright.claims.headers import claim_headers, clean_by_claim
 from claimwright.claims.lines import claim_records, invalid_lines
 from claimwright.claims.reports import ClaimFilter, claims_summary
 from claimwright.claims.star import ALL_DIMENSIONS, claim_fact
+from claimwright.operators import groups
 from claimwright.operators.groups import SizedGroups
 from claimwright.operators.joins import join_lookup
 from claimwright.plans.warehouse import Warehouse
@@ -104,3 +105,11 @@ def test_an_oversized_group_is_never_brought_together(spark):
     sized = SizedGroups.split(rows, "key").gathered().transform(lambda part: part.distinct())
     largest_task = sized.rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
     assert largest_task < 1500
+
+
+@pytest.mark.parametrize(("size", "tasks"), [(700, 8), (2050, 21)])
+def test_groups_are_gathered_in_more_tasks_once_they_outgrow_the_sessions(spark, set_conf, monkeypatch, size, tasks):
+    set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(groups, "ROWS_PER_TASK", 100)
+    gathered = SizedGroups.split(spark.range(size), "id").gathered()
+    assert gathered.rows.rdd.getNumPartitions() == tasks

@@ -68,3 +68,10 @@ def test_copies_are_dropped_once_for_all_readers(sources):
     facts = gold.judged_facts(claims)
     assert (len(shuffled_columns(claims.rows)), len(shuffled_columns(facts))) == (0, 1)
     assert bag(facts.collect()) == bag(gold.judged_facts(lines.lines_by_claim(sources)).collect())
+
+
+def test_dropping_copies_keeps_the_lines_of_a_claim_in_one_file(sources, set_conf):
+    set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    claims = lines.reusable_lines(lines.claim_records(sources), lines.repeating_claims(sources))
+    files = claims.rows.where("clm_id = 'long'").select(F.input_file_name()).collect()
+    assert (len(files), len(set(files))) == (69, 1)
